@@ -1,0 +1,79 @@
+"""A naive Bayes model that suggests a category from a ticket's description.
+
+Training is counting, so one aggregation yields the model of all rows and, from the same counts, one
+model per fold that has not seen that fold. Folds go by description, so copies stay together.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from ticketlake.operators.partitioning import spread
+from ticketlake.operators.preparation import CATEGORY_SYNONYMS, described_records, known_category
+
+LABELS = tuple(CATEGORY_SYNONYMS)
+FOLDS = 5
+# The value of held_out for the model that saw every fold.
+NO_FOLD = -1
+
+# Words are hashed into this many features, which bounds a model at any size of vocabulary.
+_FEATURES = 1 << 17
+# A feature that every description has; its weight is the prior.
+_PRIOR = -1
+
+
+def examples(export: DataFrame) -> DataFrame:
+    """The export's described rows with the ``label`` that their category stands for, or null."""
+    return described_records(export).select("row_no", "body", known_category("category").alias("label"))
+
+
+def train(rows: DataFrame) -> DataFrame:
+    """Log weights ``(held_out, feature, one column per label)`` learned from the rows that have a label."""
+    counts = (
+        spread(rows.where("label IS NOT NULL"))
+        .withColumn("fold", _fold())
+        .select("label", "fold", _features())
+        .groupBy("fold", "feature")
+        .agg(*(F.expr(f"count_if(label = '{label}') AS {label}") for label in LABELS))
+        .selectExpr("*", f"explode(array_remove(sequence({NO_FOLD}, {FOLDS - 1}), fold)) AS held_out")
+        .groupBy("held_out", "feature")
+        .agg(*(F.expr(f"sum({label}) AS {label}") for label in LABELS))
+    )
+    model = Window.partitionBy("held_out")
+    all_words = F.expr(f"sum({' + '.join(LABELS)})").over(model)
+
+    def weight(label: str) -> Column:
+        # Smoothing in proportion to a label's share of all words makes an unseen word favour none.
+        share = (F.sum(label).over(model) + 1) / all_words
+        return F.log1p(F.col(label) / F.when(F.col("feature") == _PRIOR, 1).otherwise(share)).alias(label)
+
+    return counts.select("held_out", "feature", *map(weight, LABELS))
+
+
+def predict(rows: DataFrame, weights: DataFrame) -> DataFrame:
+    """Each row's ``predicted`` label and ``confidence``; a labelled row gets the model blind to its fold."""
+    held_out = F.when(F.isnull("label"), NO_FOLD).otherwise(_fold())
+    totals = (
+        spread(rows)
+        .withColumn("held_out", held_out)
+        .select("row_no", "label", "held_out", _features())
+        # At most (FOLDS + 1) * (_FEATURES + 1) rows of five numbers.
+        .join(F.broadcast(weights), ["held_out", "feature"], "left")
+        .groupBy("row_no", "label")
+        .agg(*(F.expr(f"coalesce(sum({label}), 0) AS {label}") for label in LABELS))
+    )
+    best = ", ".join(f"named_struct('total', {label}, 'label', '{label}')" for label in LABELS)
+    odds = " + ".join(f"exp({label} - best.total)" for label in LABELS)
+    return totals.selectExpr("*", f"greatest({best}) AS best").selectExpr(
+        "row_no", "label", "best.label AS predicted", f"1 / ({odds}) AS confidence"
+    )
+
+
+def _fold() -> Column:
+    return F.expr(f"pmod(hash(body), {FOLDS})")
+
+
+def _features() -> Column:
+    hashed = rf"transform(regexp_extract_all(lower(body), r'\p{{L}}+', 0), word -> pmod(hash(word), {_FEATURES}))"
+    return F.expr(f"explode(array_union({hashed}, array({_PRIOR}))) AS feature")

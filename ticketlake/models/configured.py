@@ -1,0 +1,52 @@
+"""Choosing models by Spark settings, so that a deployment can change them without changing code.
+
+Where a setting is absent, an offline stand-in is used and a warning says so.
+"""
+
+from __future__ import annotations
+
+import logging
+from collections.abc import Callable
+
+from pyspark.sql import SparkSession
+
+from ticketlake.models import adapters, offline
+from ticketlake.models.inference import EmbeddingModel, LanguageModel
+from ticketlake.operators import rerank
+
+log = logging.getLogger(__name__)
+
+EMBEDDING_MODEL = "spark.ticketlake.embeddingModel"
+CROSS_ENCODER = "spark.ticketlake.crossEncoder"
+CHAT_URL = "spark.ticketlake.chat.url"
+CHAT_MODEL = "spark.ticketlake.chat.model"
+
+
+def embedding_model(spark: SparkSession) -> Callable[[], EmbeddingModel]:
+    name = _setting(spark, EMBEDDING_MODEL, "hashed tokens")
+    return adapters.SentenceEncoder(name) if name else offline.HashedTokens
+
+
+def cross_encoder_scorer(spark: SparkSession) -> rerank.PairScorer:
+    name = _setting(spark, CROSS_ENCODER, "token overlap")
+    return rerank.ModelScorer(adapters.CrossEncoder(name)) if name else rerank.overlap_scorer
+
+
+def rating_scorer(spark: SparkSession) -> rerank.PairScorer:
+    return rerank.RatingScorer(_chat_endpoint(spark, "ratings by token overlap") or offline.OverlapRater)
+
+
+def language_model(spark: SparkSession) -> Callable[[], LanguageModel]:
+    return _chat_endpoint(spark, "quotations of the best passage") or offline.QuotingModel
+
+
+def _chat_endpoint(spark: SparkSession, stand_in: str) -> adapters.ChatEndpoint | None:
+    url = _setting(spark, CHAT_URL, stand_in)
+    return adapters.ChatEndpoint(url, spark.conf.get(CHAT_MODEL)) if url else None
+
+
+def _setting(spark: SparkSession, key: str, stand_in: str) -> str | None:
+    value = spark.conf.get(key, None)
+    if not value:
+        log.warning("%s is not set; using %s as a stand-in", key, stand_in)
+    return value

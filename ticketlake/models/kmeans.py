@@ -1,0 +1,151 @@
+"""Spherical k-means on an ``embedding`` column: seeded from a bounded sample, refined on all rows."""
+
+import logging
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ticketlake.operators.embedding import with_direction
+from ticketlake.operators.kernels import as_lists, as_matrix, unit_rows
+
+log = logging.getLogger(__name__)
+
+_SEED_SAMPLE_PER_CLUSTER = 256
+_SEED_ITERATIONS = 50
+# Sums are taken in whole multiples of 1 / _FIXED_POINT, so that they do not depend on the order of rows.
+_FIXED_POINT = 1 << 30
+_ROWS_PER_PRODUCT = 1024
+
+
+def lot() -> Column:
+    """A number from 0 to 1 that looks random but depends on the vector alone."""
+    return F.expr("xxhash64(embedding) / pow(2, 64) + 0.5")
+
+
+def distinct_vectors(vectors: DataFrame) -> int:
+    """About how many different vectors there are."""
+    return vectors.selectExpr("hll_sketch_estimate(hll_sketch_agg(xxhash64(embedding)))").first()[0]
+
+
+def sample(vectors: DataFrame, width: int, size: int, distinct: int) -> np.ndarray:
+    """At most ``size`` of the ``distinct`` vectors, at unit length, in an order that is random but fixed."""
+    drawn = vectors.select("embedding", lot().alias("lot")).where(F.col("lot") * distinct <= 2 * size)
+    return _unit_vectors(drawn.distinct().orderBy("lot").limit(size).toArrow()["embedding"], width)
+
+
+def refine(points: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+    """Lloyd's iterations on a sample in memory."""
+    for _ in range(iterations):
+        sums = _sums(points, _closest(points, centres, 1)[:, 0], len(centres))
+        previous, centres = centres, _recentre(sums, points)
+        if np.array_equal(previous, centres):
+            break
+    return centres
+
+
+def nearest_centres(centres: np.ndarray, count: int) -> Column:
+    """The positions of the ``count`` centres nearest to each ``embedding``, nearest first."""
+
+    @F.arrow_udf("array<bigint>")
+    def nearest(vectors: pa.Array) -> pa.Array:
+        return as_lists(_closest(_unit_vectors(vectors, centres.shape[1]), centres, count))
+
+    return nearest("embedding")
+
+
+def cluster(
+    passages: DataFrame, width: int, clusters: int = 16, tolerance: float = 0.01, max_iterations: int = 100
+) -> DataFrame:
+    """Each passage's ``cluster_no`` and its ``similarity`` to the mean of its cluster.
+
+    An iteration is one scan that shuffles a sum per task and cluster. They stop once no centre moves
+    by more than ``tolerance``; no passage is then closer to another centre by more than twice that.
+    """
+    vectors = with_direction(passages.select("chunk_id", "embedding"), width)
+    seeds = sample(vectors, width, clusters * _SEED_SAMPLE_PER_CLUSTER, distinct_vectors(vectors))
+    if not len(seeds):
+        return vectors.selectExpr("chunk_id", "0 AS cluster_no", "1D AS similarity")
+    means = refine(seeds, _far_apart(seeds, clusters), _SEED_ITERATIONS)
+    for _ in range(max_iterations):
+        centres = means
+        means = _recentre(_cluster_sums(vectors, centres), seeds)
+        if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
+            break
+    else:
+        log.warning("clusters were still moving after %d iterations", max_iterations)
+
+    def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            points = _unit_vectors(batch["embedding"], width)
+            own = _closest(points, centres, 1)[:, 0]
+            similarity = np.einsum("ij,ij->i", points, means[own])
+            yield pa.record_batch(
+                {"chunk_id": batch["chunk_id"], "cluster_no": own.astype(np.int32), "similarity": similarity}
+            )
+
+    return vectors.mapInArrow(assign, "chunk_id string, cluster_no int, similarity double")
+
+
+def _cluster_sums(vectors: DataFrame, centres: np.ndarray) -> np.ndarray:
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(centres.shape, dtype=np.int64)
+        for batch in batches:
+            points = _unit_vectors(batch["embedding"], centres.shape[1])
+            own = _closest(points, centres, 1)[:, 0]
+            total += _sums(np.rint(points * _FIXED_POINT), own, len(centres)).astype(np.int64)
+        yield pa.record_batch({"slot": np.arange(total.size), "total": total.ravel()})
+
+    totals = (
+        vectors.select("embedding")
+        .mapInArrow(partial_sums, "slot bigint, total bigint")
+        .groupBy("slot")
+        .agg(F.expr("double(sum(CAST(total AS decimal(28, 0)))) AS total"))
+        .toArrow()
+    )
+    return np.array(totals.sort_by("slot")["total"]).reshape(centres.shape)
+
+
+def _unit_vectors(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    return unit_rows(as_matrix(vectors, width)[0])
+
+
+def _closest(points: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    closest = np.empty((len(points), min(count, len(centres))), dtype=np.int64)
+    for start in range(0, len(points), _ROWS_PER_PRODUCT):
+        block = slice(start, start + _ROWS_PER_PRODUCT)
+        # Dropping the last bits makes equal points choose alike wherever they stand in a batch.
+        scores = np.rint(points[block] @ centres.T * 1e9)
+        for place in range(closest.shape[1]):
+            closest[block, place] = scores.argmax(axis=1)
+            scores[np.arange(len(scores)), closest[block, place]] = -np.inf
+    return closest
+
+
+def _sums(points: np.ndarray, own: np.ndarray, clusters: int) -> np.ndarray:
+    return np.column_stack([np.bincount(own, values, clusters) for values in points.T])
+
+
+def _recentre(sums: np.ndarray, spare: np.ndarray) -> np.ndarray:
+    """Centres from cluster sums; an empty cluster starts again at the spare point that fits worst."""
+    centres = unit_rows(sums)
+    empty = np.flatnonzero(~centres.any(axis=1))
+    if len(empty):
+        fit = np.einsum("ij,ij->i", spare, centres[_closest(spare, centres, 1)[:, 0]])
+        centres[empty] = spare[np.argsort(fit, kind="stable")[: len(empty)]]
+    return centres
+
+
+def _far_apart(points: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` starting centres by k-means++ (Arthur and Vassilvitskii, SODA 2007)."""
+    random = np.random.default_rng(0)
+    chosen, gaps = [0], np.full(len(points), np.inf)
+    while len(chosen) < count:
+        gaps = np.minimum(gaps, 1 - points @ points[chosen[-1]])
+        gaps[gaps < 1e-9] = 0
+        if not gaps.any():
+            break
+        chosen.append(random.choice(len(points), p=gaps / gaps.sum()))
+    return points[chosen]

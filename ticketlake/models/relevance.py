@@ -1,0 +1,109 @@
+"""A relevance scorer learned from graded pairs, to rerank where no pretrained model is at hand.
+
+It is a linear discriminant over what the searches already know about a pair. That needs only sums and
+sums of products, so one aggregation trains the model of all questions and one model per fold of
+questions that has not seen that fold.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketlake.functions.text import token_overlap
+from ticketlake.functions.vectors import dot
+from ticketlake.session import small_frame
+
+FEATURES = ("intercept", "cosine", "without_vector", "log_bm25", "token_overlap")
+FOLDS = 5
+
+# Added to each feature's variance, so that a constant feature gets no weight instead of an infinite one.
+_RIDGE = 1e-3
+
+
+def features() -> Column:
+    """The values of :data:`FEATURES` for rows with both texts and both search scores."""
+    return F.array(
+        F.lit(1.0),
+        F.expr("coalesce(vector_score, 0D)"),
+        F.expr("double(coalesce(vector_score, 0D) = 0)"),
+        F.expr("log1p(greatest(bm25_score, 0D))"),
+        token_overlap("question", "text"),
+    )
+
+
+@dataclass(frozen=True)
+class RelevanceModel:
+    """One weight per feature. It is a pair scorer for :func:`ticketlake.operators.rerank.retrieve`."""
+
+    weights: Sequence[float]
+
+    def __call__(self, pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("rerank_score", _probability(features(), F.lit(list(self.weights))))
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        rows = list(zip(FEATURES, self.weights, strict=True))
+        return small_frame(spark, rows, "feature string, weight double").coalesce(1)
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame) -> RelevanceModel:
+        weights = dict(frame.select("feature", "weight").collect())
+        return cls([weights[name] for name in FEATURES])
+
+
+@dataclass(frozen=True)
+class Training:
+    """The ``model`` of all examples, and for each fold the model that is ``blind`` to it."""
+
+    model: RelevanceModel
+    blind: Sequence[RelevanceModel]
+
+    def held_out_score(self) -> Column:
+        """For rows of :func:`examples`, the score by the model that saw no grade of their question."""
+        weights = F.array(*(F.lit(list(model.weights)) for model in self.blind))
+        return _probability(F.col("features"), weights[F.col("fold")])
+
+
+def examples(scored_pairs: DataFrame) -> DataFrame:
+    """Graded pairs with their ``features`` and the ``fold`` of their question."""
+    return scored_pairs.where("grade IS NOT NULL").select(
+        "query_id", "chunk_id", "grade", F.expr(f"pmod(hash(query_id), {FOLDS}) AS fold"), features().alias("features")
+    )
+
+
+def train(rows: DataFrame) -> Training:
+    """Learn from :func:`examples`; a grade above 0 is relevant. Decimal sums make it repeatable."""
+    sums = (
+        rows.selectExpr(
+            "fold",
+            "int(grade > 0) AS relevant",
+            "posexplode(flatten(transform(features, x -> transform(features, y -> x * y)))) AS (slot, product)",
+        )
+        .groupBy("fold", "relevant", "slot")
+        .agg(F.expr("double(sum(CAST(product AS decimal(18, 9))))"))
+    )
+    moments = np.zeros((FOLDS, 2, len(FEATURES), len(FEATURES)))
+    for fold, relevant, slot, total in sums.collect():
+        moments[fold, relevant].flat[slot] = total
+    blind = [_discriminant(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)]
+    return Training(_discriminant(moments.sum(axis=0)), blind)
+
+
+def _discriminant(moments: np.ndarray) -> RelevanceModel:
+    """Solve from each class's sums of products, whose first row holds its count and its feature sums."""
+    counts = moments[:, 0, 0]
+    prior = float(np.log((counts[1] + 1) / (counts[0] + 1)))
+    if not counts.all():
+        return RelevanceModel([prior] + [0.0] * (len(FEATURES) - 1))
+    means = moments[:, 0, 1:] / counts[:, None]
+    covariance = (moments[:, 1:, 1:].sum(axis=0) - (means.T * counts) @ means) / counts.sum()
+    weights = np.linalg.solve(covariance + _RIDGE * np.eye(len(covariance)), means[1] - means[0])
+    return RelevanceModel([prior - float(weights @ means.mean(axis=0)), *weights.tolist()])
+
+
+def _probability(values: Column, weights: Column) -> Column:
+    return 1 / (1 + F.exp(-dot(values, weights)))

@@ -1,0 +1,123 @@
+"""An embedding model learned from the indexed texts by latent semantic analysis.
+
+The leading singular vectors of the passage-by-word matrix are found by subspace iteration (Halko,
+Martinsson and Tropp, SIAM Review 2011). The matrix is never stored: an iteration is one scan in which each
+task multiplies its own texts by the current basis, and Spark sums the results by word.
+"""
+
+from __future__ import annotations
+
+import string
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticketlake.functions.text import strip, tokens
+from ticketlake.operators.kernels import as_lists, as_matrix
+from ticketlake.operators.partitioning import spread
+
+# Together these bound the size of a model, which every task receives.
+VOCABULARY_SIZE = 1 << 15
+_MAX_WORD_LENGTH = 64
+
+_BYTES_PER_TASK = 512 << 10
+
+
+@dataclass(frozen=True)
+class WordVectors:
+    """An embedding model: a text's vector is the sum of the vectors of its distinct known words.
+
+    A word is a lower-cased token without outer punctuation; ``positions`` gives its row in ``vectors``.
+    """
+
+    positions: Mapping[str, int]
+    vectors: np.ndarray
+
+    def __call__(self, texts: Sequence[str]) -> np.ndarray:
+        text, word = self.occurrences(texts)
+        return _gather(self.vectors, word, text, len(texts))
+
+    def load(self) -> WordVectors:
+        """The model itself; hand this method to the jobs that take a loader."""
+        return self
+
+    def occurrences(self, texts: Sequence[str]) -> np.ndarray:
+        """Two rows of equal length: the position of a text, and of a known word that it holds."""
+        pairs = [
+            (row, self.positions[word])
+            for row, text in enumerate(texts)
+            for word in dict.fromkeys(token.strip(string.punctuation) for token in text.lower().split())
+            if word in self.positions
+        ]
+        return np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+
+    def to_frame(self, spark: SparkSession) -> DataFrame:
+        words = pa.array(self.positions, pa.string())
+        return spark.createDataFrame(pa.table({"word": words, "vector": as_lists(self.vectors)}))
+
+    @classmethod
+    def from_frame(cls, frame: DataFrame, width: int) -> WordVectors:
+        rows = frame.toArrow()
+        return cls(_positions(rows["word"]), as_matrix(rows["vector"], width)[0])
+
+
+def train(
+    passages: DataFrame, width: int = 64, iterations: int = 2, vocabulary_size: int = VOCABULARY_SIZE
+) -> WordVectors:
+    """Learn vectors for the ``vocabulary_size`` words that the most passages hold."""
+    texts = spread(passages.select("text"), _BYTES_PER_TASK)
+    words = F.array_distinct(F.transform(tokens("text"), lambda token: strip(token, string.punctuation)))
+    vocabulary = (
+        texts.select(F.explode(words).alias("word"))
+        .where(f"length(word) BETWEEN 1 AND {_MAX_WORD_LENGTH}")
+        .groupBy("word")
+        .count()
+        .orderBy(F.desc("count"), "word")
+        .limit(vocabulary_size)
+        .toArrow()
+    )
+    positions = _positions(vocabulary["word"])
+    idf = np.log1p(passages.count() / np.array(vocabulary["count"]))[:, None]
+    basis = np.random.default_rng(0).standard_normal((len(positions), width))
+    for _ in range(iterations if positions else 0):
+        independent = np.linalg.qr(idf * _project_and_back(texts, WordVectors(positions, idf * basis), idf))[0]
+        basis = np.pad(independent, ((0, 0), (0, width - independent.shape[1])))
+    return WordVectors(positions, idf * basis)
+
+
+def _project_and_back(texts: DataFrame, model: WordVectors, idf: np.ndarray) -> np.ndarray:
+    """For each word, the sum of the vectors of the texts that hold it, each text weighing the same."""
+    words, width = model.vectors.shape
+
+    def partial_sums(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((words, width))
+        for batch in batches:
+            text, word = model.occurrences(batch["text"].to_pylist())
+            squared_lengths = np.maximum(_gather(idf**2, word, text, batch.num_rows), 1e-12)
+            total += _gather(_gather(model.vectors, word, text, batch.num_rows) / squared_lengths, text, word, words)
+        seen = np.flatnonzero(total.any(axis=1))
+        yield pa.record_batch({"word": seen, "total": as_lists(total[seen].astype(np.float32))})
+
+    summed = (
+        texts.mapInArrow(partial_sums, "word bigint, total array<float>")
+        .groupBy("word")
+        .agg(F.expr(f"array({', '.join(f'sum(total[{axis}])' for axis in range(width))}) AS total"))
+        .toArrow()
+    )
+    result = np.zeros((words, width))
+    result[np.array(summed["word"])] = as_matrix(summed["total"], width)[0]
+    return result
+
+
+def _gather(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int) -> np.ndarray:
+    """A matrix of ``size`` rows in which row ``targets[i]`` has had row ``sources[i]`` added to it."""
+    columns = [np.bincount(targets, values[sources], size) for values in np.ascontiguousarray(matrix.T)]
+    return np.column_stack(columns)
+
+
+def _positions(words: pa.ChunkedArray) -> dict[str, int]:
+    return {word: position for position, word in enumerate(words.to_pylist())}

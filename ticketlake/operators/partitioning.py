@@ -1,0 +1,63 @@
+"""Plan shapes that keep work evenly spread over tasks, also when one key holds most of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+# Stored bytes per core beyond which a scan fills all cores by itself.
+_BYTES_PER_BUSY_CORE = 16 << 20
+
+
+def input_bytes(frame: DataFrame) -> int:
+    """The stored size of everything that ``frame`` reads, from Spark's file listing; huge if unknown."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+
+
+def spread(frame: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
+    """Deal an input of a few small files out to the idle cores, ahead of costly work on each row.
+
+    ``bytes_per_task`` is the least input that is worth a task. An input that is large enough to fill the
+    cores by itself is returned as it is, without a shuffle.
+    """
+    if frame.isStreaming:
+        return frame
+    size = input_bytes(frame)
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // bytes_per_task)
+    return frame.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_BUSY_CORE else frame
+
+
+def select_once(frame: DataFrame, keep: Sequence[str], *expressions: str) -> DataFrame:
+    """Select ``keep`` and named SQL ``expressions`` that later filters must not evaluate again.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, once for
+    each use. A one-row generator stops that, and filters on the kept columns still pass through.
+    """
+    return frame.select(*keep, F.expr(f"inline(array(struct({', '.join(expressions)})))"))
+
+
+def top_k(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k: int, rank: str = "rank"
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies the limit in every map task before the shuffle (up to its ``windowGroupLimitThreshold``
+    of 1,000), so a hot group sends at most ``k`` rows from each.
+    """
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return frame.withColumn(rank, place).where(f"{rank} <= {k:d}")
+
+
+def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``rows``, in which one ``key`` may be very frequent, to ``lookup``. Null keys match nothing.
+
+    Adaptive execution broadcasts ``lookup`` if it measures it to be small, and otherwise splits the hot
+    partitions of ``rows``. It can split only when both sides come straight from a shuffle, which an
+    aggregate on the key does not; joining by null-safe equality gives each side a shuffle of its own.
+    """
+    lookup = lookup.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_lookup_key")
+    return rows.join(lookup, F.expr(f"{key} <=> _lookup_key"), how).drop("_lookup_key")

@@ -1,0 +1,50 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+
+def _locate(spark: SparkSession, path: str):
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths under ``folder`` that match a glob ``pattern``; none if the folder is absent."""
+    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fail if it exists."""
+    file_system, location = _locate(spark, path)
+    file_system.create(location, False).close()
+
+
+def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Create a small UTF-8 file that readers see whole or not at all."""
+    file_system, draft = _locate(spark, f"{folder}/_draft-{uuid.uuid4().hex}")
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if not file_system.rename(draft, _locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"could not create {folder}/{name}")
+
+
+def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+    """Make a folder that did not exist before, to be removed when the application ends."""
+    path = f"{parent.rstrip('/')}/{name}"
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location) or not file_system.mkdirs(location):
+        raise OSError(f"could not make a new folder at {path}")
+    file_system.deleteOnExit(location)
+    return path

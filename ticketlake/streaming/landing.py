@@ -1,0 +1,16 @@
+"""Following a landing folder, so that each of its files is loaded once."""
+
+from __future__ import annotations
+
+from pyspark.sql.streaming import StreamingQuery
+
+from ticketlake.plans import lakehouse
+from ticketlake.plans.lake import Lake
+from ticketlake.sources import files
+from ticketlake.streaming.runner import StreamRun
+
+
+def follow_landing(lake: Lake, landing: str, run: StreamRun) -> StreamingQuery:
+    """Take the JSON-lines files that are new at ``landing`` through bronze, silver and gold."""
+    text = lake.spark.readStream.text(landing).select("*", "_metadata")
+    return run.start(text, lambda batch, label: lakehouse.load_lines(lake, files.positioned_lines(batch), label))
