@@ -95,11 +95,12 @@ def with_json_types(parsed: DataFrame, text: str) -> DataFrame:
     """Add ``is_json`` and ``non_strings`` to the result of :func:`parse_tickets`.
 
     The first parse cannot tell ``5`` from ``"5"``, or ``[]`` from broken text. Only those doubtful rows
-    are parsed again.
+    are parsed again, this time keeping their types.
     """
     non_strings = ", ".join(
         f"IF(({name} RLIKE r'{_LOOKS_LIKE_JSON}') IS TRUE"
-        f" AND NOT schema_of_variant(from_json({text}, '{name} variant').{name}) <=> 'STRING', '{name}', '')"
+        f" AND NOT to_json(from_json({text}, '{name} variant').{name}) <=> to_json(CAST({name} AS variant)),"
+        f" '{name}', '')"
         for name in TICKET_FIELDS
     )
     single_value = f"slice({_sealed(text, 'string')}, 2, 2) <=> array({_seal(text)})"

@@ -57,7 +57,7 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into the work folder, so that losing an executor does not lose it."""
     path = f"{work_folder(frame.sparkSession, 'step')}/rows"
-    frame.write.options(**storage.NO_SUCCESS_FILE).parquet(path)
+    frame.write.options(**storage.WRITE_OPTIONS).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -7,7 +7,12 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+WRITE_OPTIONS = {
+    # Tables mark a finished write themselves.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+    # The values of vectors hardly ever repeat, so building a dictionary of them is wasted work.
+    "parquet.enable.dictionary#embedding.list.element": "false",
+}
 
 
 def _locate(spark: SparkSession, path: str):

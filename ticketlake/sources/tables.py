@@ -131,7 +131,7 @@ class Table:
         folder = f"{self.path}/{number:010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write
-        writer.options(**storage.NO_SUCCESS_FILE).save(folder, self.file_format)
+        writer.options(**storage.WRITE_OPTIONS).save(folder, self.file_format)
         count = written.get["rows"]
         storage.touch(self.spark, f"{folder}/_ROWS-{count}")
         return count
