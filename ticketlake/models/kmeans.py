@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.operators.embedding import with_direction
 from ticketlake.operators.kernels import as_lists, as_matrix, unit_rows
+from ticketlake.operators.partitioning import top_k
+from ticketlake.session import spread_once
 
 log = logging.getLogger(__name__)
 
@@ -18,22 +20,27 @@ _SEED_ITERATIONS = 50
 # Sums are taken in whole multiples of 1 / _FIXED_POINT, so that they do not depend on the order of rows.
 _FIXED_POINT = 1 << 30
 _ROWS_PER_PRODUCT = 1024
+_BYTES_PER_TASK = 2 << 20
 
 
-def lot() -> Column:
-    """A number from 0 to 1 that looks random but depends on the vector alone."""
-    return F.expr("xxhash64(embedding) / pow(2, 64) + 0.5")
+def usable_vectors(passages: DataFrame, width: int, *columns: str) -> DataFrame:
+    """The ``columns`` and ``embedding`` of the passages that have a direction, ready for several scans.
+
+    The added ``lot`` is a number from 0 to 1 that looks random but depends on the vector alone.
+    """
+    lot = F.expr("xxhash64(embedding) / pow(2, 64) + 0.5 AS lot")
+    return spread_once(with_direction(passages, width).select(*columns, "embedding", lot), _BYTES_PER_TASK)
 
 
-def distinct_vectors(vectors: DataFrame) -> int:
+def distinct_vectors(usable: DataFrame) -> int:
     """About how many different vectors there are."""
-    return vectors.selectExpr("hll_sketch_estimate(hll_sketch_agg(xxhash64(embedding)))").first()[0]
+    return usable.selectExpr("approx_count_distinct(lot)").first()[0]
 
 
-def sample(vectors: DataFrame, width: int, size: int, distinct: int) -> np.ndarray:
+def sample(usable: DataFrame, width: int, size: int, distinct: int) -> np.ndarray:
     """At most ``size`` of the ``distinct`` vectors, at unit length, in an order that is random but fixed."""
-    drawn = vectors.select("embedding", lot().alias("lot")).where(F.col("lot") * distinct <= 2 * size)
-    return _unit_vectors(drawn.distinct().orderBy("lot").limit(size).toArrow()["embedding"], width)
+    drawn = top_k(usable.select("embedding", "lot").where(F.col("lot") * distinct <= 2 * size), ["lot"], ["lot"], 1)
+    return _unit_vectors(drawn.orderBy("lot").limit(size).toArrow()["embedding"], width)
 
 
 def refine(points: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
@@ -64,7 +71,7 @@ def cluster(
     An iteration is one scan that shuffles a sum per task and cluster. They stop once no centre moves
     by more than ``tolerance``; no passage is then closer to another centre by more than twice that.
     """
-    vectors = with_direction(passages.select("chunk_id", "embedding"), width)
+    vectors = usable_vectors(passages, width, "chunk_id")
     seeds = sample(vectors, width, clusters * _SEED_SAMPLE_PER_CLUSTER, distinct_vectors(vectors))
     if not len(seeds):
         return vectors.selectExpr("chunk_id", "0 AS cluster_no", "1D AS similarity")

@@ -23,6 +23,8 @@ FOLDS = 5
 
 # Added to each feature's variance, so that a constant feature gets no weight instead of an infinite one.
 _RIDGE = 1e-3
+# Sums are taken in whole multiples of 1 / _FIXED_POINT, so that they do not depend on the order of rows.
+_FIXED_POINT = 1 << 16
 
 
 def features() -> Column:
@@ -76,19 +78,14 @@ def examples(scored_pairs: DataFrame) -> DataFrame:
 
 
 def train(rows: DataFrame) -> Training:
-    """Learn from :func:`examples`; a grade above 0 is relevant. Decimal sums make it repeatable."""
-    sums = (
-        rows.selectExpr(
-            "fold",
-            "int(grade > 0) AS relevant",
-            "posexplode(flatten(transform(features, x -> transform(features, y -> x * y)))) AS (slot, product)",
-        )
-        .groupBy("fold", "relevant", "slot")
-        .agg(F.expr("double(sum(CAST(product AS decimal(18, 9))))"))
-    )
+    """Learn from :func:`examples`; a grade above 0 is relevant."""
     moments = np.zeros((FOLDS, 2, len(FEATURES), len(FEATURES)))
-    for fold, relevant, slot, total in sums.collect():
-        moments[fold, relevant].flat[slot] = total
+    products = (
+        F.expr(f"sum(bigint(rint(features[{first}] * features[{second}] * {_FIXED_POINT}))) / {_FIXED_POINT}")
+        for first, second in np.ndindex(moments.shape[2:])
+    )
+    for fold, relevant, *totals in rows.groupBy("fold", F.expr("int(grade > 0)")).agg(*products).collect():
+        moments[fold, relevant].flat = totals
     blind = [_discriminant(np.delete(moments, fold, axis=0).sum(axis=0)) for fold in range(FOLDS)]
     return Training(_discriminant(moments.sum(axis=0)), blind)
 

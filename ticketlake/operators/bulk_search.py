@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import tokens
 from ticketlake.operators import kernels, keyword
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.operators.partitioning import skew_join, spread
 from ticketlake.operators.search import BM25, SearchIndex, bm25_search, rank_matches
 from ticketlake.operators.tiles import compare_routed
 from ticketlake.session import materialize
@@ -51,7 +51,7 @@ def _pruned_search(questions: DataFrame, index: SearchIndex, k: int, tolerance:
     postings = materialize(skew_join(all_postings, asked_terms.select("term").distinct(), "term", "left_semi"))
     visits = materialize(_visiting_order(asked_terms, postings))
     weighted = materialize(keyword.with_term_weights(questions, index.statistics).drop("question"))
-    texts = index.passages.select("chunk_id", F.lower("text").alias("lowered"))
+    texts = spread(index.passages.select("chunk_id", "text")).select("chunk_id", F.lower("text").alias("lowered"))
     scorer = partial(kernels.bm25_scorer, mean_length=index.statistics.mean_length)
     kernel = kernels.BestMatches({BM25: scorer}, k, ["chunk_id"])
 

@@ -29,4 +29,5 @@ def with_direction(frame: DataFrame, width: int) -> DataFrame:
     # Looking for a value that is absent gives null instead of false exactly if an element is null.
     no_nulls = "NOT array_contains(embedding, float('inf'))"
     largest = "greatest(array_max(embedding), -array_min(embedding))"
-    return frame.where(f"size(embedding) = {width:d} AND {no_nulls} AND {largest} > 0 AND {largest} < float('inf')")
+    # The logarithm is null for zero, and no less than infinity for infinity and NaN.
+    return frame.where(f"size(embedding) = {width:d} AND {no_nulls} AND ln({largest}) < double('inf')")

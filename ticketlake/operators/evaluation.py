@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions import vectors
-from ticketlake.operators import keyword, rerank, search
+from ticketlake.operators import fusion, keyword, rerank, search
 from ticketlake.operators.partitioning import skew_join, spread, top_k
 from ticketlake.operators.search import SearchIndex
 from ticketlake.session import materialize
@@ -28,11 +31,8 @@ def scored_pairs(pairs: DataFrame, questions: DataFrame, index: SearchIndex) ->
         F.col("embedding").alias("asked"),
         vectors.norm("embedding", index.width).alias("asked_norm"),
     )
-    stored = index.passages.select(
-        "chunk_id", "text", "embedding", vectors.norm("embedding", index.width).alias("norm")
-    )
-    # A pair is a few bytes as stored, but costs as much to score as its two texts do.
-    joined = skew_join(skew_join(spread(pairs, bytes_per_task=8 << 10), stored, "chunk_id"), asked, "query_id")
+    stored = spread(skew_join(pairs, index.passages.select("chunk_id", "text", "embedding"), "chunk_id"))
+    joined = skew_join(stored.withColumn("norm", vectors.norm("embedding", index.width)), asked, "query_id")
     cosine = vectors.cosine("asked", F.col("asked_norm"), "embedding", F.col("norm"))
     return keyword.with_pair_scores(joined, index.statistics.mean_length).select(
         *pairs.columns, "question", "text", "shared_terms", search.BM25, cosine.alias(search.VECTOR)
@@ -47,10 +47,7 @@ def compare_methods(
     candidates: int = 10,
     k: int = 5,
 ) -> DataFrame:
-    """Mean precision, reciprocal rank and nDCG at ``k`` for each of :data:`METHODS`, from one search.
-
-    Only questions with a relevant indexed passage count; one without results scores 0.
-    """
+    """Mean precision, reciprocal rank and nDCG at ``k`` for each of :data:`METHODS`, from one search."""
     lists = materialize(search.search_both_ways(questions, index, candidates))
     hybrid = search.fuse_both_ways(lists, candidates)
     reranked = rerank.rerank(hybrid.withColumnRenamed("rank", "fused_rank"), questions, scorer, k)
@@ -59,25 +56,53 @@ def compare_methods(
         lists.selectExpr(*hit, f"IF(ranked_by = '{search.BM25}', 'bm25', 'vector') AS method")
         .union(hybrid.selectExpr(*hit, "'hybrid'"))
         .union(reranked.selectExpr(*hit, "'reranked'"))
-        .where(f"rank <= {k:d}")
     )
+    return _measure(results, f"array{METHODS}", _relevant(judgments, questions, index), k)
 
-    graded = best_grades(judgments.where("grade > 0"))
-    relevant = skew_join(graded, index.passages.select("chunk_id"), "chunk_id", "left_semi")
-    gain = "sum(grade / log2(rank + 1))"
-    ideal = (
-        top_k(relevant, ["query_id"], [F.desc("grade")], k)
-        .groupBy("query_id")
-        .agg(F.expr(f"{gain} AS ideal_gain"))
-        .join(questions, "query_id", "left_semi")
+
+def compare_fusion_settings(
+    questions: DataFrame,
+    index: SearchIndex,
+    judgments: DataFrame,
+    depths: Sequence[int],
+    constants: Sequence[int],
+    k: int = 5,
+) -> DataFrame:
+    """The same measures for hybrid search under each list ``depth`` and fusion constant, from one search."""
+    pairs = (f"struct({depth:d} AS depth, {constant:d} AS rrf_k)" for depth, constant in product(depths, constants))
+    settings = f"array({', '.join(pairs)})"
+    lists = (
+        search.search_both_ways(questions, index, max(depths), columns=["chunk_id"])
+        .selectExpr("*", f"explode({settings}) AS method")
+        .where("rank <= method.depth")
+        .selectExpr("struct(query_id, method) AS trial", "list_no", "rank", "chunk_id")
     )
+    results = fusion.fuse(lists, "trial", k, F.col("trial.method.rrf_k")).select("trial.*", "chunk_id", "rank")
+    measures = _measure(results, settings, _relevant(judgments, questions, index), k)
+    return measures.selectExpr("method.*", "* EXCEPT (method)")
+
+
+def _relevant(judgments: DataFrame, questions: DataFrame, index: SearchIndex) -> DataFrame:
+    """The pairs of a known question and an indexed passage that have a grade above 0."""
+    known = skew_join(judgments.where("grade > 0"), questions.select("query_id"), "query_id", "left_semi")
+    return best_grades(skew_join(known, index.passages.select("chunk_id"), "chunk_id", "left_semi"))
+
+
+def _measure(results: DataFrame, methods: str, relevant: DataFrame, k: int) -> DataFrame:
+    """Judge ranked ``results`` for each ``method`` in the SQL array ``methods``.
+
+    Only questions with a ``relevant`` passage count; one without results scores 0.
+    """
+    gain = "sum(grade / log2(rank + 1))"
+    ideal = top_k(relevant, ["query_id"], [F.desc("grade")], k).groupBy("query_id").agg(F.expr(f"{gain} AS ideal"))
     achieved = (
-        results.join(relevant, ["query_id", "chunk_id"])
+        results.where(f"rank <= {k:d}")
+        .join(relevant, ["query_id", "chunk_id"])
         .groupBy("query_id", "method")
         .agg(F.expr("count(*) AS found"), F.expr("min(rank) AS first_rank"), F.expr(f"{gain} AS gain"))
     )
-    each_method = f"explode(array{METHODS}) AS method"
-    without_questions = questions.sparkSession.range(0, 1, numPartitions=1).selectExpr(each_method)
+    each_method = f"explode({methods}) AS method"
+    without_questions = results.sparkSession.range(0, 1, numPartitions=1).selectExpr(each_method)
     return (
         ideal.selectExpr("*", each_method)
         .join(achieved, ["query_id", "method"], "left")
@@ -88,6 +113,6 @@ def compare_methods(
             F.expr("count(query_id) AS question_count"),
             F.expr(f"avg(found / {k:d}) AS precision_at_{k:d}"),
             F.expr(f"avg(IF(found = 0, 0, 1 / first_rank)) AS mrr_at_{k:d}"),
-            F.expr(f"avg(gain / ideal_gain) AS ndcg_at_{k:d}"),
+            F.expr(f"avg(gain / ideal) AS ndcg_at_{k:d}"),
         )
     )

@@ -18,7 +18,9 @@ from ticketlake.operators.partitioning import skew_join, top_k
 RRF_K = 60
 
 
-def fuse(ranked: DataFrame, key: str, k: int = 10, rrf_k: int = RRF_K, also: Sequence[Column] = ()) -> DataFrame:
+def fuse(
+    ranked: DataFrame, key: str, k: int = 10, rrf_k: Column | int = RRF_K, also: Sequence[Column] = ()
+) -> DataFrame:
     """The ``k`` best chunks per ``key`` from cut lists given as ``(key, list_no, rank, chunk_id)``.
 
     Ties go to the chunk seen first when the lists are read in order. ``also`` are further aggregates
@@ -30,7 +32,7 @@ def fuse(ranked: DataFrame, key: str, k: int = 10, rrf_k: int = RRF_K, also: Seq
         .groupBy(key, "chunk_id")
         .agg(
             F.expr("int(count(*)) AS list_count"),
-            F.expr(f"sum(1D / ({rrf_k:d} + rank)) AS rrf_score"),
+            F.sum(1 / (F.col("rank") + rrf_k)).alias("rrf_score"),
             F.expr("min(shiftleft(bigint(list_no), 32) + rank) AS first_seen"),
             *also,
         )

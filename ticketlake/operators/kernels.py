@@ -23,6 +23,8 @@ Eligibility = Callable[[pa.Table, pa.RecordBatch], np.ndarray]
 # Scores are ranked at six decimals, so that the last bits of a sum never decide an order.
 _SCORE_SCALE = 1e6
 _MATRIX_CELLS = 1 << 20
+_LEAST_ITEMS = 128
+_DENSE_TERMS = 48
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -57,7 +59,7 @@ def sort_keys(scores: np.ndarray) -> np.ndarray:
 def slices(batches: Iterable[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a matrix of their rows by ``partners`` stays small; none without partners."""
     if partners:
-        rows = max(_MATRIX_CELLS // partners, 512)
+        rows = max(_MATRIX_CELLS // partners, _LEAST_ITEMS)
         for batch in batches:
             yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
 
@@ -94,42 +96,55 @@ def cosine_scorer(
 def bm25_scorer(queries: pa.Table, mean_length: float) -> Scorer:
     """Score the items' ``lowered`` text against the queries' ``term_weights``.
 
-    Each batch is inverted on the terms that the queries use, so the work is one multiplication for each
-    term that a query and an item share.
+    The few terms that most queries use make a dense product. Any other term costs one multiplication
+    for each query and item that share it.
     """
     term_weights = queries["term_weights"].combine_chunks()
     terms, weights = pc.list_flatten(term_weights).flatten()
-    vocabulary = pc.unique(terms)
-    asked_by = np.array(pc.list_parent_indices(term_weights))
-    asked_term, asked_weight = np.array(pc.index_in(terms, vocabulary)), np.array(weights)
+    vocabulary, counts = pc.value_counts(terms).sort("descending", by="counts").flatten()
+    codes = np.array(pc.index_in(terms, vocabulary))
+    by_term = np.argsort(codes, kind="stable")
+    asked_by, asked_weight = np.array(pc.list_parent_indices(term_weights))[by_term], np.array(weights)[by_term]
+    askers = np.array(counts)
+    first_asker = np.cumsum(askers) - askers
+    dense_weights = _dense_terms(queries.num_rows, asked_by, codes[by_term], asked_weight)
 
     def score(items: pa.RecordBatch) -> np.ndarray:
-        count = items.num_rows
-        pieces = pc.utf8_split_whitespace(items["lowered"])
-        words, holder = pc.list_flatten(pieces), np.array(pc.list_parent_indices(pieces))
-        lengths = np.bincount(holder[np.array(pc.not_equal(words, ""))], minlength=count)
-        codes = np.array(pc.fill_null(pc.index_in(words, vocabulary), -1), dtype=np.int64)
-        postings, frequency = np.unique((codes * count + holder)[codes >= 0], return_counts=True)
-        term, item = np.divmod(postings, count)
-        impact = saturation(frequency, lengths[item], mean_length)
-
-        first, end = np.searchsorted(term, (asked_term, asked_term + 1))
-        sizes = end - first
-        visited = np.arange(sizes.sum()) + np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
-        cells = np.repeat(asked_by * count, sizes) + item[visited]
-        totals = np.bincount(cells, np.repeat(asked_weight, sizes) * impact[visited], queries.num_rows * count)
-        return totals.astype(float, copy=False).reshape(-1, count)
+        item, term, impact = _postings(items["lowered"], vocabulary, mean_length)
+        scores = dense_weights @ _dense_terms(items.num_rows, item, term, impact).T
+        sizes = np.where(term < _DENSE_TERMS, 0, askers[term])
+        visited = np.arange(sizes.sum()) + np.repeat(first_asker[term] - (np.cumsum(sizes) - sizes), sizes)
+        cells = asked_by[visited] * items.num_rows + np.repeat(item, sizes)
+        np.add.at(scores.ravel(), cells, asked_weight[visited] * np.repeat(impact, sizes))
+        return scores
 
     return score
 
 
+def _postings(texts: pa.Array, vocabulary: pa.Array, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The position of a text, that of a ``vocabulary`` term which it holds, and BM25's factor for the two."""
+    pieces = pc.utf8_split_whitespace(texts)
+    words, holder = pc.list_flatten(pieces), np.array(pc.list_parent_indices(pieces))
+    lengths = np.bincount(holder[np.array(pc.not_equal(words, ""))], minlength=len(texts))
+    codes = np.array(pc.fill_null(pc.index_in(words, vocabulary), -1), dtype=np.int64)
+    postings, frequency = np.unique((codes * len(texts) + holder)[codes >= 0], return_counts=True)
+    term, item = np.divmod(postings, len(texts))
+    return item, term, saturation(frequency, lengths[item], mean_length)
+
+
+def _dense_terms(count: int, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
+    matrix, dense = np.zeros((count, _DENSE_TERMS)), term < _DENSE_TERMS
+    matrix[row[dense], term[dense]] = value[dense]
+    return matrix
+
+
 @dataclass(frozen=True)
 class BestMatches:
     """A kernel that keeps each query's ``k`` best items under each scorer, ties going by ``chunk_id``.
 
     ``scorers`` maps the name of a score column to the maker of its scorer. A result row names the score
     it was ``ranked_by`` and has that ``sort_key``, all scores, and the item's columns ``carry``. With
-    ``one_per``, each batch gives only its best item for each value of that column.
+    ``one_per``, only the best item for each value of that column takes part.
     """
 
     scorers: Mapping[str, Callable[[pa.Table], Scorer]]
@@ -154,39 +169,73 @@ class BestMatches:
     def __call__(self, queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not queries.num_rows:
             return
-        query_ids = queries["query_id"].combine_chunks()
         scorers = {name: make(queries) for name, make in self.scorers.items()}
-        leaders = {name: np.full((queries.num_rows, self.k), -np.inf) for name in scorers}
+        shortlists = {name: _Shortlist(queries.num_rows, self.k, self.one_per) for name in scorers}
         for batch in slices(batches, queries.num_rows):
             items = batch.sort_by("chunk_id")
             scores = {name: score(items) for name, score in scorers.items()}
-            for name, matrix in scores.items():
-                columns, keys = self._best(sort_keys(matrix), items)
-                # The best keys so far spare most later rows from being sent at all. With one_per they
-                # prove nothing, as several batches may hold the same value.
-                if not self.one_per:
-                    leaders[name] = np.sort(np.hstack([leaders[name], keys]))[:, -self.k :]
-                rows, places = np.nonzero((keys >= leaders[name][:, :1]) & (keys > -np.inf))
-                chosen = columns[rows, places]
-                values = {column: all_scores[rows, chosen] for column, all_scores in scores.items()}
-                yield pa.record_batch(
-                    {
-                        "query_id": query_ids.take(rows),
-                        "ranked_by": pa.repeat(name, len(rows)),
-                        "sort_key": keys[rows, places],
-                        **{column: pa.array(value, mask=np.isinf(value)) for column, value in values.items()},
-                        **{column: items[column].take(chosen) for column in self.carry},
-                    }
+            for name, shortlist in shortlists.items():
+                rows, columns, keys = shortlist.contenders(scores[name], items)
+                values = {column: matrix[rows, columns] for column, matrix in scores.items()}
+                shortlist.add(
+                    query=rows,
+                    sort_key=keys,
+                    **{column: pa.array(value, mask=np.isinf(value)) for column, value in values.items()},
+                    **{column: items[column].take(columns) for column in self.carry},
                 )
-
-    def _best(self, keys: np.ndarray, items: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """Each row's best columns and their keys. ``argmax`` takes the first of equals, which settles ties."""
-        rows = np.arange(len(keys))
-        groups = np.array(items[self.one_per].dictionary_encode().indices) if self.one_per else None
-        columns, best = [], []
-        for _ in range(min(self.k, items.num_rows)):
-            column = keys.argmax(axis=1)
-            columns.append(column)
-            best.append(keys[rows, column])
-            keys[(rows, column) if groups is None else groups == groups[column, None]] = -np.inf
-        return np.column_stack(columns), np.column_stack(best)
+        query_ids = queries["query_id"].combine_chunks()
+        for name, shortlist in shortlists.items():
+            for best in shortlist.settle():
+                columns = [query_ids.take(best["query"]), pa.repeat(name, best.num_rows), *best.columns[1:]]
+                yield pa.record_batch(columns, names=["query_id", "ranked_by", *best.column_names[1:]])
+
+
+class _Shortlist:
+    """The rows that can still be among the ``k`` best of each query: never more than three times that."""
+
+    def __init__(self, queries: int, k: int, one_per: str | None) -> None:
+        self._k = k
+        self._one_per = one_per
+        self._bar = np.full(queries, np.finfo(float).min)
+        self._batches: list[pa.RecordBatch] = []
+        self._rows = 0
+
+    def contenders(self, scores: np.ndarray, items: pa.RecordBatch) -> list[np.ndarray]:
+        """Rows, columns and sort keys of each query's best scores that reach its ``k``-th best so far."""
+        rows = np.flatnonzero(sort_keys(scores.max(axis=1)) >= self._bar)
+        keys, found = sort_keys(scores[rows]), []
+        groups = self._groups(items) if self._one_per else None
+        for _ in range(self._k):
+            # The first of equal keys is taken, and the items are in the order that settles ties.
+            columns = keys.argmax(axis=1)
+            best = keys[np.arange(len(rows)), columns]
+            reaching = best >= self._bar[rows]
+            if not reaching.all():
+                rows, columns, best, keys = rows[reaching], columns[reaching], best[reaching], keys[reaching]
+            found.append((rows, columns, best))
+            keys[(np.arange(len(rows)), columns) if groups is None else groups == groups[columns, None]] = -np.inf
+        return [np.concatenate(values) for values in zip(*found, strict=True)]
+
+    def add(self, **columns: np.ndarray | pa.Array) -> None:
+        self._batches.append(pa.record_batch(columns))
+        self._rows += self._batches[-1].num_rows
+        if self._rows >= 2 * self._k * len(self._bar):
+            self.settle()
+
+    def settle(self) -> list[pa.RecordBatch]:
+        """Cut the rows down to each query's ``k`` best, in at most one batch, and raise the bar to them."""
+        if len(self._batches) > 1:
+            order = [("query", "ascending"), ("sort_key", "descending"), ("chunk_id", "ascending")]
+            rows = pa.concat_batches(self._batches).sort_by(order)
+            if self._one_per:
+                pairs = np.array(rows["query"]) * rows.num_rows + self._groups(rows)
+                rows = rows.take(np.sort(np.unique(pairs, return_index=True)[1]))
+            query = np.array(rows["query"])
+            place = np.arange(len(query)) - np.searchsorted(query, query) + 1
+            self._bar[query[place == self._k]] = np.array(rows["sort_key"])[place == self._k]
+            self._batches = [rows.filter(place <= self._k)]
+            self._rows = self._batches[0].num_rows
+        return self._batches
+
+    def _groups(self, rows: pa.RecordBatch) -> np.ndarray:
+        return np.array(rows[self._one_per].dictionary_encode().indices)

@@ -150,7 +150,9 @@ def common_terms(frame: DataFrame, text: str, min_share: float = 0.0015, max_err
         .select(F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE} AS lane"), F.explode(tokens(text)))
         .groupBy("lane")
         .agg(F.expr(f"approx_top_k_accumulate(col, {tracked}) AS sketch"), F.expr("count(*) AS tokens"))
-        .selectExpr(f"{estimates} AS estimates", "sum(tokens) AS total_tokens")
+        # Merging no sketches at all is an error; grouping by a constant gives no row instead.
+        .groupBy(F.lit("all"))
+        .agg(F.expr(f"{estimates} AS estimates"), F.expr("sum(tokens) AS total_tokens"))
         .selectExpr("inline(estimates) AS (term, occurrences)", "total_tokens")
         .where(F.col("occurrences") >= min_share * F.col("total_tokens"))
     )

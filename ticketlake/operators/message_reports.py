@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.functions.timestamps import utc_date
 from ticketlake.operators import validation
+from ticketlake.operators.ordered import ROWS_PER_TASK, OrderedGroups, RunningMax
 from ticketlake.schema import TICKET_FIELDS
 
 # A sketch of 2**14 registers takes 8 KiB and has a standard error below 1%.
@@ -81,6 +84,25 @@ def daily_reach(messages: DataFrame) -> DataFrame:
     )
 
 
+def lateness(messages: DataFrame, delays_seconds: Sequence[int], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """For each watermark delay, how many distinct messages a stream with it might drop as too late.
+
+    A message is as late as its ``published_at`` lies behind the latest one among the offsets before it.
+    """
+    timeline = messages.selectExpr("0 AS topic", "msg_offset", "unix_micros(published_at) AS clock")
+    in_order = OrderedGroups.of(timeline, ["topic"], ["msg_offset"], rows_per_task)
+    too_late = ", ".join(
+        f"struct({delay:d} AS delay_seconds, count_if(latest - clock > {delay * 1_000_000:d}) AS too_late)"
+        for delay in delays_seconds
+    )
+    return (
+        in_order.scan(timeline.distinct(), latest=RunningMax("clock"))
+        .selectExpr(f"array({too_late}) AS delays", "count(*) AS messages")
+        .selectExpr("inline(delays)", "messages")
+        .selectExpr("delay_seconds", "too_late", "try_divide(too_late, messages) AS share")
+    )
+
+
 def schema_drift(landed: DataFrame) -> DataFrame:
     """For each ``batch_no`` of parsed landing lines, how many depart from the ticket schema and how."""
     any_missing = " OR ".join(f"{name} IS NULL" for name in TICKET_FIELDS)

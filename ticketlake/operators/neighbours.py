@@ -8,6 +8,7 @@ hold too few passages is searched exactly instead.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,7 +21,7 @@ from ticketlake.models import kmeans
 from ticketlake.operators import kernels
 from ticketlake.operators.embedding import with_direction
 from ticketlake.operators.partitioning import skew_join, top_k
-from ticketlake.operators.search import VECTOR, rank_matches
+from ticketlake.operators.search import VECTOR, SearchIndex, rank_matches, vector_search
 from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_all, compare_routed
 from ticketlake.session import materialize, materialize_and_measure
 
@@ -51,9 +52,16 @@ class Cells:
     def width(self) -> int:
         return self.centres.shape[1]
 
+    @property
+    def probes(self) -> int:
+        """How many cells a question visits by default: two for each doubling of their number."""
+        levels = 1 if self.children is None else 2
+        return 2 * levels * len(self.centres).bit_length()
+
     @classmethod
-    def train(cls, passages: DataFrame, width: int, cell_rows: int = CELL_ROWS) -> Cells:
-        vectors = with_direction(passages.select("embedding"), width)
+    def train(cls, usable: DataFrame, width: int, cell_rows: int = CELL_ROWS) -> Cells:
+        """Find the cells of the rows that :func:`ticketlake.models.kmeans.usable_vectors` gives."""
+        vectors = usable.select("embedding", "lot")
         distinct = kmeans.distinct_vectors(vectors)
         divided = distinct > cell_rows**2
         count = min(max(math.isqrt(distinct // cell_rows if divided else distinct), 1), _MAX_CENTRES)
@@ -62,8 +70,7 @@ class Cells:
         return cls(centres, materialize(_divide(vectors, centres, cell_rows)) if divided else None)
 
     def nearest(self, vectors: DataFrame, key: str, count: int) -> DataFrame:
-        """Add ``cells``, the ``count`` nearest first, to the rows whose ``embedding`` has a direction."""
-        vectors = with_direction(vectors, self.width)
+        """Add ``cells``, the ``count`` nearest first, to rows whose ``embedding`` has a direction."""
         if self.children is None:
             return vectors.withColumn("cells", kmeans.nearest_centres(self.centres, count))
         parents = F.explode(kmeans.nearest_centres(self.centres, count)).alias("route")
@@ -77,10 +84,9 @@ class Cells:
         )
         return vectors.join(cells, key)
 
-    def members(self, passages: DataFrame) -> DataFrame:
+    def members(self, usable: DataFrame) -> DataFrame:
         """Each passage's ``cell``, with its id and vector."""
-        placed = self.nearest(passages.select("chunk_id", "embedding"), "chunk_id", 1)
-        return placed.selectExpr("cells[0] AS cell", "chunk_id", "embedding")
+        return self.nearest(usable, "chunk_id", 1).selectExpr("cells[0] AS cell", "chunk_id", "embedding")
 
 
 def search_cells(
@@ -88,11 +94,12 @@ def search_cells(
     cells: Cells,
     members: DataFrame,
     k: int = 10,
-    probes: int = 12,
+    probes: int | None = None,
     limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """Each question's ``k`` nearest passages among the ``members`` of its ``probes`` nearest cells."""
-    placed = cells.nearest(questions.select("query_id", "embedding"), "query_id", probes)
+    probes = probes or cells.probes
+    placed = cells.nearest(with_direction(questions.select("query_id", "embedding"), cells.width), "query_id", probes)
     queries, size = materialize_and_measure(placed, rows=F.count("*"))
     probed = members
     if size["rows"] * probes <= _MAX_PUSHED_CELLS:
@@ -104,24 +111,43 @@ def search_cells(
     return found.select("query_id", "rank", "chunk_id", VECTOR)
 
 
-def related_passages(
-    passages: DataFrame, cells: Cells, k: int = 5, probes: int = 4, limits: TileLimits = DEFAULT_LIMITS
+def recall_by_probes(
+    questions: DataFrame, cells: Cells, members: DataFrame, probes: Sequence[int], k: int = 10
 ) -> DataFrame:
-    """For every passage, its ``k`` nearest passages of other tickets."""
-    placed, size = materialize_and_measure(
-        cells.nearest(passages.select("chunk_id", "ticket_id", "embedding"), "chunk_id", probes), rows=F.count("*")
+    """For each number of ``probes``, the share of the questions' exact ``k`` nearest that it reaches."""
+    asked = with_direction(questions.select("query_id", "embedding"), cells.width)
+    exact = vector_search(asked, SearchIndex(members, cells.width), k, ["chunk_id", "cell"])
+    shares = ", ".join(f"struct({n:d} AS probes, avg(int(place BETWEEN 1 AND {n:d})) AS recall)" for n in probes)
+    return (
+        exact.join(cells.nearest(asked, "query_id", max(probes)), "query_id")
+        .selectExpr("array_position(cells, cell) AS place")
+        .selectExpr(f"array({shares}) AS shares")
+        .selectExpr("inline(shares)")
     )
+
+
+def related_passages(
+    passages: DataFrame,
+    width: int,
+    k: int = 5,
+    probes: int | None = None,
+    cell_rows: int = CELL_ROWS,
+    limits: TileLimits = DEFAULT_LIMITS,
+) -> DataFrame:
+    """For every passage, its ``k`` nearest passages of other tickets within its ``probes`` nearest cells."""
+    usable = kmeans.usable_vectors(passages, width, "chunk_id", "ticket_id")
+    cells = Cells.train(usable, width, cell_rows)
+    # The cells were fitted to these very vectors, so they need fewer probes than a question does.
+    nearest = cells.nearest(usable, "chunk_id", probes or math.ceil(cells.probes / 3))
+    placed, size = materialize_and_measure(nearest, rows=F.count("*"))
     # Copies of one vector are interchangeable as neighbours. With at most k from each ticket, 2k of them
     # leave k whichever ticket is ruled out, so stock text cannot swell a cell.
-    per_ticket = top_k(placed, ["embedding", "ticket_id"], ["chunk_id"], k)
-    members = materialize(
-        top_k(per_ticket, ["embedding"], ["chunk_id"], 2 * k).selectExpr(
-            "cells[0] AS cell", "chunk_id", "ticket_id", "embedding"
-        )
-    )
+    copies = placed.selectExpr("cells[0] AS cell", "* EXCEPT (cells)")
+    per_ticket = top_k(copies, ["cell", "lot", "ticket_id"], ["chunk_id"], k)
+    members = materialize(top_k(per_ticket, ["cell", "lot"], ["chunk_id"], 2 * k).drop("lot", "rank"))
     scorer = partial(kernels.cosine_scorer, width=cells.width, eligible=_of_another_ticket)
     kernel = kernels.BestMatches({VECTOR: scorer}, k, ["chunk_id", "ticket_id"])
-    queries = placed.withColumnRenamed("chunk_id", "query_id")
+    queries = placed.withColumnRenamed("chunk_id", "query_id").drop("lot")
     return _search(queries, size["rows"], members, members, kernel, limits).selectExpr(
         "query_id AS chunk_id", "rank", "chunk_id AS similar_chunk_id", "ticket_id AS similar_ticket_id", VECTOR
     )
@@ -156,7 +182,8 @@ def _search(
 def _divide(vectors: DataFrame, centres: np.ndarray, cell_rows: int) -> DataFrame:
     """Train the children of every centre, each in its own task, on a sample of bounded size."""
     width = centres.shape[1]
-    placed = materialize(vectors.distinct().withColumn("parent", kmeans.nearest_centres(centres, 1)[0]))
+    distinct = top_k(vectors, ["lot"], ["lot"], 1).drop("rank")
+    placed = materialize(distinct.withColumn("parent", kmeans.nearest_centres(centres, 1)[0]))
     sizes = placed.groupBy("parent").agg(
         F.expr("count(*) AS vectors"), F.expr(f"least(ceil(count(*) / {cell_rows}), {_MAX_CENTRES}) AS children")
     )
@@ -174,7 +201,7 @@ def _divide(vectors: DataFrame, centres: np.ndarray, cell_rows: int) -> DataFram
         )
 
     return (
-        skew_join(placed.withColumn("lot", kmeans.lot()), sizes, "parent")
+        skew_join(placed, sizes, "parent")
         .where(f"lot * vectors <= children * {_SAMPLE_PER_CENTRE}")
         .groupBy("parent")
         .applyInArrow(train, CENTRES)

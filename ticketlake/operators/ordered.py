@@ -41,6 +41,25 @@ class RunningSum:
         return F.col(local) + F.coalesce(carried, F.lit(0))
 
 
+@dataclass(frozen=True)
+class RunningMax:
+    """The greatest value of ``column`` up to and including each row."""
+
+    column: str
+
+    def over(self, window: WindowSpec) -> Column:
+        return F.max(self.column).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+    def summary(self, position: Column) -> Column:
+        return F.max(self.column)
+
+    def carry(self, summary: str, ranges: WindowSpec) -> Column:
+        return F.max(summary).over(ranges.rowsBetween(Window.unboundedPreceding, -1))
+
+    def combine(self, local: str, carried: str) -> Column:
+        return F.greatest(local, carried)
+
+
 @dataclass(frozen=True)
 class Nearest:
     """The closest value of ``column`` that is not null, in the rows before each row or ``after`` it."""
@@ -62,6 +81,9 @@ class Nearest:
         return F.coalesce(local, carried)
 
 
+Running = RunningSum | RunningMax | Nearest
+
+
 @dataclass(frozen=True)
 class OrderedGroups:
     """Groups of rows by ``keys``, ascending by ``order`` without ties, cut into ``ranges`` if above 1."""
@@ -80,7 +102,7 @@ class OrderedGroups:
         largest, total = frame.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
         return cls(keys, order, math.ceil(total / rows_per_task) if (largest or 0) > rows_per_task else 1)
 
-    def scan(self, frame: DataFrame, **outputs: RunningSum | Nearest) -> DataFrame:
+    def scan(self, frame: DataFrame, **outputs: Running) -> DataFrame:
         """Add one column to ``frame`` for each of ``outputs``."""
         if self.ranges == 1:
             return self._windowed(frame, self.keys, outputs)
@@ -107,8 +129,6 @@ class OrderedGroups:
             .drop("_group", "_range", *carries)
         )
 
-    def _windowed(
-        self, frame: DataFrame, keys: Sequence[str], outputs: dict[str, RunningSum | Nearest]
-    ) -> DataFrame:
+    def _windowed(self, frame: DataFrame, keys: Sequence[str], outputs: dict[str, Running]) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(*self.order)
         return frame.withColumns({name: output.over(window) for name, output in outputs.items()})

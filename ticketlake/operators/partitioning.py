@@ -53,11 +53,12 @@ def top_k(
 
 
 def skew_join(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``rows``, in which one ``key`` may be very frequent, to ``lookup``. Null keys match nothing.
+    """Join ``rows``, in which one ``key`` may be very frequent, to a ``lookup`` in which none is.
 
     Adaptive execution broadcasts ``lookup`` if it measures it to be small, and otherwise splits the hot
     partitions of ``rows``. It can split only when both sides come straight from a shuffle, which an
     aggregate on the key does not; joining by null-safe equality gives each side a shuffle of its own.
+    Null keys still match nothing.
     """
-    lookup = lookup.where(f"{key} IS NOT NULL").withColumnRenamed(key, "_lookup_key")
-    return rows.join(lookup, F.expr(f"{key} <=> _lookup_key"), how).drop("_lookup_key")
+    matches = F.expr(f"{key} <=> _lookup_key AND {key} IS NOT NULL")
+    return rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, how).drop("_lookup_key")

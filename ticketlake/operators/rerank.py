@@ -60,7 +60,8 @@ def rerank(
     candidates: DataFrame, questions: DataFrame, scorer: PairScorer, k: int = 5, key: str = "query_id"
 ) -> DataFrame:
     """The ``k`` best candidates per ``key`` by ``rerank_score``; ties keep their ``fused_rank`` order."""
-    scored = scorer(candidates.join(questions.select(key, "question"), key)).drop("question")
+    # The lists are already cut, so one shuffle by key serves the join, the scoring and the new ranking.
+    scored = scorer(candidates.repartition(key).join(questions.select(key, "question"), key)).drop("question")
     return top_k(scored, [key], [F.desc("rerank_score"), "fused_rank"], k)
 
 

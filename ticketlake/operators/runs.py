@@ -16,6 +16,8 @@ from ticketlake.schema import GOLD_STAGE, INDEX_STAGE, SILVER_STAGE
 RUN_KEY = ("job_namespace", "job_name", "run_id")
 RUN_EVENTS = "event_type IN ('START', 'COMPLETE', 'FAIL')"
 
+_OPEN_LINEAGE_SCHEMA = "https://openlineage.io/spec/2-0-2/OpenLineage.json#/$defs/RunEvent"
+
 
 def pair_events(events: DataFrame) -> DataFrame:
     """One row per run: its earliest start, latest ending, status and duration. Any FAIL fails it."""
@@ -138,6 +140,38 @@ def gate_bypasses(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> Data
     )
 
 
+def index_freshness(events: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """Per deployment: its completed index builds, the last of them, and the longest wait between two."""
+    events = events.where(F.col("job_name") == INDEX_STAGE)
+    builds = pair_events(events).where("status = 'COMPLETE'").select("job_namespace", "run_id", "ended_at")
+    deployments = OrderedGroups.of(events, ["job_namespace"], ["ended_at", "run_id"], rows_per_task)
+    return (
+        deployments.scan(builds, previous=Nearest("ended_at"))
+        .withColumn("wait", F.unix_micros("ended_at") - F.unix_micros("previous"))
+        .groupBy("job_namespace")
+        .agg(
+            F.expr("count(*) AS builds"),
+            F.expr("max(ended_at) AS last_built_at"),
+            F.expr("max(wait) AS longest_wait_us"),
+            F.expr("max((wait, previous)).previous AS longest_wait_from"),
+        )
+    )
+
+
+def as_open_lineage(events: DataFrame) -> DataFrame:
+    """Each distinct event as the JSON ``value`` of an OpenLineage run event, with its run id as ``key``."""
+    document = F.struct(
+        F.col("event_type").alias("eventType"),
+        F.col("event_time").alias("eventTime"),
+        F.expr("struct(run_id AS runId) AS run"),
+        F.expr("struct(job_namespace AS namespace, job_name AS name) AS job"),
+        "producer",
+        F.lit(_OPEN_LINEAGE_SCHEMA).alias("schemaURL"),
+    )
+    value = F.to_json(document, {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+    return events.distinct().select(F.col("run_id").alias("key"), value.alias("value"))
+
+
 def first_times(events: DataFrame) -> DataFrame:
     """Each run's earliest start and earliest ending so far, and the number of its ``events``."""
     return (

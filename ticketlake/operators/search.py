@@ -84,9 +84,12 @@ def bm25_search(
     return _ranked_lists(questions, index, [BM25], k, columns).select("query_id", "rank", *columns, BM25)
 
 
-def search_both_ways(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
-    """The vector and the keyword top ``k``, told apart by ``ranked_by``. Every row has both scores."""
-    return _ranked_lists(questions, index, [VECTOR, BM25], k, PASSAGE_COLUMNS)
+def search_both_ways(
+    questions: DataFrame, index: SearchIndex, k: int = 10, columns: Sequence[str] = PASSAGE_COLUMNS
+) -> DataFrame:
+    """The vector top ``k`` as ``list_no`` 1 and the keyword top ``k`` as 2. Every row has both scores."""
+    lists = _ranked_lists(questions, index, [VECTOR, BM25], k, columns)
+    return lists.selectExpr("*", f"IF(ranked_by = '{VECTOR}', 1, 2) AS list_no")
 
 
 def fuse_both_ways(lists: DataFrame, k: int = 10) -> DataFrame:
@@ -96,8 +99,7 @@ def fuse_both_ways(lists: DataFrame, k: int = 10) -> DataFrame:
         f"min(IF(ranked_by = '{BM25}', rank, NULL)) AS bm25_rank",
         *(f"min({name}) AS {name}" for name in ("ticket_id", "text", VECTOR, BM25)),
     ]
-    numbered = lists.selectExpr("*", f"IF(ranked_by = '{VECTOR}', 1, 2) AS list_no")
-    return fuse(numbered, "query_id", k, also=[F.expr(aggregate) for aggregate in also]).drop("list_count")
+    return fuse(lists, "query_id", k, also=[F.expr(aggregate) for aggregate in also]).drop("list_count")
 
 
 def hybrid_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:

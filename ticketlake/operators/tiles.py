@@ -25,20 +25,18 @@ from ticketlake.session import materialize
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
-_ROW_BYTES = "octet_length(CAST(struct(*) AS string))"
-
 
 @dataclass(frozen=True)
 class TileLimits:
     """The most that one task holds in memory."""
 
-    queries: int = 4096
+    queries: int = 32_768
     query_bytes: int = 32 << 20
     items: int = 50_000
 
     def holds(self, queries: DataFrame) -> bool:
         """Whether ``queries`` fit in one task, by their measured number and size."""
-        rows, size = queries.selectExpr("count(*)", f"sum({_ROW_BYTES})").first()
+        rows, size = queries.selectExpr("count(*)", f"sum({_row_bytes(queries)})").first()
         return rows <= self.queries and (size or 0) <= self.query_bytes
 
 
@@ -77,7 +75,7 @@ def compare_routed(
     blocks = f"greatest(count(query_bytes) / {limits.queries}, sum(query_bytes) / {limits.query_bytes})"
     shards = f"count_if(query_bytes IS NULL) / {limits.items}"
     grids = materialize(
-        queries.selectExpr("route", f"{_ROW_BYTES} AS query_bytes")
+        queries.selectExpr("route", f"{_row_bytes(queries)} AS query_bytes")
         .union(items.selectExpr("route", "NULL"))
         .groupBy("route")
         .agg(F.expr(f"int(ceil({blocks})) AS blocks"), F.expr(f"int(ceil({shards})) AS shards"))
@@ -98,3 +96,12 @@ def compare_routed(
     query_tiles = tiled(queries, "pmod(hash(query_id), blocks)", "explode(sequence(0, shards - 1))")
     item_tiles = tiled(items, "explode(sequence(0, blocks - 1))", "pmod(hash(chunk_id), shards)")
     return query_tiles.cogroup(item_tiles).applyInArrow(run, schema)
+
+
+def _row_bytes(frame: DataFrame) -> str:
+    """SQL for about how much memory a row of ``frame`` takes."""
+    sizes = (
+        f"4L * array_size({name})" if kind == "array<float>" else f"octet_length(CAST({name} AS string))"
+        for name, kind in frame.dtypes
+    )
+    return " + ".join(f"coalesce({size}, 0L)" for size in sizes)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ticketlake.operators.partitioning import skew_join, top_k
@@ -36,20 +36,19 @@ def gold_documents(silver: DataFrame) -> DataFrame:
     return silver.select("ticket_id", "customer", "category", document_text(), "created_at")
 
 
-def ambiguous_ids(silver: DataFrame) -> DataFrame:
-    """The ids that do not name exactly one silver row, null among them, each with its row ``count``."""
-    return silver.groupBy("ticket_id").count().where("ticket_id IS NULL OR count > 1")
+def merged_gold(gold: DataFrame, silver: DataFrame, left_out: Observation | None = None) -> DataFrame:
+    """``gold`` after a document for each ``silver`` ticket has replaced its own or been added.
 
-
-def gold_rows(silver: DataFrame) -> DataFrame:
-    """What silver contributes to gold: a document for each id that is not ambiguous."""
-    identified = silver.where("ticket_id IS NOT NULL")
-    return gold_documents(skew_join(identified, ambiguous_ids(silver), "ticket_id", "left_anti"))
-
-
-def replace_by_key(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> DataFrame:
-    """An upsert for a target whose keys are unique. Of the source, only the keys are shuffled."""
-    return target.join(source.select(key), key, "left_anti").unionByName(source)
+    Silver rows with a null or repeated id are ambiguous; ``left_out`` observes their number as ``rows``.
+    Of silver, only the ids are shuffled, unless very many of them are repeated.
+    """
+    ids = silver.groupBy("ticket_id").agg(F.expr("count(*) AS copies"))
+    marked = skew_join(silver, ids.where("copies > 1"), "ticket_id", "left")
+    ambiguous = F.expr("ticket_id IS NULL OR copies IS NOT NULL")
+    if left_out:
+        marked = marked.observe(left_out, F.count_if(ambiguous).alias("rows"))
+    kept = skew_join(gold, ids.where("copies = 1"), "ticket_id", "left_anti")
+    return kept.unionByName(gold_documents(marked.where(~ambiguous)))
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.models import inference
 from ticketlake.operators.answers import Agent
-from ticketlake.sources.tables import Table, VersionedTable
+from ticketlake.sources.tables import KeyedTable, Table
 
 _ANSWER = (
     "query_id bigint, question string, context string, answer string, "
@@ -29,14 +29,14 @@ def answer_questions(questions: DataFrame, agent: Agent, answers: Table) -> Data
     return answers.read()
 
 
-def completion_table(spark: SparkSession, path: str) -> VersionedTable:
+def completion_table(spark: SparkSession, path: str) -> KeyedTable:
     """The outcome of the last run that sent each request."""
-    return VersionedTable(spark, path, _COMPLETION, ["request_id"], "run_no")
+    return KeyedTable(spark, path, _COMPLETION, ["request_id"], "run_no")
 
 
 def complete_prompts(
     prompts: DataFrame,
-    completions: VersionedTable,
+    completions: KeyedTable,
     load_model: Callable[[], inference.LanguageModel],
     max_tokens: int = inference.MAX_TOKENS,
     concurrency: int = 1,

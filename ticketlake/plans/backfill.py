@@ -23,7 +23,7 @@ def export_to_gold(lake: Lake, export: str, prepared: str, topic: Topic) -> None
     ingest(topic.stream(), lake.landing, lake.dead_letters, StreamRun(lake.checkpoint("ingest")))
     refresh.load_landed_bronze(lake)
     refresh.merge_landed_silver(lake)
-    lakehouse.merge_gold(lake.gold, lake.silver.read())
+    lakehouse.promote_silver(lake)
 
 
 def funnel(export: DataFrame) -> DataFrame:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake import schema
+from ticketlake.models import kmeans
 from ticketlake.models.inference import EmbeddingModel
 from ticketlake.operators import chunking, keyword, neighbours
 from ticketlake.operators.embedding import embed
@@ -116,16 +117,24 @@ class StoredCellIndex:
     def rebuild(self, passages: DataFrame, width: int, cell_rows: int = neighbours.CELL_ROWS) -> int:
         """Replace the index and return the number of vectors in it."""
         build = uuid.uuid4().hex
-        cells = neighbours.Cells.train(passages, width, cell_rows)
+        usable = kmeans.usable_vectors(passages, width, "chunk_id")
+        cells = neighbours.Cells.train(usable, width, cell_rows)
         top = [(None, cell, centre) for cell, centre in enumerate(cells.centres.tolist())]
         centres = small_frame(self.spark, top, neighbours.CENTRES).coalesce(1)
         self.centres.replace(centres if cells.children is None else centres.union(cells.children), build)
         # Rebalancing groups the rows of a cell like a shuffle by cell would, but splits a hot one.
-        members = cells.members(passages).hint("rebalance", "cell").sortWithinPartitions("cell")
+        members = cells.members(usable).hint("rebalance", "cell").sortWithinPartitions("cell")
         return self.members.replace(members, build)
 
-    def search(self, questions: DataFrame, k: int = 10, probes: int = 12) -> DataFrame:
+    def search(self, questions: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
         """Each question's ``k`` nearest passages within its ``probes`` nearest cells."""
+        return neighbours.search_cells(questions, self._cells(), self.members.read(), k, probes)
+
+    def recall(self, questions: DataFrame, probes: Sequence[int], k: int = 10) -> DataFrame:
+        """How much of an exact search each number of ``probes`` would find, to choose among them."""
+        return neighbours.recall_by_probes(questions, self._cells(), self.members.read(), probes, k)
+
+    def _cells(self) -> neighbours.Cells:
         build = self.members.last_label()
         if not build:
             raise FileNotFoundError(f"no index has been built at {self.members.path}")
@@ -134,5 +143,4 @@ class StoredCellIndex:
         centres = self.centres.read_parts([part])
         top = sorted(centres.where("parent IS NULL").select("cell", "embedding").collect())
         children = centres.where("parent IS NOT NULL") if part.rows > len(top) else None
-        cells = neighbours.Cells(np.array([centre for _, centre in top]), children)
-        return neighbours.search_cells(questions, cells, self.members.read(), k, probes)
+        return neighbours.Cells(np.array([centre for _, centre in top]), children)

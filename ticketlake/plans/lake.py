@@ -7,7 +7,7 @@ from pyspark.sql import SparkSession
 from ticketlake import schema
 from ticketlake.plans.indexing import StoredIndex
 from ticketlake.sources.logs import RecordLog, StageLog
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import REWRITE_ROWS, KeyedTable, Table
 
 LOAD_RECORD = (
     "batch_no int, appended bigint, inserted bigint, updated bigint, unchanged bigint, "
@@ -16,16 +16,22 @@ LOAD_RECORD = (
 
 
 class Lake:
-    """Every store is created by its first write. ``namespace`` names the deployment in stage events."""
+    """Every store is created by its first write. ``namespace`` names the deployment in stage events.
 
-    def __init__(self, spark: SparkSession, root: str, namespace: str = "default") -> None:
+    A merge writes silver or gold anew while they have at most ``rewrite_rows``, and beyond that stores
+    only the tickets that it touches.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, namespace: str = "default", rewrite_rows: int = REWRITE_ROWS
+    ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.landing = Table(spark, f"{self.root}/landing", schema.LANDED_TICKET, "json")
         self.dead_letters = Table(spark, f"{self.root}/dead_letters", schema.DEAD_LETTER, "json")
         self.bronze = Table(spark, f"{self.root}/bronze", schema.TICKET)
-        self.silver = Table(spark, f"{self.root}/silver", schema.TICKET)
-        self.gold = Table(spark, f"{self.root}/gold", schema.GOLD)
+        self.silver = KeyedTable(spark, f"{self.root}/silver", schema.TICKET, ["ticket_id"], rewrite_rows=rewrite_rows)
+        self.gold = KeyedTable(spark, f"{self.root}/gold", schema.GOLD, ["ticket_id"], rewrite_rows=rewrite_rows)
         self.gold_export = f"{self.root}/gold_export"
         self.index = StoredIndex(spark, f"{self.root}/index")
         self.events = StageLog(spark, f"{self.root}/stage_events", namespace)
@@ -34,3 +40,9 @@ class Lake:
     def checkpoint(self, job: str) -> str:
         """Where the stream of ``job`` keeps its progress."""
         return f"{self.root}/checkpoints/{job}"
+
+    def superseded(self) -> list[str]:
+        """The folders of replaced versions. The jobs delete nothing, so a retention job must clear these."""
+        export = Table(self.spark, self.gold_export)
+        tables = (self.dead_letters, self.silver, self.gold, export, self.index.chunks, self.index.keywords.terms)
+        return [folder for table in tables for folder in table.superseded()]

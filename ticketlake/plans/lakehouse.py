@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from ticketlake.operators import message_reports, quality, zone_reports, zones
 from ticketlake.plans.lake import Lake
 from ticketlake.schema import TICKET_FIELDS
-from ticketlake.session import materialize, reusable, run_together
+from ticketlake.session import cached, materialize, reusable, run_together
 from ticketlake.sources import files, storage
-from ticketlake.sources.tables import Table
+from ticketlake.sources.tables import KeyedTable, Table
 
 log = logging.getLogger(__name__)
 
@@ -27,21 +27,13 @@ class SilverMerge:
     unchanged: int
 
 
-@dataclass(frozen=True)
-class GoldMerge:
-    """The size of gold after a merge, and the silver rows that were left out of it."""
-
-    rows: int
-    ambiguous_rows: int
-
-
 @dataclass(frozen=True)
 class Load:
-    """What one batch did to the three zones."""
+    """What one batch did to bronze and silver, and how many silver rows were too ambiguous for gold."""
 
     appended: int
     silver: SilverMerge
-    gold: GoldMerge
+    ambiguous_rows: int
 
 
 def append_bronze(bronze: Table, tickets: DataFrame, label: str = "") -> int:
@@ -51,38 +43,55 @@ def append_bronze(bronze: Table, tickets: DataFrame, label: str = "") -> int:
     return appended
 
 
-def merge_silver(silver: Table, tickets: DataFrame, order: str, label: str = "") -> SilverMerge:
+def merge_silver(silver: KeyedTable, tickets: DataFrame, order: str, label: str = "") -> SilverMerge:
     """Merge the cleaned latest version of each ticket, by ``order``, creating the table if it is absent."""
     merged = zones.upsert(silver.read(before=label), reusable(zones.silver_rows(tickets, order)))
     actions = Observation()
-    counts = (
+    counts = [
         F.expr(f"count_if(action = '{action}' AND ticket_id IS NOT NULL) AS {action}")
         for action in ("inserted", "updated", "unchanged")
-    )
-    silver.replace(merged.observe(actions, *counts).drop("action"), label)
+    ]
+    if silver.is_large():
+        touched = materialize(merged.where("action != 'kept'").observe(actions, *counts))
+        silver.append(touched.drop("action"), label)
+    else:
+        silver.replace(merged.observe(actions, *counts).drop("action"), label)
     outcome = SilverMerge(**actions.get)
     log.info("merged into %s: %s", silver.path, outcome)
     return outcome
 
 
-def merge_gold(gold: Table, silver: DataFrame) -> GoldMerge:
-    """Merge a document for each unambiguous silver ticket, creating the table if it is absent."""
-    rows, ambiguous = run_together(
-        gold.spark,
-        lambda: gold.replace(zones.replace_by_key(gold.read(), zones.gold_rows(silver))),
-        lambda: zones.ambiguous_ids(silver).selectExpr("coalesce(sum(count), 0)").first()[0],
-    )
+def merge_gold(gold: KeyedTable, silver: DataFrame, label: str = "", changes_only: bool = False) -> int:
+    """Merge a document for each ``silver`` ticket, creating the table if it is absent.
+
+    Rows with a null or repeated id are ambiguous and left out; their number is returned. If ``silver``
+    holds recent ``changes_only``, they are appended instead of writing gold anew.
+    """
+    left_out = Observation()
+    if changes_only:
+        gold.append(materialize(zones.merged_gold(gold.read_parts([]), silver, left_out)), label)
+    else:
+        gold.replace(zones.merged_gold(gold.read(), silver, left_out), label)
+    ambiguous = left_out.get["rows"]
     if ambiguous:
         log.warning("left %d silver rows with a null or repeated id out of %s", ambiguous, gold.path)
-    return GoldMerge(rows, ambiguous)
+    return ambiguous
+
+
+def promote_silver(lake: Lake) -> int:
+    """Merge silver into gold: all of it, or only its latest batches where a large gold has all the rest."""
+    unread, label = lake.silver.unread_by(lake.gold, "silver")
+    if lake.gold.is_large() and not any(part.replaces for part in unread):
+        return merge_gold(lake.gold, lake.silver.read_parts(unread), label, changes_only=True)
+    return merge_gold(lake.gold, lake.silver.read(), label)
 
 
 def load_lines(lake: Lake, lines: DataFrame, label: str = "") -> Load:
     """Take landing lines through bronze, silver and gold, with no quality gate. A later line wins."""
-    tickets = reusable(files.landing_tickets(lines).select(*TICKET_FIELDS, "position"))
-    appended = append_bronze(lake.bronze, tickets, label)
-    silver = merge_silver(lake.silver, tickets, "position", label)
-    return Load(appended, silver, merge_gold(lake.gold, lake.silver.read()))
+    with cached(files.landing_tickets(lines).select(*TICKET_FIELDS, "position")) as tickets:
+        appended = append_bronze(lake.bronze, tickets, label)
+        silver = merge_silver(lake.silver, tickets, "position", label)
+    return Load(appended, silver, promote_silver(lake))
 
 
 def load_landing(lake: Lake, landing: str) -> Load:
@@ -102,7 +111,7 @@ def load_new_batches(lake: Lake, landing: str) -> DataFrame:
         if label in loaded:
             continue
         load = load_lines(lake, files.read_landing_lines(lake.spark, folder), label)
-        sizes = {"bronze_rows": lake.bronze.count(), "gold_rows": load.gold.rows}
+        sizes = {"bronze_rows": lake.bronze.count(), "gold_rows": lake.gold.count()}
         lake.loads.add(label, {"batch_no": batch_no, "appended": load.appended, **vars(load.silver), **sizes})
     return lake.loads.read()
 

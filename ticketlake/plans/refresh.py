@@ -7,13 +7,11 @@ So a stage that runs again, in a retry or in the next refresh, takes only what i
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from time import sleep
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
 from ticketlake import schema
 from ticketlake.models.inference import EmbeddingModel
 from ticketlake.operators import quality
@@ -28,7 +26,6 @@ from ticketlake.streaming.runner import StreamRun
 log = logging.getLogger(__name__)
 
 ATTEMPT = "stage string, attempt int, status string, rows_before bigint, rows_after bigint"
-_READ_UP_TO = "landing-"
 
 
 class Attempt(NamedTuple):
@@ -57,20 +54,24 @@ class _Stage(NamedTuple):
 
 def load_landed_bronze(lake: Lake) -> None:
     """Append to bronze what the ingest has landed since bronze was last loaded."""
-    if pending := _pending(lake.landing, lake.bronze):
-        lakehouse.append_bronze(lake.bronze, *pending)
+    unread, label = lake.landing.unread_by(lake.bronze, "landing")
+    if unread:
+        lakehouse.append_bronze(lake.bronze, lake.landing.read_parts(unread), label)
 
 
 def merge_landed_silver(lake: Lake) -> None:
     """Merge into silver what the ingest has landed since silver was last merged."""
-    if pending := _pending(lake.landing, lake.silver):
-        tickets, label = pending
-        lakehouse.merge_silver(lake.silver, tickets, "msg_offset", label)
+    unread, label = lake.landing.unread_by(lake.silver, "landing")
+    if unread:
+        lakehouse.merge_silver(lake.silver, lake.landing.read_parts(unread), "msg_offset", label)
 
 
 @dataclass(frozen=True)
 class Refresh:
-    """One refresh of ``lake`` from ``topic``. A failed task starts again up to ``retries`` times."""
+    """One refresh of ``lake`` from ``topic``. A failed task starts again up to ``retries`` times.
+
+    With ``reuse_vectors`` only new texts are embedded, so the model must be the one that built the index.
+    """
 
     lake: Lake
     topic: Topic
@@ -78,6 +79,7 @@ class Refresh:
     retries: int = 2
     retry_delay_seconds: float = 120
     batch_limit: int | None = None
+    reuse_vectors: bool = False
 
     def run(self) -> list[Attempt]:
         """Run all stages and return their attempts, or raise :class:`RefreshFailed`."""
@@ -112,7 +114,7 @@ class Refresh:
                 if number > self.retries:
                     raise
                 log.warning("%s failed (%s); trying again in %g s", stage.name, error, self.retry_delay_seconds)
-                time.sleep(self.retry_delay_seconds)
+                sleep(self.retry_delay_seconds)
 
     def _run_stage(self, stage: _Stage, number: int, attempts: list[Attempt]) -> None:
         rows_before, status = stage.store.count(), "FAIL"
@@ -133,16 +135,11 @@ class Refresh:
         quality.enforce(self.lake.silver.read())
 
     def _merge_and_export_gold(self) -> None:
-        lakehouse.merge_gold(self.lake.gold, self.lake.silver.read())
+        lakehouse.promote_silver(self.lake)
         files.write_json_lines(self.lake.gold.read(), self.lake.gold_export)
 
     def _rebuild_index(self) -> None:
-        self.lake.index.rebuild_from_export(self.lake.gold_export, self.load_model)
-
-
-def _pending(landing: Table, zone: Table) -> tuple[DataFrame, str] | None:
-    """The landed tickets that ``zone`` has not read, and the label that will say that it has."""
-    labels = (part.label for part in zone.parts() if part.label.startswith(_READ_UP_TO))
-    read_up_to = max((int(label.removeprefix(_READ_UP_TO)) for label in labels), default=0)
-    parts = [part for part in landing.parts() if part.number > read_up_to]
-    return (landing.read_parts(parts), f"{_READ_UP_TO}{parts[-1].number}") if parts else None
+        if self.reuse_vectors:
+            self.lake.index.update(self.lake.gold.read(), self.load_model)
+        else:
+            self.lake.index.rebuild_from_export(self.lake.gold_export, self.load_model)

@@ -64,7 +64,7 @@ def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
     gold = read_dataset(spark, data_dir, "gold_tickets")
     index = StoredIndex(spark, work_folder(spark, "index"))
     index.rebuild(gold, HashedTokens)
-    merged = zones.replace_by_key(gold, zones.gold_rows(read_dataset(spark, data_dir, "silver_tickets")))
+    merged = zones.merged_gold(gold, read_dataset(spark, data_dir, "silver_tickets"))
     return index.update(merged, HashedTokens)
 
 

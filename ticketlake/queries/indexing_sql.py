@@ -13,6 +13,8 @@ CHUNKS = f"""
     FROM ({shared.chunks("gold_tickets", "(VALUES (200, 2))")})"""
 
 _SETTINGS = "(FROM unnest([150, 300, 600]) AS sizes(max_chars), unnest([0, 1, 2]) AS carried(overlap))"
+GOLD_CHUNKS = f"SELECT chunk_id, ticket_id, text FROM ({shared.chunks('gold_tickets')})"
+
 CHUNK_SETTINGS = f"""
     SELECT max_chars, overlap, count(text) AS chunks, coalesce(sum(length(text)), 0)::BIGINT AS total_chars,
            coalesce(max(length(text)), 0)::INT AS longest, count(*) FILTER (length(text) > max_chars) AS oversized,

@@ -11,6 +11,8 @@ from ticketlake.queries.inputs import working_lake
 from ticketlake.schema import TICKET_FIELDS
 from ticketlake.sources.datasets import read_dataset
 
+WATERMARK_DELAYS_SECONDS = (60, 3600, 86_400, 3 * 86_400, 7 * 86_400)
+
 
 def validate_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct message's verdict, its first error and the field at fault."""
@@ -32,6 +34,11 @@ def approx_daily_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     return message_reports.daily_reach(_messages(spark, data_dir))
 
 
+def message_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages a watermark of a minute, an hour, a day, three days or a week might drop."""
+    return message_reports.lateness(read_dataset(spark, data_dir, "ticket_messages"), WATERMARK_DELAYS_SECONDS)
+
+
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the topic's rejects as dead letters, then repair and replay them; one row for each."""
     lake = working_lake(spark, data_dir)

@@ -101,3 +101,11 @@ EXACT_DAILY_REACH = f"""{WITH_VERDICTS}
     SELECT period, count(*) AS deliveries, count(DISTINCT ticket_id) AS tickets, count(DISTINCT customer) AS customers
     FROM (SELECT *, unnest([{shared.utc_day("published_at")}::VARCHAR, 'all']) AS period FROM deliveries)
     WHERE error IS NULL GROUP BY period"""
+
+LATE_MESSAGES = """
+    WITH behind AS (
+        SELECT epoch_us(max(published_at) OVER (ORDER BY msg_offset)) - epoch_us(published_at) AS lag_us
+        FROM (SELECT DISTINCT msg_offset, published_at FROM ticket_messages))
+    SELECT delay_seconds, count(lag_us) AS too_late, too_late / nullif((SELECT count(*) FROM behind), 0) AS share
+    FROM (SELECT unnest([60, 3600, 86400, 259200, 604800]) AS delay_seconds)
+    LEFT JOIN behind ON lag_us > delay_seconds::BIGINT * 1000000 GROUP BY delay_seconds"""

@@ -50,15 +50,17 @@ def diversify_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store a cell index, and find each question's ten nearest passages in it."""
-    index = StoredCellIndex(spark, work_folder(spark, "cells"))
-    index.rebuild(read_dataset(spark, data_dir, "passages"), EMBEDDING_WIDTH)
-    return index.search(read_dataset(spark, data_dir, "questions"))
+    return _cell_index(spark, data_dir).search(read_dataset(spark, data_dir, "questions"))
+
+
+def probe_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of the exact neighbours that approximate search finds, by the number of cells it visits."""
+    return _cell_index(spark, data_dir).recall(read_dataset(spark, data_dir, "questions"), (1, 2, 4, 8, 16, 32))
 
 
 def similar_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every passage, five similar passages of other tickets."""
-    passages = read_dataset(spark, data_dir, "passages")
-    return neighbours.related_passages(passages, neighbours.Cells.train(passages, EMBEDDING_WIDTH))
+    return neighbours.related_passages(read_dataset(spark, data_dir, "passages"), EMBEDDING_WIDTH)
 
 
 def retrieve_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +108,14 @@ def retrieval_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.compare_methods(*_questions_and_index(spark, data_dir), judgments)
 
 
+def fusion_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid search under twelve list depths and fusion constants, measured against the relevance grades."""
+    judgments = read_dataset(spark, data_dir, "judgments")
+    return evaluation.compare_fusion_settings(
+        *_questions_and_index(spark, data_dir), judgments, depths=(5, 10, 20, 40), constants=(1, 10, 60)
+    )
+
+
 def learn_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a pair scorer, and score each graded pair with one that has not seen its question."""
     examples = materialize(relevance.examples(_judged_pairs(spark, data_dir)))
@@ -118,6 +128,12 @@ def _questions_and_index(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
     return read_dataset(spark, data_dir, "questions"), passage_index(spark, data_dir)
 
 
+def _cell_index(spark: SparkSession, data_dir: str) -> StoredCellIndex:
+    index = StoredCellIndex(spark, work_folder(spark, "cells"))
+    index.rebuild(read_dataset(spark, data_dir, "passages"), EMBEDDING_WIDTH)
+    return index
+
+
 def _retrieve(spark: SparkSession, data_dir: str, scorer: rerank.PairScorer) -> DataFrame:
     return rerank.retrieve(*_questions_and_index(spark, data_dir), scorer).select(
         "query_id", "rank", "chunk_id", "ticket_id", "text", "fused_rank", "rrf_score", "rerank_score"

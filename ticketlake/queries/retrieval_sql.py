@@ -77,25 +77,47 @@ JUDGED_PAIR_SCORES = f"""{WITH_SEARCHES}
     SELECT query_id, chunk_id, grade, shared_terms, bm25_score, vector_score
     FROM judged JOIN scores USING (query_id, chunk_id)"""
 
-RETRIEVAL_QUALITY = f"""{WITH_SEARCHES},
-    methods AS (SELECT unnest(['bm25', 'vector', 'hybrid', 'reranked']) AS method),
-    results AS (
-        SELECT 'bm25' AS method, query_id, rank, chunk_id FROM by_keyword
-        UNION ALL SELECT 'vector', query_id, rank, chunk_id FROM by_vector
-        UNION ALL SELECT 'hybrid', query_id, rank, chunk_id FROM hybrid
-        UNION ALL SELECT 'reranked', query_id, rank, chunk_id FROM reranked),
+# Judges the common table expression results for each of methods.
+_MEASURES = """
     ideal AS (
         SELECT query_id, sum(grade / log2(place + 1)) AS best_gain
         FROM (SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY grade DESC) AS place
               FROM judged WHERE grade > 0)
         WHERE place <= 5 GROUP BY query_id),
-    measures AS (
+    by_question AS (
         SELECT method, count(rank) / 5 AS share, coalesce(1 / min(rank), 0) AS reciprocal,
                coalesce(sum(grade / log2(rank + 1)), 0) / best_gain AS ndcg
         FROM (FROM ideal, methods)
         LEFT JOIN (FROM results JOIN judged USING (query_id, chunk_id) WHERE rank <= 5 AND grade > 0)
             USING (method, query_id)
-        GROUP BY method, query_id, best_gain)
-    SELECT method, count(share) AS question_count, avg(share) AS precision_at_5, avg(reciprocal) AS mrr_at_5,
-           avg(ndcg) AS ndcg_at_5
-    FROM methods LEFT JOIN measures USING (method) GROUP BY method"""
+        GROUP BY method, query_id, best_gain),
+    measures AS (
+        SELECT method, count(share) AS question_count, avg(share) AS precision_at_5, avg(reciprocal) AS mrr_at_5,
+               avg(ndcg) AS ndcg_at_5
+        FROM methods LEFT JOIN by_question USING (method) GROUP BY method)"""
+
+RETRIEVAL_QUALITY = f"""{WITH_SEARCHES},
+    methods AS (SELECT unnest(['bm25', 'vector', 'hybrid', 'reranked']) AS method),
+    results AS (
+        SELECT 'bm25' AS method, query_id, rank, chunk_id FROM by_keyword
+        UNION ALL SELECT 'vector', query_id, rank, chunk_id FROM by_vector
+        UNION ALL SELECT 'hybrid', query_id, rank, chunk_id FROM hybrid
+        UNION ALL SELECT 'reranked', query_id, rank, chunk_id FROM reranked),
+    {_MEASURES}
+    SELECT * FROM measures"""
+
+FUSION_SETTINGS = f"""{WITH_SEARCHES},
+    methods AS (SELECT struct_pack(depth, rrf_k) AS method
+                FROM unnest([5, 10, 20, 40]) AS depths(depth), unnest([1, 10, 60]) AS constants(rrf_k)),
+    lists AS (
+        SELECT query_id, chunk_id, list_no,
+               row_number() OVER (PARTITION BY query_id, list_no ORDER BY round(score, 6) DESC, chunk_id) AS place
+        FROM (SELECT *, unnest([1, 2]) AS list_no, unnest([vector_score, bm25_score]) AS score FROM scores)
+        WHERE score IS NOT NULL QUALIFY place <= 40),
+    results AS (
+        SELECT method, query_id, chunk_id, row_number() OVER (
+            PARTITION BY method, query_id
+            ORDER BY round(sum(1 / (method.rrf_k + place)), 12) DESC, min((list_no, place))) AS rank
+        FROM lists JOIN methods ON place <= method.depth GROUP BY method, query_id, chunk_id),
+    {_MEASURES}
+    SELECT unnest(method), * EXCLUDE (method) FROM measures"""

@@ -26,3 +26,13 @@ def stage_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def gate_bypass_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold merges and index builds that started without a passed quality gate before them."""
     return runs.gate_bypasses(read_dataset(spark, data_dir, "stage_events"))
+
+
+def index_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each deployment last rebuilt its index, and the longest that its searches went stale."""
+    return runs.index_freshness(read_dataset(spark, data_dir, "stage_events"))
+
+
+def lineage_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stage events as keyed OpenLineage documents, for a lineage catalogue to take in."""
+    return runs.as_open_lineage(read_dataset(spark, data_dir, "stage_events"))

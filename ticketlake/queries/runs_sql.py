@@ -43,3 +43,12 @@ GATE_BYPASSES = f"""
     FROM guarded ASOF LEFT JOIN gates
         ON guarded.job_namespace = gates.job_namespace AND guarded.started_at >= gates.ended_at
     WHERE gates.status IS DISTINCT FROM 'COMPLETE'"""
+
+INDEX_FRESHNESS = f"""
+    WITH builds AS (
+        SELECT *, lag(ended_at) OVER (PARTITION BY job_namespace ORDER BY ended_at) AS previous,
+               epoch_us(ended_at) - epoch_us(previous) AS wait
+        FROM ({STAGE_RUNS}) WHERE job_name = 'vector_index_build' AND status = 'COMPLETE')
+    SELECT job_namespace, count(*) AS builds, max(ended_at) AS last_built_at, max(wait) AS longest_wait_us,
+           first(previous ORDER BY wait DESC NULLS LAST, previous DESC) AS longest_wait_from
+    FROM builds GROUP BY job_namespace"""

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketlake.operators.partitioning import input_bytes
+from ticketlake.operators.partitioning import input_bytes, spread
 from ticketlake.sources import storage
 
 RECOMMENDED_SETTINGS = {
@@ -39,19 +39,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach and that lasts as long as the application.
-
-    It lies under ``spark.checkpoint.dir``. A cluster must set that; a local session may leave it out.
-    """
+def shared_folder(spark: SparkSession) -> str:
+    """The folder in ``spark.checkpoint.dir``. A cluster must set it; a local session may leave it out."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.split("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlake-"))
-        shared = context.getCheckpointDir()
-    return storage.make_temporary_folder(spark, shared, f"ticketlake-{purpose}-{uuid.uuid4().hex}")
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.split("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="ticketlake-"))
+    return context.getCheckpointDir()
+
+
+def work_folder(spark: SparkSession, purpose: str) -> str:
+    """Make a new folder that every executor can reach and that lasts as long as the application."""
+    return storage.make_temporary_folder(spark, shared_folder(spark), f"ticketlake-{purpose}-{uuid.uuid4().hex}")
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -73,6 +74,12 @@ def reusable(frame: DataFrame) -> DataFrame:
     return frame if input_bytes(frame) < _CHEAP_TO_RECOMPUTE_BYTES else materialize(frame)
 
 
+def spread_once(frame: DataFrame, bytes_per_task: int) -> DataFrame:
+    """Like :func:`spread`, for an input that is scanned many times: a small one is stored as dealt out."""
+    dealt = spread(frame, bytes_per_task)
+    return frame if dealt is frame else materialize(dealt)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors inside the block; lost parts are recomputed from its lineage."""

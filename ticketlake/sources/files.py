@@ -1,4 +1,8 @@
-"""The file formats at the edges of the lake: CSV exports, JSON arrays and JSON lines."""
+"""The file formats at the edges of the lake: CSV exports, JSON arrays and JSON lines.
+
+Output replaces earlier output the way a table's does, in a new sub-folder, so a failed write loses
+nothing. The JSON readers take such a location as well as a plain folder of files.
+"""
 
 from __future__ import annotations
 
@@ -11,9 +15,11 @@ from ticketlake import schema
 from ticketlake.operators.partitioning import spread
 from ticketlake.operators.validation import parse_tickets
 from ticketlake.session import small_frame
+from ticketlake.sources.tables import Table
 
 # monotonically_increasing_id() counts a task's rows in this many low bits.
 _ROW_BITS = 33
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -30,34 +36,39 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 def read_ticket_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of tickets, with a ``row_no`` in file order."""
-    tickets = spark.read.json(path, schema.TICKET, multiLine=True, encoding="UTF-8", mode="FAILFAST")
+    folder = latest_output(spark, path)
+    tickets = spark.read.json(folder, schema.TICKET, multiLine=True, encoding="UTF-8", mode="FAILFAST")
     return _numbered_in_file_order(tickets)
 
 
-def write_ticket_arrays(tickets: DataFrame, path: str, rows_per_file: int = 200_000) -> None:
+def write_ticket_arrays(tickets: DataFrame, path: str, rows_per_file: int = 50_000) -> None:
     """Replace ``path`` with files that each hold one JSON array, in the order of a unique ``row_no``."""
     fields = ", ".join(schema.TICKET_FIELDS)
-    (
-        tickets.selectExpr(f"row_no DIV {rows_per_file} AS file_no", "row_no", f"struct({fields}) AS ticket")
+    arrays = (
+        tickets.selectExpr(f"row_no DIV {rows_per_file:d} AS file_no", "row_no", f"struct({fields}) AS ticket")
         .repartitionByRange("file_no")
         .groupBy("file_no")
         .agg(F.expr("sort_array(collect_list(struct(row_no, ticket))).ticket AS tickets"))
         .sortWithinPartitions("file_no")
-        .select(F.to_json("tickets", {"ignoreNullFields": "false"}))
-        .write.mode("overwrite")
-        .option("maxRecordsPerFile", 1)
-        .text(path)
+        .select(F.to_json("tickets", _WITH_NULLS))
     )
+    Table(tickets.sparkSession, path, file_format="text", options={"maxRecordsPerFile": "1"}).replace(arrays)
 
 
 def write_json_lines(rows: DataFrame, path: str) -> None:
     """Replace ``path`` with UTF-8 JSON-lines files; a null is written as a JSON null."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    Table(rows.sparkSession, path, file_format="json", options=_WITH_NULLS).replace(rows)
 
 
 def read_json_lines(spark: SparkSession, path: str, row_schema: str) -> DataFrame:
     """Read every ``.json`` file of a folder, skipping blank lines. A damaged line fails the read."""
-    return spark.read.json(path, row_schema, pathGlobFilter="*.json", mode="FAILFAST")
+    return spark.read.json(latest_output(spark, path), row_schema, pathGlobFilter="*.json", mode="FAILFAST")
+
+
+def latest_output(spark: SparkSession, path: str) -> str:
+    """The folder of the files last written to ``path``, or ``path`` itself if others wrote there."""
+    parts = Table(spark, path).parts()
+    return parts[-1].path if parts else path
 
 
 def read_landing_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:

@@ -65,7 +65,7 @@ class StageLog:
             "event_time": datetime.now(UTC).isoformat(timespec="microseconds"),
             "job_namespace": self.namespace,
             "job_name": stage,
-            "producer": "ticketlake",
+            "producer": "urn:ticketlake",
         }
         self._records.add(f"{run_id}-{event_type}", event)
 

@@ -15,8 +15,12 @@ WRITE_OPTIONS = {
 }
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -24,7 +28,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob ``pattern``; none if the folder is absent."""
     literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
     file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
-    return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
+    if not paths:
+        return []
+    # Joined in the JVM, so that a long listing costs one call instead of several for each path.
+    return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
 def touch(spark: SparkSession, path: str) -> None:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,9 @@ from ticketlake.operators.partitioning import skew_join
 from ticketlake.session import small_frame
 from ticketlake.sources import storage
 
+# Up to this many rows, writing a table anew costs less than reading it through later changes.
+REWRITE_ROWS = 10_000_000
+
 _LABEL = r"[\w-]*"
 _MARKER = re.compile(rf"/((\d+)\.(append|replace)\.({_LABEL})\.\w+)/_ROWS-(\d+)$")
 
@@ -43,16 +46,23 @@ class Table:
     """A stored table that is appended to or replaced as a whole.
 
     A write may carry a ``label`` naming the batch it came from, which makes it safe to repeat. With a
-    ``schema``, a table that was never written reads as empty; JSON tables need one.
+    ``schema``, a table that was never written reads as empty. ``options`` go to Spark's writer.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | None = None, file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | None = None,
+        file_format: str = "parquet",
+        options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.file_format = file_format
         self._schema = schema
+        self._options = {**storage.WRITE_OPTIONS, **(options or {})}
+        self._written_types: list[tuple[str, str]] = []
 
     def parts(self) -> list[Part]:
         """Every finished write, oldest first, including those that have been replaced."""
@@ -75,9 +85,20 @@ class Table:
         return sum(part.rows for part in _current(self.parts()))
 
     def superseded(self) -> list[str]:
-        """Folders whose data files are no longer read, for a retention job to clear."""
+        """Folders that neither a read nor a repeat of the latest write needs, for a retention job to clear."""
         parts = self.parts()
-        return [part.path for part in parts[: len(parts) - len(_current(parts))]]
+        needed = {*_current(parts), *_current(parts, before=self.last_label())}
+        return [part.path for part in parts if part not in needed]
+
+    def unread_by(self, reader: Table, name: str) -> tuple[list[Part], str]:
+        """The writes that ``reader`` has not taken in, and the label by which it can say that it has.
+
+        The label is this table's ``name`` and the number of its latest write.
+        """
+        labels = (part.label.rpartition("-") for part in reader.parts())
+        read_up_to = max((int(number) for source, _, number in labels if source == name), default=0)
+        unread = [part for part in self.parts() if part.number > read_up_to]
+        return unread, f"{name}-{unread[-1].number if unread else read_up_to}"
 
     def read(self, before: str = "") -> DataFrame:
         """The current rows, as a snapshot that later writes do not disturb.
@@ -85,13 +106,10 @@ class Table:
         If the latest writes carry the label ``before`` they are ignored, so that a step which is run
         again starts from the same rows as its first attempt.
         """
-        parts = self.parts()
-        while before and parts and parts[-1].label == before:
-            parts.pop()
-        return self._combine(_current(parts))
+        return self.read_parts(_current(self.parts(), before))
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows that the given writes stored."""
+        """The rows that a table of only the given writes would have."""
         if not parts:
             if not self._schema:
                 raise FileNotFoundError(f"no table has been written at {self.path}")
@@ -105,85 +123,95 @@ class Table:
         for part in parts:
             if label and part.label == label:
                 return part.rows
-        if parts or self._schema:
-            rows = _conform(rows, self._stored_types(parts))
+        if parts and self.file_format == "parquet":
+            rows = _conform(rows, self._written_types or self.spark.read.parquet(parts[-1].path).dtypes)
         return self._write(rows, parts, "append", label)
 
     def replace(self, rows: DataFrame, label: str = "") -> int:
         """Make ``rows`` the whole table and return their number. They may derive from the table."""
-        if self._schema:
-            rows = _conform(rows, self._stored_types([]))
         return self._write(rows, self.parts(), "replace", label)
 
-    def _combine(self, parts: Sequence[Part]) -> DataFrame:
-        return self.read_parts(parts)
-
-    def _stored_types(self, parts: Sequence[Part]) -> list[tuple[str, str]]:
-        """The columns of the latest part where its files describe themselves, else the declared ones."""
-        if parts and self.file_format == "parquet":
-            return self.spark.read.parquet(parts[-1].path).dtypes
-        return [(field.name, field.dataType.simpleString()) for field in StructType.fromDDL(self._schema)]
-
     def _write(self, rows: DataFrame, earlier: Sequence[Part], mode: str, label: str) -> int:
         if not re.fullmatch(_LABEL, label):
             raise ValueError(f"a label may hold only letters, digits, '_' and '-': {label!r}")
+        if self._schema:
+            fields = StructType.fromDDL(self._schema)
+            rows = _conform(rows, [(field.name, field.dataType.simpleString()) for field in fields])
         number = earlier[-1].number + 1 if earlier else 1
         folder = f"{self.path}/{number:010d}.{mode}.{label}.{uuid.uuid4().hex[:8]}"
         written = Observation()
         writer = rows.observe(written, F.expr("count(*) AS rows")).write
-        writer.options(**storage.WRITE_OPTIONS).save(folder, self.file_format)
+        writer.options(**self._options).save(folder, self.file_format)
         count = written.get["rows"]
         storage.touch(self.spark, f"{folder}/_ROWS-{count}")
+        self._written_types = rows.dtypes
         return count
 
 
-class VersionedTable(Table):
-    """A table that shows, for each ``key``, only the rows with the greatest ``version``.
+class KeyedTable(Table):
+    """A table in which appended rows displace the stored rows with the same ``key``.
 
-    It suits streams: a micro-batch costs a write of its own rows rather than of the whole table, and
-    the order in which batches arrive does not matter. Reads settle only the keys that recent batches
-    touched. Once more than ``max_parts`` writes have piled up, they are folded into one.
+    So a batch costs a write of its own rows rather than of the whole table. With a ``version`` column
+    the greatest version stays, and the order in which batches arrive does not matter. A null key
+    displaces nothing. Once more than ``max_parts`` writes have piled up, they are folded into one.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: str, max_parts: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        version: str | None = None,
+        max_parts: int = 32,
+        rewrite_rows: int = REWRITE_ROWS,
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.version = version
         self.max_parts = max_parts
+        self.rewrite_rows = rewrite_rows
+
+    def is_large(self) -> bool:
+        """Whether a merge should append what it changes, instead of replacing the table."""
+        return super().count() > self.rewrite_rows
+
+    def count(self) -> int:
+        return self.read().count() if len(_current(self.parts())) > 1 else super().count()
 
     def append(self, rows: DataFrame, label: str = "") -> int:
         """Merge ``rows``, which hold one version of each of their keys, and return their number."""
         count = super().append(rows, label)
         if len(_current(self.parts())) > self.max_parts:
-            self.replace(self.read())
+            self.replace(self.read(), self.last_label())
         return count
 
-    def count(self) -> int:
-        return self.read().count()
-
-    def _combine(self, parts: Sequence[Part]) -> DataFrame:
-        base = self.read_parts(parts[:1])
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        """Only the keys of the later writes are settled, so the first, large one need not be shuffled."""
+        read_files = super().read_parts
         if len(parts) <= 1:
-            return base
-        # Part folders sort by age, so of two writes of one version the later one is kept.
-        tags = {"_key": F.struct(*self.key), "_part": F.expr("split_part(_metadata.file_path, '/', -2)")}
-        recent = self.read_parts(parts[1:]).withColumns(tags)
-        touched = recent.select("_key").distinct()
-        tagged = base.withColumns(tags)
-        newest_first = Window.partitionBy("_key").orderBy(F.desc_nulls_last(self.version), F.desc("_part"))
-        settled = (
-            skew_join(tagged, touched, "_key", "left_semi")
-            .unionByName(recent)
-            .withColumn("_place", F.rank().over(newest_first))
-            .where("_place = 1")
+            return read_files(parts)
+        # Part folders sort by age, so among equal versions the later write is kept.
+        age = F.expr("split_part(_metadata.file_path, '/', -2) AS part")
+        tags = {
+            "_key": F.struct(*self.key) if len(self.key) > 1 else F.col(self.key[0]),
+            "_stamp": F.struct(self.version, age) if self.version else age,
+        }
+        base, later = (read_files(some).withColumns(tags) for some in (parts[:1], parts[1:]))
+        rivals = later
+        if self.version:
+            rivals = later.union(skew_join(base, later.select("_key").distinct(), "_key", "left_semi"))
+        newest = rivals.groupBy("_key").agg(F.max("_stamp").alias("_newest"))
+        return (
+            skew_join(base.union(later), newest, "_key", "left")
+            .where("_newest IS NULL OR _newest = _stamp")
+            .drop(*tags, "_newest")
         )
-        untouched = skew_join(tagged, touched, "_key", "left_anti")
-        return untouched.select(base.columns).union(settled.select(base.columns))
 
 
-def _current(parts: Sequence[Part]) -> Sequence[Part]:
+def _current(parts: Sequence[Part], before: str = "") -> Sequence[Part]:
+    while before and parts and parts[-1].label == before:
+        parts = parts[:-1]
     start = max((index for index, part in enumerate(parts) if part.replaces), default=0)
     return parts[start:]
 
@@ -191,4 +219,4 @@ def _current(parts: Sequence[Part]) -> Sequence[Part]:
 def _conform(rows: DataFrame, expected: list[tuple[str, str]]) -> DataFrame:
     if sorted(rows.dtypes) != sorted(expected):
         raise SchemaMismatch(f"the table has columns {expected}, but the rows have {rows.dtypes}")
-    return rows.select([name for name, _ in expected])
+    return rows if rows.dtypes == expected else rows.select([name for name, _ in expected])

@@ -6,6 +6,7 @@ greater for the later of two messages with one key.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -99,10 +100,13 @@ def messages_from_kafka(records: DataFrame) -> DataFrame:
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:port[,host:port]/name``, or else in the folder ``address``."""
-    if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
-    servers, _, name = address.removeprefix("kafka://").partition("/")
-    if not servers or not name:
+    """The Kafka topic at a ``kafka://`` address, or else the topic in the folder ``address``."""
+    return open_kafka_topic(spark, address) if address.startswith("kafka://") else FolderTopic(spark, address)
+
+
+def open_kafka_topic(spark: SparkSession, address: str) -> KafkaTopic:
+    """The topic at ``kafka://host:port[,host:port]/name``."""
+    parts = re.fullmatch(r"kafka://([^/]+)/(.+)", address)
+    if not parts:
         raise ValueError(f"expected kafka://host:port/name, got {address!r}")
-    return KafkaTopic(spark, servers, name)
+    return KafkaTopic(spark, *parts.groups())

@@ -13,7 +13,7 @@ from ticketlake import schema
 from ticketlake.operators import validation, zones
 from ticketlake.operators.partitioning import spread
 from ticketlake.session import cached, run_together
-from ticketlake.sources.tables import Table, VersionedTable
+from ticketlake.sources.tables import KeyedTable, Table
 from ticketlake.sources.topics import KafkaTopic
 from ticketlake.streaming.runner import StreamRun
 
@@ -34,13 +34,13 @@ def ingest(
     return _route(messages, landing.append, dead_letters, run, check_dates)
 
 
-def live_silver(spark: SparkSession, path: str) -> VersionedTable:
+def live_silver(spark: SparkSession, path: str) -> KeyedTable:
     """A silver table that keeps each ticket's ``msg_offset``, so that an older message cannot undo it."""
-    return VersionedTable(spark, path, schema.LANDED_TICKET, ["ticket_id"], "msg_offset")
+    return KeyedTable(spark, path, schema.LANDED_TICKET, ["ticket_id"], "msg_offset")
 
 
 def upsert_silver(
-    messages: DataFrame, silver: VersionedTable, dead_letters: Table | KafkaTopic, run: StreamRun
+    messages: DataFrame, silver: KeyedTable, dead_letters: Table | KafkaTopic, run: StreamRun
 ) -> Ingest:
     """Keep :func:`live_silver` current straight from the topic, without a landing zone."""
 

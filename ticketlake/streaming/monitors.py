@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake.operators import runs, validation
-from ticketlake.sources.tables import VersionedTable
+from ticketlake.sources.tables import KeyedTable
 from ticketlake.streaming.runner import StreamRun
 
 _HOURLY = "hour_start timestamp, deliveries bigint, rejected bigint, malformed bigint, reject_rate double"
@@ -23,12 +23,12 @@ _ALERT = (
 )
 
 
-def hourly_table(spark: SparkSession, path: str) -> VersionedTable:
+def hourly_table(spark: SparkSession, path: str) -> KeyedTable:
     """The latest figures of each UTC hour."""
-    return VersionedTable(spark, path, _HOURLY, ["hour_start"], "deliveries")
+    return KeyedTable(spark, path, _HOURLY, ["hour_start"], "deliveries")
 
 
-def watch_reject_rate(messages: DataFrame, hourly: VersionedTable, run: StreamRun) -> StreamingQuery:
+def watch_reject_rate(messages: DataFrame, hourly: KeyedTable, run: StreamRun) -> StreamingQuery:
     """Keep each hour's deliveries and share of rejects current in :func:`hourly_table`."""
     figures = (
         validation.validate(messages)
@@ -45,7 +45,7 @@ def watch_reject_rate(messages: DataFrame, hourly: VersionedTable, run: StreamRu
     return small_state.start_stateful(figures, hourly, "update", settings={})
 
 
-class AlertTable(VersionedTable):
+class AlertTable(KeyedTable):
     """The latest word on each started run. A null ``alert`` withdraws an earlier one."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:

@@ -14,11 +14,11 @@ from ticketlake.operators import chunking, zones
 from ticketlake.operators.answers import Agent
 from ticketlake.operators.embedding import embed
 from ticketlake.session import cached
-from ticketlake.sources.tables import Table, VersionedTable
+from ticketlake.sources.tables import KeyedTable, Table
 from ticketlake.streaming.runner import StreamRun
 
 
-class LiveIndex(VersionedTable):
+class LiveIndex(KeyedTable):
     """Passages in which a ticket's latest arrival replaces all of its chunks.
 
     Every arrival also leaves a row without a chunk, so that a blank document displaces older chunks too.
