@@ -1,11 +1,15 @@
-"""The session and the folders of standing tables that tests ask for."""
+"""The session, the folders of standing tables and the empty stores that tests ask for."""
 
 import os
+from functools import partial
 
 import pytest
 
 from tests.support.odd_tables import odd_rows, write_tables
+from ticketlake.plans.lake import Lake
 from ticketlake.session import build_session
+from ticketlake.sources.datasets import read_dataset
+from ticketlake.sources.topics import FolderTopic
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +17,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.driver.memory": "4g",
+        # Many short queries finish sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         # Far from UTC and off the hour, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
@@ -40,3 +47,19 @@ def empty_dir(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "odd", "empty"])
 def any_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def odd(spark, odd_dir):
+    """Reads an odd table by name."""
+    return partial(read_dataset, spark, odd_dir)
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))
+
+
+@pytest.fixture
+def topic(spark, tmp_path_factory):
+    return FolderTopic(spark, str(tmp_path_factory.mktemp("topic")))

@@ -29,6 +29,7 @@ QUERIES_AND_SQL = [
     (messages.validate_tickets, messages_sql.VERDICTS),
     (messages.validation_rule_report, messages_sql.RULE_COUNTS),
     (messages.dead_letter_summary, messages_sql.REJECTS_BY_DAY),
+    (messages.message_lateness, messages_sql.LATE_MESSAGES),
     (messages.replay_dead_letters, messages_sql.REPLAYED_DEAD_LETTERS),
     (zones.load_bronze_strict, zones_sql.STRICT_LOAD),
     (zones.upsert_silver, zones_sql.MERGED_SILVER),
@@ -46,6 +47,7 @@ QUERIES_AND_SQL = [
     (runs.stage_health, runs_sql.DAILY_HEALTH),
     (runs.stage_outages, runs_sql.OUTAGES),
     (runs.gate_bypass_audit, runs_sql.GATE_BYPASSES),
+    (runs.index_freshness, runs_sql.INDEX_FRESHNESS),
     (indexing.split_sentences, indexing_sql.SENTENCES),
     (indexing.chunk_tickets, indexing_sql.CHUNKS),
     (indexing.chunk_settings_report, indexing_sql.CHUNK_SETTINGS),
@@ -61,6 +63,7 @@ QUERIES_AND_SQL = [
     (retrieval.retrieve_passages, retrieval_sql.RERANKED_TOP_FIVE),
     (retrieval.score_judged_pairs, retrieval_sql.JUDGED_PAIR_SCORES),
     (retrieval.retrieval_quality, retrieval_sql.RETRIEVAL_QUALITY),
+    (retrieval.fusion_settings_report, retrieval_sql.FUSION_SETTINGS),
     (request_log.rank_hits, request_log_sql.RANKED_HITS),
     (request_log.rank_fusion, request_log_sql.FUSED_HITS),
     (request_log.retriever_agreement, request_log_sql.RETRIEVER_AGREEMENT),
