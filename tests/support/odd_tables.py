@@ -147,12 +147,13 @@ def _words(dice, count):
 
 
 def _export(dice):
+    categories = [None, "", "-", "BUG", f" Billing Inquiry{NO_BREAK}", "Refund Request", "Problème"]
     rows = [
         {
             "ticket_id": dice.choice([None, "", "17", "17", "017", "17.0", " 18", "9b", str(number), str(number)]),
             "customer_name": dice.choice([None, "", " ", f"{WIDE}Sam Ito\n", "NA", "Lee, \"Kim\""]),
             "product": dice.choice([None, "", "-", " Router\t", "X-2 -"]),
-            "category": dice.choice([None, "", "-", "BUG", f" Billing Inquiry{NO_BREAK}", "Refund Request", "Problème"]),
+            "category": dice.choice(categories),
             "issue_description": dice.choice([None, "NA", *TEXTS]),
             "ticket_created_date": date,
         }
@@ -238,7 +239,8 @@ def _questions(dice, passages):
 
 
 def _requests(dice, chunk_ids):
-    questions = cycle([None, f" {WIDE}", "refund? Refund? refund", "CARD declined", "card  DECLINED", _words(dice, 450)])
+    rambling = _words(dice, 450)
+    questions = cycle([None, f" {WIDE}", "refund? Refund? refund", "CARD declined", "card  DECLINED", rambling])
     candidates = [{"chunk_id": dice.choice([None, *chunk_ids[:3]]), "reply": reply} for reply in RATINGS] + [None]
     ratings = cycle([None, [], candidates, *(candidates[start : start + 5] for start in range(0, len(candidates), 5))])
     return [(n, june(10 + n), next(questions), reply, next(ratings)) for n, reply in enumerate(REPLIES)]

@@ -8,7 +8,7 @@ import pytest
 
 from tests.support.compare import records, run_sql, table, tuples
 from tests.support.exact import directions, ranked_lists
-from ticketlake.operators import bulk_search, keyword, neighbours
+from ticketlake.operators import bulk_search, keyword
 from ticketlake.operators.search import SearchIndex
 from ticketlake.operators.tiles import TileLimits
 from ticketlake.plans.indexing import StoredCellIndex
@@ -17,11 +17,8 @@ from ticketlake.sources.datasets import read_dataset
 
 
 def test_daily_reach(spark, any_dir):
-    exact = f"""{messages_sql.WITH_VERDICTS}
-        SELECT period, count(*), count(DISTINCT ticket_id), count(DISTINCT customer)
-        FROM (SELECT *, unnest([{shared_sql.utc_day("published_at")}::VARCHAR, 'all']) AS period FROM deliveries)
-        WHERE error IS NULL GROUP BY period ORDER BY period"""
-    for found, true in zip(tuples(messages.approx_daily_reach(spark, any_dir)), run_sql(exact, any_dir)[1], strict=True):
+    _, exact = run_sql(messages_sql.EXACT_DAILY_REACH, any_dir)
+    for found, true in zip(tuples(messages.approx_daily_reach(spark, any_dir)), sorted(exact), strict=True):
         assert found[:2] == true[:2] and found[2:] == pytest.approx(true[2:], rel=0.05, abs=2)
 
 
@@ -31,7 +28,8 @@ def test_chunk_length_percentiles(spark, any_dir):
     for passage in sorted(table(any_dir, "passages"), key=lambda passage: len(passage["text"])):
         lengths[categories.get(passage["ticket_id"]) or "unknown"].append(len(passage["text"]))
     found = tuples(indexing.approx_chunk_lengths(spark, any_dir))
-    assert [row[:3] for row in found] == [(name, p, len(lengths[name])) for name in sorted(lengths) for p in (50, 90, 99)]
+    expected = [(name, percentile, len(lengths[name])) for name in sorted(lengths) for percentile in (50, 90, 99)]
+    assert [row[:3] for row in found] == expected
     for category, percentile, count, n_chars in found:
         places = range(bisect_left(lengths[category], n_chars) + 1, bisect_right(lengths[category], n_chars) + 1)
         assert min(abs(place - count * percentile / 100) for place in places) <= 0.005 * count + 1
@@ -126,9 +124,15 @@ def test_bulk_keyword_search(spark, any_dir):
     assert_keyword_hits(request_log.approx_bulk_keyword_search(spark, any_dir), any_dir, 0.1)
 
 
-@pytest.mark.parametrize(("tables", "tolerance"), [("sample_dir", 0.1), ("odd_dir", 0)])
-def test_a_log_too_large_to_broadcast_is_searched_by_its_rare_terms(spark, request, tables, tolerance):
-    data_dir = request.getfixturevalue(tables)
-    index = SearchIndex(read_dataset(spark, data_dir, "passages"), limits=TileLimits(queries=3, items=100))
-    hits = bulk_search.search_requests(read_dataset(spark, data_dir, "agent_requests"), index, tolerance=tolerance)
-    assert_keyword_hits(hits, data_dir, tolerance)
+def test_a_log_too_large_to_broadcast_is_searched_by_its_rare_terms(spark, sample_dir):
+    index = SearchIndex(read_dataset(spark, sample_dir, "passages"), limits=TileLimits(queries=3, items=100))
+    hits = bulk_search.search_requests(read_dataset(spark, sample_dir, "agent_requests"), index, tolerance=0.1)
+    assert_keyword_hits(hits, sample_dir, 0.1)
+
+
+def test_without_tolerance_a_search_of_stored_postings_is_exact(odd, odd_dir, lake):
+    lake.index.save(odd("passages"))
+    lake.index.add_postings()
+    index = lake.index.load(TileLimits(queries=3, items=100))
+    assert all("/postings/" in path for path in index.postings.inputFiles())
+    assert_keyword_hits(bulk_search.search_requests(odd("agent_requests"), index, tolerance=0), odd_dir, 0)

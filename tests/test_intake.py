@@ -25,10 +25,12 @@ Why? \\ 🙏 ",03/05/2024,north
 
 @pytest.fixture
 def prepare(spark, tmp_path):
+    source, destination = tmp_path / "export.csv", str(tmp_path / "out")
+
     def run(text, as_arrays=False, **options):
-        (tmp_path / "export.csv").write_text(text, encoding="utf-8")
-        intake.prepare_export(spark, str(tmp_path / "export.csv"), str(tmp_path / "out"), as_arrays=as_arrays, **options)
-        tickets = intake.read_prepared(spark, str(tmp_path / "out"), as_arrays)
+        source.write_text(text, encoding="utf-8")
+        intake.prepare_export(spark, str(source), destination, as_arrays=as_arrays, **options)
+        tickets = intake.read_prepared(spark, destination, as_arrays)
         return [row[1:] for row in tuples(tickets.select("row_no", *TICKET_FIELDS))]
 
     return run

@@ -1,12 +1,13 @@
 """Loading bronze, merging silver and gold, and checking silver."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support.builders import arrivals, fail_once, write_lines
 from tests.support.compare import assert_matches_sql, tuples
 from tests.support.odd_tables import ticket
 from ticketlake.operators import quality
-from ticketlake.plans import lakehouse
+from ticketlake.plans import catalog, lakehouse
 from ticketlake.plans.lake import Lake
 from ticketlake.plans.lakehouse import SilverMerge
 from ticketlake.queries import zones_sql
@@ -54,7 +55,8 @@ def test_gold_skips_null_texts_and_reports_ambiguous_rows(spark, lake):
     subjects = {1: "s", 2: "", 3: None, 4: "twice"}
     silver = [ticket(number, subject=subject, body="b") for number, subject in subjects.items()]
     assert lakehouse.merge_gold(lake.gold, arrivals(spark, *silver, ticket(4), ticket(ticket_id=None))) == 3
-    assert tuples(lake.gold.read().select("ticket_id", "document_text")) == [("T-1", "s. b"), ("T-2", ". b"), ("T-3", "b")]
+    documents = dict(tuples(lake.gold.read().select("ticket_id", "document_text")))
+    assert documents == {"T-1": "s. b", "T-2": ". b", "T-3": "b"}
 
 
 def test_bronze_takes_every_line_that_is_not_blank_as_it_is(lake, tmp_path):
@@ -85,6 +87,17 @@ def test_an_interrupted_load_resumes_without_doubling_or_miscounting(any_lake, t
     assert bodies(any_lake.silver) == [("T-1", "a"), ("T-2", "c"), ("T-3", "d")]
 
 
+def test_catalog_tables_are_created_and_then_merged_by_their_format(spark, tmp_path):
+    write_lines(tmp_path / "landing" / "a.jsonl", ticket(1), ticket(1, subject="s", body="b"), ticket(ticket_id=None))
+    spark.sql(f"CREATE DATABASE help_desk LOCATION '{tmp_path / 'database'}'")
+    catalog.load_landing(spark, str(tmp_path / "landing"), "help_desk", provider="parquet")
+    assert [spark.table(f"help_desk.{zone}").count() for zone in ("bronze", "silver")] == [3, 2]
+    assert tuples(spark.table("help_desk.gold").select("ticket_id", "document_text")) == [("T-1", "s. b")]
+    # Plain Parquet cannot carry out the merge, but Spark says so only after it has resolved the statement.
+    with pytest.raises(PySparkException, match="does not support MERGE INTO|MERGE INTO TABLE is not supported"):
+        catalog.load_landing(spark, str(tmp_path / "landing"), "help_desk", provider="parquet")
+
+
 def test_a_strict_load_stores_no_line_of_a_drifted_batch(odd, lake):
     report = lakehouse.load_bronze_strictly(lake.bronze, odd("landing_lines"))
     assert tuples(report.select("batch_no", "loaded")) == [(2, 6), (3, 0), (4, 0), (10, 6)]

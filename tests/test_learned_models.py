@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, table, tuples
 from tests.support.exact import directions, unit
-from ticketlake.models import category, kmeans, relevance, word_vectors
-from ticketlake.operators import evaluation, rerank
+from ticketlake.learning import category, relevance, word_vectors
+from ticketlake.operators import evaluation, kmeans, rerank
 from ticketlake.operators.search import SearchIndex
 from ticketlake.queries import exports, indexing, retrieval, retrieval_sql
 from ticketlake.session import materialize, small_frame
@@ -59,7 +59,8 @@ def test_a_relevance_model_is_blind_to_its_questions_and_can_rerank_once_stored(
     stored.replace(trainings[0].model.to_frame(spark))
     model = relevance.RelevanceModel.from_frame(stored.read())
     assert model == trainings[0].model
-    assert rerank.retrieve(questions, index, model).where("rerank_score BETWEEN 0 AND 1").count() == 5 * questions.count()
+    reranked = rerank.retrieve(questions, index, model)
+    assert reranked.where("rerank_score BETWEEN 0 AND 1").count() == 5 * questions.count()
 
 
 def test_learned_neighbours_are_close_under_the_outside_model_too(spark, any_dir):

@@ -9,15 +9,16 @@ import pytest
 import requests
 from pyspark.errors import PythonException
 
+from tests.support import tiny_network
 from tests.support.builders import fail_once, recorded, recording
 from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.exact import ranked_lists
-from ticketlake.models import adapters, configured
+from ticketlake.models import adapters, onnx
 from ticketlake.models.offline import EchoModel, HashedTokens
 from ticketlake.operators import rerank
 from ticketlake.operators.embedding import embed
-from ticketlake.plans import answering
-from ticketlake.queries import retrieval, retrieval_sql
+from ticketlake.plans import answering, configured
+from ticketlake.queries import indexing, retrieval, retrieval_sql
 from ticketlake.session import small_frame
 
 URL = "https://models.example/v1/chat/completions"
@@ -74,6 +75,28 @@ def test_pretrained_models_are_loaded_by_name(monkeypatch):
     assert adapters.CrossEncoder("cross")()([("q", "p")]) == ["cross", ("q", "p")]
 
 
+def test_an_onnx_model_reads_every_window_of_a_long_text_and_no_padding(tmp_path):
+    texts = ["so " * 199 + "Refund", "card", ""]
+    encoder = onnx.OnnxEncoder(tiny_network.write_encoder(tmp_path), window_tokens=4)()
+    assert [list(vector) for vector in encoder(texts)] == [[0, 199, 1, 0], [0, 0, 0, 1], [0, 0, 0, 0]]
+    cross_encoder = onnx.OnnxCrossEncoder(tiny_network.write_cross_encoder(tmp_path), window_tokens=4)()
+    assert list(cross_encoder([("refund", text) for text in texts])) == [1, 0, 0]
+
+
+def test_a_configured_onnx_encoder_builds_the_index(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(configured.EMBEDDING_MODEL, tiny_network.write_encoder(tmp_path))
+    assert tuples(indexing.index_gold_neural(session, odd_dir).select("embedding").distinct()) == [([0, 1, 0, 0],)]
+
+
+def test_a_configured_onnx_cross_encoder_reranks(spark, odd_dir, tmp_path):
+    session = spark.newSession()
+    session.conf.set(configured.CROSS_ENCODER, tiny_network.write_cross_encoder(tmp_path))
+    hits = records(retrieval.retrieve_cross_encoder(session, odd_dir))
+    assert ranked_lists(hits, "query_id", "rerank_score")
+    assert [hit["rerank_score"] for hit in hits] == [hit["text"].lower().split().count("refund") for hit in hits]
+
+
 def test_a_hosted_model_gets_one_user_message_and_its_failures_surface(monkeypatch):
     sent, statuses = [], [200, 401]
 

@@ -17,7 +17,8 @@ from ticketlake.sources import files
 
 
 def stage_runs(lake):
-    return [(run["job_name"], run["status"]) for run in records(runs.pair_events(lake.events.read()).sort("started_at"))]
+    in_order = runs.pair_events(lake.events.read()).sort("started_at")
+    return [(run["job_name"], run["status"]) for run in records(in_order)]
 
 
 def test_a_failed_gate_keeps_the_merge_but_protects_gold_its_export_and_the_index(spark, lake, topic):

@@ -2,6 +2,7 @@
 
 import random
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -11,16 +12,8 @@ from tests.support.compare import assert_matches_sql, tuples
 from ticketlake import session
 from ticketlake.operators import citations, components, fusion, message_reports, runs, validation, zone_reports, zones
 from ticketlake.operators.ordered import OrderedGroups
-from ticketlake.operators.partitioning import skew_join, spread
-from ticketlake.queries import (
-    indexing,
-    messages_sql,
-    request_log,
-    request_log_sql,
-    retrieval,
-    runs_sql,
-    zones_sql,
-)
+from ticketlake.partitioning import skew_join, spread
+from ticketlake.queries import indexing, messages_sql, request_log, request_log_sql, retrieval, runs_sql, zones_sql
 from ticketlake.queries.messages import WATERMARK_DELAYS_SECONDS
 
 
@@ -109,7 +102,8 @@ def test_validation_and_chunking_need_neither_a_shuffle_nor_python(spark, odd, o
 
 
 @pytest.mark.parametrize(
-    "query", [retrieval.retrieve_passages, retrieval.score_judged_pairs, request_log.source_usage, request_log.rank_hits]
+    "query",
+    [retrieval.retrieve_passages, retrieval.score_judged_pairs, request_log.source_usage, request_log.rank_hits],
 )
 def test_no_cross_joins_or_row_wise_python(spark, odd_dir, plan, query):
     assert not re.search("CartesianProduct|NestedLoop|BatchEvalPython", plan(query(spark, odd_dir)))
@@ -127,3 +121,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
         session.shared_folder(SimpleNamespace(sparkContext=cluster, conf={}))
     (stored,) = session.materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
     assert session.shared_folder(spark).removeprefix("file:") in stored
+
+
+def test_only_the_work_folders_made_in_a_scratch_block_end_with_it(spark):
+    def stored_file():
+        (path,) = session.materialize(spark.range(0, 1, numPartitions=1)).inputFiles()
+        return Path(path.removeprefix("file:"))
+
+    before = stored_file()
+    with session.scratch(spark):
+        inside = [stored_file(), *session.run_together(spark, stored_file)]
+        assert all(path.exists() for path in inside)
+    assert [path.exists() for path in (before, *inside, stored_file())] == [True, False, False, True]

@@ -1,17 +1,18 @@
 """Exact search, fusion, diversification and answers."""
 
-import pytest
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.support.builders import recorded, recording
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, run_sql, table, tuples
 from tests.support.exact import unit
-from ticketlake.models.offline import QuotingModel
+from tests.support.odd_tables import write_tables
+from ticketlake.models.offline import HashedTokens, QuotingModel
 from ticketlake.operators import fusion, rerank, search
 from ticketlake.operators.answers import Agent
 from ticketlake.operators.search import SearchIndex
 from ticketlake.operators.tiles import TileLimits
-from ticketlake.queries import retrieval, retrieval_sql
+from ticketlake.queries import indexing_sql, retrieval, retrieval_sql, shared_sql
 from ticketlake.session import small_frame
 
 TINY_TILES = TileLimits(queries=5, items=8)
@@ -82,6 +83,18 @@ def test_diversified_passages_are_picked_one_by_one(spark, any_dir):
     assert_same_rows(tuples(retrieval.diversify_passages(spark, any_dir)), expected)
 
 
+def test_retrieval_from_a_fresh_index_embeds_chunks_and_questions_alike(spark, any_dir, tmp_path):
+    def vector(text):
+        return unit(HashedTokens()([text or ""])[0]).astype(np.float32)
+
+    passages = [(*chunk, vector(chunk[-1])) for chunk in run_sql(indexing_sql.GOLD_CHUNKS, any_dir)[1]]
+    questions = [{**row, "embedding": vector(row["question"])} for row in table(any_dir, "questions")]
+    embedded_dir = write_tables(tmp_path, {"passages": passages, "questions": questions})
+    by_inner_product = retrieval_sql.RERANKED_TOP_FIVE.replace(shared_sql.norm("embedding"), "1")
+    expected = f"SELECT * EXCLUDE (fused_rank, rrf_score) FROM ({by_inner_product})"
+    assert_matches_sql(retrieval.index_and_retrieve(spark, any_dir), expected, embedded_dir)
+
+
 def test_every_question_gets_an_answer_that_cites_its_best_source(spark, any_dir):
     answers = retrieval.answer_questions(spark, any_dir)
     assert_matches_sql(answers.drop("answer"), retrieval_sql.ANSWER_GROUNDS, any_dir)
@@ -110,5 +123,6 @@ def test_an_unreadable_rating_scores_zero_and_ties_keep_the_fused_order(spark):
     replies = [(1, rank, reply) for rank, reply in enumerate(["8/10", "3", "-1", "0", " 7 "], 1)]
     candidates = small_frame(spark, replies, "query_id int, fused_rank int, text string")
     says_the_passage = rerank.RatingScorer(lambda: lambda prompt, max_tokens: prompt.partition("Passage: ")[2])
-    best = rerank.rerank(candidates, small_frame(spark, [(1, None)], "query_id int, question string"), says_the_passage, 4)
+    questions = small_frame(spark, [(1, None)], "query_id int, question string")
+    best = rerank.rerank(candidates, questions, says_the_passage, 4)
     assert tuples(best.select("rank", "fused_rank", "rerank_score")) == [(1, 5, 7), (2, 2, 3), (3, 1, 0), (4, 4, 0)]

@@ -11,9 +11,10 @@ from ticketlake.models.offline import HashedTokens, QuotingModel
 from ticketlake.operators.answers import Agent
 from ticketlake.operators.search import SearchIndex
 from ticketlake.plans.answering import answer_table
+from ticketlake.plans.lakehouse import follow_landing
 from ticketlake.session import small_frame
 from ticketlake.sources.tables import Table
-from ticketlake.streaming import ingest, landing, monitors, search
+from ticketlake.streaming import ingest, monitors, search
 from ticketlake.streaming.runner import StreamRun
 
 
@@ -99,12 +100,14 @@ def test_a_late_ending_withdraws_or_changes_an_alert(spark, run, path, tmp_path)
     alerts, folder = monitors.AlertTable(spark, path), str(tmp_path / "events")
 
     def standing_after(*events):
-        drop_file(folder, [(name, kind, june(1, at), "north", "job", "") for name, kind, at in events], schema.STAGE_EVENT)
+        rows = [(run_id, kind, june(1, second), "north", "job", "tests") for run_id, kind, second in events]
+        drop_file(folder, rows, schema.STAGE_EVENT)
         monitors.watch_overdue_runs(spark.readStream.schema(schema.STAGE_EVENT).parquet(folder), alerts, run)
         return dict(tuples(alerts.standing().select("run_id", "alert")))
 
-    assert standing_after(("a", "START", 0), ("b", "START", 0), ("c", "FAIL", 900)) == dict.fromkeys("ab", "never_ended")
-    assert standing_after(("a", "COMPLETE", 300), ("b", "FAIL", 301), ("c", "START", 0)) == dict.fromkeys("bc", "slow")
+    first = standing_after(("a", "START", 0), ("b", "START", 0), ("c", "FAIL", 900))
+    second = standing_after(("a", "COMPLETE", 300), ("b", "FAIL", 301), ("c", "START", 0))
+    assert (first, second) == ({"a": "never_ended", "b": "never_ended"}, {"b": "slow", "c": "slow"})
 
 
 def test_the_latest_arrival_replaces_all_chunks_of_its_ticket(spark, run, path, tmp_path):
@@ -130,5 +133,5 @@ def test_no_question_is_answered_twice_after_a_crash(spark, odd, run, path, tmp_
 def test_each_landing_file_is_loaded_once(lake, run, tmp_path):
     for name, bodies in (("first", "ab"), ("second", "cd")):
         write_lines(tmp_path / "landing" / f"{name}.jsonl", *(ticket(1, subject="s", body=body) for body in bodies))
-        landing.follow_landing(lake, str(tmp_path / "landing"), run)
+        follow_landing(lake, str(tmp_path / "landing"), run)
     assert (lake.bronze.count(), tuples(lake.gold.read().select("document_text"))) == (4, [("s. d",)])

@@ -47,7 +47,8 @@ def test_each_defect_has_its_error_and_field(spark):
 
 def test_randomly_damaged_payloads_are_judged_as_by_a_strict_parser(spark):
     dice = random.Random(11)
-    scraps = [*'{}[]",:\\ \n\t05e-é', "", "null", "true", "NaN", '"body"', '"body": 1,', "\\u00", "//", "\N{BYTE ORDER MARK}"]
+    scraps = [*'{}[]",:\\ \n\t05e-é', "", "null", "true", "NaN", '"body"', '"body": 1,']
+    scraps += ["\\u00", "//", "\N{BYTE ORDER MARK}"]
 
     def damaged(text):
         for _ in range(dice.choice([1, 1, 2])):
@@ -82,5 +83,6 @@ def test_a_replay_lands_what_it_can_repair_once_and_keeps_the_rest(spark, lake):
     lake.dead_letters.append(validation.dead_letters(judged.union(judged)))
     for _ in range(2):
         intake.replay_dead_letters(lake.dead_letters, lake.landing)
-        assert tuples(lake.landing.read().select("ticket_id", "customer", "category")) == [("T-1", "Unknown", "billing")]
+        landed = lake.landing.read().select("ticket_id", "customer", "category")
+        assert tuples(landed) == [("T-1", "Unknown", "billing")]
         assert tuples(lake.dead_letters.read().select("msg_offset", "error")) == [(1, "min_length"), (2, "not_object")]

@@ -9,17 +9,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.models import configured
 from ticketlake.operators import quality
 from ticketlake.operators.answers import Agent
-from ticketlake.plans import answering, intake
+from ticketlake.plans import answering, configured, intake
 from ticketlake.plans.lake import Lake
+from ticketlake.plans.lakehouse import follow_landing
 from ticketlake.plans.refresh import Refresh, RefreshFailed
 from ticketlake.queries import exports, indexing, messages, request_log, retrieval, runs, zones
 from ticketlake.session import build_session, small_frame
 from ticketlake.sources.topics import open_kafka_topic, open_topic
 from ticketlake.streaming.ingest import ingest
-from ticketlake.streaming.landing import follow_landing
 from ticketlake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ticketlake.operators.partitioning import spread
 from ticketlake.operators.preparation import CATEGORY_SYNONYMS, described_records, known_category
+from ticketlake.partitioning import spread
 
 LABELS = tuple(CATEGORY_SYNONYMS)
 FOLDS = 5

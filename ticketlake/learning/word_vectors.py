@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import strip, tokens
-from ticketlake.operators.kernels import as_lists, as_matrix
-from ticketlake.operators.partitioning import spread
+from ticketlake.matrices import as_lists, as_matrix
+from ticketlake.partitioning import spread
 
 # Together these bound the size of a model, which every task receives.
 VOCABULARY_SIZE = 1 << 15

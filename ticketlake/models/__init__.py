@@ -1 +1 @@
-"""Running a caller's models over columns, and the models that are learned from the lake itself."""
+"""Running a caller's embedding, pair-scoring and language models over columns."""

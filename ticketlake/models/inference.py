@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from ticketlake.operators.kernels import as_lists, unit_rows
+from ticketlake.matrices import as_lists, unit_rows
 
 # Texts to one vector each; (question, passage) pairs to one score each; a prompt and token limit to a reply.
 EmbeddingModel = Callable[[Sequence[str]], ArrayLike]

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import tokens
 from ticketlake.operators import kernels, keyword
-from ticketlake.operators.partitioning import skew_join, spread
 from ticketlake.operators.search import BM25, SearchIndex, bm25_search, rank_matches
 from ticketlake.operators.tiles import compare_routed
+from ticketlake.partitioning import skew_join, spread
 from ticketlake.session import materialize
 
 # The first visit reads a question's rarest lists until it has seen this many postings per wanted result.
@@ -47,7 +47,7 @@ def search_requests(requests: DataFrame, index: SearchIndex, k: int = 10, tolera
 
 def _pruned_search(questions: DataFrame, index: SearchIndex, k: int, tolerance: float) -> DataFrame:
     asked_terms = keyword.term_frequencies(questions, "query_id", "question")
-    all_postings = keyword.postings(index.passages, index.statistics).select("term", "chunk_id", "weight")
+    all_postings = index.postings.select("term", "chunk_id", "weight")
     postings = materialize(skew_join(all_postings, asked_terms.select("term").distinct(), "term", "left_semi"))
     visits = materialize(_visiting_order(asked_terms, postings))
     weighted = materialize(keyword.with_term_weights(questions, index.statistics).drop("question"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.text import sentences
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.partitioning import skew_join
 
 MAX_CHARS = 300
 OVERLAP = 1

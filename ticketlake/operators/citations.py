@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.prompts import citations
 from ticketlake.operators.components import EDGES_PER_TASK, component_labels
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
 
 

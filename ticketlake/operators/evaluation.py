@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import vectors
 from ticketlake.operators import fusion, keyword, rerank, search
-from ticketlake.operators.partitioning import skew_join, spread, top_k
 from ticketlake.operators.search import SearchIndex
+from ticketlake.partitioning import skew_join, spread, top_k
 from ticketlake.session import materialize
 
 METHODS = ("bm25", "vector", "hybrid", "reranked")

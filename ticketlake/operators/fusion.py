@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators.ordered import ROWS_PER_TASK, OrderedGroups, RunningSum
-from ticketlake.operators.partitioning import skew_join, top_k
+from ticketlake.partitioning import skew_join, top_k
 
 # The constant added to each rank, which damps the lead of a list's first places.
 RRF_K = 60

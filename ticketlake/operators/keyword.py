@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.binding import bind
 from ticketlake.functions.text import tokens
-from ticketlake.operators.partitioning import skew_join, spread
+from ticketlake.partitioning import skew_join, spread
 from ticketlake.session import materialize_and_measure
 
 # Okapi BM25's constants: term saturation, length normalisation, and the share of the mean inverse

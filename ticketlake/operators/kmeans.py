@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.matrices import as_lists, as_matrix, unit_rows
 from ticketlake.operators.embedding import with_direction
-from ticketlake.operators.kernels import as_lists, as_matrix, unit_rows
-from ticketlake.operators.partitioning import top_k
+from ticketlake.partitioning import top_k
 from ticketlake.session import spread_once
 
 log = logging.getLogger(__name__)

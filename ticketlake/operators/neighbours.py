@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.models import kmeans
-from ticketlake.operators import kernels
+from ticketlake.matrices import as_lists, as_matrix, unit_rows
+from ticketlake.operators import kernels, kmeans
 from ticketlake.operators.embedding import with_direction
-from ticketlake.operators.partitioning import skew_join, top_k
 from ticketlake.operators.search import VECTOR, SearchIndex, rank_matches, vector_search
 from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_all, compare_routed
+from ticketlake.partitioning import skew_join, top_k
 from ticketlake.session import materialize, materialize_and_measure
 
 CENTRES = "parent bigint, cell bigint, embedding array<float>"
@@ -60,7 +60,7 @@ class Cells:
 
     @classmethod
     def train(cls, usable: DataFrame, width: int, cell_rows: int = CELL_ROWS) -> Cells:
-        """Find the cells of the rows that :func:`ticketlake.models.kmeans.usable_vectors` gives."""
+        """Find the cells of the rows that :func:`ticketlake.operators.kmeans.usable_vectors` gives."""
         vectors = usable.select("embedding", "lot")
         distinct = kmeans.distinct_vectors(vectors)
         divided = distinct > cell_rows**2
@@ -190,13 +190,13 @@ def _divide(vectors: DataFrame, centres: np.ndarray, cell_rows: int) -> DataFram
 
     def train(rows: pa.Table) -> pa.Table:
         parent, children = rows["parent"][0].as_py(), rows["children"][0].as_py()
-        sample = kernels.unit_rows(kernels.as_matrix(rows.sort_by("lot")["embedding"], width)[0])
+        sample = unit_rows(as_matrix(rows.sort_by("lot")["embedding"], width)[0])
         trained = kmeans.refine(sample, sample[:children], _TRAINING_ITERATIONS)
         return pa.table(
             {
                 "parent": np.full(len(trained), parent),
                 "cell": parent * _MAX_CENTRES + np.arange(len(trained)),
-                "embedding": kernels.as_lists(trained.astype(np.float32)),
+                "embedding": as_lists(trained.astype(np.float32)),
             }
         )
 

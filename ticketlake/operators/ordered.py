@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ticketlake.operators.partitioning import input_bytes
+from ticketlake.partitioning import input_bytes
 from ticketlake.session import materialize
 
 ROWS_PER_TASK = 1_000_000

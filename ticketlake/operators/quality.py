@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.partitioning import skew_join
 from ticketlake.schema import CATEGORIES
 
 log = logging.getLogger(__name__)

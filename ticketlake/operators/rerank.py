@@ -17,7 +17,7 @@ from ticketlake.functions.binding import bind
 from ticketlake.functions.text import token_overlap
 from ticketlake.models import inference
 from ticketlake.operators import search
-from ticketlake.operators.partitioning import top_k
+from ticketlake.partitioning import top_k
 
 PairScorer = Callable[[DataFrame], DataFrame]
 

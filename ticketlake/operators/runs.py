@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.timestamps import utc_date
 from ticketlake.operators.ordered import ROWS_PER_TASK, Nearest, OrderedGroups, RunningSum
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.partitioning import skew_join
 from ticketlake.schema import GOLD_STAGE, INDEX_STAGE, SILVER_STAGE
 
 RUN_KEY = ("job_namespace", "job_name", "run_id")

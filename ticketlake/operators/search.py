@@ -19,8 +19,9 @@ from pyspark.sql.types import StructType
 from ticketlake.operators import kernels, keyword
 from ticketlake.operators.fusion import fuse
 from ticketlake.operators.keyword import TermStatistics
-from ticketlake.operators.partitioning import skew_join, spread, top_k
 from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_all
+from ticketlake.partitioning import skew_join, spread, top_k
+from ticketlake.session import lasting
 
 PASSAGE_COLUMNS = ("chunk_id", "ticket_id", "text")
 VECTOR = "vector_score"
@@ -33,8 +34,8 @@ _BYTES_PER_TASK = 2 << 20
 class SearchIndex:
     """Passages ``(chunk_id, ticket_id, text, embedding)`` with what searching them needs to know.
 
-    The vector ``width`` and the term ``statistics`` are found on first use unless given. If passage and
-    question vectors are of ``unit_length`` already, their inner product is the score.
+    The vector ``width``, the term ``statistics`` and the ``postings`` are derived on use unless given. If
+    passage and question vectors are of ``unit_length`` already, their inner product is the score.
     """
 
     def __init__(
@@ -42,6 +43,7 @@ class SearchIndex:
         passages: DataFrame,
         width: int | None = None,
         statistics: TermStatistics | None = None,
+        postings: DataFrame | None = None,
         unit_length: bool = False,
         limits: TileLimits = DEFAULT_LIMITS,
     ) -> None:
@@ -50,6 +52,7 @@ class SearchIndex:
         self.limits = limits
         self._width = width
         self._statistics = statistics
+        self._postings = postings
 
     @property
     def width(self) -> int:
@@ -61,9 +64,14 @@ class SearchIndex:
     @property
     def statistics(self) -> TermStatistics:
         if self._statistics is None:
-            self._statistics = TermStatistics.of(self.passages)
+            with lasting(self.passages.sparkSession):
+                self._statistics = TermStatistics.of(self.passages)
         return self._statistics
 
+    @property
+    def postings(self) -> DataFrame:
+        return keyword.postings(self.passages, self.statistics) if self._postings is None else self._postings
+
 
 def rank_matches(matches: DataFrame, k: int, keys: Sequence[str] = ("query_id",)) -> DataFrame:
     """Merge the best matches of all tasks into ``k`` ranked rows per group."""

@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
@@ -36,8 +37,8 @@ class TileLimits:
 
     def holds(self, queries: DataFrame) -> bool:
         """Whether ``queries`` fit in one task, by their measured number and size."""
-        rows, size = queries.selectExpr("count(*)", f"sum({_row_bytes(queries)})").first()
-        return rows <= self.queries and (size or 0) <= self.query_bytes
+        sizes = np.array(queries.selectExpr(_row_bytes(queries)).limit(self.queries + 1).toArrow()[0])
+        return len(sizes) <= self.queries and sizes.sum() <= self.query_bytes
 
 
 DEFAULT_LIMITS = TileLimits()

@@ -18,8 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.timestamps import rfc3339_instant
-from ticketlake.operators.partitioning import select_once
 from ticketlake.operators.preparation import DEFAULT_CUSTOMER, normalize_category
+from ticketlake.partitioning import select_once, spread
 from ticketlake.schema import CATEGORIES, TICKET_FIELDS, TICKET_ID_PATTERN
 
 _FIELD_NAMES = f"array{TICKET_FIELDS}"
@@ -91,6 +91,11 @@ def parse_tickets(frame: DataFrame, text: str) -> DataFrame:
     return select_once(members, frame.columns, "keys", *last_values)
 
 
+def landing_tickets(lines: DataFrame) -> DataFrame:
+    """One ticket for each landing line that is not blank; a line that is no JSON object gives six nulls."""
+    return parse_tickets(spread(lines.where(r"btrim(line_text, ' \t') != ''")), "line_text")
+
+
 def with_json_types(parsed: DataFrame, text: str) -> DataFrame:
     """Add ``is_json`` and ``non_strings`` to the result of :func:`parse_tickets`.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ticketlake.functions.timestamps import rfc3339_instant, utc_date
 from ticketlake.operators import zones
 from ticketlake.operators.ordered import ROWS_PER_TASK, Nearest, OrderedGroups, RunningSum
-from ticketlake.operators.partitioning import skew_join
+from ticketlake.partitioning import skew_join
 from ticketlake.schema import TICKET_FIELDS
 
 _CONTENT = [name for name in TICKET_FIELDS if name != "ticket_id"]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ticketlake.operators.partitioning import skew_join, top_k
+from ticketlake.partitioning import skew_join, top_k
 from ticketlake.schema import TICKET_FIELDS
 
 
@@ -36,19 +36,22 @@ def gold_documents(silver: DataFrame) -> DataFrame:
     return silver.select("ticket_id", "customer", "category", document_text(), "created_at")
 
 
-def merged_gold(gold: DataFrame, silver: DataFrame, left_out: Observation | None = None) -> DataFrame:
-    """``gold`` after a document for each ``silver`` ticket has replaced its own or been added.
+def gold_rows(silver: DataFrame, left_out: Observation | None = None) -> DataFrame:
+    """What silver contributes to gold: a document for each id that names exactly one row.
 
-    Silver rows with a null or repeated id are ambiguous; ``left_out`` observes their number as ``rows``.
-    Of silver, only the ids are shuffled, unless very many of them are repeated.
+    Rows with a null or repeated id are ambiguous; ``left_out`` observes their number as ``rows``.
     """
-    ids = silver.groupBy("ticket_id").agg(F.expr("count(*) AS copies"))
-    marked = skew_join(silver, ids.where("copies > 1"), "ticket_id", "left")
+    marked = skew_join(silver, _copies(silver).where("copies > 1"), "ticket_id", "left")
     ambiguous = F.expr("ticket_id IS NULL OR copies IS NOT NULL")
     if left_out:
         marked = marked.observe(left_out, F.count_if(ambiguous).alias("rows"))
-    kept = skew_join(gold, ids.where("copies = 1"), "ticket_id", "left_anti")
-    return kept.unionByName(gold_documents(marked.where(~ambiguous)))
+    return gold_documents(marked.where(~ambiguous))
+
+
+def merged_gold(gold: DataFrame, silver: DataFrame, left_out: Observation | None = None) -> DataFrame:
+    """``gold`` after each of the :func:`gold_rows` has replaced the row with its id or been added."""
+    kept = skew_join(gold, _copies(silver).where("copies = 1"), "ticket_id", "left_anti")
+    return kept.unionByName(gold_rows(silver, left_out))
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> DataFrame:
@@ -70,3 +73,7 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> Data
     )
     inserted = source.join(target.select(key).distinct(), key, "left_anti")
     return existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
+
+
+def _copies(silver: DataFrame) -> DataFrame:
+    return silver.groupBy("ticket_id").agg(F.expr("count(*) AS copies"))

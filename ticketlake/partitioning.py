@@ -20,15 +20,17 @@ def input_bytes(frame: DataFrame) -> int:
 def spread(frame: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
     """Deal an input of a few small files out to the idle cores, ahead of costly work on each row.
 
-    ``bytes_per_task`` is the least input that is worth a task. An input that is large enough to fill the
-    cores by itself is returned as it is, without a shuffle.
+    ``bytes_per_task`` is the least input that is worth a task. An input with enough bytes or files to
+    fill the cores by itself is returned as it is, without a shuffle.
     """
     if frame.isStreaming:
         return frame
     size = input_bytes(frame)
     cores = frame.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // bytes_per_task)
-    return frame.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_BUSY_CORE else frame
+    if tasks <= 1 or size >= cores * _BYTES_PER_BUSY_CORE or len(frame.inputFiles()) >= tasks:
+        return frame
+    return frame.repartition(tasks)
 
 
 def select_once(frame: DataFrame, keep: Sequence[str], *expressions: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.operators import chunking, preparation, validation, zones
-from ticketlake.operators.partitioning import spread
+from ticketlake.partitioning import spread
 from ticketlake.plans import intake, lakehouse, refresh
 from ticketlake.plans.lake import Lake
 from ticketlake.schema import TICKET_FIELDS

@@ -1,6 +1,7 @@
 """Choosing models by Spark settings, so that a deployment can change them without changing code.
 
-Where a setting is absent, an offline stand-in is used and a warning says so.
+A pretrained model is named by the path of an ``.onnx`` file or by its ``sentence-transformers`` name. Where
+a setting is absent, an offline stand-in is used and a warning says so.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
-from ticketlake.models import adapters, offline
+from ticketlake.models import adapters, offline, onnx
 from ticketlake.models.inference import EmbeddingModel, LanguageModel
 from ticketlake.operators import rerank
 
@@ -24,12 +25,16 @@ CHAT_MODEL = "spark.ticketlake.chat.model"
 
 def embedding_model(spark: SparkSession) -> Callable[[], EmbeddingModel]:
     name = _setting(spark, EMBEDDING_MODEL, "hashed tokens")
-    return adapters.SentenceEncoder(name) if name else offline.HashedTokens
+    if not name:
+        return offline.HashedTokens
+    return onnx.OnnxEncoder(name) if name.endswith(".onnx") else adapters.SentenceEncoder(name)
 
 
 def cross_encoder_scorer(spark: SparkSession) -> rerank.PairScorer:
     name = _setting(spark, CROSS_ENCODER, "token overlap")
-    return rerank.ModelScorer(adapters.CrossEncoder(name)) if name else rerank.overlap_scorer
+    if not name:
+        return rerank.overlap_scorer
+    return rerank.ModelScorer(onnx.OnnxCrossEncoder(name) if name.endswith(".onnx") else adapters.CrossEncoder(name))
 
 
 def rating_scorer(spark: SparkSession) -> rerank.PairScorer:

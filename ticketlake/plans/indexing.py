@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake import schema
-from ticketlake.models import kmeans
-from ticketlake.models.inference import EmbeddingModel
-from ticketlake.operators import chunking, keyword, neighbours
+from ticketlake.models.inference import EmbeddingModel, across_cores
+from ticketlake.operators import chunking, keyword, kmeans, neighbours
 from ticketlake.operators.embedding import embed
 from ticketlake.operators.keyword import TermStatistics
-from ticketlake.operators.partitioning import skew_join, spread
 from ticketlake.operators.search import SearchIndex
+from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits
+from ticketlake.partitioning import skew_join, spread, top_k
 from ticketlake.session import materialize, small_frame
 from ticketlake.sources import files
 from ticketlake.sources.tables import Table
@@ -48,9 +48,9 @@ class StoredKeywordIndex:
         passages, mean_length = rows.select("passages", "mean_length").first() or (0, 0.0)
         return TermStatistics(rows.drop("passages", "mean_length"), passages, mean_length)
 
-    def save_postings(self, passages: DataFrame, statistics: TermStatistics) -> None:
+    def save_postings(self, passages: DataFrame, statistics: TermStatistics, label: str = "") -> None:
         """Replace the postings. Each file is sorted by term, so that a lookup skips most of its pages."""
-        self.postings.replace(keyword.postings(passages, statistics).sortWithinPartitions("term"))
+        self.postings.replace(keyword.postings(passages, statistics).sortWithinPartitions("term"), label)
 
 
 class StoredIndex:
@@ -69,13 +69,23 @@ class StoredIndex:
         log.info("indexed %d chunks in %s", count, self.chunks.path)
         return count
 
-    def load(self) -> SearchIndex:
-        """The index as it is now. If a build died before storing its statistics, they are derived anew."""
+    def add_postings(self) -> None:
+        """Store the postings of the current chunks too, so that bulk keyword searches need not derive them."""
+        index = self.load()
+        self.keywords.save_postings(index.passages, index.statistics, self.chunks.last_label())
+
+    def load(self, limits: TileLimits = DEFAULT_LIMITS) -> SearchIndex:
+        """The index as it is now. Statistics or postings that belong to another build are not used."""
         if not self.chunks.exists():
             raise FileNotFoundError(f"no index has been built at {self.chunks.path}")
-        matching = self.keywords.terms.exists() and self.keywords.terms.last_label() == self.chunks.last_label()
-        statistics = self.keywords.load_statistics() if matching else None
-        return SearchIndex(self.chunks.read(), statistics=statistics, unit_length=True)
+        build, keywords = self.chunks.last_label() or None, self.keywords
+        return SearchIndex(
+            self.chunks.read(),
+            statistics=keywords.load_statistics() if keywords.terms.last_label() == build else None,
+            postings=keywords.postings.read() if keywords.postings.last_label() == build else None,
+            unit_length=True,
+            limits=limits,
+        )
 
     def rebuild(self, gold: DataFrame, load_model: Callable[[], EmbeddingModel]) -> int:
         """Chunk and embed every gold document, replace the index and return the number of chunks."""
@@ -94,16 +104,17 @@ class StoredIndex:
         stored = self.chunks.read()
         wanted = chunking.passages_of(spread(gold.select("ticket_id", "document_text")))
         changes = materialize(chunking.changed_chunks(stored, wanted))
-        incoming = changes.where("action != 'delete'").drop("action")
+        texts = changes.where("action != 'delete'").select("text").distinct()
 
-        texts = incoming.select("text").distinct()
         known = skew_join(stored.where("embedding IS NOT NULL"), texts, "text", "left_semi")
-        reused = materialize(known.select("text", "embedding").dropDuplicates(["text"]))
-        fresh = materialize(embed(spread(texts.join(reused, "text", "left_anti")), "text", load_model))
+        reused = top_k(known, ["text"], ["chunk_id"], 1).selectExpr("text", "embedding", "false AS needs_embedding")
+        unseen = across_cores(texts.join(known.select("text").distinct(), "text", "left_anti"))
+        fresh = embed(unseen, "text", load_model).withColumn("needs_embedding", F.lit(True))
+        embedded = skew_join(changes, materialize(reused.union(fresh)), "text", "left").fillna(False)
 
         kept = stored.join(changes, "chunk_id", "left_anti")
-        self.save(kept.unionByName(skew_join(incoming, reused.unionByName(fresh), "text")))
-        return skew_join(changes, fresh.selectExpr("text", "true AS needs_embedding"), "text", "left").fillna(False)
+        self.save(kept.union(embedded.where("action != 'delete'").select(stored.columns)))
+        return embedded.drop("embedding")
 
 
 class StoredCellIndex:

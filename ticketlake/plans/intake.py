@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake import schema
 from ticketlake.operators import preparation, validation
-from ticketlake.operators.partitioning import spread
+from ticketlake.partitioning import spread
 from ticketlake.session import materialize
 from ticketlake.sources import files
 from ticketlake.sources.tables import Table

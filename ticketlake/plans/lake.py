@@ -43,6 +43,6 @@ class Lake:
 
     def superseded(self) -> list[str]:
         """The folders of replaced versions. The jobs delete nothing, so a retention job must clear these."""
-        export = Table(self.spark, self.gold_export)
-        tables = (self.dead_letters, self.silver, self.gold, export, self.index.chunks, self.index.keywords.terms)
+        index = (self.index.chunks, self.index.keywords.terms, self.index.keywords.postings)
+        tables = (self.dead_letters, self.silver, self.gold, Table(self.spark, self.gold_export), *index)
         return [folder for table in tables for folder in table.superseded()]

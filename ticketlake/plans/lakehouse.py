@@ -7,13 +7,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from ticketlake import storage
 from ticketlake.operators import message_reports, quality, zone_reports, zones
+from ticketlake.operators.validation import landing_tickets
 from ticketlake.plans.lake import Lake
 from ticketlake.schema import TICKET_FIELDS
 from ticketlake.session import cached, materialize, reusable, run_together
-from ticketlake.sources import files, storage
+from ticketlake.sources import files
 from ticketlake.sources.tables import KeyedTable, Table
+from ticketlake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
@@ -69,7 +73,7 @@ def merge_gold(gold: KeyedTable, silver: DataFrame, label: str = "", changes_onl
     """
     left_out = Observation()
     if changes_only:
-        gold.append(materialize(zones.merged_gold(gold.read_parts([]), silver, left_out)), label)
+        gold.append(materialize(zones.gold_rows(silver, left_out)), label)
     else:
         gold.replace(zones.merged_gold(gold.read(), silver, left_out), label)
     ambiguous = left_out.get["rows"]
@@ -88,7 +92,7 @@ def promote_silver(lake: Lake) -> int:
 
 def load_lines(lake: Lake, lines: DataFrame, label: str = "") -> Load:
     """Take landing lines through bronze, silver and gold, with no quality gate. A later line wins."""
-    with cached(files.landing_tickets(lines).select(*TICKET_FIELDS, "position")) as tickets:
+    with cached(landing_tickets(lines).select(*TICKET_FIELDS, "position")) as tickets:
         appended = append_bronze(lake.bronze, tickets, label)
         silver = merge_silver(lake.silver, tickets, "position", label)
     return Load(appended, silver, promote_silver(lake))
@@ -99,6 +103,12 @@ def load_landing(lake: Lake, landing: str) -> Load:
     return load_lines(lake, files.read_landing_lines(lake.spark, landing))
 
 
+def follow_landing(lake: Lake, landing: str, run: StreamRun) -> StreamingQuery:
+    """Load the JSON-lines files that are new at ``landing``, each of them once."""
+    text = lake.spark.readStream.text(landing).select("*", "_metadata")
+    return run.start(text, lambda batch, label: load_lines(lake, files.positioned_lines(batch), label))
+
+
 def load_new_batches(lake: Lake, landing: str) -> DataFrame:
     """Load the ``batch_no=N`` folders of ``landing`` that are not loaded yet, one by one in order.
 
@@ -118,7 +128,7 @@ def load_new_batches(lake: Lake, landing: str) -> DataFrame:
 
 def load_bronze(bronze: Table, landing: str) -> int:
     """Append every JSON-lines file at ``landing`` to bronze and return the number of rows."""
-    return append_bronze(bronze, files.landing_tickets(files.read_landing_lines(bronze.spark, landing)))
+    return append_bronze(bronze, landing_tickets(files.read_landing_lines(bronze.spark, landing)))
 
 
 def load_bronze_strictly(bronze: Table, lines: DataFrame) -> DataFrame:
@@ -129,13 +139,13 @@ def load_bronze_strictly(bronze: Table, lines: DataFrame) -> DataFrame:
     report = materialize(
         lines.select("batch_no")
         .distinct()
-        .join(message_reports.schema_drift(files.landing_tickets(lines)), "batch_no", "left")
+        .join(message_reports.schema_drift(landing_tickets(lines)), "batch_no", "left")
         .fillna(0)
         .withColumn("accepted", F.expr("broken + with_missing + with_extra + with_wrong_type = 0"))
         .withColumn("loaded", F.expr("IF(accepted, line_count, 0)"))
     )
     accepted = lines.join(report.where("accepted"), "batch_no", "left_semi")
-    append_bronze(bronze, files.landing_tickets(accepted))
+    append_bronze(bronze, landing_tickets(accepted))
     return report
 
 

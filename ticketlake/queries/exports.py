@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.models import category
+from ticketlake.learning import category
 from ticketlake.operators import preparation
-from ticketlake.operators.partitioning import spread
+from ticketlake.partitioning import spread
 from ticketlake.plans import backfill
 from ticketlake.session import work_folder
 from ticketlake.sources.datasets import read_dataset

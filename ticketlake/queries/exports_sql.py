@@ -6,7 +6,8 @@ NORMALIZED_TIMESTAMPS = rf"""
     WITH matched AS (
         SELECT row_no, unnest(regexp_extract(
             trim(ticket_created_date, ' '),
-            '^(\d{{4}}-\d\d-\d\d|\d\d/\d\d/\d{{4}})(?:[ T](\d\d:\d\d)(?::(\d\d)(?:\.(\d{{1,6}}))?)?(Z|[+-]\d\d:\d\d)?)?$',
+            '^(\d{{4}}-\d\d-\d\d|\d\d/\d\d/\d{{4}})'
+                || '(?:[ T](\d\d:\d\d)(?::(\d\d)(?:\.(\d{{1,6}}))?)?(Z|[+-]\d\d:\d\d)?)?$',
             ['calendar', 'clock', 'secs', 'fraction', 'tail']))
         FROM ticket_export),
     written AS (

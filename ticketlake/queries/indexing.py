@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.models import configured, kmeans, word_vectors
+from ticketlake.learning import word_vectors
 from ticketlake.models.offline import HashedTokens
-from ticketlake.operators import chunking, embedding, keyword, zones
+from ticketlake.operators import chunking, embedding, keyword, kmeans, zones
 from ticketlake.operators.keyword import TermStatistics
-from ticketlake.operators.partitioning import spread
+from ticketlake.partitioning import spread
+from ticketlake.plans import configured
 from ticketlake.plans.indexing import StoredIndex, StoredKeywordIndex
 from ticketlake.queries.inputs import EMBEDDING_WIDTH
 from ticketlake.session import work_folder

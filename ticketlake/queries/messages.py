@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import message_reports, validation
-from ticketlake.operators.partitioning import spread
+from ticketlake.partitioning import spread
 from ticketlake.plans import intake
 from ticketlake.queries.inputs import working_lake
 from ticketlake.schema import TICKET_FIELDS

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake.models import configured, relevance
+from ticketlake.learning import relevance
 from ticketlake.models.offline import HashedTokens, QuotingModel
 from ticketlake.operators import evaluation, neighbours, rerank, search
 from ticketlake.operators.answers import Agent
-from ticketlake.plans import answering
+from ticketlake.plans import answering, configured
 from ticketlake.plans.indexing import StoredCellIndex, StoredIndex
 from ticketlake.queries.inputs import EMBEDDING_WIDTH, passage_index
 from ticketlake.session import materialize, work_folder

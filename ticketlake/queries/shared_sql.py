@@ -80,7 +80,8 @@ def chunks(gold: str, settings: str = "(VALUES (300, 1))") -> str:
                    IF(closes, greatest(first_sentence, last_sentence + 1 - overlap), first_sentence), last_sentence + 1
             FROM (SELECT *, list_sum(lengths[first_sentence + 1 : last_sentence + 2]) > max_chars AS closes
                   FROM steps WHERE last_sentence + 1 < len(lengths))),
-        spans AS (SELECT * EXCLUDE (lengths, last_sentence), max(last_sentence) AS last_sentence FROM steps GROUP BY ALL)
+        spans AS (SELECT * EXCLUDE (lengths, last_sentence), max(last_sentence) AS last_sentence
+                  FROM steps GROUP BY ALL)
         SELECT ticket_id || '-c' || chunk_index AS chunk_id, spans.*,
                array_to_string(parts[first_sentence + 1 : last_sentence + 1], ' ') AS text
         FROM spans JOIN split USING (ticket_id)"""

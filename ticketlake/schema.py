@@ -1,6 +1,6 @@
 """The records that move through the lake, as Spark DDL schemas."""
 
-# The ticket contract: its fields in order, the allowed categories and the shape of an id.
+# A ticket's fields in order, the allowed categories and the shape of an id.
 TICKET_FIELDS = ("ticket_id", "customer", "subject", "body", "category", "created_at")
 CATEGORIES = ("account", "billing", "technical", "other")
 TICKET_ID_PATTERN = r"^T-[A-Za-z0-9]+\z"

@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -15,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from ticketlake.operators.partitioning import input_bytes, spread
-from ticketlake.sources import storage
+from ticketlake import storage
+from ticketlake.partitioning import input_bytes, spread
 
 RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -29,6 +28,8 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 _CHEAP_TO_RECOMPUTE_BYTES = 1 << 20
+# A thread-local Spark property, so that jobs started side by side inherit it.
+_SCRATCH = "ticketlake.scratch"
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -51,8 +52,32 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach and that lasts as long as the application."""
-    return storage.make_temporary_folder(spark, shared_folder(spark), f"ticketlake-{purpose}-{uuid.uuid4().hex}")
+    """Make a new folder that every executor can reach. It lasts as long as the application or :func:`scratch`."""
+    parent = spark.sparkContext.getLocalProperty(_SCRATCH) or shared_folder(spark)
+    return storage.make_temporary_folder(spark, parent, f"ticketlake-{purpose}")
+
+
+@contextmanager
+def scratch(spark: SparkSession) -> Iterator[None]:
+    """Let the work folders made inside the block end with it, so that a long run does not pile them up."""
+    with storage.temporary_folder(spark, shared_folder(spark), "ticketlake-scratch") as folder:
+        with _scratch_at(spark, folder):
+            yield
+
+
+def lasting(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the work folders made inside the block outlast any :func:`scratch` around it."""
+    return _scratch_at(spark, None)
+
+
+@contextmanager
+def _scratch_at(spark: SparkSession, folder: str | None) -> Iterator[None]:
+    outer = spark.sparkContext.getLocalProperty(_SCRATCH)
+    spark.sparkContext.setLocalProperty(_SCRATCH, folder)
+    try:
+        yield
+    finally:
+        spark.sparkContext.setLocalProperty(_SCRATCH, outer)
 
 
 def materialize(frame: DataFrame) -> DataFrame:

@@ -12,8 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake import schema
-from ticketlake.operators.partitioning import spread
-from ticketlake.operators.validation import parse_tickets
 from ticketlake.session import small_frame
 from ticketlake.sources.tables import Table
 
@@ -82,11 +80,6 @@ def positioned_lines(text_files: DataFrame) -> DataFrame:
     return text_files.withColumn("position", F.expr(position)).withColumnRenamed("value", "line_text")
 
 
-def landing_tickets(lines: DataFrame) -> DataFrame:
-    """One ticket for each landing line that is not blank; a line that is no JSON object gives six nulls."""
-    return parse_tickets(spread(lines.where(r"btrim(line_text, ' \t') != ''")), "line_text")
-
-
 def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
     """Add a unique, rising ``row_no`` (with gaps) to a scan of files that are each read by one task."""
     files = small_frame(

@@ -13,9 +13,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ticketlake import schema
+from ticketlake import schema, storage
 from ticketlake.session import small_frame
-from ticketlake.sources import storage
 from ticketlake.sources.files import read_json_lines
 
 

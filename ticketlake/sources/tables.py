@@ -16,9 +16,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ticketlake.operators.partitioning import skew_join
+from ticketlake import storage
+from ticketlake.partitioning import skew_join
 from ticketlake.session import small_frame
-from ticketlake.sources import storage
 
 # Up to this many rows, writing a table anew costs less than reading it through later changes.
 REWRITE_ROWS = 10_000_000

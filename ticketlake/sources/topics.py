@@ -13,8 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake import schema
-from ticketlake.sources import storage
+from ticketlake import schema, storage
 
 
 def encode_tickets(tickets: DataFrame) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -53,11 +55,23 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"could not create {folder}/{name}")
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, name: str) -> str:
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder that did not exist before, to be removed when the application ends."""
-    path = f"{parent.rstrip('/')}/{name}"
+    path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
     if file_system.exists(location) or not file_system.mkdirs(location):
         raise OSError(f"could not make a new folder at {path}")
     file_system.deleteOnExit(location)
     return path
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Make a folder that did not exist before, and remove it when the block ends."""
+    path = make_temporary_folder(spark, parent, prefix)
+    try:
+        yield path
+    finally:
+        file_system, location = _locate(spark, path)
+        file_system.delete(location, True)
+        file_system.cancelDeleteOnExit(location)

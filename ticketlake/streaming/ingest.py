@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ticketlake import schema
 from ticketlake.operators import validation, zones
-from ticketlake.operators.partitioning import spread
+from ticketlake.partitioning import spread
 from ticketlake.session import cached, run_together
 from ticketlake.sources.tables import KeyedTable, Table
 from ticketlake.sources.topics import KafkaTopic
@@ -58,13 +60,20 @@ def drop_redeliveries(
     Every offset is remembered for good. If no message is ever more than ``max_lateness`` behind, such as
     ``"7 days"``, say so and older offsets are forgotten; later messages are then dropped.
     """
+    # A stream has no partial aggregate before its state, so a storm of copies would all reach one task.
+    thinned = messages.mapInArrow(_first_of_each_offset, messages.schema)
     if max_lateness:
-        firsts = messages.withWatermark("published_at", max_lateness).dropDuplicatesWithinWatermark(["msg_offset"])
+        firsts = thinned.withWatermark("published_at", max_lateness).dropDuplicatesWithinWatermark(["msg_offset"])
     else:
-        firsts = messages.dropDuplicates(["msg_offset"])
+        firsts = thinned.dropDuplicates(["msg_offset"])
     return run.start_stateful(firsts.withColumn("msg_key", F.expr("nullif(msg_key, '')")), destination, "append")
 
 
+def _first_of_each_offset(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique(batch["msg_offset"], return_index=True)[1])
+
+
 def _route(
     messages: DataFrame,
     accept: Callable[[DataFrame, str], int],

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from ticketlake.session import scratch
 from ticketlake.sources.tables import Table
 
 # For state that grows with the data: kept on the executors' disks and logged to the checkpoint.
@@ -44,7 +45,8 @@ class StreamRun:
         def handle(batch: DataFrame, batch_id: int) -> None:
             # The id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for an old one's.
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            store(batch, f"{stream_id}-{batch_id}")
+            with scratch(batch.sparkSession):
+                store(batch, f"{stream_id}-{batch_id}")
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
