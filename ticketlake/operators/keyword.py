@@ -41,9 +41,13 @@ class TermStatistics:
     mean_length: float
 
     @classmethod
-    def of(cls, passages: DataFrame) -> TermStatistics:
-        """Tokenise ``text`` once. Tasks sum their own counts, so a common term shuffles one row each."""
-        count = passages.count()
+    def of(cls, passages: DataFrame, count: int | None = None) -> TermStatistics:
+        """The statistics of the column ``text``; give the ``count`` of passages if it is known.
+
+        Texts are tokenised once, and tasks sum their own counts, so a common term shuffles one row each.
+        """
+        if count is None:
+            count = passages.count()
         counts = (
             spread(passages.select("text"))
             .select(tokens("text").alias("tokens"))

@@ -28,6 +28,11 @@ _TERMS = "term string, df bigint, occurrences bigint, idf double, floored boolea
 _POSTINGS = "term string, chunk_id string, tf int, dl int, weight double"
 
 
+def gold_chunks(gold: DataFrame) -> DataFrame:
+    """The chunks that an index of ``gold`` holds, before they are embedded."""
+    return chunking.passages_of(spread(gold.select("ticket_id", "document_text")))
+
+
 class StoredKeywordIndex:
     """BM25 term statistics and, for those who want them, postings."""
 
@@ -65,7 +70,7 @@ class StoredIndex:
         """Replace the whole index and return the number of chunks."""
         build = uuid.uuid4().hex
         count = self.chunks.replace(passages, build)
-        self.keywords.save_statistics(TermStatistics.of(self.chunks.read()), build)
+        self.keywords.save_statistics(TermStatistics.of(self.chunks.read(), count), build)
         log.info("indexed %d chunks in %s", count, self.chunks.path)
         return count
 
@@ -89,8 +94,7 @@ class StoredIndex:
 
     def rebuild(self, gold: DataFrame, load_model: Callable[[], EmbeddingModel]) -> int:
         """Chunk and embed every gold document, replace the index and return the number of chunks."""
-        documents = spread(gold.select("ticket_id", "document_text"))
-        return self.save(embed(chunking.passages_of(documents), "text", load_model))
+        return self.save(embed(gold_chunks(gold), "text", load_model))
 
     def rebuild_from_export(self, export: str, load_model: Callable[[], EmbeddingModel]) -> int:
         """Rebuild from the ``.json`` files of a JSON-lines export of gold."""
@@ -102,8 +106,7 @@ class StoredIndex:
         Returns one row per changed chunk: its ``action``, new ``text`` and whether it ``needs_embedding``.
         """
         stored = self.chunks.read()
-        wanted = chunking.passages_of(spread(gold.select("ticket_id", "document_text")))
-        changes = materialize(chunking.changed_chunks(stored, wanted))
+        changes = materialize(chunking.changed_chunks(stored, gold_chunks(gold)))
         texts = changes.where("action != 'delete'").select("text").distinct()
 
         known = skew_join(stored.where("embedding IS NOT NULL"), texts, "text", "left_semi")

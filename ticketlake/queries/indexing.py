@@ -10,7 +10,7 @@ from ticketlake.operators import chunking, embedding, keyword, kmeans, zones
 from ticketlake.operators.keyword import TermStatistics
 from ticketlake.partitioning import spread
 from ticketlake.plans import configured
-from ticketlake.plans.indexing import StoredIndex, StoredKeywordIndex
+from ticketlake.plans.indexing import StoredIndex, StoredKeywordIndex, gold_chunks
 from ticketlake.queries.inputs import EMBEDDING_WIDTH
 from ticketlake.session import work_folder
 from ticketlake.sources.datasets import read_dataset
@@ -64,7 +64,7 @@ def update_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index gold, then update that index for the merge of silver; one row per changed chunk."""
     gold = read_dataset(spark, data_dir, "gold_tickets")
     index = StoredIndex(spark, work_folder(spark, "index"))
-    index.rebuild(gold, HashedTokens)
+    index.chunks.replace(embedding.embed(gold_chunks(gold), "text", HashedTokens))
     merged = zones.merged_gold(gold, read_dataset(spark, data_dir, "silver_tickets"))
     return index.update(merged, HashedTokens)
 

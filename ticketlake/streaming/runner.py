@@ -12,6 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake.session import scratch
 from ticketlake.sources.tables import Table
 
+StoreBatch = Callable[[DataFrame, str], object]
+
 # For state that grows with the data: kept on the executors' disks and logged to the checkpoint.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -34,26 +36,12 @@ class StreamRun:
     interval: str | None = None
     state_partitions: int | None = None
 
-    def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, str], object], output_mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, store: StoreBatch) -> StreamingQuery:
         """Call ``store(batch, label)`` for each micro-batch; a bounded run has ended on return.
 
         Spark repeats the last batch after a crash. Its label is then the same, so a table recognises it.
         """
-
-        def handle(batch: DataFrame, batch_id: int) -> None:
-            # The id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for an old one's.
-            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            with scratch(batch.sparkSession):
-                store(batch, f"{stream_id}-{batch_id}")
-
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
-        query = writer.start(checkpointLocation=self.checkpoint)
-        if not self.interval:
-            query.awaitTermination()
-        return query
+        return self._wait_if_bounded(self._launch(stream, store, "append"))
 
     def start_stateful(
         self, stream: DataFrame, table: Table, output_mode: str, settings: Mapping[str, str] = LARGE_STATE
@@ -70,7 +58,24 @@ class StreamRun:
         spark = stream.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
         with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions), **settings}):
-            return self.start(stream, store, output_mode)
+            query = self._launch(stream, store, output_mode)
+        return self._wait_if_bounded(query)
+
+    def _launch(self, stream: DataFrame, store: StoreBatch, output_mode: str) -> StreamingQuery:
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            # The id lives in the checkpoint, so a new checkpoint's batch 0 is not taken for an old one's.
+            stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+            with scratch(batch.sparkSession):
+                store(batch, f"{stream_id}-{batch_id}")
+
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = stream.writeStream.foreachBatch(handle).outputMode(output_mode).trigger(**trigger)
+        return writer.start(checkpointLocation=self.checkpoint)
+
+    def _wait_if_bounded(self, query: StreamingQuery) -> StreamingQuery:
+        if not self.interval:
+            query.awaitTermination()
+        return query
 
 
 @contextmanager
