@@ -124,7 +124,7 @@ def test_bulk_keyword_search(spark, any_dir):
     assert_keyword_hits(request_log.approx_bulk_keyword_search(spark, any_dir), any_dir, 0.1)
 
 
-def test_a_log_too_large_to_broadcast_is_searched_by_its_rare_terms(spark, sample_dir):
+def test_a_log_of_many_blocks_is_searched_by_its_rare_terms(spark, sample_dir):
     index = SearchIndex(read_dataset(spark, sample_dir, "passages"), limits=TileLimits(queries=3, items=100))
     hits = bulk_search.search_requests(read_dataset(spark, sample_dir, "agent_requests"), index, tolerance=0.1)
     assert_keyword_hits(hits, sample_dir, 0.1)
@@ -135,4 +135,6 @@ def test_without_tolerance_a_search_of_stored_postings_is_exact(odd, odd_dir, la
     lake.index.add_postings()
     index = lake.index.load(TileLimits(queries=3, items=100))
     assert all("/postings/" in path for path in index.postings.inputFiles())
-    assert_keyword_hits(bulk_search.search_requests(odd("agent_requests"), index, tolerance=0), odd_dir, 0)
+    questions = odd("agent_requests").selectExpr("request_id AS query_id", "question")
+    hits = bulk_search.pruned_search(questions, index, tolerance=0).where("bm25_score > 0")
+    assert_keyword_hits(hits.withColumnRenamed("query_id", "request_id"), odd_dir, 0)

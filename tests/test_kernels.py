@@ -1,6 +1,7 @@
 """The arithmetic inside a tile, against scoring and sorting every pair."""
 
 from functools import partial
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,8 @@ def test_best_matches_do_not_depend_on_how_items_are_batched(asked, stored, k, b
     items = pa.Table.from_struct_array(pa.array(stored, layout))
     scorer = partial(kernels.cosine_scorer, width=2, unit_length=True)
     kernel = kernels.BestMatches({"score": scorer}, k, ["chunk_id", "ticket_id"], one_per)
-    found = [row for batch in kernel(queries, items.to_batches(batch_rows)) for row in batch.to_pylist()]
+    with mock.patch.multiple(kernels, _MATRIX_ITEMS=8, _MATRIX_CELLS=16):
+        found = [row for batch in kernel(queries, items.to_batches(batch_rows)) for row in batch.to_pylist()]
 
     expected = []
     for query_id, query in enumerate(asked):
@@ -51,7 +53,8 @@ def test_best_matches_do_not_depend_on_how_items_are_batched(asked, stored, k, b
 def test_bm25_sums_over_common_and_rare_terms_alike(weights, texts):
     layout = pa.list_(pa.struct({"term": pa.string(), "weight": pa.float64()}))
     queries = pa.table({"term_weights": pa.array([asked and list(asked.items()) for asked in weights], layout)})
-    scores = kernels.bm25_scorer(queries, 7.5)(pa.record_batch({"lowered": [f" {'  '.join(t)}\n" for t in texts]}))
+    items = pa.record_batch({"lowered": [f" {'  '.join(text)}\n" for text in texts]})
+    scores = np.vstack(list(kernels.bm25_scorer(queries, 7.5)(items, [slice(0, 2), slice(2, 6)])))
 
     def by_formula(asked, text):
         return sum(weight * saturation(text.count(term), len(text), 7.5) for term, weight in (asked or {}).items())

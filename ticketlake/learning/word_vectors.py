@@ -8,11 +8,12 @@ task multiplies its own texts by the current basis, and Spark sums the results b
 from __future__ import annotations
 
 import string
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,10 +32,10 @@ _BYTES_PER_TASK = 512 << 10
 class WordVectors:
     """An embedding model: a text's vector is the sum of the vectors of its distinct known words.
 
-    A word is a lower-cased token without outer punctuation; ``positions`` gives its row in ``vectors``.
+    A word is a lower-cased token without outer punctuation; ``vectors`` has one row for each of ``words``.
     """
 
-    positions: Mapping[str, int]
+    words: pa.ChunkedArray
     vectors: np.ndarray
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
@@ -45,24 +46,21 @@ class WordVectors:
         """The model itself; hand this method to the jobs that take a loader."""
         return self
 
-    def occurrences(self, texts: Sequence[str]) -> np.ndarray:
-        """Two rows of equal length: the position of a text, and of a known word that it holds."""
-        pairs = [
-            (row, self.positions[word])
-            for row, text in enumerate(texts)
-            for word in dict.fromkeys(token.strip(string.punctuation) for token in text.lower().split())
-            if word in self.positions
-        ]
-        return np.array(pairs, dtype=np.int64).reshape(-1, 2).T.copy()
+    def occurrences(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Two arrays of equal length: the position of a text, and of a known word that it holds."""
+        split = pc.utf8_split_whitespace(pa.array([text.lower() for text in texts], pa.string()))
+        held = pc.utf8_trim(pc.list_flatten(split), string.punctuation)
+        word = np.array(pc.fill_null(pc.index_in(held, self.words), -1))
+        pairs = np.array(pc.list_parent_indices(split)) * len(self.words) + word
+        return np.divmod(np.array(pc.unique(pairs[word >= 0])), len(self.words))
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        words = pa.array(self.positions, pa.string())
-        return spark.createDataFrame(pa.table({"word": words, "vector": as_lists(self.vectors)}))
+        return spark.createDataFrame(pa.table({"word": self.words, "vector": as_lists(self.vectors)}))
 
     @classmethod
     def from_frame(cls, frame: DataFrame, width: int) -> WordVectors:
         rows = frame.toArrow()
-        return cls(_positions(rows["word"]), as_matrix(rows["vector"], width)[0])
+        return cls(rows["word"], as_matrix(rows["vector"], width)[0])
 
 
 def train(
@@ -80,13 +78,12 @@ def train(
         .limit(vocabulary_size)
         .toArrow()
     )
-    positions = _positions(vocabulary["word"])
     idf = np.log1p(passages.count() / np.array(vocabulary["count"]))[:, None]
-    basis = np.random.default_rng(0).standard_normal((len(positions), width))
-    for _ in range(iterations if positions else 0):
-        independent = np.linalg.qr(idf * _project_and_back(texts, WordVectors(positions, idf * basis), idf))[0]
-        basis = np.pad(independent, ((0, 0), (0, width - independent.shape[1])))
-    return WordVectors(positions, idf * basis)
+    model = WordVectors(vocabulary["word"], idf * np.random.default_rng(0).standard_normal((len(idf), width)))
+    for _ in range(iterations if len(idf) else 0):
+        basis, _ = np.linalg.qr(idf * _project_and_back(texts, model, idf))
+        model = WordVectors(model.words, idf * np.pad(basis, ((0, 0), (0, width - basis.shape[1]))))
+    return model
 
 
 def _project_and_back(texts: DataFrame, model: WordVectors, idf: np.ndarray) -> np.ndarray:
@@ -117,7 +114,3 @@ def _gather(matrix: np.ndarray, sources: np.ndarray, targets: np.ndarray, size:
     """A matrix of ``size`` rows in which row ``targets[i]`` has had row ``sources[i]`` added to it."""
     columns = [np.bincount(targets, values[sources], size) for values in np.ascontiguousarray(matrix.T)]
     return np.column_stack(columns)
-
-
-def _positions(words: pa.ChunkedArray) -> dict[str, int]:
-    return {word: position for position, word in enumerate(words.to_pylist())}

@@ -1,7 +1,7 @@
 """The matrix arithmetic that runs inside one tile of a search.
 
-A *scorer* is made from a tile's queries and turns a batch of items into a queries-by-items matrix, with
-minus infinity for pairs that take no part.
+A *scorer* is made from a tile's queries. Given a batch of items, it yields a queries-by-items matrix for
+each block of queries, with minus infinity for pairs that take no part.
 """
 
 from __future__ import annotations
@@ -18,14 +18,14 @@ from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 from ticketlake.matrices import as_matrix, unit_rows
 from ticketlake.operators.keyword import saturation
 
-Scorer = Callable[[pa.RecordBatch], np.ndarray]
-Eligibility = Callable[[pa.Table, pa.RecordBatch], np.ndarray]
+Scorer = Callable[[pa.RecordBatch, Sequence[slice]], Iterator[np.ndarray]]
 
 # Scores are ranked at six decimals, so that the last bits of a sum never decide an order.
 _SCORE_SCALE = 1e6
+_NO_BAR = np.finfo(float).min
+_MATRIX_ITEMS = 2048
 _MATRIX_CELLS = 1 << 20
-_LEAST_ITEMS = 128
-_DENSE_TERMS = 48
+_DENSE_TERMS = 32
 
 
 def sort_keys(scores: np.ndarray) -> np.ndarray:
@@ -35,25 +35,23 @@ def sort_keys(scores: np.ndarray) -> np.ndarray:
     return np.floor(keys, out=keys)
 
 
-def slices(batches: Iterable[pa.RecordBatch], partners: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches so that a matrix of their rows by ``partners`` stays small; none without partners."""
-    if partners:
-        rows = max(_MATRIX_CELLS // partners, _LEAST_ITEMS)
-        for batch in batches:
-            yield from (batch.slice(start, rows) for start in range(0, batch.num_rows, rows))
-
-
-def shared_codes(left: pa.ChunkedArray, right: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Integers, as a column and a row, that are equal exactly where the non-null values are."""
-    values = pc.unique(right.drop_null())
-    left_codes = np.array(pc.fill_null(pc.index_in(left, values), -1))
-    return left_codes[:, None], np.array(pc.fill_null(pc.index_in(right, values), -2))[None, :]
+def pieces(queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[slice]]]:
+    """Cut a tile into runs of items, each with the blocks of queries to hand to a scorer."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, _MATRIX_ITEMS):
+            items = batch.slice(start, _MATRIX_ITEMS)
+            step = _MATRIX_CELLS // items.num_rows
+            yield items, [slice(first, first + step) for first in range(0, queries.num_rows, step)]
 
 
 def cosine_scorer(
-    queries: pa.Table, width: int, unit_length: bool = False, eligible: Eligibility | None = None
+    queries: pa.Table, width: int, unit_length: bool = False, same: str | None = None, other: str | None = None
 ) -> Scorer:
-    """Score by the cosine of the ``embedding`` columns, or their inner product if of ``unit_length``."""
+    """Score by the cosine of the ``embedding`` columns, or their inner product if of ``unit_length``.
+
+    An item takes part only if it equals the query in the column ``same``, where the query has a value
+    there, and differs from it in the column ``other``.
+    """
 
     def vectors(rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         matrix, usable = as_matrix(rows["embedding"], width)
@@ -61,13 +59,16 @@ def cosine_scorer(
 
     asked, asked_usable = vectors(queries)
 
-    def score(items: pa.RecordBatch) -> np.ndarray:
+    def score(items: pa.RecordBatch, blocks: Sequence[slice]) -> Iterator[np.ndarray]:
         stored, stored_usable = vectors(items)
-        scores = asked @ stored.T
-        scores[~asked_usable] = scores[:, ~stored_usable] = -np.inf
-        if eligible:
-            scores[~eligible(queries, items)] = -np.inf
-        return scores
+        codes = {column: _shared_codes(queries[column], items[column]) for column in (same, other) if column}
+        for block in blocks:
+            scores = asked[block] @ stored.T
+            scores[~asked_usable[block]] = scores[:, ~stored_usable] = -np.inf
+            for column, (wanted, held) in codes.items():
+                equal = wanted[block] == held
+                scores[equal if column == other else ~equal & (wanted[block] >= 0)] = -np.inf
+            yield scores
 
     return score
 
@@ -75,48 +76,36 @@ def cosine_scorer(
 def bm25_scorer(queries: pa.Table, mean_length: float) -> Scorer:
     """Score the items' ``lowered`` text against the queries' ``term_weights``.
 
-    The few terms that most queries use make a dense product. Any other term costs one multiplication
-    for each query and item that share it.
+    The few terms that the most pairs share make a dense product. Any other term costs one
+    multiplication for each query and item that share it.
     """
     term_weights = queries["term_weights"].combine_chunks()
     terms, weights = pc.list_flatten(term_weights).flatten()
-    vocabulary, counts = pc.value_counts(terms).sort("descending", by="counts").flatten()
-    codes = np.array(pc.index_in(terms, vocabulary))
-    by_term = np.argsort(codes, kind="stable")
-    asked_by, asked_weight = np.array(pc.list_parent_indices(term_weights))[by_term], np.array(weights)[by_term]
-    askers = np.array(counts)
-    first_asker = np.cumsum(askers) - askers
-    dense_weights = _dense_terms(queries.num_rows, asked_by, codes[by_term], asked_weight)
-
-    def score(items: pa.RecordBatch) -> np.ndarray:
+    vocabulary = pc.unique(terms)
+    asked_by = np.array(pc.list_parent_indices(term_weights))
+    asked_term, asked_weight = np.array(pc.index_in(terms, vocabulary)), np.array(weights)
+    askers = np.bincount(asked_term)
+
+    def score(items: pa.RecordBatch, blocks: Sequence[slice]) -> Iterator[np.ndarray]:
         item, term, impact = _postings(items["lowered"], vocabulary, mean_length)
-        scores = dense_weights @ _dense_terms(items.num_rows, item, term, impact).T
-        sizes = np.where(term < _DENSE_TERMS, 0, askers[term])
-        visited = np.arange(sizes.sum()) + np.repeat(first_asker[term] - (np.cumsum(sizes) - sizes), sizes)
-        cells = asked_by[visited] * items.num_rows + np.repeat(item, sizes)
-        np.add.at(scores.ravel(), cells, asked_weight[visited] * np.repeat(impact, sizes))
-        return scores
+        holders = np.bincount(term, minlength=len(vocabulary))
+        first_holder = np.cumsum(holders) - holders
+        common = np.argsort(askers * holders)[-_DENSE_TERMS:]
+        holders[common] = 0
+        asked = _dense(queries.num_rows, common, asked_by, asked_term, asked_weight)
+        held = _dense(items.num_rows, common, item, term, impact)
+        for block in blocks:
+            scores = asked[block] @ held.T
+            own = slice(*np.searchsorted(asked_by, (block.start, block.stop)))
+            sizes = holders[asked_term[own]]
+            visited = np.arange(sizes.sum()) + np.repeat(first_holder[asked_term[own]] - sizes.cumsum() + sizes, sizes)
+            cells = np.repeat((asked_by[own] - block.start) * items.num_rows, sizes) + item[visited]
+            np.add.at(scores.ravel(), cells, np.repeat(asked_weight[own], sizes) * impact[visited])
+            yield scores
 
     return score
 
 
-def _postings(texts: pa.Array, vocabulary: pa.Array, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The position of a text, that of a ``vocabulary`` term which it holds, and BM25's factor for the two."""
-    pieces = pc.utf8_split_whitespace(texts)
-    words, holder = pc.list_flatten(pieces), np.array(pc.list_parent_indices(pieces))
-    lengths = np.bincount(holder[np.array(pc.not_equal(words, ""))], minlength=len(texts))
-    codes = np.array(pc.fill_null(pc.index_in(words, vocabulary), -1), dtype=np.int64)
-    postings, frequency = np.unique((codes * len(texts) + holder)[codes >= 0], return_counts=True)
-    term, item = np.divmod(postings, len(texts))
-    return item, term, saturation(frequency, lengths[item], mean_length)
-
-
-def _dense_terms(count: int, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
-    matrix, dense = np.zeros((count, _DENSE_TERMS)), term < _DENSE_TERMS
-    matrix[row[dense], term[dense]] = value[dense]
-    return matrix
-
-
 @dataclass(frozen=True)
 class BestMatches:
     """A kernel that keeps each query's ``k`` best items under each scorer, ties going by ``chunk_id``.
@@ -148,73 +137,103 @@ class BestMatches:
     def __call__(self, queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not queries.num_rows:
             return
-        scorers = {name: make(queries) for name, make in self.scorers.items()}
-        shortlists = {name: _Shortlist(queries.num_rows, self.k, self.one_per) for name in scorers}
-        for batch in slices(batches, queries.num_rows):
-            items = batch.sort_by("chunk_id")
-            scores = {name: score(items) for name, score in scorers.items()}
-            for name, shortlist in shortlists.items():
-                rows, columns, keys = shortlist.contenders(scores[name], items)
-                values = {column: matrix[rows, columns] for column, matrix in scores.items()}
-                shortlist.add(
-                    query=rows,
-                    sort_key=keys,
-                    **{column: pa.array(value, mask=np.isinf(value)) for column, value in values.items()},
-                    **{column: items[column].take(columns) for column in self.carry},
-                )
+        scorers = [make(queries) for make in self.scorers.values()]
+        shortlists = [_Shortlist(self, name, queries.num_rows) for name in self.scorers]
+        for unordered, blocks in pieces(queries, batches):
+            items = unordered.sort_by("chunk_id")
+            for block, *matrices in zip(blocks, *(score(items, blocks) for score in scorers), strict=True):
+                for shortlist in shortlists:
+                    shortlist.offer(block, items, dict(zip(self.scorers, matrices, strict=True)))
         query_ids = queries["query_id"].combine_chunks()
-        for name, shortlist in shortlists.items():
+        for shortlist in shortlists:
             for best in shortlist.settle():
-                columns = [query_ids.take(best["query"]), pa.repeat(name, best.num_rows), *best.columns[1:]]
+                columns = [query_ids.take(best["query"]), pa.repeat(shortlist.score, len(best)), *best.columns[1:]]
                 yield pa.record_batch(columns, names=["query_id", "ranked_by", *best.column_names[1:]])
 
 
 class _Shortlist:
-    """The rows that can still be among the ``k`` best of each query: never more than three times that."""
+    """The rows that can still be among each query's ``k`` best by one ``score``: at most three times that.
 
-    def __init__(self, queries: int, k: int, one_per: str | None) -> None:
-        self._k = k
-        self._one_per = one_per
-        self._bar = np.full(queries, np.finfo(float).min)
+    A query's *bar* is a sort key that ``k`` of its items are known to reach.
+    """
+
+    def __init__(self, kernel: BestMatches, score: str, queries: int) -> None:
+        self.score = score
+        self._kernel = kernel
+        self._bar = np.full(queries, _NO_BAR)
         self._batches: list[pa.RecordBatch] = []
-        self._rows = 0
-
-    def contenders(self, scores: np.ndarray, items: pa.RecordBatch) -> list[np.ndarray]:
-        """Rows, columns and sort keys of each query's best scores that reach its ``k``-th best so far."""
-        rows = np.flatnonzero(sort_keys(scores.max(axis=1)) >= self._bar)
-        keys, found = sort_keys(scores[rows]), []
-        groups = self._groups(items) if self._one_per else None
-        for _ in range(self._k):
-            # The first of equal keys is taken, and the items are in the order that settles ties.
-            columns = keys.argmax(axis=1)
-            best = keys[np.arange(len(rows)), columns]
-            reaching = best >= self._bar[rows]
-            if not reaching.all():
-                rows, columns, best, keys = rows[reaching], columns[reaching], best[reaching], keys[reaching]
-            found.append((rows, columns, best))
-            keys[(np.arange(len(rows)), columns) if groups is None else groups == groups[columns, None]] = -np.inf
-        return [np.concatenate(values) for values in zip(*found, strict=True)]
-
-    def add(self, **columns: np.ndarray | pa.Array) -> None:
-        self._batches.append(pa.record_batch(columns))
-        self._rows += self._batches[-1].num_rows
-        if self._rows >= 2 * self._k * len(self._bar):
+
+    def offer(self, block: slice, items: pa.RecordBatch, scores: Mapping[str, np.ndarray]) -> None:
+        """Take in the best of the ``items``, sorted by ``chunk_id``, that reach the bars of a block of queries."""
+        own = scores[self.score]
+        if self._bar[block].max() == _NO_BAR:
+            self._open_bars(block, own)
+        rows, columns = np.divmod(np.flatnonzero(own >= (self._bar[block, None] - 1) / _SCORE_SCALE), len(items))
+        if not len(rows):
+            return
+        query, keys = rows + block.start, sort_keys(own[rows, columns])
+        best = self._cut(np.lexsort((-keys, query)), query, keys, items, columns)
+        values = {name: matrix[rows[best], columns[best]] for name, matrix in scores.items()}
+        found = {
+            "query": query[best],
+            "sort_key": keys[best],
+            **{name: pa.array(value, mask=np.isinf(value)) for name, value in values.items()},
+            **{name: items[name].take(columns[best]) for name in self._kernel.carry},
+        }
+        self._batches.append(pa.record_batch(found))
+        if sum(map(len, self._batches)) >= 2 * self._kernel.k * len(self._bar):
             self.settle()
 
     def settle(self) -> list[pa.RecordBatch]:
-        """Cut the rows down to each query's ``k`` best, in at most one batch, and raise the bar to them."""
+        """Cut the rows down to each query's ``k`` best."""
         if len(self._batches) > 1:
-            order = [("query", "ascending"), ("sort_key", "descending"), ("chunk_id", "ascending")]
-            rows = pa.concat_batches(self._batches).sort_by(order)
-            if self._one_per:
-                pairs = np.array(rows["query"]) * rows.num_rows + self._groups(rows)
-                rows = rows.take(np.sort(np.unique(pairs, return_index=True)[1]))
-            query = np.array(rows["query"])
-            place = np.arange(len(query)) - np.searchsorted(query, query) + 1
-            self._bar[query[place == self._k]] = np.array(rows["sort_key"])[place == self._k]
-            self._batches = [rows.filter(place <= self._k)]
-            self._rows = self._batches[0].num_rows
+            rows = pa.concat_batches(self._batches)
+            best_first = [("query", "ascending"), ("sort_key", "descending"), ("chunk_id", "ascending")]
+            order, query, keys = map(np.array, (pc.sort_indices(rows, best_first), rows["query"], rows["sort_key"]))
+            self._batches = [rows.take(self._cut(order, query, keys, rows, np.arange(len(rows))))]
         return self._batches
 
-    def _groups(self, rows: pa.RecordBatch) -> np.ndarray:
-        return np.array(rows[self._one_per].dictionary_encode().indices)
+    def _open_bars(self, block: slice, scores: np.ndarray) -> None:
+        """Set first bars from the best score of each of several runs of items, without sorting them all."""
+        k, count = self._kernel.k, scores.shape[1]
+        if count >= k and not self._kernel.one_per:
+            leaders = np.maximum.reduceat(scores, np.arange(0, count, max(count // (4 * k), 1)), axis=1)
+            self._bar[block] = np.maximum(sort_keys(np.sort(leaders)[:, -k]), _NO_BAR)
+
+    def _cut(
+        self, order: np.ndarray, query: np.ndarray, keys: np.ndarray, items: pa.RecordBatch, item: np.ndarray
+    ) -> np.ndarray:
+        """Of pairs of a ``query`` and an ``item``, each query's first ``k`` in ``order``. The last sets its bar."""
+        if self._kernel.one_per:
+            groups = np.array(items[self._kernel.one_per].dictionary_encode().indices)
+            _, firsts = np.unique((query * len(items) + groups[item])[order], return_index=True)
+            order = order[np.sort(firsts)]
+        place = np.arange(1, len(order) + 1) - np.searchsorted(query[order], query[order])
+        last = order[place == self._kernel.k]
+        np.maximum.at(self._bar, query[last], keys[last])
+        return order[place <= self._kernel.k]
+
+
+def _shared_codes(asked: pa.ChunkedArray, held: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Integers, as a column and a row, that are equal exactly where the values are; null is negative."""
+    values = pc.unique(asked.drop_null())
+    asked_codes = np.array(pc.fill_null(pc.index_in(asked, values), -1))
+    return asked_codes[:, None], np.array(pc.fill_null(pc.index_in(held, values), -2))
+
+
+def _postings(texts: pa.Array, vocabulary: pa.Array, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By term: the position of a text, that of a ``vocabulary`` term in it, and BM25's factor for the two."""
+    split = pc.utf8_split_whitespace(texts)
+    words, holder = pc.list_flatten(split), np.array(pc.list_parent_indices(split))
+    lengths = np.bincount(holder[np.array(pc.not_equal(words, ""))], minlength=len(texts))
+    codes = np.array(pc.fill_null(pc.index_in(words, vocabulary), -1), dtype=np.int64)
+    postings, frequency = np.unique((codes * len(texts) + holder)[codes >= 0], return_counts=True)
+    term, item = np.divmod(postings, len(texts))
+    return item, term, saturation(frequency, lengths[item], mean_length)
+
+
+def _dense(count: int, chosen: np.ndarray, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """The values of the ``chosen`` terms as a matrix of ``count`` rows, one column per term in ascending order."""
+    matrix, kept = np.zeros((count, len(chosen))), np.isin(term, chosen)
+    matrix[row[kept], np.searchsorted(np.sort(chosen), term[kept])] = value[kept]
+    return matrix

@@ -145,7 +145,7 @@ def related_passages(
     copies = placed.selectExpr("cells[0] AS cell", "* EXCEPT (cells)")
     per_ticket = top_k(copies, ["cell", "lot", "ticket_id"], ["chunk_id"], k)
     members = materialize(top_k(per_ticket, ["cell", "lot"], ["chunk_id"], 2 * k).drop("lot", "rank"))
-    scorer = partial(kernels.cosine_scorer, width=cells.width, eligible=_of_another_ticket)
+    scorer = partial(kernels.cosine_scorer, width=cells.width, other="ticket_id")
     kernel = kernels.BestMatches({VECTOR: scorer}, k, ["chunk_id", "ticket_id"])
     queries = placed.withColumnRenamed("chunk_id", "query_id").drop("lot")
     return _search(queries, size["rows"], members, members, kernel, limits).selectExpr(
@@ -206,7 +206,3 @@ def _divide(vectors: DataFrame, centres: np.ndarray, cell_rows: int) -> DataFram
         .groupBy("parent")
         .applyInArrow(train, CENTRES)
     )
-
-
-def _of_another_ticket(queries: pa.Table, items: pa.RecordBatch) -> np.ndarray:
-    return np.not_equal(*kernels.shared_codes(queries["ticket_id"], items["ticket_id"]))

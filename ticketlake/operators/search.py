@@ -121,7 +121,7 @@ def ticket_search(questions: DataFrame, index: SearchIndex, gold: DataFrame, k:
     queries = questions.select("query_id", "category", "embedding")
     vectors = spread(index.passages.select("chunk_id", "ticket_id", "embedding"), _BYTES_PER_TASK)
     items = skew_join(vectors, gold.select("ticket_id", "customer", "category"), "ticket_id")
-    scorer = partial(_cosine_scorer(index), eligible=_in_asked_category)
+    scorer = partial(_cosine_scorer(index), same="category")
     kernel = kernels.BestMatches({VECTOR: scorer}, k, columns, one_per="ticket_id")
     matches = compare_all(queries, items, kernel, kernel.schema(queries, items), index.limits)
     best_of_ticket = rank_matches(matches, 1, ["query_id", "ticket_id"])
@@ -135,11 +135,11 @@ def tickets_within(questions: DataFrame, index: SearchIndex, threshold: float =
 
     def kernel(queries: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score, query_ids = make_scorer(queries), queries["query_id"].combine_chunks()
-        for items in kernels.slices(batches, queries.num_rows):
-            scores = score(items)
-            rows, columns = np.nonzero(kernels.sort_keys(scores) >= least_key)
-            found = [query_ids.take(rows), items["ticket_id"].take(columns), scores[rows, columns]]
-            yield pa.record_batch(found, names=["query_id", "ticket_id", "score"])
+        for items, blocks in kernels.pieces(queries, batches):
+            for block, scores in zip(blocks, score(items, blocks), strict=True):
+                rows, columns = np.nonzero(kernels.sort_keys(scores) >= least_key)
+                found = [query_ids[block].take(rows), items["ticket_id"].take(columns), scores[rows, columns]]
+                yield pa.record_batch(found, names=["query_id", "ticket_id", "score"])
 
     asked = questions.select("query_id", "embedding")
     vectors = spread(index.passages.select("chunk_id", "ticket_id", "embedding"), _BYTES_PER_TASK)
@@ -174,8 +174,3 @@ def _ranked_lists(
 
 def _cosine_scorer(index: SearchIndex) -> partial:
     return partial(kernels.cosine_scorer, width=index.width, unit_length=index.unit_length)
-
-
-def _in_asked_category(queries: pa.Table, items: pa.RecordBatch) -> np.ndarray:
-    asked, stored = kernels.shared_codes(queries["category"], items["category"])
-    return (asked == stored) | np.array(queries["category"].is_null())[:, None]

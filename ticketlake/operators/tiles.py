@@ -22,10 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ticketlake.partitioning import skew_join
-from ticketlake.session import materialize
+from ticketlake.session import materialize, materialize_and_measure
 
 Kernel = Callable[[pa.Table, Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+_TILE = ("route", "block", "shard")
+_PAIRS_PER_TASK = 1 << 28
+_MAX_TASKS = 100_000
+
 
 @dataclass(frozen=True)
 class TileLimits:
@@ -73,20 +77,34 @@ def compare_routed(
     queries: DataFrame, items: DataFrame, kernel: Kernel, schema: StructType, limits: TileLimits = DEFAULT_LIMITS
 ) -> DataFrame:
     """Run ``kernel`` so that each query meets each item of its ``route`` once. Both are read twice."""
-    blocks = f"greatest(count(query_bytes) / {limits.queries}, sum(query_bytes) / {limits.query_bytes})"
-    shards = f"count_if(query_bytes IS NULL) / {limits.items}"
-    grids = materialize(
-        queries.selectExpr("route", f"{_row_bytes(queries)} AS query_bytes")
+    sizes = (
+        queries.selectExpr("route", f"{_row_bytes(queries)} AS bytes")
         .union(items.selectExpr("route", "NULL"))
         .groupBy("route")
-        .agg(F.expr(f"int(ceil({blocks})) AS blocks"), F.expr(f"int(ceil({shards})) AS shards"))
-        .where("blocks > 0 AND shards > 0")
+        .agg(
+            F.expr("count(bytes) AS queries"),
+            F.expr("sum(bytes) AS bytes"),
+            F.expr("count_if(bytes IS NULL) AS items"),
+        )
+        .where("queries > 0 AND items > 0")
+        .selectExpr(
+            "route",
+            f"int(ceil(greatest(queries / {limits.queries}, bytes / {limits.query_bytes}))) AS blocks",
+            f"int(ceil(items / {limits.items})) AS shards",
+            "double(queries) * items AS pairs",
+        )
     )
+    grids, totals = materialize_and_measure(sizes, pairs=F.sum("pairs"))
+    # Spark sizes tasks by bytes, but a tile's work grows with its pairs.
+    tasks = min(int((totals["pairs"] or 0) / _PAIRS_PER_TASK), _MAX_TASKS)
+    needs_more_tasks = tasks > int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def tiled(side: DataFrame, block: str, shard: str) -> GroupedData:
         rows = skew_join(side, grids, "route").selectExpr(*side.columns, f"{block} AS block", f"{shard} AS shard")
+        if needs_more_tasks:
+            rows = rows.repartition(tasks, *_TILE)
         # Fresh column identities keep Spark from taking two sides with one source for a self-join.
-        return rows.toDF(*rows.columns).groupBy("route", "block", "shard")
+        return rows.toDF(*rows.columns).groupBy(*_TILE)
 
     result_schema = to_arrow_schema(schema)
 
