@@ -24,7 +24,8 @@ def spark(tmp_path_factory):
         # Far from UTC and off the hour, so that any reliance on the session's time zone shows.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

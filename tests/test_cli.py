@@ -44,9 +44,10 @@ def test_a_load_has_no_gate_but_a_check_fails_with_a_status(run, lake, tmp_path)
     write_lines(tmp_path / "landing" / "a.jsonl", ticket(body=None))
     run("load", tmp_path / "landing", lake.root)
     run("check", lake.root, status=1)
-    for _ in range(3):
-        run("index", lake.root)
-    assert lake.index.chunks.count() == 1
+    run("ask", lake.root, "Is there an index?", status=1)
+    for options in ([], ["--update"], ["--postings"]):
+        run("index", lake.root, *options)
+    assert (lake.index.chunks.count(), lake.index.keywords.postings.count()) == (1, 3)
     assert lake.index.chunks.parts()[0].path in run("superseded", lake.root).splitlines()
 
 

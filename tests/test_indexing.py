@@ -1,18 +1,21 @@
 """Chunking documents, and building and updating the stored index."""
 
+import os
 import random
 import zlib
 from collections import defaultdict
+from itertools import count
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from tests.support.builders import documents, fail_once, recorded, recording, write_lines
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, table, tuples
 from tests.support.exact import unit
 from ticketlake.models.offline import HashedTokens
 from ticketlake.operators import chunking
-from ticketlake.plans.indexing import StoredIndex
+from ticketlake.plans.indexing import ModelMismatch, StoredIndex
 from ticketlake.queries import indexing, indexing_sql
 
 
@@ -35,7 +38,7 @@ def test_chunks_of_ten_characters(spark, text, overlap, chunks):
 @pytest.mark.parametrize("overlap", [0, 1, 3])
 def test_chunks_cover_every_sentence_and_close_exactly_when_full(spark, overlap):
     dice = random.Random(overlap)
-    texts = [["x" * dice.randrange(45) + "." for _ in range(count)] for count in [*range(1, 30), 3000]]
+    texts = [["x" * dice.randrange(45) + "." for _ in range(length)] for length in [*range(1, 30), 3000]]
     by_ticket = defaultdict(list)
     for chunk in records(chunking.chunk_documents(documents(spark, map(" ".join, texts)), 40, overlap)):
         by_ticket[chunk["ticket_id"]].append(chunk)
@@ -97,3 +100,27 @@ def test_statistics_of_an_earlier_build_are_never_used(spark, lake, monkeypatch)
     with pytest.raises(OSError):
         lake.index.rebuild(documents(spark, ["New."]), HashedTokens)
     assert tuples(lake.index.load().statistics.terms.select("term")) == [("new.",)]
+
+
+def test_another_embedding_model_is_recognised(spark, lake):
+    lake.index.check_model(HashedTokens)
+    lake.index.rebuild(documents(spark, ["The card was declined."]), HashedTokens)
+    lake.index.check_model(HashedTokens)
+    for other in (lambda: HashedTokens(width=8), lambda: lambda texts: np.ones((len(texts), 64))):
+        with pytest.raises(ModelMismatch):
+            lake.index.check_model(other)
+
+
+def test_tasks_that_die_midway_and_run_again_leave_no_extra_rows(spark, lake):
+    def dies_on_its_first_attempt():
+        batches = count()
+
+        def model(texts):
+            if next(batches) and TaskContext.get().attemptNumber() == 0:
+                os._exit(1)
+            return HashedTokens(width=2)(texts)
+
+        return model
+
+    gold = spark.range(0, 30_000, numPartitions=2).selectExpr("'T-' || id AS ticket_id", "'Help.' AS document_text")
+    assert lake.index.rebuild(gold, dies_on_its_first_attempt) == lake.index.chunks.read().count() == 30_000

@@ -64,12 +64,15 @@ QUERIES_AND_SQL = [
     (retrieval.score_judged_pairs, retrieval_sql.JUDGED_PAIR_SCORES),
     (retrieval.retrieval_quality, retrieval_sql.RETRIEVAL_QUALITY),
     (retrieval.fusion_settings_report, retrieval_sql.FUSION_SETTINGS),
+    (retrieval.pairs_to_grade, retrieval_sql.UNGRADED_HITS),
     (request_log.rank_hits, request_log_sql.RANKED_HITS),
     (request_log.rank_fusion, request_log_sql.FUSED_HITS),
     (request_log.retriever_agreement, request_log_sql.RETRIEVER_AGREEMENT),
     (request_log.rerank_pairs, request_log_sql.RERANKED_CANDIDATES),
     (request_log.rating_prompts, request_log_sql.RATING_PROMPTS),
     (request_log.rerank_by_rating, request_log_sql.BEST_RATED),
+    (request_log.rating_health, request_log_sql.RATING_HEALTH),
+    (request_log.repeated_questions, request_log_sql.REPEATED_QUESTIONS),
     (request_log.grounded_prompts, request_log_sql.GROUNDED_PROMPTS),
     (request_log.citation_audit, request_log_sql.CITATION_AUDIT),
     (request_log.source_usage, request_log_sql.SOURCE_USAGE),

@@ -9,9 +9,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ticketlake.models.inference import EmbeddingModel
 from ticketlake.operators import quality
 from ticketlake.operators.answers import Agent
 from ticketlake.plans import answering, configured, intake
+from ticketlake.plans.indexing import ModelMismatch
 from ticketlake.plans.lake import Lake
 from ticketlake.plans.lakehouse import follow_landing
 from ticketlake.plans.refresh import Refresh, RefreshFailed
@@ -48,6 +50,7 @@ _ARGUMENTS = {
     "--retries": {"type": int, "default": Refresh.retries, "help": "how often a failed task starts again"},
     "--retry-delay": {"type": float, "default": Refresh.retry_delay_seconds, "help": "seconds before it does"},
     "--update": {"action": "store_true", "help": "embed only texts that the index does not hold yet"},
+    "--postings": {"action": "store_true", "help": "also store the postings, for bulk keyword searches"},
     "--rerank": {"choices": _RERANKERS, "default": "cross-encoder", "help": "what orders the candidates"},
     "--concurrency": {"type": int, "default": 1, "help": "language-model calls in flight per task"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
@@ -109,19 +112,21 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     quality.enforce(Lake(spark, args.lake).silver.read())
 
 
-@_command("index", "lake", "--update")
+@_command("index", "lake", "--update", "--postings")
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the search index from gold."""
     lake = Lake(spark, args.lake)
     build = lake.index.update if args.update else lake.index.rebuild
-    build(lake.gold.read(), configured.embedding_model(spark))
+    build(lake.gold.read(), _embedding_model(lake, keep_vectors=args.update))
+    if args.postings:
+        lake.index.add_postings()
 
 
 @_command("refresh", "topic", "lake", "--namespace", "--retries", "--retry-delay", "--batch-limit", "--update")
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest, merge the zones behind the quality gate, export gold and build the index. Run it hourly."""
     lake, topic = Lake(spark, args.lake, args.namespace), open_topic(spark, args.topic)
-    model = configured.embedding_model(spark)
+    model = _embedding_model(lake, keep_vectors=args.update)
     for attempt in Refresh(lake, topic, model, args.retries, args.retry_delay, args.batch_limit, args.update).run():
         log.info("%s, attempt %d: %s, from %d to %d rows", *attempt)
 
@@ -159,11 +164,20 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _embedding_model(lake: Lake, keep_vectors: bool) -> Callable[[], EmbeddingModel]:
+    """The configured model, which must be the index's own if the stored vectors are to be used."""
+    model = configured.embedding_model(lake.spark)
+    if keep_vectors:
+        lake.index.check_model(model)
+    return model
+
+
 def _agent(spark: SparkSession, args: Namespace, concurrency: int = 1) -> Agent:
+    lake = Lake(spark, args.lake)
     return Agent(
-        Lake(spark, args.lake).index.load(),
+        lake.index.load(),
         configured.language_model(spark),
-        configured.embedding_model(spark),
+        _embedding_model(lake, keep_vectors=True),
         _RERANKERS[args.rerank](spark),
         concurrency=concurrency,
     )
@@ -182,7 +196,7 @@ def _parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status, which is 1 after a failed gate or refresh."""
+    """Run one command and return its exit status."""
     args = _parser().parse_args(argv)
     if args.command == "queries":
         for name, function in QUERIES.items():
@@ -193,7 +207,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     handler, _ = _COMMANDS[args.command]
     try:
         handler(build_session(settings=dict(setting.split("=", 1) for setting in args.conf)), args)
-    except (quality.QualityGateError, RefreshFailed) as failure:
+    except (quality.QualityGateError, RefreshFailed, ModelMismatch, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -32,11 +32,16 @@ def grounded_prompt(question: Column | str, context: Column | str, instruction:
     )
 
 
-def rating(reply: Column | str) -> Column:
-    """The finite decimal number that makes up a reply, unclamped; 0 for ``8/10``, ``nan`` and the like."""
+def replied_number(reply: Column | str) -> Column:
+    """The finite decimal number that makes up a reply; null for ``8/10``, ``nan`` and the like."""
     number = F.regexp_extract(strip(reply, UNICODE_WHITE_SPACE), _DECIMAL, 0).try_cast("double")
     # Adding zero turns a negative zero into the ordinary one.
-    return bind(number, lambda value: F.when(F.abs(value) < math.inf, value + 0.0).otherwise(0.0))
+    return bind(number, lambda value: F.when(F.abs(value) < math.inf, value + 0.0))
+
+
+def rating(reply: Column | str) -> Column:
+    """The score that a reply gives: its number, unclamped, or 0 if it is not one."""
+    return F.coalesce(replied_number(reply), F.lit(0.0))
 
 
 def citations(reply: Column | str) -> Column:

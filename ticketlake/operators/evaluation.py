@@ -82,6 +82,19 @@ def compare_fusion_settings(
     return measures.selectExpr("method.*", "* EXCEPT (method)")
 
 
+def ungraded_hits(questions: DataFrame, index: SearchIndex, judgments: DataFrame, k: int = 10) -> DataFrame:
+    """The passages in either retriever's top ``k`` that have no grade for their question.
+
+    The measures count them as unrelated, so grading these pairs is what sharpens a comparison.
+    """
+    pool = (
+        search.search_both_ways(questions, index, k, columns=["chunk_id", "text"])
+        .groupBy("query_id", "chunk_id", "text")
+        .agg(F.expr("min(rank) AS best_rank"), F.expr("int(count(*)) AS list_count"))
+    )
+    return pool.join(best_grades(judgments.where("grade IS NOT NULL")), ["query_id", "chunk_id"], "left_anti")
+
+
 def _relevant(judgments: DataFrame, questions: DataFrame, index: SearchIndex) -> DataFrame:
     """The pairs of a known question and an indexed passage that have a grade above 0."""
     known = skew_join(judgments.where("grade > 0"), questions.select("query_id"), "query_id", "left_semi")

@@ -58,7 +58,8 @@ def compare_all(
 ) -> DataFrame:
     """Run ``kernel`` so that each query (by ``query_id``) meets each item (by ``chunk_id``) once.
 
-    ``sized_like`` is a cheaper frame of about the size of ``queries``, to be measured in their place.
+    ``sized_like`` is measured in place of ``queries``: a cheaper frame with the same rows, whose bytes
+    bound theirs within a small factor.
     """
     if limits.holds(queries if sized_like is None else sized_like):
         shared = queries.sparkSession.sparkContext.broadcast(queries.toArrow())

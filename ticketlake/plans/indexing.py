@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake import schema
+from ticketlake.functions.vectors import dot
 from ticketlake.models.inference import EmbeddingModel, across_cores
 from ticketlake.operators import chunking, keyword, kmeans, neighbours
 from ticketlake.operators.embedding import embed
@@ -26,6 +27,12 @@ log = logging.getLogger(__name__)
 
 _TERMS = "term string, df bigint, occurrences bigint, idf double, floored boolean, passages bigint, mean_length double"
 _POSTINGS = "term string, chunk_id string, tf int, dl int, weight double"
+# Leaves room for the rounding of other hardware or a quantised copy of a model.
+_SAME_MODEL_COSINE = 0.95
+
+
+class ModelMismatch(ValueError):
+    """An embedding model is not the one that built an index, so their vectors cannot be compared."""
 
 
 def gold_chunks(gold: DataFrame) -> DataFrame:
@@ -92,6 +99,14 @@ class StoredIndex:
             limits=limits,
         )
 
+    def check_model(self, load_model: Callable[[], EmbeddingModel]) -> None:
+        """Raise :class:`ModelMismatch` unless the model gives a stored passage the vector that it has."""
+        stored = self.chunks.read().where("exists(embedding, x -> x != 0)").limit(1)
+        probe = embed(stored.withColumnRenamed("embedding", "stored"), "text", load_model)
+        for (cosine,) in probe.select(dot("stored", "embedding")).collect():
+            if cosine is None or cosine < _SAME_MODEL_COSINE:
+                raise ModelMismatch(f"the index at {self.chunks.path} was built with another embedding model")
+
     def rebuild(self, gold: DataFrame, load_model: Callable[[], EmbeddingModel]) -> int:
         """Chunk and embed every gold document, replace the index and return the number of chunks."""
         return self.save(embed(gold_chunks(gold), "text", load_model))

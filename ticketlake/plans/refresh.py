@@ -17,6 +17,7 @@ from ticketlake.models.inference import EmbeddingModel
 from ticketlake.operators import quality
 from ticketlake.plans import lakehouse
 from ticketlake.plans.lake import Lake
+from ticketlake.session import scratch
 from ticketlake.sources import files
 from ticketlake.sources.tables import Table
 from ticketlake.sources.topics import Topic
@@ -95,8 +96,9 @@ class Refresh:
         ]
         attempts: list[Attempt] = []
         try:
-            for task in tasks:
-                self._run_task(task, attempts)
+            with scratch(lake.spark):
+                for task in tasks:
+                    self._run_task(task, attempts)
         except Exception as error:
             tried = {attempt.stage for attempt in attempts}
             sizes = {stage.name: stage.store.count() for task in tasks for stage in task if stage.name not in tried}

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.functions import prompts
-from ticketlake.operators import bulk_search, citations, fusion, keyword, rerank
+from ticketlake.operators import bulk_search, citations, fusion, keyword, request_reports, rerank
 from ticketlake.operators.answers import with_context
 from ticketlake.queries.inputs import passage_index
 from ticketlake.sources.datasets import read_dataset
@@ -48,6 +48,16 @@ def rerank_by_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     return rerank.best_rated(_requests(spark, data_dir))
 
 
+def rating_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's logged ratings were missing, unreadable or out of range."""
+    return request_reports.rating_health(_requests(spark, data_dir))
+
+
+def repeated_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many requests repeat a question within an hour, a day or a week: what caching answers would save."""
+    return request_reports.repeat_rates(_requests(spark, data_dir), spans_seconds=(3600, 86_400, 7 * 86_400))
+
+
 def grounded_prompts(spark: SparkSession, data_dir: str, instruction: str = prompts.ANSWER_INSTRUCTION) -> DataFrame:
     """Each request's sources, context block and grounded prompt, from its five best fused passages."""
     candidates = fusion.fused_passages(*_hits_and_passages(spark, data_dir))

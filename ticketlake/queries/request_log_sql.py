@@ -114,3 +114,26 @@ UNKNOWN_TERMS = f"""
            min(asked_at) AS first_asked_at, max(asked_at) AS last_asked_at
     FROM (SELECT request_id, asked_at, unnest({shared.tokens("question")}) AS term FROM agent_requests)
     WHERE term NOT IN (SELECT unnest({shared.tokens("text")}) FROM passages) GROUP BY term"""
+
+RATING_HEALTH = rf"""
+    WITH replies AS (
+        SELECT day, {shared.stripped("rating.reply", shared.UNICODE_SPACE)} AS reply
+        FROM (SELECT {shared.utc_day("asked_at")} AS day, unnest(ratings) AS rating FROM agent_requests)),
+    numbers AS (
+        SELECT *, TRY_CAST(reply AS DOUBLE) AS number,
+               regexp_full_match(reply, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?')
+                   AND coalesce(isfinite(number), false) AS readable
+        FROM replies)
+    SELECT day, count(*) AS ratings, count(*) FILTER (reply IS NULL) AS missing,
+           count(reply) FILTER (NOT readable) AS unreadable,
+           count(*) FILTER (readable AND (number < 0 OR number > 10)) AS out_of_range,
+           avg(number) FILTER (readable AND number >= 0 AND number <= 10) AS mean_rating
+    FROM numbers GROUP BY day"""
+
+REPEATED_QUESTIONS = f"""
+    WITH asked AS (SELECT *, {shared.tokens("question")} AS words FROM agent_requests WHERE len(words) > 0),
+    gaps AS (SELECT epoch_us(asked_at) - epoch_us(lag(asked_at) OVER (PARTITION BY words ORDER BY asked_at)) AS gap
+             FROM asked)
+    SELECT within_seconds, count(gap) AS repeats, repeats / nullif((SELECT count(*) FROM asked), 0) AS share
+    FROM (SELECT unnest([3600, 86400, 604800]) AS within_seconds)
+    LEFT JOIN gaps ON gap <= within_seconds::BIGINT * 1000000 GROUP BY within_seconds"""

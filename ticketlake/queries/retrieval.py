@@ -116,6 +116,11 @@ def fusion_settings_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pairs_to_grade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The top hits of either retriever that nobody has graded yet, as the next batch to label."""
+    return evaluation.ungraded_hits(*_questions_and_index(spark, data_dir), read_dataset(spark, data_dir, "judgments"))
+
+
 def learn_reranker(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and store a pair scorer, and score each graded pair with one that has not seen its question."""
     examples = materialize(relevance.examples(_judged_pairs(spark, data_dir)))

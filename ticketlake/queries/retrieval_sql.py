@@ -121,3 +121,8 @@ FUSION_SETTINGS = f"""{WITH_SEARCHES},
         FROM lists JOIN methods ON place <= method.depth GROUP BY method, query_id, chunk_id),
     {_MEASURES}
     SELECT unnest(method), * EXCLUDE (method) FROM measures"""
+
+UNGRADED_HITS = f"""{WITH_SEARCHES}
+    SELECT query_id, chunk_id, text, min(rank) AS best_rank, count(*)::INT AS list_count
+    FROM (FROM by_vector UNION ALL BY NAME FROM by_keyword) JOIN passages USING (chunk_id)
+    LEFT JOIN judged USING (query_id, chunk_id) WHERE grade IS NULL GROUP BY ALL"""
