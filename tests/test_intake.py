@@ -1,7 +1,9 @@
 """From a CSV export to JSON files and on to the topic. The exports are made up for the tests."""
 
+import csv
 import json
 import re
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -72,6 +74,13 @@ def test_an_export_without_descriptions_is_refused(spark):
         preparation.prepare(spark.range(1).toDF("row_no"))
 
 
+def test_quoted_cells_come_back_unchanged(spark, tmp_path):
+    cells = ["".join(characters) for characters in product('\0"a\r\n\\,', repeat=3)]
+    with open(tmp_path / "export.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([("row_no", "body"), *enumerate(cells)])
+    assert tuples(files.read_export(spark, str(tmp_path))) == list(enumerate(cells))
+
+
 def test_rows_are_numbered_through_files_in_name_order(spark, tmp_path):
     for name, count in (("b #2.csv", 300), ("a.csv", 2), ("c.csv", 5)):
         (tmp_path / name).write_text("body\n" + "".join(f"{name} {row:03d}\n" for row in range(count)))

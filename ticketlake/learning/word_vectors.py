@@ -19,14 +19,12 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import strip, tokens
 from ticketlake.matrices import as_lists, as_matrix
-from ticketlake.partitioning import spread
+from ticketlake.partitioning import MEDIUM_WORK, spread
 
 # Together these bound the size of a model, which every task receives.
 VOCABULARY_SIZE = 1 << 15
 _MAX_WORD_LENGTH = 64
 
-_BYTES_PER_TASK = 512 << 10
-
 
 @dataclass(frozen=True)
 class WordVectors:
@@ -67,7 +65,7 @@ def train(
     passages: DataFrame, width: int = 64, iterations: int = 2, vocabulary_size: int = VOCABULARY_SIZE
 ) -> WordVectors:
     """Learn vectors for the ``vocabulary_size`` words that the most passages hold."""
-    texts = spread(passages.select("text"), _BYTES_PER_TASK)
+    texts = spread(passages.select("text"), MEDIUM_WORK)
     words = F.array_distinct(F.transform(tokens("text"), lambda token: strip(token, string.punctuation)))
     vocabulary = (
         texts.select(F.explode(words).alias("word"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.matrices import as_lists, as_matrix, unit_rows
 from ticketlake.operators.embedding import with_direction
-from ticketlake.partitioning import top_k
+from ticketlake.partitioning import LIGHT_WORK, top_k
 from ticketlake.session import spread_once
 
 log = logging.getLogger(__name__)
@@ -20,7 +20,6 @@ _SEED_ITERATIONS = 50
 # Sums are taken in whole multiples of 1 / _FIXED_POINT, so that they do not depend on the order of rows.
 _FIXED_POINT = 1 << 30
 _ROWS_PER_PRODUCT = 1024
-_BYTES_PER_TASK = 2 << 20
 
 
 def usable_vectors(passages: DataFrame, width: int, *columns: str) -> DataFrame:
@@ -29,7 +28,7 @@ def usable_vectors(passages: DataFrame, width: int, *columns: str) -> DataFrame:
     The added ``lot`` is a number from 0 to 1 that looks random but depends on the vector alone.
     """
     lot = F.expr("xxhash64(embedding) / pow(2, 64) + 0.5 AS lot")
-    return spread_once(with_direction(passages, width).select(*columns, "embedding", lot), _BYTES_PER_TASK)
+    return spread_once(with_direction(passages, width).select(*columns, "embedding", lot), LIGHT_WORK)
 
 
 def distinct_vectors(usable: DataFrame) -> int:

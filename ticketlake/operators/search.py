@@ -20,16 +20,13 @@ from ticketlake.operators import kernels, keyword
 from ticketlake.operators.fusion import fuse
 from ticketlake.operators.keyword import TermStatistics
 from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_all
-from ticketlake.partitioning import skew_join, spread, top_k
+from ticketlake.partitioning import LIGHT_WORK, skew_join, spread, top_k
 from ticketlake.session import lasting
 
 PASSAGE_COLUMNS = ("chunk_id", "ticket_id", "text")
 VECTOR = "vector_score"
 BM25 = "bm25_score"
 
-# Scoring is cheap per byte next to the start of a Python task, so small indexes get few tasks.
-_BYTES_PER_TASK = 2 << 20
-
 
 class SearchIndex:
     """Passages ``(chunk_id, ticket_id, text, embedding)`` with what searching them needs to know.
@@ -119,7 +116,7 @@ def ticket_search(questions: DataFrame, index: SearchIndex, gold: DataFrame, k:
     """The ``k`` nearest gold tickets in a question's ``category`` (any if null), each by its best passage."""
     columns = ("ticket_id", "chunk_id", "customer", "category")
     queries = questions.select("query_id", "category", "embedding")
-    vectors = spread(index.passages.select("chunk_id", "ticket_id", "embedding"), _BYTES_PER_TASK)
+    vectors = spread(index.passages.select("chunk_id", "ticket_id", "embedding"), LIGHT_WORK)
     items = skew_join(vectors, gold.select("ticket_id", "customer", "category"), "ticket_id")
     scorer = partial(_cosine_scorer(index), same="category")
     kernel = kernels.BestMatches({VECTOR: scorer}, k, columns, one_per="ticket_id")
@@ -142,7 +139,7 @@ def tickets_within(questions: DataFrame, index: SearchIndex, threshold: float =
                 yield pa.record_batch(found, names=["query_id", "ticket_id", "score"])
 
     asked = questions.select("query_id", "embedding")
-    vectors = spread(index.passages.select("chunk_id", "ticket_id", "embedding"), _BYTES_PER_TASK)
+    vectors = spread(index.passages.select("chunk_id", "ticket_id", "embedding"), LIGHT_WORK)
     schema = StructType([asked.schema["query_id"]]).add("ticket_id", "string").add("score", "double")
     return (
         compare_all(asked, vectors, kernel, schema, index.limits)
@@ -156,7 +153,7 @@ def _ranked_lists(
 ) -> DataFrame:
     inputs = {VECTOR: "embedding", BM25: "question"}
     queries = asked = questions.select("query_id", *(inputs[score] for score in scores))
-    items, scorers = spread(index.passages, _BYTES_PER_TASK), {}
+    items, scorers = spread(index.passages, LIGHT_WORK), {}
     scanned = list(columns)
     if VECTOR in scores:
         scorers[VECTOR] = _cosine_scorer(index)

@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# The least stored bytes that are worth a task of their own, by how much work each row takes.
+HEAVY_WORK = 128 << 10
+MEDIUM_WORK = 512 << 10
+LIGHT_WORK = 2 << 20
+
 # Stored bytes per core beyond which a scan fills all cores by itself.
 _BYTES_PER_BUSY_CORE = 16 << 20
 
@@ -17,11 +22,10 @@ def input_bytes(frame: DataFrame) -> int:
     return sum(int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
 
 
-def spread(frame: DataFrame, bytes_per_task: int = 128 << 10) -> DataFrame:
+def spread(frame: DataFrame, bytes_per_task: int = HEAVY_WORK) -> DataFrame:
     """Deal an input of a few small files out to the idle cores, ahead of costly work on each row.
 
-    ``bytes_per_task`` is the least input that is worth a task. An input with enough bytes or files to
-    fill the cores by itself is returned as it is, without a shuffle.
+    An input with enough bytes or files to fill the cores by itself is returned as it is, without a shuffle.
     """
     if frame.isStreaming:
         return frame

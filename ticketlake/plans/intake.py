@@ -6,15 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake import schema
 from ticketlake.operators import preparation, validation
-from ticketlake.partitioning import spread
+from ticketlake.partitioning import LIGHT_WORK, spread
 from ticketlake.session import materialize
 from ticketlake.sources import files
 from ticketlake.sources.tables import Table
 from ticketlake.sources.topics import Topic, encode_tickets
 
-# Text files hold several times fewer rows per byte than Parquet does.
-_BYTES_PER_TASK = 1 << 20
-
 
 def prepare_export(
     spark: SparkSession, source: str, destination: str, max_rows: int | None = None, as_arrays: bool = False
@@ -23,7 +20,7 @@ def prepare_export(
 
     They are JSON lines, which Spark can split, or with ``as_arrays`` one JSON array per file.
     """
-    tickets = preparation.prepare(spread(files.read_export(spark, source), _BYTES_PER_TASK), max_rows)
+    tickets = preparation.prepare(spread(files.read_export(spark, source), LIGHT_WORK), max_rows)
     if as_arrays:
         files.write_ticket_arrays(tickets, destination)
     else:

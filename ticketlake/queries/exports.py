@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.learning import category
 from ticketlake.operators import preparation
-from ticketlake.partitioning import spread
+from ticketlake.partitioning import MEDIUM_WORK, spread
 from ticketlake.plans import backfill
 from ticketlake.session import work_folder
 from ticketlake.sources.datasets import read_dataset
@@ -15,7 +15,7 @@ from ticketlake.sources.tables import Table
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's creation date as ISO-8601 text, and whether it fell back to the default."""
-    return preparation.timestamp_report(spread(read_dataset(spark, data_dir, "ticket_export"), 512 << 10))
+    return preparation.timestamp_report(spread(read_dataset(spark, data_dir, "ticket_export"), MEDIUM_WORK))
 
 
 def category_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from ticketlake.learning import word_vectors
 from ticketlake.models.offline import HashedTokens
 from ticketlake.operators import chunking, embedding, keyword, kmeans, zones
 from ticketlake.operators.keyword import TermStatistics
-from ticketlake.partitioning import spread
+from ticketlake.partitioning import LIGHT_WORK, MEDIUM_WORK, spread
 from ticketlake.plans import configured
 from ticketlake.plans.indexing import StoredIndex, StoredKeywordIndex, gold_chunks
 from ticketlake.queries.inputs import EMBEDDING_WIDTH
@@ -19,12 +19,12 @@ from ticketlake.sources.tables import Table
 
 def split_sentences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sentence of every gold document."""
-    return chunking.sentence_rows(spread(read_dataset(spark, data_dir, "gold_tickets"), 512 << 10))
+    return chunking.sentence_rows(spread(read_dataset(spark, data_dir, "gold_tickets"), MEDIUM_WORK))
 
 
 def chunk_tickets(spark: SparkSession, data_dir: str, max_chars: int = 200, overlap: int = 2) -> DataFrame:
     """Gold documents as chunks of a chosen size and overlap, with the sentences that each covers."""
-    gold = spread(read_dataset(spark, data_dir, "gold_tickets"), 512 << 10)
+    gold = spread(read_dataset(spark, data_dir, "gold_tickets"), MEDIUM_WORK)
     return chunking.chunk_documents(gold, max_chars, overlap)
 
 
@@ -43,13 +43,13 @@ def approx_chunk_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def embed_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A unit vector for each passage's text, from the hashed-token stand-in."""
-    texts = spread(read_dataset(spark, data_dir, "passages").select("chunk_id", "text"), 2 << 20)
+    texts = spread(read_dataset(spark, data_dir, "passages").select("chunk_id", "text"), LIGHT_WORK)
     return embedding.embed(texts, "text", HashedTokens).drop("text")
 
 
 def normalize_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored vector at unit length, with those that cannot be searched flagged."""
-    vectors = spread(read_dataset(spark, data_dir, "passages"), 2 << 20)
+    vectors = spread(read_dataset(spark, data_dir, "passages"), LIGHT_WORK)
     return embedding.normalize(vectors, EMBEDDING_WIDTH).select("chunk_id", "status", "norm", "unit_vector")
 
 
@@ -99,5 +99,5 @@ def learn_text_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     texts = read_dataset(spark, data_dir, "passages").select("chunk_id", "text")
     model = word_vectors.train(texts, EMBEDDING_WIDTH)
     Table(spark, work_folder(spark, "word-vectors")).replace(model.to_frame(spark))
-    embedded = embedding.embed(spread(texts, 512 << 10), "text", model.load)
+    embedded = embedding.embed(spread(texts, MEDIUM_WORK), "text", model.load)
     return embedded.selectExpr("chunk_id", "embedding AS learned_vector")

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from ticketlake.operators.search import SearchIndex
+from ticketlake.partitioning import LIGHT_WORK, spread
 from ticketlake.plans.lake import Lake
 from ticketlake.session import run_together, work_folder
 from ticketlake.sources.datasets import read_dataset
@@ -31,7 +32,8 @@ def working_lake(spark: SparkSession, data_dir: str, *datasets: str) -> Lake:
     }
 
     def copy(name: str) -> None:
-        stores[name].replace(read_dataset(spark, data_dir, name).drop("arrival_no", "load_no"))
+        rows = read_dataset(spark, data_dir, name).drop("arrival_no", "load_no")
+        stores[name].replace(spread(rows, LIGHT_WORK))
 
     run_together(spark, *(partial(copy, name) for name in datasets))
     return lake

@@ -26,7 +26,9 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     Quoted cells may hold commas, quotes and line breaks, so Spark cannot split a file: deliver a large
     export as many files. If the export has no ``row_no`` column, rows are numbered in file order.
     """
-    export = spark.read.csv(path, header=True, multiLine=True, escape='"', enforceSchema=False)
+    # Left at its default, the second option would swallow NUL characters in quoted cells.
+    doubled_quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+    export = spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **doubled_quotes)
     if "row_no" in export.columns:
         return export.withColumn("row_no", F.col("row_no").cast("bigint"))
     return _numbered_in_file_order(export)

@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from ticketlake import schema, storage
 
+# Without a caller's limit, a backlog is still taken in micro-batches that the executors can hold.
+_BATCH_BYTES_PER_CORE = 256 << 20
+_BATCH_MESSAGES_PER_CORE = 1_000_000
+
 
 def encode_tickets(tickets: DataFrame) -> DataFrame:
     """One ``(row_no, msg_key, msg_value)`` per ticket: its id as the key, all six fields as UTF-8 JSON."""
@@ -49,7 +53,9 @@ class FolderTopic:
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages from the earliest on, at most ``batch_limit`` files in one micro-batch."""
-        options = {"maxFilesPerTrigger": batch_limit} if batch_limit else {}
+        options = {"maxBytesPerTrigger": _BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism}
+        if batch_limit:
+            options = {"maxFilesPerTrigger": batch_limit}
         return self.spark.readStream.schema(schema.MESSAGE).options(**options).parquet(self.path)
 
 
@@ -73,9 +79,9 @@ class KafkaTopic:
 
     def stream(self, batch_limit: int | None = None) -> DataFrame:
         """The messages from the earliest on, at most ``batch_limit`` of them in one micro-batch."""
-        options = {"subscribe": self.name, "startingOffsets": "earliest", **self._connection()}
-        if batch_limit:
-            options["maxOffsetsPerTrigger"] = str(batch_limit)
+        limit = batch_limit or _BATCH_MESSAGES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        options = {"subscribe": self.name, "startingOffsets": "earliest", "maxOffsetsPerTrigger": limit}
+        options |= self._connection()
         return messages_from_kafka(self.spark.readStream.format("kafka").options(**options).load())
 
     def _send(self, records: DataFrame) -> None:
