@@ -32,6 +32,7 @@ def test_from_an_export_to_answers(spark, run, lake, topic, tmp_path):
     run("ingest", topic.path, lake.root)
     assert "pattern" in run("replay", lake.root)
     run("refresh", topic.path, lake.root)
+    assert run("runs", lake.root).count("COMPLETE") == 5
     assert "[T-2] Books - refund. My card was charged twice." in run("ask", lake.root, "card was charged twice.")
 
     drop_file(tmp_path / "questions", [(7, "the signal drops")], "query_id bigint, question string")
@@ -44,6 +45,8 @@ def test_a_load_has_no_gate_but_a_check_fails_with_a_status(run, lake, tmp_path)
     write_lines(tmp_path / "landing" / "a.jsonl", ticket(body=None))
     run("load", tmp_path / "landing", lake.root)
     run("check", lake.root, status=1)
+    run("quarantine", lake.root)
+    run("check", lake.root)
     run("ask", lake.root, "Is there an index?", status=1)
     for options in ([], ["--update"], ["--postings"]):
         run("index", lake.root, *options)

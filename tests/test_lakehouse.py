@@ -116,3 +116,13 @@ def test_what_quarantine_leaves_passes_the_gate(spark, odd, tmp_path):
     lakehouse.quarantine(odd("silver_tickets"), failing, passing)
     quality.enforce(passing.read())
     assert tuples(failing.read().drop("reasons").union(passing.read())) == tuples(odd("silver_tickets"))
+
+
+def test_an_interrupted_quarantine_neither_loses_nor_repeats_a_row(spark, lake, monkeypatch):
+    lake.silver.replace(arrivals(spark, ticket(1), ticket(2, body=None)).drop("arrival_no"))
+    fail_once(monkeypatch, lake.silver, "replace")
+    with pytest.raises(OSError):
+        lakehouse.quarantine_silver(lake)
+    assert [lakehouse.quarantine_silver(lake) for _ in range(2)] == [1, 0]
+    assert tuples(lake.quarantine.read().select("ticket_id", "reasons")) == [("T-2", ["body_not_null"])]
+    assert bodies(lake.silver) == [("T-1", "It drops at noon.")]

@@ -78,6 +78,18 @@ def test_superseded_folders_can_go_without_harming_a_read_or_a_repeat(spark, pat
     assert (tuples(table.read()), tuples(table.read(before="load-3"))) == ([("x", 3, None)], [("x", 2, None)])
 
 
+def test_a_reader_keeps_its_place_when_superseded_folders_go(spark, path, rows, tmp_path):
+    source, reader = Table(spark, str(tmp_path / "source"), ROW), Table(spark, path, ROW)
+    source.append(rows(("x", 1, "a")))
+    unread, label = source.unread_by(reader, "source")
+    reader.replace(source.read_parts(unread), label)
+    reader.replace(rows())
+    for folder in reader.superseded():
+        shutil.rmtree(folder)
+    source.append(rows(("y", 1, "b")))
+    assert source.unread_by(reader, "source") == (source.parts()[1:], "source-2")
+
+
 @pytest.mark.parametrize("max_parts", [2, 32])
 def test_later_rows_displace_all_rows_of_their_key_but_never_a_null_key(spark, path, rows, max_parts):
     table = KeyedTable(spark, path, ROW, ["id"], max_parts=max_parts)

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ticketlake.models.inference import EmbeddingModel
 from ticketlake.operators import quality
 from ticketlake.operators.answers import Agent
-from ticketlake.plans import answering, configured, intake
+from ticketlake.operators.runs import pair_events
+from ticketlake.plans import answering, configured, intake, lakehouse
 from ticketlake.plans.indexing import ModelMismatch
 from ticketlake.plans.lake import Lake
-from ticketlake.plans.lakehouse import follow_landing
 from ticketlake.plans.refresh import Refresh, RefreshFailed
 from ticketlake.queries import exports, indexing, messages, request_log, retrieval, runs, zones
 from ticketlake.session import build_session, small_frame
@@ -103,7 +103,8 @@ def _replay(spark: SparkSession, args: Namespace) -> None:
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Take the new JSON-lines files of a folder through bronze, silver and gold, with no quality gate."""
     lake = Lake(spark, args.lake)
-    follow_landing(lake, args.source, StreamRun(lake.checkpoint("load"), args.interval)).awaitTermination()
+    run = StreamRun(lake.checkpoint("load"), args.interval)
+    lakehouse.follow_landing(lake, args.source, run).awaitTermination()
 
 
 @_command("check", "lake")
@@ -112,6 +113,12 @@ def _check(spark: SparkSession, args: Namespace) -> None:
     quality.enforce(Lake(spark, args.lake).silver.read())
 
 
+@_command("quarantine", "lake")
+def _quarantine(spark: SparkSession, args: Namespace) -> None:
+    """Move the silver rows that fail the gate to a quarantine table, so that the rest can flow on."""
+    lakehouse.quarantine_silver(Lake(spark, args.lake))
+
+
 @_command("index", "lake", "--update", "--postings")
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the search index from gold."""
@@ -131,6 +138,13 @@ def _refresh(spark: SparkSession, args: Namespace) -> None:
         log.info("%s, attempt %d: %s, from %d to %d rows", *attempt)
 
 
+@_command("runs", "lake")
+def _runs(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest runs of the refresh stages, with their status and duration."""
+    stage_runs = pair_events(Lake(spark, args.lake).events.read())
+    stage_runs.orderBy(stage_runs.started_at.desc()).show(truncate=False)
+
+
 @_command("ask", "lake", "questions", "--rerank")
 def _ask(spark: SparkSession, args: Namespace) -> None:
     """Answer the given questions from the index, and print each answer with its sources."""

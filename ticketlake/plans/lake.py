@@ -31,6 +31,7 @@ class Lake:
         self.dead_letters = Table(spark, f"{self.root}/dead_letters", schema.DEAD_LETTER, "json")
         self.bronze = Table(spark, f"{self.root}/bronze", schema.TICKET)
         self.silver = KeyedTable(spark, f"{self.root}/silver", schema.TICKET, ["ticket_id"], rewrite_rows=rewrite_rows)
+        self.quarantine = Table(spark, f"{self.root}/quarantine", f"{schema.TICKET}, reasons array<string>")
         self.gold = KeyedTable(spark, f"{self.root}/gold", schema.GOLD, ["ticket_id"], rewrite_rows=rewrite_rows)
         self.gold_export = f"{self.root}/gold_export"
         self.index = StoredIndex(spark, f"{self.root}/index")

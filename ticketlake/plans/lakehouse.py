@@ -14,7 +14,7 @@ from ticketlake.operators import message_reports, quality, zone_reports, zones
 from ticketlake.operators.validation import landing_tickets
 from ticketlake.plans.lake import Lake
 from ticketlake.schema import TICKET_FIELDS
-from ticketlake.session import cached, materialize, reusable, run_together
+from ticketlake.session import cached, materialize, reusable
 from ticketlake.sources import files
 from ticketlake.sources.tables import KeyedTable, Table
 from ticketlake.streaming.runner import StreamRun
@@ -154,11 +154,19 @@ def compact_bronze(bronze: DataFrame, compacted: Table) -> int:
     return compacted.replace(zone_reports.distinct_versions(bronze))
 
 
-def quarantine(silver: DataFrame, failing: Table, passing: Table) -> None:
-    """Store the rows that break an expectation, with their ``reasons``, apart from the rest."""
+def quarantine(silver: DataFrame, failing: Table, passing: Table, label: str = "") -> int:
+    """Add the rows that break an expectation to ``failing``, with their ``reasons``, and return their number.
+
+    Only then do the other rows replace ``passing``, which may therefore be silver itself.
+    """
     judged = reusable(quality.with_reasons(silver))
-    run_together(
-        silver.sparkSession,
-        lambda: failing.replace(judged.where("size(reasons) > 0")),
-        lambda: passing.replace(judged.where("size(reasons) = 0").drop("reasons")),
-    )
+    set_aside = failing.append(judged.where("size(reasons) > 0"), label)
+    passing.replace(judged.where("size(reasons) = 0").drop("reasons"))
+    log.info("set %d rows aside in %s", set_aside, failing.path)
+    return set_aside
+
+
+def quarantine_silver(lake: Lake) -> int:
+    """Move the rows that fail the gate out of the lake's silver, so that the next refresh can pass."""
+    _, label = lake.silver.unread_by(lake.quarantine, "silver")
+    return quarantine(lake.silver.read(), lake.quarantine, lake.silver, label)

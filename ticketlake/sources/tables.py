@@ -85,9 +85,13 @@ class Table:
         return sum(part.rows for part in _current(self.parts()))
 
     def superseded(self) -> list[str]:
-        """Folders that neither a read nor a repeat of the latest write needs, for a retention job to clear."""
+        """Folders that a retention job may clear.
+
+        It spares what a read or a repeat of the latest write needs, and the last label from each source.
+        """
         parts = self.parts()
-        needed = {*_current(parts), *_current(parts, before=self.last_label())}
+        progress = {part.label.rpartition("-")[0]: part for part in parts}
+        needed = {*_current(parts), *_current(parts, before=self.last_label()), *progress.values()}
         return [part.path for part in parts if part not in needed]
 
     def unread_by(self, reader: Table, name: str) -> tuple[list[Part], str]:
