@@ -8,6 +8,7 @@ import pytest
 
 from tests.support.compare import records, run_sql, table, tuples
 from tests.support.exact import directions, ranked_lists
+from tests.support.odd_tables import write_tables
 from ticketlake.operators import bulk_search, keyword
 from ticketlake.operators.search import SearchIndex
 from ticketlake.operators.tiles import TileLimits
@@ -87,11 +88,11 @@ def test_recall_rises_with_the_probes_until_every_cell_is_visited(spark, sample_
     assert recalls == sorted(recalls) and 0.5 < recalls[0] < recalls[-1] == 1
 
 
-def test_similar_passages(spark, any_dir):
-    stored = directions(any_dir, "passages", "chunk_id")
-    owners = {passage["chunk_id"]: passage["ticket_id"] for passage in table(any_dir, "passages")}
+def assert_similar_passages(frame, data_dir):
+    stored = directions(data_dir, "passages", "chunk_id")
+    owners = {passage["chunk_id"]: passage["ticket_id"] for passage in table(data_dir, "passages")}
     matrix, tickets = np.array([*stored.values()]), np.array([owners[chunk_id] for chunk_id in stored])
-    lists, good = ranked_lists(records(retrieval.similar_passages(spark, any_dir)), "chunk_id", "vector_score"), []
+    lists, good = ranked_lists(records(frame), "chunk_id", "vector_score"), []
     assert lists.keys() == stored.keys()
     for chunk_id, hits in lists.items():
         others = [hit["similar_chunk_id"] for hit in hits]
@@ -103,6 +104,20 @@ def test_similar_passages(spark, any_dir):
     assert sum(good) >= 0.9 * len(good)
 
 
+def test_similar_passages(spark, any_dir):
+    assert_similar_passages(retrieval.similar_passages(spark, any_dir), any_dir)
+
+
+def test_similar_passages_when_one_ticket_fills_whole_cells_and_a_third_are_copies(spark, sample_dir, tmp_path):
+    passages, dice = table(sample_dir, "passages"), np.random.default_rng(0)
+    for passage in passages[::3]:
+        passage.update(ticket_id="T-log", embedding=dice.normal(1, 0.1, 64).tolist())
+    for passage in passages[1::3]:
+        passage.update(embedding=[1.0, -1.0] * 32)
+    skewed_dir = write_tables(tmp_path, {"passages": passages})
+    assert_similar_passages(retrieval.similar_passages(spark, skewed_dir), skewed_dir)
+
+
 def assert_keyword_hits(frame, data_dir, tolerance):
     every_pair = f"""{indexing_sql.WITH_KEYWORD_INDEX}
         SELECT request_id, chunk_id, sum(weight) AS score

@@ -68,7 +68,8 @@ def test_each_passage_gets_the_unit_vector_of_its_hashed_tokens(spark, any_dir):
 
 
 def test_the_index_holds_the_chunks_of_gold(spark, odd_dir):
-    assert_matches_sql(indexing.index_gold_neural(spark, odd_dir).drop("embedding"), indexing_sql.GOLD_CHUNKS, odd_dir)
+    chunks = indexing.index_gold_neural(spark, odd_dir).drop("embedding", "model")
+    assert_matches_sql(chunks, indexing_sql.GOLD_CHUNKS, odd_dir)
 
 
 def test_a_rebuild_reads_only_the_json_files_of_an_export_and_replaces_everything(spark, lake, tmp_path):

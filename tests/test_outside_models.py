@@ -85,8 +85,10 @@ def test_an_onnx_model_reads_every_window_of_a_long_text_and_no_padding(tmp_path
 
 def test_a_configured_onnx_encoder_builds_the_index(spark, odd_dir, tmp_path):
     session = spark.newSession()
-    session.conf.set(configured.EMBEDDING_MODEL, tiny_network.write_encoder(tmp_path))
-    assert tuples(indexing.index_gold_neural(session, odd_dir).select("embedding").distinct()) == [([0, 1, 0, 0],)]
+    model = tiny_network.write_encoder(tmp_path)
+    session.conf.set(configured.EMBEDDING_MODEL, model)
+    index = indexing.index_gold_neural(session, odd_dir)
+    assert tuples(index.select("embedding", "model").distinct()) == [([0, 1, 0, 0], model)]
 
 
 def test_a_configured_onnx_cross_encoder_reranks(spark, odd_dir, tmp_path):
@@ -126,9 +128,12 @@ def test_settings_choose_the_models():
 
 
 def test_without_settings_stand_ins_run_and_say_so(spark, odd_dir, caplog):
-    assert_matches_sql(retrieval.retrieve_cross_encoder(spark, odd_dir), retrieval_sql.RERANKED_TOP_FIVE, odd_dir)
+    reranked = retrieval.retrieve_cross_encoder(spark, odd_dir)
+    assert_matches_sql(reranked.drop("model"), retrieval_sql.RERANKED_TOP_FIVE, odd_dir)
     answers = retrieval.answer_questions_llm(spark, odd_dir)
-    assert_matches_sql(answers.drop("answer"), retrieval_sql.ANSWER_GROUNDS, odd_dir)
-    rated = ranked_lists(records(retrieval.retrieve_llm_rated(spark, odd_dir)), "query_id", "rerank_score")
-    assert [len(hits) for hits in rated.values()] == [5] * answers.count()
+    assert_matches_sql(answers.drop("answer", "model"), retrieval_sql.ANSWER_GROUNDS, odd_dir)
+    rated = retrieval.retrieve_llm_rated(spark, odd_dir)
+    lists = ranked_lists(records(rated), "query_id", "rerank_score")
+    assert [len(hits) for hits in lists.values()] == [5] * answers.count()
+    assert {result.first().model for result in (reranked, answers, rated)} == {"stand-in"}
     assert caplog.text.count("as a stand-in") == 3

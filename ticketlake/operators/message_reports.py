@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -90,7 +91,9 @@ def lateness(messages: DataFrame, delays_seconds: Sequence[int], rows_per_task:
     A message is as late as its ``published_at`` lies behind the latest one among the offsets before it.
     """
     timeline = messages.selectExpr("0 AS topic", "msg_offset", "unix_micros(published_at) AS clock")
-    in_order = OrderedGroups.of(timeline, ["topic"], ["msg_offset"], rows_per_task)
+    # The whole topic is one group, so it is always cut into ranges.
+    ranges = max(math.ceil(timeline.count() / rows_per_task), timeline.sparkSession.sparkContext.defaultParallelism)
+    in_order = OrderedGroups(["topic"], ["msg_offset"], ranges)
     too_late = ", ".join(
         f"struct({delay:d} AS delay_seconds, count_if(latest - clock > {delay * 1_000_000:d}) AS too_late)"
         for delay in delays_seconds

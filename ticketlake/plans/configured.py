@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ticketlake.models import adapters, offline, onnx
 from ticketlake.models.inference import EmbeddingModel, LanguageModel
@@ -45,9 +46,14 @@ def language_model(spark: SparkSession) -> Callable[[], LanguageModel]:
     return _chat_endpoint(spark, "quotations of the best passage") or offline.QuotingModel
 
 
+def with_model_name(result: DataFrame, setting: str) -> DataFrame:
+    """Add ``model``: the value of ``setting``, or ``stand-in``, so that no reader mistakes one for the other."""
+    return result.withColumn("model", F.lit(result.sparkSession.conf.get(setting, None) or "stand-in"))
+
+
 def _chat_endpoint(spark: SparkSession, stand_in: str) -> adapters.ChatEndpoint | None:
-    url = _setting(spark, CHAT_URL, stand_in)
-    return adapters.ChatEndpoint(url, spark.conf.get(CHAT_MODEL)) if url else None
+    name = _setting(spark, CHAT_MODEL, stand_in)
+    return adapters.ChatEndpoint(spark.conf.get(CHAT_URL), name) if name else None
 
 
 def _setting(spark: SparkSession, key: str, stand_in: str) -> str | None:

@@ -57,7 +57,7 @@ def index_gold_neural(spark: SparkSession, data_dir: str) -> DataFrame:
     """The index rebuilt from gold with the configured sentence encoder, or the stand-in if there is none."""
     index = StoredIndex(spark, work_folder(spark, "index"))
     index.rebuild(read_dataset(spark, data_dir, "gold_tickets"), configured.embedding_model(spark))
-    return index.chunks.read()
+    return configured.with_model_name(index.chunks.read(), configured.EMBEDDING_MODEL)
 
 
 def update_index(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -70,12 +70,15 @@ def retrieve_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_cross_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid candidates reranked by the configured cross-encoder, or by the stand-in if there is none."""
-    return _retrieve(spark, data_dir, configured.cross_encoder_scorer(spark))
+    passages = _retrieve(spark, data_dir, configured.cross_encoder_scorer(spark))
+    return configured.with_model_name(passages, configured.CROSS_ENCODER)
 
 
 def retrieve_llm_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid candidates reranked by the configured hosted model's ratings, or the stand-in's if there is none."""
-    return _retrieve(spark, data_dir, configured.rating_scorer(spark))
+    # Stored, so that reading the result again does not pay for the ratings again.
+    passages = materialize(_retrieve(spark, data_dir, configured.rating_scorer(spark)))
+    return configured.with_model_name(passages, configured.CHAT_MODEL)
 
 
 def index_and_retrieve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +97,8 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answer_questions_llm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers from the configured hosted model, or from the stand-in if there is none."""
-    return _answer(spark, data_dir, Agent(passage_index(spark, data_dir), configured.language_model(spark)))
+    answers = _answer(spark, data_dir, Agent(passage_index(spark, data_dir), configured.language_model(spark)))
+    return configured.with_model_name(answers, configured.CHAT_MODEL)
 
 
 def score_judged_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
