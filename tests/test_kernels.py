@@ -54,7 +54,8 @@ def test_bm25_sums_over_common_and_rare_terms_alike(weights, texts):
     layout = pa.list_(pa.struct({"term": pa.string(), "weight": pa.float64()}))
     queries = pa.table({"term_weights": pa.array([asked and list(asked.items()) for asked in weights], layout)})
     items = pa.record_batch({"lowered": [f" {'  '.join(text)}\n" for text in texts]})
-    scores = np.vstack(list(kernels.bm25_scorer(queries, 7.5)(items, [slice(0, 2), slice(2, 6)])))
+    with mock.patch.object(kernels, "_MATRIX_CELLS", 4):
+        scores = np.vstack(list(kernels.bm25_scorer(queries, 7.5)(items, [slice(0, 2), slice(2, 6)])))
 
     def by_formula(asked, text):
         return sum(weight * saturation(text.count(term), len(text), 7.5) for term, weight in (asked or {}).items())

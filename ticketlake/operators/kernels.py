@@ -96,11 +96,14 @@ def bm25_scorer(queries: pa.Table, mean_length: float) -> Scorer:
         held = _dense(items.num_rows, common, item, term, impact)
         for block in blocks:
             scores = asked[block] @ held.T
-            own = slice(*np.searchsorted(asked_by, (block.start, block.stop)))
-            sizes = holders[asked_term[own]]
-            visited = np.arange(sizes.sum()) + np.repeat(first_holder[asked_term[own]] - sizes.cumsum() + sizes, sizes)
-            cells = np.repeat((asked_by[own] - block.start) * items.num_rows, sizes) + item[visited]
-            np.add.at(scores.ravel(), cells, np.repeat(asked_weight[own], sizes) * impact[visited])
+            entries = np.arange(*np.searchsorted(asked_by, (block.start, block.stop)))
+            # Long questions and long texts share very many terms, so the work is done in bounded steps.
+            steps = holders[asked_term[entries]].cumsum() // _MATRIX_CELLS
+            for own in np.split(entries, np.flatnonzero(np.diff(steps)) + 1):
+                firsts, sizes = first_holder[asked_term[own]], holders[asked_term[own]]
+                visited = np.arange(sizes.sum()) + np.repeat(firsts - sizes.cumsum() + sizes, sizes)
+                cells = np.repeat((asked_by[own] - block.start) * items.num_rows, sizes) + item[visited]
+                np.add.at(scores.ravel(), cells, np.repeat(asked_weight[own], sizes) * impact[visited])
             yield scores
 
     return score
