@@ -83,16 +83,16 @@ def test_only_small_inputs_are_dealt_out(spark):
     assert spread(large) is large
 
 
-def test_long_chains_and_hubs_are_contracted_before_one_task_finishes_them(spark):
+def test_long_chains_and_hubs_are_contracted_until_no_edge_is_left(spark):
     chain = random.Random(0).sample(range(300), 300)
     edges = [*zip(chain, chain[1:], strict=False), *((1000, spoke) for spoke in range(1001, 1200)), (2000, 2001)]
-    labels = tuples(components.component_labels(session.small_frame(spark, edges, "a int, b int"), 20))
+    labels = tuples(components.component_labels(session.small_frame(spark, edges, "a int, b int")))
     assert len(labels) == 502
     assert len({label for _, label in labels}) == len({(node // 1000, label) for node, label in labels}) == 3
 
 
 def test_citation_groups_are_the_same_when_contracted(odd, odd_dir):
-    groups = citations.co_citation_groups(odd("agent_requests"), edges_per_task=0)
+    groups = citations.co_citation_groups(odd("agent_requests"))
     assert_matches_sql(groups, request_log_sql.CO_CITATION_GROUPS, odd_dir)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.functions.prompts import citations
-from ticketlake.operators.components import EDGES_PER_TASK, component_labels
+from ticketlake.operators.components import component_labels
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
 
@@ -65,7 +65,7 @@ def usage(requests: DataFrame, hits: DataFrame, passages: DataFrame) -> DataFram
     )
 
 
-def co_citation_groups(requests: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def co_citation_groups(requests: DataFrame) -> DataFrame:
     """Group tickets that replies cite together, directly or through a chain, under their smallest id.
 
     A reply links its tickets to the first of them, which connects them with one edge each.
@@ -79,7 +79,7 @@ def co_citation_groups(requests: DataFrame, edges_per_task: int = EDGES_PER_TASK
     # A reply lies within one group, so counting it at its hub counts it once for that group.
     tickets = links.groupBy("node").agg(F.expr("count_if(node = hub) AS replies"))
     labelled = materialize(
-        tickets.join(component_labels(links, edges_per_task), "node", "left").selectExpr(
+        tickets.join(component_labels(links), "node", "left").selectExpr(
             "node AS ticket_id", "replies", "coalesce(label, node) AS label"
         )
     )

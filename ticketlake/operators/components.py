@@ -1,71 +1,47 @@
-"""Connected components by randomised contraction.
+"""Connected components by contraction.
 
-Every node joins the member of its neighbourhood with the smallest hash, which shrinks any graph, long
-chains included, by a constant factor on average. See Boegeholz, Brand and Todor, "In-database Connected
-Component Analysis" (ICDE 2020).
+Every node joins the least member of its neighbourhood, until no edge is left. Steps alternate between the nodes'
+own order, which folds stars and cliques at once, and the order of a fresh hash, which shrinks any graph, long chains
+included, by a constant factor on average. See Boegeholz, Brand and Todor, "In-database Connected Component
+Analysis" (ICDE 2020).
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize, materialize_and_measure
 
-EDGES_PER_TASK = 100_000
-
 
-def component_labels(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``(node, label)`` for the nodes of a two-column frame of edges; connected nodes share a label.
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, label)`` for the nodes of a two-column frame of edges; the label is one node of the component.
 
-    A node whose only edge is to itself is left out. The graph is contracted by joins until it is counted
-    to have at most ``edges_per_task`` edges, and that remainder is finished by one task.
+    A node whose only edge is to itself is left out.
     """
-    contractions = []
+    edges, contractions = materialize(_simple(edges)), []
     while True:
-        simple = edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-        edges, size = materialize_and_measure(simple.distinct(), edges=F.count("*"))
-        if size["edges"] <= edges_per_task:
-            break
-        leaders = materialize(_leaders(edges, seed=len(contractions)))
-        contractions.append(leaders)
+        leaders = materialize(_leaders(edges, step=len(contractions)))
         for end in ("a", "b"):
             edges = skew_join(edges, leaders.toDF(end, f"new_{end}"), end)
-        edges = edges.select("new_a", "new_b")
+        edges, left = materialize_and_measure(_simple(edges.select("new_a", "new_b")).distinct(), edges=F.count("*"))
+        if not left["edges"]:
+            break
+        contractions.append(leaders)
 
-    labels = edges.coalesce(1).mapInArrow(_union_find, edges.toDF("node", "label").schema)
+    labels = leaders.toDF("node", "label")
     for leaders in reversed(contractions):
         labelled = skew_join(leaders, labels.toDF("leader", "label"), "leader", "left")
         labels = materialize(labelled.selectExpr("node", "coalesce(label, leader) AS label"))
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    by_hash = [f"named_struct('hash', xxhash64({seed}, {end}), 'node', {end})" for end in ("a", "b")]
-    return (
-        edges.selectExpr("explode(array(a, b)) AS node", f"least({', '.join(by_hash)}) AS nominee")
-        .groupBy("node")
-        .agg(F.expr("min(nominee).node AS leader"))
-    )
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent, node_type = {}, None
+def _simple(edges: DataFrame) -> DataFrame:
+    return edges.toDF("a", "b").where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    for batch in batches:
-        node_type = batch["a"].type
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist(), strict=True):
-            parent[root(b)] = root(a)
-    if parent:
-        nodes = list(parent)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "label": pa.array(map(root, nodes), node_type)})
+def _leaders(edges: DataFrame, step: int) -> DataFrame:
+    by_hash = [f"named_struct('hash', xxhash64({step}, {end}), 'node', {end})" for end in ("a", "b")]
+    leader = f"min(least({', '.join(by_hash)})).node" if step % 2 else "min(a)"
+    return edges.selectExpr("explode(array(a, b)) AS node", "a", "b").groupBy("node").agg(F.expr(f"{leader} AS leader"))
