@@ -7,6 +7,7 @@ counts and link densities, the tree may use what a page's markup says of a block
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.ml.classification import DecisionTreeClassifier
@@ -16,8 +17,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm.batches import map_column, other_columns, python_values
 from ticketlake.llm.frames import unused_name
-from ticketlake.llm.html_blocks import BLOCK, text_blocks
-from ticketlake.session import materialize
+from ticketlake.llm.html_blocks import BLOCK, Region, text_blocks
+from ticketlake.session import materialize, run_together
 
 # A field of a block, and whose: the one before (-1), its own (0) or the one after (1).
 FEATURES = (
@@ -40,10 +41,11 @@ class Split:
 Tree = Split | bool
 
 
-def train_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, depth: int = 7, min_leaf: int = 8) -> Tree:
+def train_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, depth: int = 6, min_leaf: int = 8) -> Tree:
     """Fit a tree to at most ``max_pages`` of ``labelled(html, main_text)``, chosen by hash.
 
-    A block is main text if ``main_text`` contains its words. Rows with a null in either column are ignored.
+    A block is main text if ``main_text`` contains its words. Rows with a null in either column are ignored. The
+    first splits are by region, so what holds for unmarked pages is not applied inside a marked article or menu.
     """
     pages = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html")).limit(max_pages)
     wanted = F.concat(F.lit(" "), F.regexp_replace("main_text", r"(?U)\s+", " "), F.lit(" ")).alias("wanted")
@@ -52,13 +54,26 @@ def train_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, depth:
     def example(block: Column, at: Column) -> Column:
         features = F.array(*(_feature(blocks, at, number) for number in range(len(FEATURES))))
         is_main = F.col("wanted").contains(F.concat(F.lit(" "), block.text, F.lit(" ")))
-        return F.struct(features.alias("features"), is_main.cast("double").alias("label"))
+        return F.struct(features.alias("features"), is_main.cast("double").alias("label"), block.region.alias("region"))
 
     examples = materialize(_with_blocks(pages, "blocks", wanted).select(F.inline(F.transform(blocks, example))))
-    if examples.isEmpty():
+    main_shares = dict(examples.groupBy("region").avg("label").collect())
+    if not main_shares:
         raise ValueError("the labelled pages hold no text")
-    learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=64, seed=0)
-    return _copy(learner.fit(examples.withColumn("features", array_to_vector("features")))._java_obj.rootNode())
+
+    def branch(region: Region) -> Tree:
+        share = main_shares.get(region, region >= Region.UNLABELLED)
+        if share in (0, 1):
+            return bool(share)
+        rows = examples.where(f"region = {region:d}").withColumn("features", array_to_vector("features"))
+        learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=64, seed=0)
+        model = learner.fit(rows)
+        return _copy(model._java_obj.rootNode())
+
+    *branches, tree = run_together(labelled.sparkSession, *(partial(branch, region) for region in Region))
+    for region, low in reversed([*enumerate(branches)]):
+        tree = Split(FEATURES.index(("region", 0)), region, low, tree)
+    return tree
 
 
 def extract_main_text(pages: DataFrame, tree: Tree) -> DataFrame:

@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.session import small_frame
 
-PAGES = 300
+PAGES = 400
+_STYLES = (["element"], ["class"], ["none"], ["none", "flat"], ["element", "class", "none"])
 
 
 def labelled_pages(spark: SparkSession, pages: int = PAGES, seed: int = 0) -> DataFrame:
@@ -25,7 +26,7 @@ def labelled_pages(spark: SparkSession, pages: int = PAGES, seed: int = 0) -> Da
 class _Page:
     def __init__(self, chance: random.Random) -> None:
         self.chance, self.serial = chance, count()
-        self.markup = chance.choice([["element"], ["class"], ["none"], ["element", "class", "none"]])
+        self.styles = chance.choice(_STYLES)
         self.main: list[str] = []
 
     def render(self) -> tuple[str, str]:
@@ -45,15 +46,16 @@ class _Page:
             self.part("aside", "sponsored", f"<p>{self.words(3, 20)} {self.link(1, 4)}</p>"),
             self.part("footer", "footer", f"<p>{self.words(4, 30)}</p>{self.link(1, 2)} | {self.link(1, 2)}"),
         ]
-        before, after = ("".join(part for part in parts if self.chance.random() < 0.6) for parts in (before, after))
+        share = self.chance.choice([0.1, 0.5, 0.9])
+        before, after = ("".join(part for part in parts if self.chance.random() < share) for parts in (before, after))
         return f"<html><body>{before}{self.article()}{after}</body></html>", " ".join(self.main)
 
     def article(self) -> str:
         title = f"<h1>{self.content(2, 14)}</h1>" if self.chance.random() < 0.9 else ""
         paragraph = self.chance.choice(["p", "p", "p", "div"])
         frame = "<div>{}</div>" if self.chance.random() < 0.3 else "{}"
-        sections = range(self.chance.choice([1, 1, 1, 3]))
-        body = "".join(frame.format("".join(self.passage(paragraph) for _ in self.some(1, 9))) for _ in sections)
+        sections, most = range(self.chance.choice([1, 1, 1, 3])), self.chance.choice([2, 9, 9])
+        body = "".join(frame.format("".join(self.passage(paragraph) for _ in self.some(1, most))) for _ in sections)
         if self.chance.random() < 0.15:
             return title + self.part("article", "post", body)
         return self.part("article", "post", title + body)
@@ -73,9 +75,13 @@ class _Page:
         return self.part("aside", "related", self.link_list(1, 8))
 
     def part(self, element: str, name: str, inner: str) -> str:
-        forms = {"element": (element, element), "class": (f'div class="{name}"', "div"), "none": ("div", "div")}
-        start, end = forms[self.chance.choice(self.markup)]
-        return f"<{start}>{inner}</{end}>"
+        forms = {
+            "element": f"<{element}>{inner}</{element}>",
+            "class": f'<div class="{name}">{inner}</div>',
+            "none": f"<div>{inner}</div>",
+            "flat": f"<hr>{inner}<hr>",
+        }
+        return forms[self.chance.choice(self.styles)]
 
     def link_list(self, least: int, most: int) -> str:
         return f"<ul>{''.join(f'<li>{self.link(least, most)}</li>' for _ in self.some(2, 6))}</ul>"
