@@ -50,7 +50,7 @@ class Similarity:
 def near_duplicate_groups(
     docs: DataFrame, similarity: Similarity = Similarity(), block_bytes: int = linking.BLOCK_BYTES
 ) -> DataFrame:
-    """``doc_id, n_shingles, component_id, kept, text_hash`` for every row of ``docs(doc_id, text)``.
+    """``doc_id, n_shingles, component_id, kept`` for every row of ``docs(doc_id, text)``.
 
     ``component_id`` is the least id that links lead to, and ``kept`` says whether it is the row's own. Documents
     with equal sets are searched as one. Shingles are compared by 64-bit hashes.
@@ -58,6 +58,29 @@ def near_duplicate_groups(
     A null or wordless text is linked with nothing and kept. Every row is judged by its own text, also where ids
     repeat, so repeated rows get equal results. A null id names a component only if the component has no other.
     """
+    rows, grouped = _group(docs, similarity, block_bytes)
+    alone = rows.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "doc_id AS component_id")
+    named = alone.union(grouped.select("doc_id", "n_shingles", "keeper.doc_id"))
+    return named.withColumn("kept", F.expr("doc_id <=> component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Exactly one row of each group, with all its columns: that with the least ``doc_id``. Wordless rows all stay.
+
+    Among rows that share the least id, the text with the least hash stays, once.
+    """
+    _, grouped = _group(docs, similarity, linking.BLOCK_BYTES)
+    keeps = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash AS keeps")
+    surplus = as_lookup(grouped.groupBy("doc_id", "text_hash", keeps).count().where("NOT keeps OR count > 1"))
+    survivors, repeated = docs.join(surplus, matching(docs, surplus), "left_anti"), surplus.where("keeps")
+    if repeated.isEmpty():
+        return survivors
+    repeats = docs.join(repeated, matching(docs, repeated), "left_semi")
+    return survivors.union(repeats.dropDuplicates(["doc_id", "text"]))
+
+
+def _group(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The sketches of all rows, and the rows that have words, each with the ``keeper`` of its group."""
     sketch = partial(_sketch, similarity)
     schema = "n_shingles bigint, node bigint, bands array<bigint>"
     rows = materialize(map_column(docs, F.col("text"), schema, lambda: sketch, "doc_id", text_hash()))
@@ -72,25 +95,8 @@ def near_duplicate_groups(
     buckets = sets.selectExpr("explode(example.bands) AS bucket", "node")
     labels = linking.linked_groups(buckets, texts_of, partial(_SetComparison, similarity), block_bytes)
     labelled = linking.relabel(worded.selectExpr("doc_id", "n_shingles", "text_hash", "node AS label"), labels)
-    least = labelled.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-    alone = rows.where("n_shingles = 0").selectExpr("doc_id", "n_shingles", "text_hash", "doc_id AS component_id")
-    grouped = skew_join(labelled, least, "label").drop("label").unionByName(alone)
-    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept", "text_hash")
-
-
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Exactly one row of each group, with all its columns: that with the least ``doc_id``.
-
-    Among rows that share this id, the text with the least hash stays, once.
-    """
-    kept = near_duplicate_groups(docs, similarity).where("kept")
-    copies = as_lookup(kept.groupBy("doc_id", "text_hash").count())
-    single, repeated = copies.where("count = 1"), copies.where("count > 1")
-    survivors = docs.join(single, matching(docs, single), "left_semi")
-    if repeated.isEmpty():
-        return survivors
-    repeats = docs.join(repeated, matching(docs, repeated), "left_semi")
-    return survivors.union(repeats.dropDuplicates(["doc_id", "text"]))
+    keepers = labelled.groupBy("label").agg(F.expr("min(struct(doc_id IS NULL, doc_id, text_hash)) AS keeper"))
+    return rows, skew_join(labelled, keepers, "label")
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

@@ -88,7 +88,7 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked at a Jaccard similarity of 0.85 over three-word shingles."""
     similarity = near_dedup.Similarity(shingle_words=3, threshold=0.85)
-    return near_dedup.near_duplicate_groups(read_documents(spark, data_dir), similarity).drop("text_hash")
+    return near_dedup.near_duplicate_groups(read_documents(spark, data_dir), similarity)
 
 
 def _span_count(kind: str) -> Column:
