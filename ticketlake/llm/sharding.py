@@ -5,6 +5,7 @@ Each column is quantised, the cells are ordered along a Hilbert curve, and the c
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from itertools import accumulate
@@ -21,6 +22,10 @@ from ticketlake.session import materialize
 BITS = 8
 # The rest of a sort key holds the hash that splits a crowded cell.
 _MAX_CURVE_BITS = 40
+# These bound the histogram of a dimension, whatever the number of rows.
+_STRING_STEPS = 1024
+_OCTAVES = 32
+_STEPS_PER_OCTAVE = 1024
 
 
 def assign_shards(
@@ -40,7 +45,7 @@ def assign_shards(
     whole = F.struct(*other_columns(rows, "curve_index", "shard", "slot")).alias("row")
     curve = with_hilbert_index(rows.select(whole, *cells), [f"axis{at}" for at in range(len(cells))], bits)
 
-    ties = [F.col("row")[name] for name in identity]
+    ties = [F.col("row")[name] for name in (*identity, *dimensions)]
     key = scattered(F.col("curve_index"), bits * len(dimensions), *ties)
     ranges = KeyRanges.of(curve, key)
     total = max(sum(ranges.sizes), 1)
@@ -67,18 +72,32 @@ def shard_manifest(sharded: DataFrame, dimensions: Sequence[str]) -> DataFrame:
 
 
 def quantised(rows: DataFrame, name: str, bits: int) -> Column:
-    """A cell from 0 to ``2 ** bits - 1`` that ascends with the column, from its distribution over all ``rows``."""
-    cells, value, kind = 1 << bits, F.col(name), rows.select(name).schema[0].dataType
-    if isinstance(kind, StringType):
-        # Each of the commonest values starts a stretch as wide as its share; the others join the one before them.
-        counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
-        common = sorted(counts.orderBy(F.desc("count"), F.xxhash64("value")).limit(cells).collect())
-        before = list(accumulate((count for _, count in common), initial=0))
-        levels = long_array([share * cells // (before[-1] + 1) for share in before])
-        return levels[count_below(F.lit([value for value, _ in common]).cast("array<string>"), value)]
-    number = (value.cast("timestamp") if isinstance(kind, DateType | TimestampNTZType) else value).cast("double")
-    cuts = rows.select(F.percentile_approx(number, [step / cells for step in range(1, cells)])).first()[0]
-    return count_below(F.lit(cuts or []).cast("array<double>"), number).cast("bigint")
+    """A cell from 0 to ``2 ** bits - 1`` that ascends with the column: its rank in a histogram of all ``rows``."""
+    value, kind = F.col(name), rows.select(name).schema[0].dataType
+    if isinstance(kind, DateType | TimestampNTZType):
+        value = value.cast("timestamp")
+    step = _string_step(rows, value) if isinstance(kind, StringType) else _number_step(rows, value.cast("double"))
+    histogram = sorted(rows.select(step.alias("step")).groupBy("step").count().collect())
+    *before, total = accumulate((count for _, count in histogram), initial=0)
+    first_steps = {(share << bits) // total: at for (at, _), share in reversed([*zip(histogram, before, strict=True)])}
+    cuts = long_array([at - 1 for at in sorted(first_steps.values())[1:]])
+    return F.get(long_array(sorted(first_steps)), count_below(cuts, step))
+
+
+def _string_step(rows: DataFrame, value: Column) -> Column:
+    """The value's place among the commonest strings, each of which so gets a step of its own."""
+    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
+    common = counts.orderBy(F.desc("count"), F.xxhash64("value")).limit(_STRING_STEPS).collect()
+    names = ", ".join(f"X'{name.encode().hex()}'" for name, _ in sorted(common))
+    return count_below(F.expr(f"CAST(array({names}) AS array<string>)"), value)
+
+
+def _number_step(rows: DataFrame, number: Column) -> Column:
+    """A step on a logarithmic scale from the least finite value to the greatest, fine enough for skewed columns."""
+    finite = F.when(F.abs(number) < math.inf, number)
+    least, greatest = (bound or 0.0 for bound in rows.select(F.min(finite), F.max(finite)).first())
+    share = F.least(F.greatest((number - least) / (greatest - least or 1.0), F.lit(0.0)), F.lit(1.0))
+    return F.floor(F.log2(1 + share * 2.0**_OCTAVES) * _STEPS_PER_OCTAVE)
 
 
 def with_hilbert_index(frame: DataFrame, axes: Sequence[str], bits: int) -> DataFrame:
