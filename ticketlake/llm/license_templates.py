@@ -13,6 +13,15 @@ _NO_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
     "products derived from this software without specific prior written permission."
 )
+_BSD_DISCLAIMER = (
+    'This software is provided by the copyright holders and contributors "as is" and any express or implied '
+    "warranties, including, but not limited to, the implied warranties of merchantability and fitness for a particular "
+    "purpose are disclaimed. In no event shall the copyright holder or contributors be liable for any direct, "
+    "indirect, incidental, special, exemplary, or consequential damages (including, but not limited to, procurement of "
+    "substitute goods or services; loss of use, data, or profits; or business interruption) however caused and on any "
+    "theory of liability, whether in contract, strict liability, or tort (including negligence or otherwise) arising "
+    "in any way out of the use of this software, even if advised of the possibility of such damage."
+)
 _GNU = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
@@ -44,9 +53,9 @@ _PARAGRAPHS = [
     ),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("BSD-2-Clause", _BSD),
-    ("BSD-2-Clause", _BSD.split(":")[0]),
+    ("BSD-2-Clause", f"{_BSD} {_BSD_DISCLAIMER}"),
     ("BSD-3-Clause", f"{_BSD} {_NO_ENDORSEMENT}"),
-    ("BSD-3-Clause", _NO_ENDORSEMENT),
+    ("BSD-3-Clause", f"{_BSD} {_NO_ENDORSEMENT} {_BSD_DISCLAIMER}"),
     (
         "ISC",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "

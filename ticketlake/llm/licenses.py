@@ -88,7 +88,7 @@ def scan_licenses(files: DataFrame, index: TemplateIndex | None = None, threshol
 def match_templates(files: DataFrame, index: TemplateIndex, threshold: float = THRESHOLD) -> DataFrame:
     """``digest, license, score`` for each distinct text in which a passage reaches the cosine ``threshold``.
 
-    The passages are all paragraphs, and all sentences within lines, wherever they stand. A passage takes its closest
+    The passages are the whole text, all paragraphs, and all sentences within lines. A passage takes its closest
     template. Among passages the longest template wins, so a grant outweighs the "All rights reserved" above it.
     """
     idf, postings = index.frames(files.sparkSession)
@@ -125,7 +125,8 @@ def _promising_passages(files: DataFrame, index: TemplateIndex, threshold: float
         return bind(F.filter(terms, lambda term: ~term.isin(*index.idf)), bounded)
 
     def passages(text: Column) -> Column:
-        return F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+        parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
+        return F.array_distinct(parts)
 
     chosen = F.explode(F.filter(F.transform(bind(F.lower("text"), passages), terms_of), promising)).alias("terms")
     texts = spread(files.select("text")).select(_digest().alias("digest"), "text")
