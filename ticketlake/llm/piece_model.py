@@ -11,6 +11,8 @@ from typing import NamedTuple
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
+# Text between two user symbols is looked up whole, so one that spells a byte piece's name must be broken up.
+_BYTE_NAME_START = r"\A<(?=0x[0-9A-F]{2}>\z)"
 
 
 class Algorithm(IntEnum):
@@ -86,7 +88,8 @@ class PieceModel:
         tokenizer.normalizer = normalizers.Sequence(list(self._normalizers()))
         if symbols := sorted((piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED), key=len):
             longest_first = "|".join("".join(f"\\x{{{ord(c):x}}}" for c in symbol) for symbol in reversed(symbols))
-            tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(longest_first), "isolated")
+            cuts = [pre_tokenizers.Split(Regex(pattern), "isolated") for pattern in (longest_first, _BYTE_NAME_START)]
+            tokenizer.pre_tokenizer = pre_tokenizers.Sequence(cuts)
         steps = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         tokenizer.decoder = decoders.Sequence([*steps, decoders.Strip(" ", left=int(self.dummy_prefix))])
         return tokenizer
@@ -103,16 +106,16 @@ class PieceModel:
     def _unknown_id(self) -> int:
         return [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
 
+    def _names(self) -> list[str]:
+        """The library matches any entry against the text. A space hides a name, since none survives normalising."""
+        hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
+        return [f" {text}" if kind in hidden else text for text, _, kind in self.pieces]
+
     def _unigram(self) -> models.Unigram:
-        # The library matches any entry against the text. A space hides a name, since none survives normalising;
-        # byte pieces need their names, so they score below any spelling of their six characters.
+        """Byte pieces need their names, so they score below any spelling of those six characters."""
         hopeless = 6 * min(piece.score for piece in self.pieces) - 1
-        hidden = (Kind.UNKNOWN, Kind.CONTROL, Kind.UNUSED)
-        entries = [
-            (f" {text}" if kind in hidden else text, hopeless if kind == Kind.BYTE else score)
-            for text, score, kind in self.pieces
-        ]
-        return models.Unigram(entries, self._unknown_id(), self.byte_fallback)
+        scores = [hopeless if kind == Kind.BYTE else score for _, score, kind in self.pieces]
+        return models.Unigram(list(zip(self._names(), scores, strict=True)), self._unknown_id(), self.byte_fallback)
 
     def _bpe(self) -> models.BPE:
         """The file has no merges: any two pieces merge that spell a third, the one with the best score first.
@@ -124,9 +127,9 @@ class PieceModel:
         merges = [(left, right) for left, right in splits if left in scores and right in scores]
         merges.sort(key=lambda pair: (-scores["".join(pair)], -len(pair[0])))
         return models.BPE(
-            {piece.text: number for number, piece in enumerate(self.pieces)},
+            {name: number for number, name in enumerate(self._names())},
             merges,
-            unk_token=self.pieces[self._unknown_id()].text,
+            unk_token=self._names()[self._unknown_id()],
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
             ignore_merges=any(piece.kind == Kind.USER_DEFINED for piece in self.pieces),
