@@ -35,8 +35,10 @@ def map_column(
     Each task calls ``load`` once for its kernel. The kernel sees null as empty and returns the columns of ``schema``.
     A slice holds about ``SLICE_BYTES``, or one larger value whole.
     """
-    kept, added = frame.select(*keep).schema, StructType.fromDDL(schema)
-    fields = to_arrow_schema(added)
+    given, added = spread(frame).select(*keep, value), StructType.fromDDL(schema)
+    # Columns travel under plain names of their own, as the given ones may clash or hold dots.
+    inputs = given.toDF(*(f"_given{at}" for at in range(len(given.columns))))
+    result, fields = StructType(inputs.schema.fields[:-1] + added.fields), to_arrow_schema(added)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kernel = None
@@ -51,9 +53,9 @@ def map_column(
                 origin = start + np.asarray(made.get(ORIGIN, np.arange(stop - start)), np.int64)
                 columns = [column.take(origin) for column in carried]
                 columns += [pa.array(made[field.name], field.type) for field in fields]
-                yield pa.record_batch(columns, kept.names + added.names)
+                yield pa.record_batch(columns, result.names)
 
-    return spread(frame).select(*keep, value.alias("_value")).mapInArrow(run, StructType(kept.fields + added.fields))
+    return inputs.mapInArrow(run, result).toDF(*given.columns[:-1], *added.names)
 
 
 def other_columns(frame: DataFrame, *names: str) -> list[Column]:
