@@ -38,5 +38,5 @@ def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Col
 
 def _halving_steps(array: Column) -> Column:
     """The powers of two from the greatest that the array's size reaches down to 1."""
-    ladders = ", ".join(f"array({', '.join(str(1 << bit) for bit in range(top, -1, -1))})" for top in range(31))
-    return F.expr(f"array({ladders})")[F.log2(F.greatest(F.size(array), F.lit(1)) + 0.5).cast("int")]
+    skipped = 30 - F.log2(F.greatest(F.size(array), F.lit(1)) + 0.5).cast("int")
+    return F.slice(F.expr(f"array({', '.join(str(1 << bit) for bit in range(30, -1, -1))})"), skipped + 1, 31)

@@ -80,7 +80,8 @@ class OrderMinHash:
             first_ranks = F.slice(F.sort_array(F.transform(ascending, rank)), 1, self.tuple_size)
             with_guests = F.transform(first_ranks, lambda ranked: ascending[_place(ranked).cast("int")])
             enough = at_home(F.get(ascending, start + self.tuple_size - 1))
-            return F.when(enough, F.slice(ascending, start + 1, self.tuple_size)).otherwise(with_guests)
+            own = F.array(*(ascending[start + shift] for shift in range(self.tuple_size)))
+            return F.when(enough, own).otherwise(with_guests)
 
         return bind(count_below(ascending, F.shiftleft(slot, home_shift)), starting_at)
 
@@ -94,10 +95,9 @@ def with_fingerprints(
 
 def likeness(one: Column, other: Column) -> Column:
     """The share of slots on which two fingerprints of the same kind agree: 1 for equal texts, 0 for unrelated ones."""
-    starts = F.sequence(F.lit(1), F.least(F.length(one), F.length(other)), F.lit(_DIGITS))
-    a, b = one.cast("binary"), other.cast("binary")
-    equal = F.transform(starts, lambda at: (F.substring(a, at, _DIGITS) == F.substring(b, at, _DIGITS)).cast("int"))
-    return F.aggregate(equal, F.lit(0), lambda total, more: total + more) / F.size(starts)
+    slots = (F.regexp_extract_all(fingerprint, F.lit(f".{{{_DIGITS}}}"), 0) for fingerprint in (one, other))
+    agreements = F.zip_with(*slots, lambda a, b: a.eqNullSafe(b))
+    return bind(agreements, lambda equal: F.size(F.array_remove(equal, False)) / F.size(equal))
 
 
 def _numbered(ascending: Column) -> Column:

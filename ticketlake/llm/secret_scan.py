@@ -90,8 +90,9 @@ def dismissal_bars(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[
 
     stratum = Window.partitionBy("stratum")
     share_below = F.sum("count").over(stratum.orderBy(F.desc("level"))) / F.sum("count").over(stratum)
-    steps = histogram.withColumns({"bar": F.pow(10.0, -F.col("level") / _LEVELS_PER_DECADE), "share": share_below})
-    return dict(steps.where(F.col("bar") <= rate * F.col("share")).groupBy("stratum").max("bar").collect())
+    edge = F.pow(10.0, -F.col("level") / _LEVELS_PER_DECADE)
+    steps = histogram.withColumn("bar", rate * share_below).where(edge <= F.col("bar"))
+    return dict(steps.groupBy("stratum").max("bar").collect())
 
 
 def _stratum(token: Column, encoding: Column) -> Column:
