@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, components, documents, prose, with_clashes, with_edits
 from tests.support.compare import records, table, tuples
-from ticketlake.llm import frames, near_dedup, queries, superminhash
+from ticketlake.llm import frames, linking, near_dedup, queries, superminhash
 from ticketlake.llm.batches import mix, salts
 
 CLOSE = near_dedup.Similarity(shingle_words=3, threshold=0.85)
@@ -81,6 +81,14 @@ def test_a_large_family_with_strays_loses_no_link_across_blocks(spark, monkeypat
     assert groups(spark, texts, block_bytes=60_000) == all_pairs(texts)
 
 
+def test_pages_of_one_template_are_ruled_out_without_meeting_each_other(spark, monkeypatch):
+    template, tiled, stray_tiles = prose(180, 0), [], linking._stray_tiles
+    monkeypatch.setattr(linking, "_stray_tiles", lambda rows, size: tiled.append(rows) or stray_tiles(rows, size))
+    texts = [f"{template} {prose(20, seed)}" for seed in range(1, 300)]
+    assert groups(spark, texts, block_bytes=60_000) == all_pairs(texts)
+    assert [rows.count() for rows in tiled] == [0]
+
+
 def test_the_query_agrees_with_all_pairs_on_the_sample(spark, sample_dir):
     texts = [row["text"] for row in sorted(table(sample_dir, "documents"), key=lambda row: row["doc_id"])]
     assert tuples(queries.near_duplicates(spark, sample_dir)) == all_pairs(texts)

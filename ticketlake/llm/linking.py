@@ -7,7 +7,7 @@ that it shares with a copy. Then:
    member, with union-find: it skips pairs that are connected already and returns one link for each text. This
    settles every small neighbourhood, and any number of near copies of one text in linear time.
 2. Where a neighbourhood of several blocks still holds several groups, the texts outside its largest group meet all
-   its other texts, block against block. No pair that shares a bucket is left unexamined.
+   its other texts, block against block, unless a bound rules them out. So no pair that shares a bucket is lost.
 """
 
 from __future__ import annotations
@@ -51,11 +51,14 @@ def linked_groups(
     texts_of: Callable[[DataFrame], DataFrame],
     compare: Compare,
     block_bytes: int = BLOCK_BYTES,
+    out_of_reach: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """``(node, label)`` for every node that is linked with another; connected nodes share a label.
 
     ``buckets`` holds ``(bucket, node)`` as bigints and is read twice. ``texts_of`` turns a frame of distinct nodes
-    into one row of ``(node, text)`` for each; it is asked only for the nodes that share a bucket.
+    into one row of ``(node, text)`` for each; it is asked only for the nodes that share a bucket. Before the
+    second step, ``out_of_reach`` gets the ``(hub, node, text)`` of unsettled neighbourhoods, and returns the
+    ``(hub, node)`` that it can prove to be linked with nothing there.
     """
     members = materialize(_neighbourhoods(buckets))
     texts = materialize(texts_of(members.select("node").distinct()).withColumn("weight", _weight()))
@@ -68,7 +71,14 @@ def linked_groups(
     if (most["blocks"] or 0) <= 1:
         return labels
     divided = relabel(members.where("blocks > 1").withColumn("label", F.col("node")), labels)
-    merges = component_labels(_link(_stray_tiles(materialize(divided), block_bytes), texts, compare))
+    mixed = divided.groupBy("hub").agg(F.expr("min(label) != max(label) AS mixed")).where("mixed")
+    unsettled, left = materialize_and_measure(skew_join(divided, mixed, "hub", "left_semi"), rows=F.count("*"))
+    if not left["rows"]:
+        return labels
+    if out_of_reach:
+        excused = out_of_reach(skew_join(unsettled.select("hub", "node"), texts, "node"))
+        unsettled = materialize(unsettled.join(excused, ["hub", "node"], "left_anti"))
+    merges = component_labels(_link(_stray_tiles(unsettled, block_bytes), texts, compare))
     return materialize(relabel(labels, merges).union(merges).distinct())
 
 

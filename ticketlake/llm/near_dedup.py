@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm import linking
-from ticketlake.llm.batches import Words, hash_strings, map_column, mix, offsets_of, run_sums, salts
+from ticketlake.llm.batches import ORIGIN, Words, hash_strings, map_column, mix, offsets_of, run_sums, salts
 from ticketlake.llm.frames import as_lookup, matching, text_hash
 from ticketlake.llm.superminhash import signatures
 from ticketlake.partitioning import skew_join
@@ -39,6 +39,11 @@ class Similarity:
         if self.shingle_words < 1 or not 0 < self.threshold <= 1 or self._missed(1) > self.miss_chance:
             raise ValueError(f"no banding can serve {self}")
 
+    @property
+    def ratio(self) -> Fraction:
+        """The threshold as a fraction, so that a pair exactly at it is linked."""
+        return Fraction(self.threshold).limit_denominator()
+
     @property
     def band_width(self) -> int:
         return max(width for width in range(1, self.slots + 1) if self._missed(width) <= self.miss_chance)
@@ -93,12 +98,35 @@ def _group(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[D
         return texts.join(wanted, matching(texts, wanted)).select("node", "text").distinct()
 
     buckets = sets.selectExpr("explode(example.bands) AS bucket", "node")
-    labels = linking.linked_groups(buckets, texts_of, partial(_SetComparison, similarity), block_bytes)
+    compare, out_of_reach = partial(_SetComparison, similarity), partial(_too_individual, similarity)
+    labels = linking.linked_groups(buckets, texts_of, compare, block_bytes, out_of_reach)
     labelled = linking.relabel(worded.selectExpr("doc_id", "n_shingles", "text_hash", "node AS label"), labels)
     keepers = labelled.groupBy("label").agg(F.expr("min(struct(doc_id IS NULL, doc_id, text_hash)) AS keeper"))
     return rows, skew_join(labelled, keepers, "label")
 
 
+def _too_individual(similarity: Similarity, members: DataFrame) -> DataFrame:
+    """The members with so many shingles that no other of their neighbourhood has that none can be similar enough.
+
+    Such shingles of either text count in the union only. This settles in linear time the pages that fill one
+    template with words of their own, and the copies that were edited too much.
+    """
+
+    def explode(texts: pa.Array) -> dict:
+        shingles, offsets = shingle_sets(texts, similarity.shingle_words)
+        origin = np.repeat(np.arange(len(texts)), np.diff(offsets))
+        return {ORIGIN: origin, "shingle": shingles.view(np.int64), "size": np.diff(offsets)[origin]}
+
+    held = map_column(members, F.col("text"), "shingle bigint, size bigint", lambda: explode, "hub", "node")
+    holders = held.groupBy("hub", "shingle").agg(*map(F.expr, ("count(*) n", "min(node) node", "min(size) size")))
+    own = materialize(holders.where("n = 1").groupBy("hub", "node", "size").agg(F.expr("count(*) AS own")))
+    all_own = members.select("hub", "node").join(own, ["hub", "node"], "left")
+    fewest = all_own.groupBy("hub").agg(F.expr("min(coalesce(own, 0)) AS fewest"))
+    least = similarity.ratio
+    below = f"(size - own) * {least.denominator} < (size + fewest) * {least.numerator}"
+    return skew_join(own, fewest, "hub").where(below).select("hub", "node")
+
+
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes of all ``texts``, one text after another, and the offsets of the texts."""
     words = Words.of(pc.ascii_lower(texts))
@@ -142,7 +170,7 @@ class _SetComparison:
         self.codes = encoded.indices.to_numpy().astype(np.intp)
         self.marked = np.zeros(len(encoded.dictionary), np.int32)
         self.sizes = np.diff(self.offsets)
-        self.threshold = Fraction(similarity.threshold).limit_denominator()
+        self.threshold = similarity.ratio
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
         own = self.codes[self.offsets[one] : self.offsets[one + 1]]
