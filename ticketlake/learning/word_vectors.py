@@ -8,6 +8,7 @@ task multiplies its own texts by the current basis, and Spark sums the results b
 from __future__ import annotations
 
 import string
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -17,23 +18,22 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake.functions.text import strip, tokens
 from ticketlake.matrices import as_lists, as_matrix
 from ticketlake.partitioning import MEDIUM_WORK, spread
 
-# Together these bound the size of a model, which every task receives.
-VOCABULARY_SIZE = 1 << 15
-_MAX_WORD_LENGTH = 64
+# Every word is hashed to one of so many features, which bounds the model that each task receives.
+FEATURES = 1 << 16
 
 
 @dataclass(frozen=True)
 class WordVectors:
-    """An embedding model: a text's vector is the sum of the vectors of its distinct known words.
+    """An embedding model: a text's vector is the sum of the vectors of the distinct features of its words.
 
-    A word is a lower-cased token without outer punctuation; ``vectors`` has one row for each of ``words``.
+    A word is a lower-cased token without outer punctuation. ``vectors`` has a row for each of the ``features`` that
+    training saw, in ascending order.
     """
 
-    words: pa.ChunkedArray
+    features: np.ndarray
     vectors: np.ndarray
 
     def __call__(self, texts: Sequence[str]) -> np.ndarray:
@@ -45,45 +45,49 @@ class WordVectors:
         return self
 
     def occurrences(self, texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Two arrays of equal length: the position of a text, and of a known word that it holds."""
-        split = pc.utf8_split_whitespace(pa.array([text.lower() for text in texts], pa.string()))
-        held = pc.utf8_trim(pc.list_flatten(split), string.punctuation)
-        word = np.array(pc.fill_null(pc.index_in(held, self.words), -1))
-        pairs = np.array(pc.list_parent_indices(split)) * len(self.words) + word
-        return np.divmod(np.array(pc.unique(pairs[word >= 0])), len(self.words))
+        """Two arrays of equal length: the position of a text, and of a known feature that it holds."""
+        text, feature = _features(texts)
+        known = np.isin(feature, self.features)
+        return text[known], np.searchsorted(self.features, feature[known])
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(pa.table({"word": self.words, "vector": as_lists(self.vectors)}))
+        return spark.createDataFrame(pa.table({"feature": self.features, "vector": as_lists(self.vectors)}))
 
     @classmethod
     def from_frame(cls, frame: DataFrame, width: int) -> WordVectors:
-        rows = frame.toArrow()
-        return cls(rows["word"], as_matrix(rows["vector"], width)[0])
+        rows = frame.toArrow().sort_by("feature")
+        return cls(np.array(rows["feature"]), as_matrix(rows["vector"], width)[0])
 
 
-def train(
-    passages: DataFrame, width: int = 64, iterations: int = 2, vocabulary_size: int = VOCABULARY_SIZE
-) -> WordVectors:
-    """Learn vectors for the ``vocabulary_size`` words that the most passages hold."""
+def train(passages: DataFrame, width: int = 64, iterations: int = 2) -> WordVectors:
+    """Learn vectors from all words of all passages."""
+
+    def partial_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            feature, holders = np.unique(_features(batch["text"].to_pylist())[1], return_counts=True)
+            yield pa.record_batch({"feature": feature, "holders": holders})
+
     texts = spread(passages.select("text"), MEDIUM_WORK)
-    words = F.array_distinct(F.transform(tokens("text"), lambda token: strip(token, string.punctuation)))
-    vocabulary = (
-        texts.select(F.explode(words).alias("word"))
-        .where(f"length(word) BETWEEN 1 AND {_MAX_WORD_LENGTH}")
-        .groupBy("word")
-        .count()
-        .orderBy(F.desc("count"), "word")
-        .limit(vocabulary_size)
-        .toArrow()
-    )
-    idf = np.log1p(passages.count() / np.array(vocabulary["count"]))[:, None]
-    model = WordVectors(vocabulary["word"], idf * np.random.default_rng(0).standard_normal((len(idf), width)))
+    by_feature = texts.mapInArrow(partial_counts, "feature bigint, holders bigint").groupBy("feature")
+    seen = by_feature.agg(F.sum("holders").alias("holders")).toArrow().sort_by("feature")
+    idf = np.log1p(passages.count() / np.array(seen["holders"]))[:, None]
+    model = WordVectors(np.array(seen["feature"]), idf * np.random.default_rng(0).standard_normal((len(idf), width)))
     for _ in range(iterations if len(idf) else 0):
         basis, _ = np.linalg.qr(idf * _project_and_back(texts, model, idf))
-        model = WordVectors(model.words, idf * np.pad(basis, ((0, 0), (0, width - basis.shape[1]))))
+        model = WordVectors(model.features, idf * np.pad(basis, ((0, 0), (0, width - basis.shape[1]))))
     return model
 
 
+def _features(texts: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a text's position and the feature of one of its words."""
+    split = pc.utf8_split_whitespace(pa.array([(text or "").lower() for text in texts], pa.string()))
+    words = pc.utf8_trim(pc.list_flatten(split), string.punctuation).dictionary_encode()
+    hashes = [zlib.crc32(word.encode()) % FEATURES if word else -1 for word in words.dictionary.to_pylist()]
+    feature = np.array(hashes, np.int64)[np.array(words.indices)]
+    pairs = np.array(pc.list_parent_indices(split)) * FEATURES + feature
+    return np.divmod(np.unique(pairs[feature >= 0]), FEATURES)
+
+
 def _project_and_back(texts: DataFrame, model: WordVectors, idf: np.ndarray) -> np.ndarray:
     """For each word, the sum of the vectors of the texts that hold it, each text weighing the same."""
     words, width = model.vectors.shape
