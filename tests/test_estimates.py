@@ -71,7 +71,7 @@ def test_nearest_passages(spark, any_dir):
 
 
 def test_a_stored_index_of_two_levels_serves_later_questions(spark, sample_dir, tmp_path):
-    StoredCellIndex(spark, str(tmp_path)).rebuild(read_dataset(spark, sample_dir, "passages"), 64, cell_rows=8)
+    StoredCellIndex(spark, str(tmp_path)).rebuild(read_dataset(spark, sample_dir, "passages"), 64, levels=2)
     reopened = StoredCellIndex(spark, str(tmp_path))
     assert reopened.centres.read().where("parent IS NOT NULL").count() > 50
     assert_nearest(reopened.search(read_dataset(spark, sample_dir, "questions")), sample_dir, 0.9)

@@ -85,6 +85,17 @@ def test_stored_word_vectors_embed_new_texts(spark, odd, tmp_path):
     assert known.any() and np.allclose(known, model(["card refund"])[0]) and not unknown.any()
 
 
+def test_no_word_is_too_rare_or_too_long_to_be_learned(spark):
+    texts = spark.range(40_000).selectExpr("concat(repeat('w', IF(id = 0, 500, 1)), id) AS text")
+    model = word_vectors.train(texts, width=4)
+    assert model(texts.toArrow()["text"].to_pylist()).any(axis=1).all()
+
+
+def test_clusters_that_do_not_settle_are_an_error(odd):
+    with pytest.raises(RuntimeError, match="still moving"):
+        kmeans.cluster(odd("passages"), 64, tolerance=-1, max_iterations=1)
+
+
 def test_clusters_have_settled(spark, any_dir):
     stored, rows = directions(any_dir, "passages", "chunk_id"), tuples(indexing.cluster_passages(spark, any_dir))
     assert [row[0] for row in rows] == sorted(stored)

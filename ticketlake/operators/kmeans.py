@@ -1,6 +1,5 @@
 """Spherical k-means on an ``embedding`` column: seeded from a bounded sample, refined on all rows."""
 
-import logging
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -13,8 +12,6 @@ from ticketlake.operators.embedding import with_direction
 from ticketlake.partitioning import LIGHT_WORK, top_k
 from ticketlake.session import spread_once
 
-log = logging.getLogger(__name__)
-
 _SEED_SAMPLE_PER_CLUSTER = 256
 _SEED_ITERATIONS = 50
 # Sums are taken in whole multiples of 1 / _FIXED_POINT, so that they do not depend on the order of rows.
@@ -42,7 +39,15 @@ def sample(usable: DataFrame, width: int, size: int, distinct: int) -> np.ndarra
     return _unit_vectors(drawn.orderBy("lot").limit(size).toArrow()["embedding"], width)
 
 
-def refine(points: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
+def refine_on_all(vectors: DataFrame, seeds: np.ndarray, iterations: int) -> np.ndarray:
+    """Lloyd's iterations from ``seeds``, each one scan of all ``vectors``."""
+    centres = seeds
+    for _ in range(iterations):
+        centres = _recentre(_cluster_sums(vectors, centres), seeds)
+    return centres
+
+
+def _refine(points: np.ndarray, centres: np.ndarray, iterations: int) -> np.ndarray:
     """Lloyd's iterations on a sample in memory."""
     for _ in range(iterations):
         sums = _sums(points, _closest(points, centres, 1)[:, 0], len(centres))
@@ -74,14 +79,14 @@ def cluster(
     seeds = sample(vectors, width, clusters * _SEED_SAMPLE_PER_CLUSTER, distinct_vectors(vectors))
     if not len(seeds):
         return vectors.selectExpr("chunk_id", "0 AS cluster_no", "1D AS similarity")
-    means = refine(seeds, _far_apart(seeds, clusters), _SEED_ITERATIONS)
+    means = _refine(seeds, _far_apart(seeds, clusters), _SEED_ITERATIONS)
     for _ in range(max_iterations):
         centres = means
         means = _recentre(_cluster_sums(vectors, centres), seeds)
         if np.linalg.norm(means - centres, axis=1).max() <= tolerance:
             break
     else:
-        log.warning("clusters were still moving after %d iterations", max_iterations)
+        raise RuntimeError(f"clusters were still moving after {max_iterations} iterations")
 
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

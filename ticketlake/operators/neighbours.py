@@ -2,7 +2,7 @@
 
 See Jegou, Douze and Schmid, "Product Quantization for Nearest Neighbor Search" (2011), section IV. The
 vectors themselves are not quantised here, so every returned score is a true cosine. A query whose cells
-hold too few passages is searched exactly instead.
+hold too few passages visits more of them.
 """
 
 from __future__ import annotations
@@ -13,25 +13,22 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketlake.matrices import as_lists, as_matrix, unit_rows
+from ticketlake.functions.vectors import dot
 from ticketlake.operators import kernels, kmeans
 from ticketlake.operators.embedding import with_direction
 from ticketlake.operators.search import VECTOR, SearchIndex, rank_matches, vector_search
-from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_all, compare_routed
-from ticketlake.partitioning import skew_join, top_k
+from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_routed
+from ticketlake.partitioning import top_k
 from ticketlake.session import materialize, materialize_and_measure
 
 CENTRES = "parent bigint, cell bigint, embedding array<float>"
-CELL_ROWS = 1024
 
-_SAMPLE_PER_CENTRE = 32
-_TRAINING_ITERATIONS = 8
-# The most centres that one k-means run makes; it bounds the broadcast and each training sample.
-_MAX_CENTRES = 1 << 14
+_TRAINING_ITERATIONS = 4
+# Every task receives the top centres, so an index that would need more of them is refused.
+_MAX_CENTRE_BYTES = 64 << 20
 # The most cell numbers that are written into a scan's filter.
 _MAX_PUSHED_CELLS = 4096
 
@@ -40,9 +37,9 @@ _MAX_PUSHED_CELLS = 4096
 class Cells:
     """A division of vector space into cells of about equal numbers of distinct vectors.
 
-    Up to ``CELL_ROWS`` squared vectors, the ``centres`` are the cells. Beyond that, each is divided again,
-    so that cells stay small at any size; those ``children`` (see :data:`CENTRES`) grow with the data and
-    stay in a table.
+    With one level, the ``centres`` are the cells, as many as the square root of the number of vectors. With two,
+    each is divided again, so that both levels and the cells grow with the cube root; those ``children`` (see
+    :data:`CENTRES`) stay in a table. Two levels pay from some ten million vectors.
     """
 
     centres: np.ndarray
@@ -59,15 +56,19 @@ class Cells:
         return 2 * levels * len(self.centres).bit_length()
 
     @classmethod
-    def train(cls, usable: DataFrame, width: int, cell_rows: int = CELL_ROWS) -> Cells:
-        """Find the cells of the rows that :func:`ticketlake.operators.kmeans.usable_vectors` gives."""
+    def train(cls, usable: DataFrame, width: int, levels: int = 1) -> Cells:
+        """Fit cells to all rows that :func:`ticketlake.operators.kmeans.usable_vectors` gives."""
         vectors = usable.select("embedding", "lot")
-        distinct = kmeans.distinct_vectors(vectors)
-        divided = distinct > cell_rows**2
-        count = min(max(math.isqrt(distinct // cell_rows if divided else distinct), 1), _MAX_CENTRES)
-        sample = kmeans.sample(vectors, width, count * _SAMPLE_PER_CENTRE, distinct)
-        centres = kmeans.refine(sample, sample[:count], _TRAINING_ITERATIONS) if len(sample) else np.ones((1, width))
-        return cls(centres, materialize(_divide(vectors, centres, cell_rows)) if divided else None)
+        distinct, size = materialize_and_measure(top_k(vectors, ["lot"], ["lot"], 1).drop("rank"), rows=F.count("*"))
+        count = max(round(size["rows"] ** (1 / (levels + 1))), 1)
+        if levels not in (1, 2) or 8 * count * width > _MAX_CENTRE_BYTES:
+            raise ValueError(f"{size['rows']} vectors cannot be indexed in {levels} levels; there may be 1 or 2")
+        seeds = kmeans.sample(distinct, width, count, size["rows"])
+        centres = kmeans.refine_on_all(distinct, seeds, _TRAINING_ITERATIONS) if len(seeds) else np.ones((1, width))
+        return cls(centres, _divide(distinct, centres, cell_rows=count) if levels == 2 else None)
+
+    def count(self) -> int:
+        return len(self.centres) if self.children is None else self.children.count()
 
     def nearest(self, vectors: DataFrame, key: str, count: int) -> DataFrame:
         """Add ``cells``, the ``count`` nearest first, to rows whose ``embedding`` has a direction."""
@@ -75,10 +76,8 @@ class Cells:
             return vectors.withColumn("cells", kmeans.nearest_centres(self.centres, count))
         parents = F.explode(kmeans.nearest_centres(self.centres, count)).alias("route")
         queries = materialize(vectors.select(F.col(key).alias("query_id"), "embedding", parents))
-        items = self.children.selectExpr("parent AS route", "cell AS chunk_id", "embedding")
-        kernel = kernels.BestMatches({VECTOR: partial(kernels.cosine_scorer, width=self.width)}, count, ["chunk_id"])
         cells = (
-            rank_matches(compare_routed(queries, items, kernel, kernel.schema(queries, items)), count)
+            _nearest_children(queries, self.children, self.width, count)
             .groupBy(F.col("query_id").alias(key))
             .agg(F.expr("sort_array(collect_list(struct(rank, chunk_id))).chunk_id AS cells"))
         )
@@ -107,7 +106,7 @@ def search_cells(
         wanted = queries.selectExpr("array_distinct(flatten(collect_list(cells)))").first()[0]
         probed = members.where(f"cell IN ({', '.join(map(str, wanted)) or 'NULL'})")
     kernel = kernels.BestMatches({VECTOR: partial(kernels.cosine_scorer, width=cells.width)}, k, ["chunk_id"])
-    found = _search(queries, size["rows"], probed, members, kernel, limits)
+    found = _search(queries, cells, probes, probed, members, kernel, limits)
     return found.select("query_id", "rank", "chunk_id", VECTOR)
 
 
@@ -131,15 +130,15 @@ def related_passages(
     width: int,
     k: int = 5,
     probes: int | None = None,
-    cell_rows: int = CELL_ROWS,
+    levels: int = 1,
     limits: TileLimits = DEFAULT_LIMITS,
 ) -> DataFrame:
     """For every passage, its ``k`` nearest passages of other tickets within its ``probes`` nearest cells."""
     usable = kmeans.usable_vectors(passages, width, "chunk_id", "ticket_id")
-    cells = Cells.train(usable, width, cell_rows)
+    cells = Cells.train(usable, width, levels)
     # The cells were fitted to these very vectors, so they need fewer probes than a question does.
-    nearest = cells.nearest(usable, "chunk_id", probes or math.ceil(cells.probes / 3))
-    placed, size = materialize_and_measure(nearest, rows=F.count("*"))
+    probes = probes or 1 + math.ceil(cells.probes / 3)
+    placed = materialize(cells.nearest(usable, "chunk_id", probes))
     # Copies of one vector are interchangeable as neighbours. With at most k from each ticket, 2k of them
     # leave k whichever ticket is ruled out, so stock text cannot swell a cell.
     copies = placed.selectExpr("cells[0] AS cell", "* EXCEPT (cells)")
@@ -148,61 +147,51 @@ def related_passages(
     scorer = partial(kernels.cosine_scorer, width=cells.width, other="ticket_id")
     kernel = kernels.BestMatches({VECTOR: scorer}, k, ["chunk_id", "ticket_id"])
     queries = placed.withColumnRenamed("chunk_id", "query_id").drop("lot")
-    return _search(queries, size["rows"], members, members, kernel, limits).selectExpr(
+    return _search(queries, cells, probes, members, members, kernel, limits).selectExpr(
         "query_id AS chunk_id", "rank", "chunk_id AS similar_chunk_id", "ticket_id AS similar_ticket_id", VECTOR
     )
 
 
 def _search(
     queries: DataFrame,
-    query_count: int,
+    cells: Cells,
+    probes: int,
     probed: DataFrame,
     members: DataFrame,
     kernel: kernels.BestMatches,
     limits: TileLimits,
 ) -> DataFrame:
-    """Search each query's ``cells`` among ``probed``, then all ``members`` for queries left short."""
-    schema = kernel.schema(queries, members)
-
-    def ranked(matches: DataFrame) -> DataFrame:
-        return top_k(matches, ["query_id"], [F.desc(VECTOR), "chunk_id"], kernel.k)
-
+    """Search each query's ``cells`` among ``probed``; one left short visits four times as many among ``members``."""
     routed = queries.withColumn("route", F.explode("cells")).drop("cells")
-    matches = compare_routed(routed, probed.withColumnRenamed("cell", "route"), kernel, schema, limits)
-    is_last = F.col("rank") == kernel.k
-    found, tally = materialize_and_measure(ranked(matches), full_lists=F.count_if(is_last))
-    if tally["full_lists"] == query_count:
+    items = probed.withColumnRenamed("cell", "route")
+    matches = compare_routed(routed, items, kernel, kernel.schema(queries, members), limits)
+    found = materialize(top_k(matches, ["query_id"], [F.desc(VECTOR), "chunk_id"], kernel.k))
+    full = found.where(F.col("rank") == kernel.k).select("query_id")
+    if full.count() == queries.count() or probes >= cells.count():
         return found
-    full = found.where(is_last).select("query_id")
-    short = queries.drop("cells").join(full, "query_id", "left_anti")
-    exact = ranked(compare_all(short, members, kernel, schema, limits))
-    return found.join(full, "query_id", "left_semi").unionByName(exact)
+    short = cells.nearest(queries.drop("cells").join(full, "query_id", "left_anti"), "query_id", 4 * probes)
+    wider = _search(materialize(short), cells, 4 * probes, members, members, kernel, limits)
+    return found.join(full, "query_id", "left_semi").unionByName(wider)
 
 
-def _divide(vectors: DataFrame, centres: np.ndarray, cell_rows: int) -> DataFrame:
-    """Train the children of every centre, each in its own task, on a sample of bounded size."""
-    width = centres.shape[1]
-    distinct = top_k(vectors, ["lot"], ["lot"], 1).drop("rank")
-    placed = materialize(distinct.withColumn("parent", kmeans.nearest_centres(centres, 1)[0]))
-    sizes = placed.groupBy("parent").agg(
-        F.expr("count(*) AS vectors"), F.expr(f"least(ceil(count(*) / {cell_rows}), {_MAX_CENTRES}) AS children")
-    )
+def _nearest_children(queries: DataFrame, children: DataFrame, width: int, count: int) -> DataFrame:
+    """For ``queries(query_id, embedding, route)``, the nearest children of those parents, as ranked ``chunk_id``."""
+    items = children.selectExpr("parent AS route", "cell AS chunk_id", "embedding")
+    kernel = kernels.BestMatches({VECTOR: partial(kernels.cosine_scorer, width=width)}, count, ["chunk_id"])
+    return rank_matches(compare_routed(queries, items, kernel, kernel.schema(queries, items)), count)
 
-    def train(rows: pa.Table) -> pa.Table:
-        parent, children = rows["parent"][0].as_py(), rows["children"][0].as_py()
-        sample = unit_rows(as_matrix(rows.sort_by("lot")["embedding"], width)[0])
-        trained = kmeans.refine(sample, sample[:children], _TRAINING_ITERATIONS)
-        return pa.table(
-            {
-                "parent": np.full(len(trained), parent),
-                "cell": parent * _MAX_CENTRES + np.arange(len(trained)),
-                "embedding": as_lists(trained.astype(np.float32)),
-            }
-        )
 
-    return (
-        skew_join(placed, sizes, "parent")
-        .where(f"lot * vectors <= children * {_SAMPLE_PER_CENTRE}")
-        .groupBy("parent")
-        .applyInArrow(train, CENTRES)
-    )
+def _divide(distinct: DataFrame, centres: np.ndarray, cell_rows: int) -> DataFrame:
+    """Fit the children of all centres at once, on all their vectors, from one seed in every ``cell_rows``."""
+    width = centres.shape[1]
+    parent = kmeans.nearest_centres(centres, 1)[0].alias("route")
+    placed = materialize(distinct.select(F.xxhash64("embedding").alias("query_id"), "embedding", "lot", parent))
+    seeds = placed.where(f"lot * {cell_rows} < 1").unionByName(top_k(placed, ["route"], ["lot"], 1).drop("rank"))
+    children = materialize(seeds.selectExpr("route AS parent", "query_id AS cell", "embedding").distinct())
+    mean = F.expr(f"array({', '.join(f'float(avg(unit[{axis}]))' for axis in range(width))}) AS embedding")
+    directions = placed.withColumn("length", F.sqrt(dot("embedding", "embedding")))
+    directions = directions.selectExpr("query_id", "route AS parent", "transform(embedding, x -> x / length) AS unit")
+    for _ in range(_TRAINING_ITERATIONS):
+        own = _nearest_children(placed, children, width, 1).selectExpr("query_id", "chunk_id AS cell")
+        children = materialize(directions.join(own, "query_id").groupBy("parent", "cell").agg(mean))
+    return children
