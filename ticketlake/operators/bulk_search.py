@@ -16,24 +16,19 @@ from pyspark.sql import functions as F
 from ticketlake.functions.text import tokens
 from ticketlake.operators import kernels, keyword
 from ticketlake.operators.search import BM25, SearchIndex, bm25_search, rank_matches
-from ticketlake.operators.tiles import compare_all, compare_routed
+from ticketlake.operators.tiles import compare_routed
 from ticketlake.partitioning import skew_join, spread
-from ticketlake.session import materialize, materialize_and_measure
+from ticketlake.session import materialize
 
 # The first visit reads a question's rarest lists until it has seen this many postings per wanted result.
 _FIRST_POSTINGS_PER_RESULT = 25
-# Pruning ships a passage once for each of its visited terms, an exact search once for each block of
-# questions. Up to this many blocks, the exact search is the cheaper one.
-_EXACT_BLOCKS = 8
-# A question that needs more postings than this share of the passages is cheaper to score against them all.
-_MAX_VISITED_SHARE = 0.25
 
 
 def search_requests(requests: DataFrame, index: SearchIndex, k: int = 10, tolerance: float = 0.1) -> DataFrame:
     """Up to ``k`` passages that score above 0 for each request's ``question``, with their true scores.
 
     The score at each rank is at least ``1 - tolerance`` times the best possible, so 0 is exact. Requests
-    with the same tokens are searched once; if few enough remain, they are searched exactly.
+    with the same tokens are searched once.
     """
     if not 0 <= tolerance < 1:
         raise ValueError(f"tolerance must be at least 0 and below 1, not {tolerance}")
@@ -42,11 +37,7 @@ def search_requests(requests: DataFrame, index: SearchIndex, k: int = 10, tolera
         .withColumn("question", F.array_join(F.sort_array(tokens("question")), " "))
         .withColumn("query_id", F.sha2("question", 256))
     )
-    questions, size = materialize_and_measure(asked.select("query_id", "question").distinct(), rows=F.count("*"))
-    if size["rows"] <= _EXACT_BLOCKS * index.limits.queries:
-        hits = bm25_search(questions, index, k, ["chunk_id"])
-    else:
-        hits = pruned_search(questions, index, k, tolerance)
+    hits = pruned_search(materialize(asked.select("query_id", "question").distinct()), index, k, tolerance)
     return skew_join(asked.drop("question"), hits.where(f"{BM25} > 0"), "query_id").select(
         "request_id", "rank", "chunk_id", BM25
     )
@@ -79,12 +70,8 @@ def pruned_search(questions: DataFrame, index: SearchIndex, k: int = 10, toleran
         visits.where(~is_first)
         .join(to_beat, "query_id", "left")
         .where(F.col("ceiling_from_here") * (1 - tolerance) > F.coalesce("to_beat", F.lit(0.0)))
-        .withColumn("postings", F.sum("df").over(Window.partitionBy("query_id")))
     )
-    is_costly = F.col("postings") > _MAX_VISITED_SHARE * index.statistics.passages
-    costly = weighted.join(still_needed.where(is_costly), "query_id", "left_semi")
-    scanned = compare_all(costly, texts, kernel, kernel.schema(costly, texts), index.limits)
-    return best(in_hand.drop("rank").unionByName(scanned).unionByName(visit(still_needed.where(~is_costly))))
+    return best(in_hand.drop("rank").unionByName(visit(still_needed)))
 
 
 def _visiting_order(asked_terms: DataFrame, postings: DataFrame) -> DataFrame:
