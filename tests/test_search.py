@@ -7,13 +7,15 @@ from tests.support.builders import recorded, recording
 from tests.support.compare import assert_matches_sql, assert_same_rows, records, run_sql, table, tuples
 from tests.support.exact import unit
 from tests.support.odd_tables import write_tables
+from ticketlake import schema
 from ticketlake.models.offline import HashedTokens, QuotingModel
-from ticketlake.operators import fusion, rerank, search
+from ticketlake.operators import fusion, keyword, rerank, search
 from ticketlake.operators.answers import Agent
 from ticketlake.operators.search import SearchIndex
 from ticketlake.operators.tiles import TileLimits
 from ticketlake.queries import indexing_sql, retrieval, retrieval_sql, shared_sql
-from ticketlake.session import small_frame
+from ticketlake.session import materialize, small_frame
+from ticketlake.sources.datasets import read_dataset
 
 TINY_TILES = TileLimits(queries=5, items=8)
 
@@ -51,6 +53,40 @@ def test_tiled_hybrid_search_is_exact(odd, odd_dir):
     assert_matches_sql(hits.select(*columns), retrieval_sql.HYBRID_TOP_TEN, odd_dir)
 
 
+def with_stored_postings(passages):
+    index = SearchIndex(passages, 64)
+    return SearchIndex(passages, 64, index.statistics, materialize(index.postings))
+
+
+def test_stored_postings_give_the_lists_and_scores_of_a_scan(spark, any_dir):
+    questions, passages = (read_dataset(spark, any_dir, name) for name in ("questions", "passages"))
+    indexes = (with_stored_postings(passages), SearchIndex(passages, 64))
+    assert_same_rows(*(tuples(search.hybrid_search(questions, index)) for index in indexes))
+
+
+def test_stored_postings_rank_absent_terms_above_negative_scores(spark):
+    passages = small_frame(spark, [("a", "x"), ("b", "x"), ("c", "x"), ("d", "")], "chunk_id string, text string")
+    questions = small_frame(spark, [(1, "x")], "query_id int, question string")
+    assert tuples(search.bm25_search(questions, with_stored_postings(passages), 1, ["chunk_id"])) == [(1, 1, "d", 0.0)]
+
+
+def test_scoring_stored_postings_reads_only_the_asked_terms_and_no_text(odd, capsys):
+    index = with_stored_postings(odd("passages"))
+    weighted = keyword.with_term_weights(odd("questions"), index.statistics).select("query_id", "term_weights")
+    search.keyword_winners(weighted, index, 10).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "In(term" in plan and "text:" not in plan
+
+
+def test_one_short_vector_at_the_front_does_not_empty_a_search(spark, lake):
+    rows = [("a", "T-1", "", [1.0]), ("b", "T-2", "", [1.0, 0.0]), ("c", "T-3", "", [0.0, 1.0])]
+    passages = small_frame(spark, rows, schema.PASSAGE)
+    lake.index.save(passages)
+    questions = small_frame(spark, [(1, "", None, [0.0, 1.0])], schema.QUESTION)
+    for index in (SearchIndex(passages), lake.index.load()):
+        assert tuples(search.vector_search(questions, index).select("rank", "chunk_id")) == [(1, "c"), (2, "b")]
+
+
 def test_tiled_ticket_searches_are_exact(odd, odd_dir):
     index = SearchIndex(odd("passages"), 64, limits=TINY_TILES)
     nearest = search.ticket_search(odd("questions"), index, odd("gold_tickets"))

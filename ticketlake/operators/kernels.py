@@ -74,7 +74,7 @@ def cosine_scorer(
 
 
 def bm25_scorer(queries: pa.Table, mean_length: float) -> Scorer:
-    """Score the items' ``lowered`` text against the queries' ``term_weights``.
+    """Score the items' ``postings``, or else their ``lowered`` text, against the queries' ``term_weights``.
 
     The few terms that the most pairs share make a dense product. Any other term costs one
     multiplication for each query and item that share it.
@@ -87,7 +87,9 @@ def bm25_scorer(queries: pa.Table, mean_length: float) -> Scorer:
     askers = np.bincount(asked_term)
 
     def score(items: pa.RecordBatch, blocks: Sequence[slice]) -> Iterator[np.ndarray]:
-        item, term, impact = _postings(items["lowered"], vocabulary, mean_length)
+        invert = _stored_postings if "postings" in items.column_names else _postings
+        item, term, frequency, length = invert(items, vocabulary)
+        impact = saturation(frequency, length, mean_length)
         holders = np.bincount(term, minlength=len(vocabulary))
         first_holder = np.cumsum(holders) - holders
         common = np.argsort(askers * holders)[-_DENSE_TERMS:]
@@ -224,15 +226,25 @@ def _shared_codes(asked: pa.ChunkedArray, held: pa.Array) -> tuple[np.ndarray, n
     return asked_codes[:, None], np.array(pc.fill_null(pc.index_in(held, values), -2))
 
 
-def _postings(texts: pa.Array, vocabulary: pa.Array, mean_length: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """By term: the position of a text, that of a ``vocabulary`` term in it, and BM25's factor for the two."""
+def _postings(items: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """By term: the position of an item, that of a ``vocabulary`` term in it, its frequency, and the item's length."""
+    texts = items["lowered"]
     split = pc.utf8_split_whitespace(texts)
     words, holder = pc.list_flatten(split), np.array(pc.list_parent_indices(split))
     lengths = np.bincount(holder[np.array(pc.not_equal(words, ""))], minlength=len(texts))
     codes = np.array(pc.fill_null(pc.index_in(words, vocabulary), -1), dtype=np.int64)
     postings, frequency = np.unique((codes * len(texts) + holder)[codes >= 0], return_counts=True)
     term, item = np.divmod(postings, len(texts))
-    return item, term, saturation(frequency, lengths[item], mean_length)
+    return item, term, frequency, lengths[item]
+
+
+def _stored_postings(items: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
+    """The same from each item's array of ``(term, tf, dl)``."""
+    terms, frequency, length = pc.list_flatten(items["postings"]).flatten()
+    codes = np.array(pc.fill_null(pc.index_in(terms, vocabulary), -1), dtype=np.int64)
+    order = np.argsort(codes, kind="stable")[np.count_nonzero(codes < 0) :]
+    holder = pc.list_parent_indices(items["postings"])
+    return tuple(np.array(values)[order] for values in (holder, codes, frequency, length))
 
 
 def _dense(count: int, chosen: np.ndarray, row: np.ndarray, term: np.ndarray, value: np.ndarray) -> np.ndarray:

@@ -3,6 +3,9 @@
 One scan of the index serves all questions and both retrievers. Each task scores its share as matrices
 and passes on only its best rows, with their text, so neither pairs nor the index are shuffled. Scores
 are ranked at six decimals and ties go to the smaller ``chunk_id``.
+
+An index with stored postings is searched by keyword through those of the questions' terms, and only the
+winners' texts are fetched. That suits a few questions at a time; a scan suits a large table of them.
 """
 
 from __future__ import annotations
@@ -16,23 +19,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ticketlake.functions import vectors
 from ticketlake.operators import kernels, keyword
 from ticketlake.operators.fusion import fuse
 from ticketlake.operators.keyword import TermStatistics
 from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits, compare_all
 from ticketlake.partitioning import LIGHT_WORK, skew_join, spread, top_k
-from ticketlake.session import lasting
+from ticketlake.session import lasting, materialize
 
 PASSAGE_COLUMNS = ("chunk_id", "ticket_id", "text")
 VECTOR = "vector_score"
 BM25 = "bm25_score"
+COMMONEST_WIDTH = "coalesce(mode(nullif(array_size(embedding), 0)), 1) AS width"
+# The most terms that are written into the filter of a scan of postings.
+_MAX_PUSHED_TERMS = 1024
 
 
 class SearchIndex:
     """Passages ``(chunk_id, ticket_id, text, embedding)`` with what searching them needs to know.
 
-    The vector ``width``, the term ``statistics`` and the ``postings`` are derived on use unless given. If
-    passage and question vectors are of ``unit_length`` already, their inner product is the score.
+    The vector ``width``, the term ``statistics`` and the ``postings`` are derived on use unless given; the
+    width is then that of most passages. If passage and question vectors are of ``unit_length`` already, their
+    inner product is the score.
     """
 
     def __init__(
@@ -49,13 +57,12 @@ class SearchIndex:
         self.limits = limits
         self._width = width
         self._statistics = statistics
-        self._postings = postings
+        self.stored_postings = postings
 
     @property
     def width(self) -> int:
         if self._width is None:
-            first = self.passages.selectExpr("array_size(embedding) AS width").where("width > 0").first()
-            self._width = first.width if first else 1
+            self._width = self.passages.selectExpr(COMMONEST_WIDTH).first().width
         return self._width
 
     @property
@@ -67,7 +74,8 @@ class SearchIndex:
 
     @property
     def postings(self) -> DataFrame:
-        return keyword.postings(self.passages, self.statistics) if self._postings is None else self._postings
+        stored = self.stored_postings
+        return keyword.postings(self.passages, self.statistics) if stored is None else stored
 
 
 def rank_matches(matches: DataFrame, k: int, keys: Sequence[str] = ("query_id",)) -> DataFrame:
@@ -102,14 +110,16 @@ def fuse_both_ways(lists: DataFrame, k: int = 10) -> DataFrame:
     also = [
         f"min(IF(ranked_by = '{VECTOR}', rank, NULL)) AS vector_rank",
         f"min(IF(ranked_by = '{BM25}', rank, NULL)) AS bm25_rank",
-        *(f"min({name}) AS {name}" for name in ("ticket_id", "text", VECTOR, BM25)),
+        *(f"min({name}) AS {name}" for name in ("ticket_id", "text", VECTOR, BM25) if name in lists.columns),
     ]
     return fuse(lists, "query_id", k, also=[F.expr(aggregate) for aggregate in also]).drop("list_count")
 
 
-def hybrid_search(questions: DataFrame, index: SearchIndex, k: int = 10) -> DataFrame:
+def hybrid_search(
+    questions: DataFrame, index: SearchIndex, k: int = 10, columns: Sequence[str] = PASSAGE_COLUMNS
+) -> DataFrame:
     """The ``k`` best passages by reciprocal rank fusion of the vector and the keyword top ``k``."""
-    return fuse_both_ways(search_both_ways(questions, index, k), k)
+    return fuse_both_ways(search_both_ways(questions, index, k, columns), k)
 
 
 def ticket_search(questions: DataFrame, index: SearchIndex, gold: DataFrame, k: int = 5) -> DataFrame:
@@ -151,6 +161,8 @@ def tickets_within(questions: DataFrame, index: SearchIndex, threshold: float =
 def _ranked_lists(
     questions: DataFrame, index: SearchIndex, scores: Sequence[str], k: int, columns: Sequence[str]
 ) -> DataFrame:
+    if BM25 in scores and index.stored_postings is not None:
+        return _lists_from_postings(questions, index, scores, k, columns)
     inputs = {VECTOR: "embedding", BM25: "question"}
     queries = asked = questions.select("query_id", *(inputs[score] for score in scores))
     items, scorers = spread(index.passages, LIGHT_WORK), {}
@@ -169,5 +181,46 @@ def _ranked_lists(
     return rank_matches(matches, k, ["query_id", "ranked_by"]).drop("sort_key")
 
 
+def _lists_from_postings(
+    questions: DataFrame, index: SearchIndex, scores: Sequence[str], k: int, columns: Sequence[str]
+) -> DataFrame:
+    """Rank ids, then fetch the winners' columns; with two retrievers, each winner also gets the other's score."""
+    weighted = materialize(keyword.with_term_weights(questions, index.statistics))
+    lists = keyword_winners(weighted.select("query_id", "term_weights"), index, k)
+    if VECTOR not in scores:
+        return skew_join(lists, index.passages.select(*columns), "chunk_id")
+    lists = lists.unionByName(_ranked_lists(questions, index, [VECTOR], k, ["chunk_id"]), allowMissingColumns=True)
+    asked = weighted.selectExpr("query_id", "term_weights", "embedding AS asked")
+    pairs = skew_join(lists.withColumnRenamed(BM25, "listed_score"), index.passages, "chunk_id").join(asked, "query_id")
+    norms = [vectors.norm(name, index.width) for name in ("asked", "embedding")]
+    asked_norm, stored_norm = map(F.signum, norms) if index.unit_length else norms
+    cosine = vectors.cosine("asked", asked_norm, "embedding", stored_norm)
+    return (
+        keyword.with_pair_scores(pairs, index.statistics.mean_length)
+        .withColumns({VECTOR: F.coalesce(VECTOR, cosine), BM25: F.coalesce("listed_score", BM25)})
+        .select("query_id", "ranked_by", *scores, *columns, "rank")
+    )
+
+
+def keyword_winners(weighted: DataFrame, index: SearchIndex, k: int) -> DataFrame:
+    """The ranked ids of the ``k`` best passages for ``weighted(query_id, term_weights)``, without reading any text."""
+    terms = weighted.selectExpr("inline(term_weights)").groupBy("term").agg(F.min("weight").alias("weight"))
+    lightest = terms.orderBy("weight").limit(_MAX_PUSHED_TERMS + 1).collect()
+    if len(lightest) <= _MAX_PUSHED_TERMS:
+        postings = index.postings.where(F.col("term").isin([row.term for row in lightest]))
+    else:
+        postings = skew_join(index.postings, terms.select("term"), "term", "left_semi")
+    # Passages that score 0 fill short lists by id. The first k suffice, unless some of them may score below 0.
+    fillers = index.passages.select("chunk_id")
+    if not lightest or lightest[0].weight >= 0:
+        fillers = fillers.orderBy("chunk_id").limit(k)
+    entries = postings.selectExpr("chunk_id", "struct(term, tf, dl) AS posting").union(fillers.selectExpr("*", "NULL"))
+    items = entries.groupBy("chunk_id").agg(F.collect_list("posting").alias("postings"))
+    scorer = partial(kernels.bm25_scorer, mean_length=index.statistics.mean_length)
+    kernel = kernels.BestMatches({BM25: scorer}, k, ["chunk_id"])
+    matches = compare_all(weighted, items, kernel, kernel.schema(weighted, items), index.limits)
+    return rank_matches(matches, k).drop("sort_key")
+
+
 def _cosine_scorer(index: SearchIndex) -> partial:
     return partial(kernels.cosine_scorer, width=index.width, unit_length=index.unit_length)

@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Callable, Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake import schema
@@ -16,11 +16,12 @@ from ticketlake.models.inference import EmbeddingModel, across_cores
 from ticketlake.operators import chunking, keyword, kmeans, neighbours
 from ticketlake.operators.embedding import embed
 from ticketlake.operators.keyword import TermStatistics
-from ticketlake.operators.search import SearchIndex
+from ticketlake.operators.search import COMMONEST_WIDTH, SearchIndex
 from ticketlake.operators.tiles import DEFAULT_LIMITS, TileLimits
 from ticketlake.partitioning import skew_join, spread, top_k
 from ticketlake.session import materialize, small_frame
 from ticketlake.sources import files
+from ticketlake.sources.logs import RecordLog
 from ticketlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -72,29 +73,36 @@ class StoredIndex:
         self.spark = spark
         self.chunks = Table(spark, f"{path}/chunks", schema.PASSAGE)
         self.keywords = StoredKeywordIndex(spark, path)
+        self._builds = RecordLog(spark, f"{path}/builds", "width int")
 
     def save(self, passages: DataFrame) -> int:
-        """Replace the whole index and return the number of chunks."""
-        build = uuid.uuid4().hex
-        count = self.chunks.replace(passages, build)
+        """Replace the whole index and return the number of chunks. Its vector width is that of most chunks."""
+        build, measured = uuid.uuid4().hex, Observation()
+        count = self.chunks.replace(passages.observe(measured, F.expr(COMMONEST_WIDTH)), build)
+        self._builds.add(build, measured.get)
         self.keywords.save_statistics(TermStatistics.of(self.chunks.read(), count), build)
         log.info("indexed %d chunks in %s", count, self.chunks.path)
         return count
 
     def add_postings(self) -> None:
-        """Store the postings of the current chunks too, so that bulk keyword searches need not derive them."""
+        """Store the postings of the current chunks too, so that keyword searches need not read the texts."""
         index = self.load()
         self.keywords.save_postings(index.passages, index.statistics, self.chunks.last_label())
 
+    def has_postings(self) -> bool:
+        return self.keywords.postings.last_label() == (self.chunks.last_label() or None)
+
     def load(self, limits: TileLimits = DEFAULT_LIMITS) -> SearchIndex:
         """The index as it is now. Statistics or postings that belong to another build are not used."""
         if not self.chunks.exists():
             raise FileNotFoundError(f"no index has been built at {self.chunks.path}")
         build, keywords = self.chunks.last_label() or None, self.keywords
+        finished = keywords.terms.last_label() == build
         return SearchIndex(
             self.chunks.read(),
-            statistics=keywords.load_statistics() if keywords.terms.last_label() == build else None,
-            postings=keywords.postings.read() if keywords.postings.last_label() == build else None,
+            width=self._builds.get(build).width if finished else None,
+            statistics=keywords.load_statistics() if finished else None,
+            postings=keywords.postings.read() if self.has_postings() else None,
             unit_length=True,
             limits=limits,
         )
@@ -120,19 +128,21 @@ class StoredIndex:
 
         Returns one row per changed chunk: its ``action``, new ``text`` and whether it ``needs_embedding``.
         """
-        stored = self.chunks.read()
-        changes = materialize(chunking.changed_chunks(stored, gold_chunks(gold)))
-        texts = changes.where("action != 'delete'").select("text").distinct()
-
-        known = skew_join(stored.where("embedding IS NOT NULL"), texts, "text", "left_semi")
-        reused = top_k(known, ["text"], ["chunk_id"], 1).selectExpr("text", "embedding", "false AS needs_embedding")
-        unseen = across_cores(texts.join(known.select("text").distinct(), "text", "left_anti"))
-        fresh = embed(unseen, "text", load_model).withColumn("needs_embedding", F.lit(True))
-        embedded = skew_join(changes, materialize(reused.union(fresh)), "text", "left").fillna(False)
+        stored, digest = self.chunks.read(), F.unhex(F.sha2("text", 256)).alias("digest")
+        changes = materialize(chunking.changed_chunks(stored, gold_chunks(gold)).select("*", digest))
+        texts = changes.where("action != 'delete'").select("digest", "text").distinct()
+
+        vectors = stored.where("embedding IS NOT NULL").select("chunk_id", "embedding", digest)
+        known = skew_join(vectors, texts.select("digest"), "digest", "left_semi")
+        reused = materialize(top_k(known, ["digest"], ["chunk_id"], 1).select("digest", "embedding"))
+        unseen = across_cores(texts.join(reused, "digest", "left_anti"))
+        fresh = embed(unseen, "text", load_model).selectExpr("digest", "embedding", "true AS needs_embedding")
+        by_digest = materialize(fresh).unionByName(reused, allowMissingColumns=True)
+        embedded = skew_join(changes, by_digest, "digest", "left").fillna(False)
 
         kept = stored.join(changes, "chunk_id", "left_anti")
         self.save(kept.union(embedded.where("action != 'delete'").select(stored.columns)))
-        return embedded.drop("embedding")
+        return embedded.drop("embedding", "digest")
 
 
 class StoredCellIndex:
@@ -143,11 +153,11 @@ class StoredCellIndex:
         self.centres = Table(spark, f"{path}/centres", neighbours.CENTRES)
         self.members = Table(spark, f"{path}/members", "cell bigint, chunk_id string, embedding array<float>")
 
-    def rebuild(self, passages: DataFrame, width: int, cell_rows: int = neighbours.CELL_ROWS) -> int:
-        """Replace the index and return the number of vectors in it."""
+    def rebuild(self, passages: DataFrame, width: int, levels: int = 1) -> int:
+        """Replace the index, with cells of one or two ``levels``, and return the number of vectors in it."""
         build = uuid.uuid4().hex
         usable = kmeans.usable_vectors(passages, width, "chunk_id")
-        cells = neighbours.Cells.train(usable, width, cell_rows)
+        cells = neighbours.Cells.train(usable, width, levels)
         top = [(None, cell, centre) for cell, centre in enumerate(cells.centres.tolist())]
         centres = small_frame(self.spark, top, neighbours.CENTRES).coalesce(1)
         self.centres.replace(centres if cells.children is None else centres.union(cells.children), build)

@@ -11,7 +11,7 @@ from datetime import UTC, datetime
 from pathlib import PurePosixPath
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from ticketlake import schema, storage
 from ticketlake.session import small_frame
@@ -29,6 +29,9 @@ class RecordLog:
     def add(self, name: str, record: Mapping[str, Any]) -> None:
         storage.write_text(self.spark, self.path, f"{name}.json", json.dumps(record) + "\n")
 
+    def get(self, name: str) -> Row:
+        return read_json_lines(self.spark, f"{self.path}/{name}.json", self.record_schema).first()
+
     def names(self) -> set[str]:
         return {PurePosixPath(path).stem for path in storage.find(self.spark, self.path, "*.json")}
 
