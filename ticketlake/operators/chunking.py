@@ -26,22 +26,29 @@ def _sum_of_lengths(first: str, last: str) -> str:
 
 # Each chunk's first and last sentence, from the columns lengths, max_chars and overlap. A boundary depends
 # on the one before it, so this is a fold; it carries only the positions of the sentences that opened chunks.
+# Appending copies an array, so they are gathered in short blocks and flattened once.
+_BLOCK_IS_FULL = "size(state.openers) = 128"
 _SPANS = f"""
     aggregate(
         lengths,
-        named_struct('at', 0, 'chars', 0L, 'openers', CAST(array() AS array<int>)),
+        named_struct('at', 0, 'chars', 0L, 'openers', CAST(array() AS array<int>),
+                     'blocks', CAST(array() AS array<array<int>>)),
         (state, length) -> IF(
             state.at = 0 OR state.chars + length > max_chars,
             named_struct(
                 'at', state.at + 1,
                 'chars', {_sum_of_lengths("greatest(state.at - overlap, 0)", "state.at")},
-                'openers', array_append(state.openers, state.at)),
-            named_struct('at', state.at + 1, 'chars', state.chars + length, 'openers', state.openers)),
+                'openers', IF({_BLOCK_IS_FULL}, array(state.at), state.openers || array(state.at)),
+                'blocks', IF({_BLOCK_IS_FULL}, state.blocks || array(state.openers), state.blocks)),
+            named_struct(
+                'at', state.at + 1, 'chars', state.chars + length, 'openers', state.openers, 'blocks', state.blocks)),
         state -> transform(
-            state.openers,
-            (opener, i) -> named_struct(
-                'first', greatest(opener - overlap, 0),
-                'last', coalesce(get(state.openers, i + 1), state.at) - 1)))
+            array(flatten(state.blocks) || state.openers),
+            openers -> transform(
+                openers,
+                (opener, i) -> named_struct(
+                    'first', greatest(opener - overlap, 0),
+                    'last', coalesce(get(openers, i + 1), state.at) - 1)))[0])
 """
 
 

@@ -73,8 +73,9 @@ def attach_passages(hits: DataFrame, passages: DataFrame) -> DataFrame:
 def rank_whole_lists(hits: DataFrame, passages: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Every logged hit that is still indexed, with its text and its rank in a list of any length."""
     lists = OrderedGroups.of(hits, ["request_id", "list_no"], ["shortfall", "chunk_id"], rows_per_task)
-    indexed = attach_passages(distinct_hits(hits), passages).selectExpr("*", "0 - score AS shortfall", "1 AS one")
-    return lists.scan(indexed, rank=RunningSum("one")).selectExpr(
+    indexed = skew_join(distinct_hits(hits), passages.select("chunk_id"), "chunk_id", "left_semi")
+    ranked = lists.scan(indexed.selectExpr("*", "0 - score AS shortfall", "1 AS one"), rank=RunningSum("one"))
+    return attach_passages(ranked, passages).selectExpr(
         "request_id", "list_no", "int(rank) AS rank", "chunk_id", "ticket_id", "text", "score"
     )
 
