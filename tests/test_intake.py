@@ -4,10 +4,11 @@ import csv
 import json
 import re
 from itertools import product
-from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 
+from tests.support.builders import arrivals
 from tests.support.compare import records, tuples
 from tests.support.odd_tables import june, ticket
 from ticketlake.operators import preparation
@@ -74,10 +75,11 @@ def test_an_export_without_descriptions_is_refused(spark):
         preparation.prepare(spark.range(1).toDF("row_no"))
 
 
-def test_quoted_cells_come_back_unchanged(spark, tmp_path):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_quoted_cells_come_back_unchanged(spark, tmp_path, line_end):
     cells = ["".join(characters) for characters in product('\0"a\r\n\\,', repeat=3)]
     with open(tmp_path / "export.csv", "w", newline="") as file:
-        csv.writer(file, lineterminator="\n").writerows([("row_no", "body"), *enumerate(cells)])
+        csv.writer(file, lineterminator=line_end).writerows([("row_no", "body"), *enumerate(cells)])
     assert tuples(files.read_export(spark, str(tmp_path))) == list(enumerate(cells))
 
 
@@ -91,7 +93,7 @@ def test_rows_are_numbered_through_files_in_name_order(spark, tmp_path):
 def test_array_files_are_bounded_and_publish_every_ticket_unchanged(spark, odd, topic, tmp_path):
     bronze = odd("bronze_tickets").withColumnRenamed("arrival_no", "row_no")
     files.write_ticket_arrays(bronze, str(tmp_path), rows_per_file=110)
-    written = sorted(Path(files.latest_output(spark, str(tmp_path))).glob("part-*"))
+    written = sorted(tmp_path.glob("*.json"))
     assert max(len(json.loads(path.read_bytes())) for path in written) == 10
 
     intake.publish_files(str(tmp_path), topic, as_arrays=True)
@@ -101,6 +103,23 @@ def test_array_files_are_bounded_and_publish_every_ticket_unchanged(spark, odd,
     assert [message["msg_key"] for message in published] == [row["ticket_id"] or None for row in expected]
 
 
+def test_array_files_are_bounded_by_bytes_too(spark, tmp_path):
+    tickets = arrivals(spark, *(ticket(n, body="x" * 1_000) for n in range(50))).withColumnRenamed("arrival_no", "row_no")
+    files.write_ticket_arrays(tickets, str(tmp_path), bytes_per_file=5_000)
+    assert max(path.stat().st_size for path in tmp_path.glob("*.json")) < 6_300
+    files.write_ticket_arrays(tickets.limit(2), str(tmp_path))
+    assert files.read_ticket_arrays(spark, str(tmp_path)).count() == 2
+
+
+def test_any_reader_finds_exactly_the_last_output_that_succeeded(spark, tmp_path):
+    files.write_json_lines(spark.range(0, 9, numPartitions=3), str(tmp_path))
+    files.write_json_lines(spark.range(20, 22, numPartitions=1), str(tmp_path))
+    with pytest.raises(PySparkException):
+        files.write_json_lines(spark.range(3).selectExpr("1 DIV id AS id"), str(tmp_path))
+    assert tuples(spark.read.json(str(tmp_path))) == [(20,), (21,)]
+    assert "".join(path.read_text() for path in tmp_path.rglob("*.json")) == '{"id":20}\n{"id":21}\n'
+
+
 def test_later_publications_get_greater_offsets(topic, tmp_path):
     for numbers in ((1, 2), (3,)):
         (tmp_path / "tickets.json").write_text(json.dumps([ticket(number) for number in numbers], indent=2))

@@ -1,31 +1,34 @@
 """Loading bronze, merging silver and gold, and checking silver."""
 
+import json
+import os
+import time
+from pathlib import Path
+
 import pytest
 from pyspark.errors import PySparkException
 
-from tests.support.builders import arrivals, fail_once, write_lines
-from tests.support.compare import assert_matches_sql, tuples
+from tests.support.builders import arrivals, fail_once, send, write_lines
+from tests.support.compare import tuples
 from tests.support.odd_tables import ticket
-from ticketlake.operators import quality
-from ticketlake.plans import catalog, lakehouse
+from ticketlake.models.offline import HashedTokens
+from ticketlake.operators import quality, zones
+from ticketlake.plans import catalog, erasure, lakehouse
 from ticketlake.plans.lake import Lake
 from ticketlake.plans.lakehouse import SilverMerge
-from ticketlake.queries import zones_sql
+from ticketlake.session import small_frame
 from ticketlake.sources.logs import RecordLog
-from ticketlake.sources.tables import REWRITE_ROWS, SchemaMismatch, Table
-
-
-@pytest.fixture(params=[REWRITE_ROWS, 0], ids=["rewritten", "appended"])
-def any_lake(spark, tmp_path, request):
-    return Lake(spark, str(tmp_path / "lake"), rewrite_rows=request.param)
+from ticketlake.sources.tables import SchemaMismatch, Table
+from ticketlake.streaming.ingest import ingest
+from ticketlake.streaming.runner import StreamRun
 
 
 def bodies(table):
     return tuples(table.read().select("ticket_id", "body"))
 
 
-def test_the_latest_arrival_replaces_or_is_inserted_and_a_repeat_changes_nothing(spark, any_lake):
-    silver = any_lake.silver
+def test_the_latest_arrival_replaces_or_is_inserted_and_a_repeat_changes_nothing(spark, lake):
+    silver = lake.silver
     first = arrivals(spark, ticket(1, body="a"), ticket(2, body="b"))
     second = arrivals(spark, ticket(2, body="c"), ticket(2, body=" d "), ticket(3, body="e"))
     outcomes = [lakehouse.merge_silver(silver, batch, "arrival_no") for batch in (first, second, second)]
@@ -33,22 +36,64 @@ def test_the_latest_arrival_replaces_or_is_inserted_and_a_repeat_changes_nothing
     assert bodies(silver) == [("T-1", "a"), ("T-2", "d"), ("T-3", "e")]
 
 
-def test_a_large_silver_treats_null_and_repeated_ids_as_a_small_one_does(spark, odd, odd_dir, tmp_path):
-    silver = Lake(spark, str(tmp_path), rewrite_rows=0).silver
-    silver.replace(odd("silver_tickets"))
-    lakehouse.merge_silver(silver, odd("bronze_tickets"), "arrival_no")
-    assert_matches_sql(silver.read(), zones_sql.MERGED_SILVER, odd_dir)
-
-
-def test_large_zones_store_only_the_tickets_that_a_batch_touches(spark, tmp_path):
-    lake = Lake(spark, str(tmp_path), rewrite_rows=10)
-    lake.silver.replace(arrivals(spark, *map(ticket, range(50)), ticket(8)).drop("arrival_no"))
+def test_every_promotion_reports_ambiguous_rows_and_restores_what_gold_lacks(spark, lake):
+    lake.silver.replace(arrivals(spark, ticket(1), ticket(2), ticket(3), ticket(3)).drop("arrival_no"))
+    assert lakehouse.promote_silver(lake) == 2
+    lake.gold.replace(lake.gold.read().where("ticket_id != 'T-1'"))
     assert lakehouse.promote_silver(lake) == 2
-    lakehouse.merge_silver(lake.silver, arrivals(spark, ticket(7, body="New."), ticket(8, body="New.")), "arrival_no")
-    assert [lakehouse.promote_silver(lake) for _ in range(2)] == [2, 0]
-    assert [[part.rows for part in zone.parts()] for zone in (lake.silver, lake.gold)] == [[51, 3], [49, 1]]
-    assert tuples(lake.gold.read().where("document_text LIKE '%New.'").select("ticket_id")) == [("T-7",)]
-    assert (lake.silver.count(), lake.gold.count()) == (51, 49)
+    assert tuples(lake.gold.read().select("ticket_id")) == [("T-1",), ("T-2",)]
+
+
+def test_the_gold_merge_scans_each_table_once(odd):
+    plan = zones.merged_gold(odd("gold_tickets"), odd("silver_tickets"))._jdf.queryExecution().executedPlan().toString()
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_a_load_takes_what_the_ingest_finished_landing_once_and_the_greatest_offset_wins(spark, topic, tmp_path):
+    lake = Lake(spark, str(tmp_path / "lake"), locations={zone: str(tmp_path / zone) for zone in ("silver", "gold")})
+    write_lines(Path(lake.landing.path, "0000000009.append..unfinished", "part-0.json"), ticket(9))
+    for messages in ({5: ticket(1, body="new"), 6: "junk"}, {3: ticket(1, body="late"), 4: ticket(2, body="b")}, {}):
+        send(topic, messages)
+        ingest(topic.stream(), lake.landing, lake.dead_letters, StreamRun(lake.checkpoint("ingest")))
+        lakehouse.load_landing(lake, lake.landing.path)
+    assert (lake.bronze.count(), bodies(lake.silver)) == (3, [("T-1", "new"), ("T-2", "b")])
+    assert Table(spark, str(tmp_path / "gold")).count() == 2
+    assert lakehouse.load_bronze(Table(spark, str(tmp_path / "copy")), lake.landing.path) == 3
+    with pytest.raises(ValueError, match="platinum"):
+        Lake(spark, lake.root, locations={"platinum": "elsewhere"})
+
+
+@pytest.mark.parametrize(("files_per_batch", "loads"), [(1, 2), (100, 1)])
+def test_deliveries_give_the_same_silver_whether_drained_singly_or_together(spark, lake, files_per_batch, loads):
+    landing = Table(spark, f"{lake.root}/drop box", file_format="text")
+    for delivery in ([(2, "a"), (1, "old"), (2, "b")], [(1, "new"), (3, "c"), (3, "d")]):
+        landing.append(small_frame(spark, [(json.dumps(ticket(n, body=body)),) for n, body in delivery], "line string"))
+    lakehouse.follow_landing(lake, landing.path, StreamRun(lake.checkpoint("load")), files_per_batch)
+    assert bodies(lake.silver) == [("T-1", "new"), ("T-2", "b"), ("T-3", "d")]
+    assert (lake.bronze.count(), len(lake.bronze.parts())) == (6, loads)
+
+
+def test_loose_files_are_followed_in_the_order_of_their_arrival(lake, tmp_path):
+    for age, (name, body) in enumerate([("a [2].json", "new"), ("b.json", "old")]):
+        write_lines(tmp_path / "landing" / name, ticket(1, body=body))
+        os.utime(tmp_path / "landing" / name, (time.time() - 60 * age,) * 2)
+    lakehouse.follow_landing(lake, str(tmp_path / "landing"), StreamRun(lake.checkpoint("load")))
+    assert bodies(lake.silver) == [("T-1", "new")]
+
+
+def test_an_erasure_that_died_is_finished_by_its_repeat(spark, lake, monkeypatch):
+    versions = arrivals(spark, ticket(1, customer="Kim"), ticket(1, customer="Lee"), ticket(2, customer="kim"))
+    lakehouse.append_bronze(lake.bronze, versions)
+    lakehouse.merge_silver(lake.silver, versions, "arrival_no")
+    lakehouse.promote_silver(lake)
+    lake.index.rebuild(lake.gold.read(), HashedTokens)
+    lake.index.add_postings()
+    fail_once(monkeypatch, lake.index, "save")
+    with pytest.raises(OSError):
+        erasure.erase_customer(lake, "Kim")
+    untouched = [(zone, 1, 1, 0) for zone in ("bronze", "gold", "silver")]
+    assert tuples(erasure.erase_customer(lake, "Kim")) == sorted([*untouched, ("index", 2, 1, 1)])
+    assert tuples(lake.index.load().stored_postings.select("chunk_id").distinct()) == [("T-2-c0",)]
 
 
 def test_gold_skips_null_texts_and_reports_ambiguous_rows(spark, lake):
@@ -74,17 +119,17 @@ def test_a_bronze_of_another_schema_stops_the_load_before_silver(spark, lake, tm
     assert not lake.silver.exists()
 
 
-def test_an_interrupted_load_resumes_without_doubling_or_miscounting(any_lake, tmp_path, monkeypatch):
+def test_an_interrupted_load_resumes_without_doubling_or_miscounting(lake, tmp_path, monkeypatch):
     landing = tmp_path / "landing"
     write_lines(landing / "batch_no=2" / "a.jsonl", ticket(1, body="a"), ticket(2, body="b"))
-    lakehouse.load_new_batches(any_lake, str(landing))
+    lakehouse.load_new_batches(lake, str(landing))
     write_lines(landing / "batch_no=10" / "a.jsonl", ticket(1, body="a"), ticket(2, body="old"))
     write_lines(landing / "batch_no=10" / "b.jsonl", ticket(2, body="c"), ticket(3, body="d"))
     fail_once(monkeypatch, RecordLog, "add")
     with pytest.raises(OSError):
-        lakehouse.load_new_batches(any_lake, str(landing))
-    assert tuples(lakehouse.load_new_batches(any_lake, str(landing))) == [(2, 2, 2, 0, 0, 2, 2), (10, 4, 1, 1, 1, 6, 3)]
-    assert bodies(any_lake.silver) == [("T-1", "a"), ("T-2", "c"), ("T-3", "d")]
+        lakehouse.load_new_batches(lake, str(landing))
+    assert tuples(lakehouse.load_new_batches(lake, str(landing))) == [(2, 2, 2, 0, 0, 2, 2), (10, 4, 1, 1, 1, 6, 3)]
+    assert bodies(lake.silver) == [("T-1", "a"), ("T-2", "c"), ("T-3", "d")]
 
 
 def test_catalog_tables_are_created_and_then_merged_by_their_format(spark, tmp_path):

@@ -34,6 +34,7 @@ QUERIES_AND_SQL = [
     (zones.load_bronze_strict, zones_sql.STRICT_LOAD),
     (zones.upsert_silver, zones_sql.MERGED_SILVER),
     (zones.upsert_gold, zones_sql.MERGED_GOLD),
+    (zones.erase_customer, zones_sql.ERASED_ROWS),
     (zones.quality_gate, zones_sql.QUALITY_REPORT),
     (zones.silver_quarantine, zones_sql.QUARANTINED_ROWS),
     (zones.check_created_at, zones_sql.DATE_CHECKS),

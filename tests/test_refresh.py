@@ -12,10 +12,16 @@ from ticketlake import schema
 from ticketlake.models.offline import HashedTokens
 from ticketlake.operators import runs
 from ticketlake.operators.quality import QualityGateError
+from ticketlake.plans import intake
+from ticketlake.plans.lake import dead_letter_table
 from ticketlake.plans.refresh import Refresh, RefreshFailed
 from ticketlake.sources import files
 
 
+def exported(lake):
+    return tuples(files.read_json_lines(lake.spark, lake.gold_export, schema.GOLD))
+
+
 def stage_runs(lake):
     in_order = runs.pair_events(lake.events.read()).sort("started_at")
     return [(run["job_name"], run["status"]) for run in records(in_order)]
@@ -24,7 +30,7 @@ def stage_runs(lake):
 def test_a_failed_gate_keeps_the_merge_but_protects_gold_its_export_and_the_index(spark, lake, topic):
     send(topic, {1: ticket(1), 2: "junk"})
     Refresh(lake, topic, HashedTokens, retries=0).run()
-    protected = (lake.gold.parts(), files.latest_output(spark, lake.gold_export), lake.index.chunks.parts())
+    protected = (lake.gold.parts(), exported(lake), lake.index.chunks.parts())
 
     lake.silver.append(arrivals(spark, ticket(9, body=None)).drop("arrival_no"))
     send(topic, {3: ticket(2)})
@@ -37,7 +43,7 @@ def test_a_failed_gate_keeps_the_merge_but_protects_gold_its_export_and_the_inde
         ("FAIL", 2, 3),
         *[("SKIPPED", 1, 1)] * 2,
     ]
-    assert (lake.gold.parts(), files.latest_output(spark, lake.gold_export), lake.index.chunks.parts()) == protected
+    assert (lake.gold.parts(), exported(lake), lake.index.chunks.parts()) == protected
     completed = [(stage, "COMPLETE") for stage in schema.STAGES]
     assert stage_runs(lake) == [*completed, *completed[:2], (schema.SILVER_STAGE, "FAIL")]
 
@@ -53,10 +59,24 @@ def test_a_retried_task_stores_nothing_twice_and_leaves_finished_tasks_alone(spa
         (1, "COMPLETE", 1),
     ]
     assert stage_runs(lake) == [(attempt.stage, attempt.status) for attempt in attempts]
-    assert tuples(files.read_json_lines(spark, lake.gold_export, schema.GOLD)) == tuples(lake.gold.read())
+    assert exported(lake) == tuples(lake.gold.read())
     assert tuples(lake.index.chunks.read().select("text")) == [("Router - Bug. New.",)]
 
 
+def test_a_replayed_dead_letter_never_undoes_a_newer_version(spark, lake, topic, tmp_path):
+    dead_letters = dead_letter_table(spark, str(tmp_path / "rejects"))
+    refresh = Refresh(lake, topic, HashedTokens, retries=0, dead_letters=dead_letters)
+    old, mended = ticket(1, body="OLD", category="Refund"), ticket(2, body="MENDED", category="Refund")
+    send(topic, {1: old, 2: ticket(1, body="NEW"), 3: ticket(2, body="EARLY"), 4: mended})
+    refresh.run()
+    assert (dead_letters.count(), lake.dead_letters.exists()) == (2, False)
+    intake.replay_dead_letters(dead_letters, lake.landing)
+    refresh.run()
+    assert (lake.bronze.count(), tuples(lake.silver.read().select("body"))) == (4, [("MENDED",), ("NEW",)])
+    texts = [("Router - Bug. MENDED",), ("Router - Bug. NEW",)]
+    assert tuples(lake.gold.read().select("document_text")) == tuples(lake.index.chunks.read().select("text")) == texts
+
+
 def test_a_task_that_keeps_failing_waits_between_attempts_and_gives_up(lake, monkeypatch):
     class Unreachable:
         def stream(self, batch_limit):

@@ -1,4 +1,4 @@
-"""Stored tables: whole writes or none, repeatable batches, and merging by key."""
+"""Stored tables: whole writes or none, repeatable batches, and the latest version by key."""
 
 import shutil
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support.compare import tuples
 from ticketlake.session import small_frame
-from ticketlake.sources.tables import KeyedTable, SchemaMismatch, Table
+from ticketlake.sources.tables import SchemaMismatch, Table, VersionedTable
 
 ROW = "id string, version int, note string"
 
@@ -90,20 +90,11 @@ def test_a_reader_keeps_its_place_when_superseded_folders_go(spark, path, rows,
     assert source.unread_by(reader, "source") == (source.parts()[1:], "source-2")
 
 
-@pytest.mark.parametrize("max_parts", [2, 32])
-def test_later_rows_displace_all_rows_of_their_key_but_never_a_null_key(spark, path, rows, max_parts):
-    table = KeyedTable(spark, path, ROW, ["id"], max_parts=max_parts)
-    table.append(rows(("x", 9, "a"), ("x", 9, "b"), ("y", 9, "c"), (None, 9, "d")))
-    table.append(rows(("x", 1, "e"), ("z", 1, "f"), (None, 1, "g")))
-    table.append(rows(("z", 0, "h"), ("z", 0, "i")))
-    assert (table.count(), "".join(note for (note,) in tuples(table.read().select("note")))) == (6, "cdeghi")
-
-
-@pytest.mark.parametrize("max_parts", [2, 32])
-def test_the_greatest_version_stays_in_whatever_order_batches_come(spark, path, rows, max_parts):
-    table = KeyedTable(spark, path, ROW, ["id"], "version", max_parts)
+def test_the_greatest_version_stays_in_whatever_order_batches_come(spark, path, rows):
+    table = VersionedTable(spark, path, ROW, ["id"], "version")
     table.append(rows(("x", 5, "a"), ("y", None, "b"), ("z", 1, "c")), "first")
     table.append(rows(("x", 4, "d"), ("y", 3, "e")), "second")
     for _ in range(2):
         table.append(rows(("y", 2, "f"), ("z", 1, "c")), "third")
     assert tuples(table.read()) == [("x", 5, "a"), ("y", 3, "e"), ("z", 1, "c")]
+    assert table.replace(table.read()) == table.count() == 3

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ticketlake.partitioning import skew_join, top_k
-from ticketlake.schema import TICKET_FIELDS
+from ticketlake.schema import GOLD_FIELDS, TICKET_FIELDS
 
 
 def clean(tickets: DataFrame) -> DataFrame:
@@ -41,17 +41,29 @@ def gold_rows(silver: DataFrame, left_out: Observation | None = None) -> DataFra
 
     Rows with a null or repeated id are ambiguous; ``left_out`` observes their number as ``rows``.
     """
-    marked = skew_join(silver, _copies(silver).where("copies > 1"), "ticket_id", "left")
-    ambiguous = F.expr("ticket_id IS NULL OR copies IS NOT NULL")
+    any_row = F.first(F.struct(*TICKET_FIELDS[1:])).alias("row")
+    by_id = silver.groupBy("ticket_id").agg(F.expr("count(*) AS copies"), any_row)
+    ambiguous = "ticket_id IS NULL OR copies > 1"
     if left_out:
-        marked = marked.observe(left_out, F.count_if(ambiguous).alias("rows"))
-    return gold_documents(marked.where(~ambiguous))
+        by_id = by_id.observe(left_out, F.expr(f"coalesce(sum(IF({ambiguous}, copies, 0)), 0) AS rows"))
+    return gold_documents(by_id.where(f"NOT ({ambiguous})").select("ticket_id", "row.*"))
 
 
 def merged_gold(gold: DataFrame, silver: DataFrame, left_out: Observation | None = None) -> DataFrame:
-    """``gold`` after each of the :func:`gold_rows` has replaced the row with its id or been added."""
-    kept = skew_join(gold, _copies(silver).where("copies = 1"), "ticket_id", "left_anti")
-    return kept.unionByName(gold_rows(silver, left_out))
+    """``gold`` after each of the :func:`gold_rows` has replaced the row with its id or been added.
+
+    Ids are unique on both sides of the join, so each table is scanned and shuffled once and no key can be hot.
+    """
+    fields = f"struct({', '.join(GOLD_FIELDS[1:])})"
+    new = gold_rows(silver, left_out).selectExpr("ticket_id", f"{fields} AS new")
+    both = gold.selectExpr("ticket_id", f"{fields} AS old").join(new, "ticket_id", "full")
+    return both.selectExpr("ticket_id", "coalesce(new, old) AS row").select("ticket_id", "row.*")
+
+
+def without_outdated(tickets: DataFrame, landed: DataFrame) -> DataFrame:
+    """``tickets`` but for those of which ``landed`` holds a version with a greater ``msg_offset``."""
+    newest = landed.groupBy("ticket_id").agg(F.max("msg_offset").alias("_newest"))
+    return skew_join(tickets, newest, "ticket_id", "left").where("(msg_offset < _newest) IS NOT TRUE").drop("_newest")
 
 
 def upsert(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> DataFrame:
@@ -73,7 +85,3 @@ def upsert(target: DataFrame, source: DataFrame, key: str = "ticket_id") -> Data
     )
     inserted = source.join(target.select(key).distinct(), key, "left_anti")
     return existing.unionByName(inserted.withColumn("action", F.lit("inserted")))
-
-
-def _copies(silver: DataFrame) -> DataFrame:
-    return silver.groupBy("ticket_id").agg(F.expr("count(*) AS copies"))

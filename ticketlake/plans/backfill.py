@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from ticketlake.operators import chunking, preparation, validation, zones
+from ticketlake.models.inference import EmbeddingModel
+from ticketlake.operators import preparation
 from ticketlake.partitioning import spread
-from ticketlake.plans import intake, lakehouse, refresh
+from ticketlake.plans import intake, lakehouse
 from ticketlake.plans.lake import Lake
-from ticketlake.schema import TICKET_FIELDS
-from ticketlake.session import materialize_and_measure, run_together, small_frame
-from ticketlake.sources.topics import Topic, encode_tickets
+from ticketlake.session import run_together, small_frame
+from ticketlake.sources import files
+from ticketlake.sources.topics import Topic
 from ticketlake.streaming.ingest import ingest
 from ticketlake.streaming.runner import StreamRun
 
@@ -19,34 +21,33 @@ from ticketlake.streaming.runner import StreamRun
 def export_to_gold(lake: Lake, export: str, prepared: str, topic: Topic) -> None:
     """Prepare the CSV files at ``export`` into ``prepared``, publish, validate, land and merge them."""
     intake.prepare_export(lake.spark, export, prepared)
+    _prepared_to_gold(lake, prepared, topic)
+
+
+def funnel(
+    lake: Lake, export: DataFrame, prepared: str, topic: Topic, load_model: Callable[[], EmbeddingModel]
+) -> DataFrame:
+    """Carry ``export`` into the index of an empty lake, and count the rows that each stage's store then holds."""
+    files.write_json_lines(preparation.prepare(spread(export)), prepared)
+    _prepared_to_gold(lake, prepared, topic)
+    lakehouse.export_gold(lake.gold, lake.gold_export)
+    lake.index.rebuild_from_export(lake.gold_export, load_model)
+    stages = {
+        "exported": export,
+        "prepared": intake.read_prepared(lake.spark, prepared),
+        "dead_letter": lake.dead_letters.read(),
+        "landing": lake.landing.read(),
+        "bronze": lake.bronze.read(),
+        "silver": lake.silver.read(),
+        "gold": lake.gold.read(),
+        "indexed": lake.index.chunks.read(),
+    }
+    counts = run_together(lake.spark, *(rows.count for rows in stages.values()))
+    rows = [(number, *stage) for number, stage in enumerate(zip(stages, counts, strict=True), 1)]
+    return small_frame(lake.spark, rows, "stage_no int, stage string, row_count bigint")
+
+
+def _prepared_to_gold(lake: Lake, prepared: str, topic: Topic) -> None:
     intake.publish_files(prepared, topic)
     ingest(topic.stream(), lake.landing, lake.dead_letters, StreamRun(lake.checkpoint("ingest")))
-    refresh.load_landed_bronze(lake)
-    refresh.merge_landed_silver(lake)
-    lakehouse.promote_silver(lake)
-
-
-def funnel(export: DataFrame) -> DataFrame:
-    """How many rows each stage would hold after a backfill into an empty lake. No zone is written."""
-    messages = encode_tickets(preparation.prepare(spread(export))).withColumnRenamed("row_no", "msg_offset")
-    verdicts, tally = materialize_and_measure(
-        validation.validate(messages).select(*TICKET_FIELDS, "msg_offset", "error"),
-        prepared=F.count("*"),
-        rejected=F.count("error"),
-    )
-    landed = tally["prepared"] - tally["rejected"]
-    silver = zones.silver_rows(validation.valid_tickets(verdicts), "msg_offset")
-    chunks = chunking.passages_of(zones.gold_documents(silver))
-    exported, tickets, indexed = run_together(export.sparkSession, export.count, silver.count, chunks.count)
-    counts = {
-        "exported": exported,
-        "prepared": tally["prepared"],
-        "dead_letter": tally["rejected"],
-        "landing": landed,
-        "bronze": landed,
-        "silver": tickets,
-        "gold": tickets,
-        "indexed": indexed,
-    }
-    rows = [(number, *stage) for number, stage in enumerate(counts.items(), 1)]
-    return small_frame(export.sparkSession, rows, "stage_no int, stage string, row_count bigint")
+    lakehouse.load_deliveries(lake, lake.landing)

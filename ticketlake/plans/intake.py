@@ -12,6 +12,9 @@ from ticketlake.sources import files
 from ticketlake.sources.tables import Table
 from ticketlake.sources.topics import Topic, encode_tickets
 
+# How the label of a delivery of repaired tickets starts.
+REPLAY = "replay"
+
 
 def prepare_export(
     spark: SparkSession, source: str, destination: str, max_rows: int | None = None, as_arrays: bool = False
@@ -24,7 +27,7 @@ def prepare_export(
     if as_arrays:
         files.write_ticket_arrays(tickets, destination)
     else:
-        files.write_json_lines(tickets, destination)
+        files.write_json_lines(tickets, destination, with_nulls=True)
 
 
 def read_prepared(spark: SparkSession, source: str, as_arrays: bool = False) -> DataFrame:
@@ -45,7 +48,7 @@ def replay_dead_letters(dead_letters: Table, landing: Table) -> DataFrame:
     A message that was delivered twice is replayed once. Returns each one's new verdict.
     """
     parts = dead_letters.parts()
-    label = f"replay-{parts[-1].number if parts else 0}"
+    label = f"{REPLAY}-{parts[-1].number if parts else 0}"
     verdicts = materialize(validation.repair(dead_letters.read().dropDuplicates(["msg_offset"])))
     # Landing comes first: if the job dies between the writes, the label keeps a rerun from landing twice.
     landing.append(validation.valid_tickets(verdicts), label)

@@ -1,42 +1,51 @@
-"""The stores of one deployment, laid out under one root folder."""
+"""The stores of one deployment."""
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import SparkSession
 
 from ticketlake import schema
 from ticketlake.plans.indexing import StoredIndex
 from ticketlake.sources.logs import RecordLog, StageLog
-from ticketlake.sources.tables import REWRITE_ROWS, KeyedTable, Table
+from ticketlake.sources.tables import Table
 
 LOAD_RECORD = (
     "batch_no int, appended bigint, inserted bigint, updated bigint, unchanged bigint, "
     "bronze_rows bigint, gold_rows bigint"
 )
+STORES = (
+    *("landing", "dead_letters", "bronze", "silver", "quarantine", "gold", "gold_export", "index"),
+    *("stage_events", "loads", "erasures"),
+)
 
 
 class Lake:
     """Every store is created by its first write. ``namespace`` names the deployment in stage events.
 
-    A merge writes silver or gold anew while they have at most ``rewrite_rows``, and beyond that stores
-    only the tickets that it touches.
+    A store lies in the folder of its name under ``root``, unless ``locations`` gives it another.
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, namespace: str = "default", rewrite_rows: int = REWRITE_ROWS
+        self, spark: SparkSession, root: str, namespace: str = "default", locations: Mapping[str, str] | None = None
     ) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
-        self.landing = Table(spark, f"{self.root}/landing", schema.LANDED_TICKET, "json")
-        self.dead_letters = Table(spark, f"{self.root}/dead_letters", schema.DEAD_LETTER, "json")
-        self.bronze = Table(spark, f"{self.root}/bronze", schema.TICKET)
-        self.silver = KeyedTable(spark, f"{self.root}/silver", schema.TICKET, ["ticket_id"], rewrite_rows=rewrite_rows)
-        self.quarantine = Table(spark, f"{self.root}/quarantine", f"{schema.TICKET}, reasons array<string>")
-        self.gold = KeyedTable(spark, f"{self.root}/gold", schema.GOLD, ["ticket_id"], rewrite_rows=rewrite_rows)
-        self.gold_export = f"{self.root}/gold_export"
-        self.index = StoredIndex(spark, f"{self.root}/index")
-        self.events = StageLog(spark, f"{self.root}/stage_events", namespace)
-        self.loads = RecordLog(spark, f"{self.root}/loads", LOAD_RECORD)
+        at = {name: f"{self.root}/{name}" for name in STORES} | dict(locations or {})
+        if unknown := at.keys() - STORES:
+            raise ValueError(f"a lake has no store named {', '.join(sorted(unknown))}")
+        self.landing = landing_table(spark, at["landing"])
+        self.dead_letters = dead_letter_table(spark, at["dead_letters"])
+        self.bronze = Table(spark, at["bronze"], schema.TICKET)
+        self.silver = Table(spark, at["silver"], schema.TICKET)
+        self.quarantine = Table(spark, at["quarantine"], f"{schema.TICKET}, reasons array<string>")
+        self.gold = Table(spark, at["gold"], schema.GOLD)
+        self.gold_export = at["gold_export"]
+        self.index = StoredIndex(spark, at["index"])
+        self.events = StageLog(spark, at["stage_events"], namespace)
+        self.loads = RecordLog(spark, at["loads"], LOAD_RECORD)
+        self.erasures = Table(spark, at["erasures"], "customer string, ticket_id string")
 
     def checkpoint(self, job: str) -> str:
         """Where the stream of ``job`` keeps its progress."""
@@ -45,5 +54,15 @@ class Lake:
     def superseded(self) -> list[str]:
         """The folders of replaced versions. The jobs delete nothing, so a retention job must clear these."""
         index = (self.index.chunks, self.index.keywords.terms, self.index.keywords.postings)
-        tables = (self.dead_letters, self.silver, self.gold, Table(self.spark, self.gold_export), *index)
+        tables = (self.dead_letters, self.bronze, self.silver, self.gold, self.erasures, *index)
         return [folder for table in tables for folder in table.superseded()]
+
+
+def landing_table(spark: SparkSession, path: str) -> Table:
+    """Valid tickets as JSON lines, in one numbered folder for each delivery."""
+    return Table(spark, path, schema.LANDED_TICKET, "json")
+
+
+def dead_letter_table(spark: SparkSession, path: str) -> Table:
+    """Rejected messages as JSON lines, whole and with their errors."""
+    return Table(spark, path, schema.DEAD_LETTER, "json")

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -12,15 +15,19 @@ from pyspark.sql.streaming import StreamingQuery
 from ticketlake import storage
 from ticketlake.operators import message_reports, quality, zone_reports, zones
 from ticketlake.operators.validation import landing_tickets
-from ticketlake.plans.lake import Lake
+from ticketlake.plans.lake import Lake, landing_table
 from ticketlake.schema import TICKET_FIELDS
 from ticketlake.session import cached, materialize, reusable
 from ticketlake.sources import files
-from ticketlake.sources.tables import KeyedTable, Table
+from ticketlake.sources.tables import PART_FOLDER, Part, Table
 from ticketlake.streaming.runner import StreamRun
 
 log = logging.getLogger(__name__)
 
+# Bronze and silver note under this name, in the labels of their writes, how far into the landing zone they have read.
+LANDING = "landing"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 @dataclass(frozen=True)
 class SilverMerge:
@@ -47,7 +54,7 @@ def append_bronze(bronze: Table, tickets: DataFrame, label: str = "") -> int:
     return appended
 
 
-def merge_silver(silver: KeyedTable, tickets: DataFrame, order: str, label: str = "") -> SilverMerge:
+def merge_silver(silver: Table, tickets: DataFrame, order: str, label: str = "") -> SilverMerge:
     """Merge the cleaned latest version of each ticket, by ``order``, creating the table if it is absent."""
     merged = zones.upsert(silver.read(before=label), reusable(zones.silver_rows(tickets, order)))
     actions = Observation()
@@ -55,27 +62,19 @@ def merge_silver(silver: KeyedTable, tickets: DataFrame, order: str, label: str
         F.expr(f"count_if(action = '{action}' AND ticket_id IS NOT NULL) AS {action}")
         for action in ("inserted", "updated", "unchanged")
     ]
-    if silver.is_large():
-        touched = materialize(merged.where("action != 'kept'").observe(actions, *counts))
-        silver.append(touched.drop("action"), label)
-    else:
-        silver.replace(merged.observe(actions, *counts).drop("action"), label)
+    silver.replace(merged.observe(actions, *counts).drop("action"), label)
     outcome = SilverMerge(**actions.get)
     log.info("merged into %s: %s", silver.path, outcome)
     return outcome
 
 
-def merge_gold(gold: KeyedTable, silver: DataFrame, label: str = "", changes_only: bool = False) -> int:
+def merge_gold(gold: Table, silver: DataFrame) -> int:
     """Merge a document for each ``silver`` ticket, creating the table if it is absent.
 
-    Rows with a null or repeated id are ambiguous and left out; their number is returned. If ``silver``
-    holds recent ``changes_only``, they are appended instead of writing gold anew.
+    Rows with a null or repeated id are ambiguous and left out; their number is returned.
     """
     left_out = Observation()
-    if changes_only:
-        gold.append(materialize(zones.gold_rows(silver, left_out)), label)
-    else:
-        gold.replace(zones.merged_gold(gold.read(), silver, left_out), label)
+    gold.replace(zones.merged_gold(gold.read(), silver, left_out))
     ambiguous = left_out.get["rows"]
     if ambiguous:
         log.warning("left %d silver rows with a null or repeated id out of %s", ambiguous, gold.path)
@@ -83,11 +82,13 @@ def merge_gold(gold: KeyedTable, silver: DataFrame, label: str = "", changes_onl
 
 
 def promote_silver(lake: Lake) -> int:
-    """Merge silver into gold: all of it, or only its latest batches where a large gold has all the rest."""
-    unread, label = lake.silver.unread_by(lake.gold, "silver")
-    if lake.gold.is_large() and not any(part.replaces for part in unread):
-        return merge_gold(lake.gold, lake.silver.read_parts(unread), label, changes_only=True)
-    return merge_gold(lake.gold, lake.silver.read(), label)
+    """Merge all of silver into gold, touched or not."""
+    return merge_gold(lake.gold, lake.silver.read())
+
+
+def export_gold(gold: Table, folder: str) -> None:
+    """Hand gold to other programs as JSON-lines files directly in ``folder``, in place of the earlier export."""
+    files.write_json_lines(gold.read(), folder)
 
 
 def load_lines(lake: Lake, lines: DataFrame, label: str = "") -> Load:
@@ -99,14 +100,63 @@ def load_lines(lake: Lake, lines: DataFrame, label: str = "") -> Load:
 
 
 def load_landing(lake: Lake, landing: str) -> Load:
-    """Load every JSON-lines file at ``landing``, in the order of their names."""
+    """Take the landing zone at ``landing`` through bronze, silver and gold, with no quality gate.
+
+    Of the numbered deliveries that the ingest leaves there, the finished ones are loaded, each once. Any other
+    folder of JSON-lines files is loaded whole, in the order of their names.
+    """
+    deliveries = landing_table(lake.spark, landing)
+    if deliveries.exists():
+        return load_deliveries(lake, deliveries)
     return load_lines(lake, files.read_landing_lines(lake.spark, landing))
 
 
-def follow_landing(lake: Lake, landing: str, run: StreamRun) -> StreamingQuery:
-    """Load the JSON-lines files that are new at ``landing``, each of them once."""
-    text = lake.spark.readStream.text(landing).select("*", "_metadata")
-    return run.start(text, lambda batch, label: load_lines(lake, files.positioned_lines(batch), label))
+def load_deliveries(lake: Lake, landing: Table, up_to: float = math.inf) -> Load:
+    """Load the finished deliveries, numbered ``up_to`` at most, that the zones have not taken in yet.
+
+    A ticket's greatest ``msg_offset`` wins, whichever load brought it. Among lines without one, the later delivery
+    and then the later line wins. So it does not matter whether deliveries are loaded singly or together.
+    """
+
+    def unread(zone: Table) -> list[Part]:
+        return [part for part in landing.unread_by(zone, LANDING)[0] if part.number <= up_to]
+
+    appended, silver = 0, SilverMerge(0, 0, 0)
+    if due := unread(lake.bronze):
+        appended = append_bronze(lake.bronze, _delivered(lake, due), f"{LANDING}-{due[-1].number}")
+    if due := unread(lake.silver):
+        tickets = _delivered(lake, due)
+        if earlier := [part for part in landing.parts() if part.number < due[0].number]:
+            tickets = zones.without_outdated(tickets, landing.read_parts(earlier))
+        silver = merge_silver(lake.silver, tickets, "version", f"{LANDING}-{due[-1].number}")
+    return Load(appended, silver, promote_silver(lake))
+
+
+def follow_landing(lake: Lake, landing: str, run: StreamRun, files_per_batch: int = 1_000) -> StreamingQuery:
+    """Load what is new at ``landing``, each file once, in batches of ``files_per_batch``.
+
+    A numbered delivery is never cut: it is loaded whole, in its turn, by the batch that first sees one of its files.
+    Loose files have no stated order, so they go by the time when they were written and then by name.
+    """
+
+    def load(arrived: DataFrame, label: str) -> None:
+        found = {path: re.search(PART_FOLDER, path) for (path,) in arrived.collect()}
+        if numbers := [int(folder[2]) for folder in found.values() if folder]:
+            load_deliveries(lake, landing_table(lake.spark, landing), up_to=max(numbers))
+        if loose := [storage.literal(path) for path, folder in found.items() if not folder]:
+            by_time = F.struct("_metadata.file_modification_time", "position")
+            load_lines(lake, files.read_landing_lines(lake.spark, loose).withColumn("position", by_time), label)
+
+    listing = lake.spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+    arrivals = listing.load(landing, recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch)
+    return run.start(arrivals.select("path"), load)
+
+
+def _delivered(lake: Lake, deliveries: Sequence[Part]) -> DataFrame:
+    lines = files.read_landing_lines(lake.spark, [part.path for part in deliveries])
+    offset = "try_cast(get_json_object(line_text, '$.msg_offset') AS bigint) AS msg_offset"
+    tickets = landing_tickets(lines).selectExpr(*TICKET_FIELDS, offset, "position")
+    return tickets.withColumn("version", F.struct("msg_offset", "position"))
 
 
 def load_new_batches(lake: Lake, landing: str) -> DataFrame:

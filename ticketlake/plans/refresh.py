@@ -14,13 +14,13 @@ from typing import NamedTuple
 
 from ticketlake import schema
 from ticketlake.models.inference import EmbeddingModel
-from ticketlake.operators import quality
+from ticketlake.operators import quality, zones
 from ticketlake.plans import lakehouse
+from ticketlake.plans.intake import REPLAY
 from ticketlake.plans.lake import Lake
 from ticketlake.session import scratch
-from ticketlake.sources import files
 from ticketlake.sources.tables import Table
-from ticketlake.sources.topics import Topic
+from ticketlake.sources.topics import KafkaTopic, Topic
 from ticketlake.streaming.ingest import ingest
 from ticketlake.streaming.runner import StreamRun
 
@@ -55,23 +55,32 @@ class _Stage(NamedTuple):
 
 def load_landed_bronze(lake: Lake) -> None:
     """Append to bronze what the ingest has landed since bronze was last loaded."""
-    unread, label = lake.landing.unread_by(lake.bronze, "landing")
+    unread, label = lake.landing.unread_by(lake.bronze, lakehouse.LANDING)
     if unread:
         lakehouse.append_bronze(lake.bronze, lake.landing.read_parts(unread), label)
 
 
 def merge_landed_silver(lake: Lake) -> None:
-    """Merge into silver what the ingest has landed since silver was last merged."""
-    unread, label = lake.landing.unread_by(lake.silver, "landing")
-    if unread:
-        lakehouse.merge_silver(lake.silver, lake.landing.read_parts(unread), "msg_offset", label)
+    """Merge into silver what has landed since silver was last merged.
+
+    A repaired dead letter may be much older than the ticket's current version, and is then left out.
+    """
+    unread, label = lake.landing.unread_by(lake.silver, lakehouse.LANDING)
+    if not unread:
+        return
+    repairs = [part for part in unread if part.label.startswith(REPLAY)]
+    tickets = lake.landing.read_parts([part for part in unread if part not in repairs])
+    if repairs:
+        tickets = tickets.unionByName(zones.without_outdated(lake.landing.read_parts(repairs), lake.landing.read()))
+    lakehouse.merge_silver(lake.silver, tickets, "msg_offset", label)
 
 
 @dataclass(frozen=True)
 class Refresh:
     """One refresh of ``lake`` from ``topic``. A failed task starts again up to ``retries`` times.
 
-    With ``reuse_vectors`` only new texts are embedded, so the model must be the one that built the index.
+    With ``reuse_vectors`` only new texts are embedded, so the model must be the one that built the index. With
+    ``store_postings`` later searches need not read the texts. Rejects go to ``dead_letters``, by default the lake's.
     """
 
     lake: Lake
@@ -81,6 +90,8 @@ class Refresh:
     retry_delay_seconds: float = 120
     batch_limit: int | None = None
     reuse_vectors: bool = False
+    store_postings: bool = False
+    dead_letters: Table | KafkaTopic | None = None
 
     def run(self) -> list[Attempt]:
         """Run all stages and return their attempts, or raise :class:`RefreshFailed`."""
@@ -129,7 +140,8 @@ class Refresh:
 
     def _ingest(self) -> None:
         run = StreamRun(self.lake.checkpoint("ingest"))
-        ingest(self.topic.stream(self.batch_limit), self.lake.landing, self.lake.dead_letters, run)
+        dead_letters = self.dead_letters or self.lake.dead_letters
+        ingest(self.topic.stream(self.batch_limit), self.lake.landing, dead_letters, run)
 
     def _merge_and_check_silver(self) -> None:
         """The gate follows the commit: it protects gold and the index, and does not undo the merge."""
@@ -138,10 +150,12 @@ class Refresh:
 
     def _merge_and_export_gold(self) -> None:
         lakehouse.promote_silver(self.lake)
-        files.write_json_lines(self.lake.gold.read(), self.lake.gold_export)
+        lakehouse.export_gold(self.lake.gold, self.lake.gold_export)
 
     def _rebuild_index(self) -> None:
         if self.reuse_vectors:
             self.lake.index.update(self.lake.gold.read(), self.load_model)
         else:
             self.lake.index.rebuild_from_export(self.lake.gold_export, self.load_model)
+        if self.store_postings:
+            self.lake.index.add_postings()

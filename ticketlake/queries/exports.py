@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.learning import category
+from ticketlake.models.offline import HashedTokens
 from ticketlake.operators import preparation
 from ticketlake.partitioning import MEDIUM_WORK, spread
 from ticketlake.plans import backfill
+from ticketlake.queries.inputs import working_lake
 from ticketlake.session import work_folder
 from ticketlake.sources.datasets import read_dataset
 from ticketlake.sources.tables import Table
+from ticketlake.sources.topics import FolderTopic
 
 
 def normalize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +38,8 @@ def export_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the export's rows survive each stage on the way to the search index."""
-    return backfill.funnel(read_dataset(spark, data_dir, "ticket_export"))
+    export, topic = read_dataset(spark, data_dir, "ticket_export"), FolderTopic(spark, work_folder(spark, "topic"))
+    return backfill.funnel(working_lake(spark, data_dir), export, work_folder(spark, "prepared"), topic, HashedTokens)
 
 
 def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:

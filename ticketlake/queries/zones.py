@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.operators import quality, zone_reports, zones
-from ticketlake.plans import lakehouse
+from ticketlake.plans import erasure, lakehouse
 from ticketlake.queries.inputs import working_lake
 from ticketlake.session import work_folder
 from ticketlake.sources.datasets import read_dataset
@@ -32,6 +32,12 @@ def upsert_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.read()
 
 
+def erase_customer(spark: SparkSession, data_dir: str, customer: str = "Quillomar Freight Desk") -> DataFrame:
+    """Take one customer's tickets out of bronze, silver, gold and the index, and count what each store lost."""
+    lake = working_lake(spark, data_dir, "bronze_tickets", "silver_tickets", "gold_tickets", "passages")
+    return erasure.erase_customer(lake, customer)
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver's four expectations with their offending rows, and whether the gate would let it pass."""
     return quality.report(read_dataset(spark, data_dir, "silver_tickets"))

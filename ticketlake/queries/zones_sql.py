@@ -140,3 +140,16 @@ MONTHLY_VOLUME = f"""
            first(customer ORDER BY filings DESC, customer) FILTER (customer IS NOT NULL) AS top_customer,
            coalesce(max(filings) FILTER (customer IS NOT NULL), 0) AS top_customer_tickets
     FROM filed GROUP BY month, category"""
+
+ERASED_ROWS = """
+    WITH stored AS (
+        SELECT 'bronze' AS store, ticket_id, customer FROM bronze_tickets
+        UNION ALL SELECT 'silver', ticket_id, customer FROM silver_tickets
+        UNION ALL SELECT 'gold', ticket_id, customer FROM gold_tickets
+        UNION ALL SELECT 'index', ticket_id, NULL FROM passages),
+    named AS (SELECT store, nullif(ticket_id, '') AS id, customer = 'Quillomar Freight Desk' AS theirs FROM stored),
+    judged AS (SELECT store, id, (theirs OR id IN (SELECT id FROM named WHERE theirs)) IS TRUE AS goes FROM named)
+    SELECT store, count(goes) AS rows_before, count(*) FILTER (NOT goes) AS rows_after,
+           count(DISTINCT id) FILTER (goes) AS tickets_erased
+    FROM (VALUES ('bronze'), ('silver'), ('gold'), ('index')) AS stores(store) LEFT JOIN judged USING (store)
+    GROUP BY store"""

@@ -1,23 +1,29 @@
 """The file formats at the edges of the lake: CSV exports, JSON arrays and JSON lines.
 
-Output replaces earlier output the way a table's does, in a new sub-folder, so a failed write loses
-nothing. The JSON readers take such a location as well as a plain folder of files.
+Output lies directly in the folder that the caller names, where any program can read it.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from ticketlake import schema
+from ticketlake import schema, storage
 from ticketlake.session import small_frame
 from ticketlake.sources.tables import Table
 
 # monotonically_increasing_id() counts a task's rows in this many low bits.
 _ROW_BITS = 33
 _WITH_NULLS = {"ignoreNullFields": "false"}
+_OUTPUT_NAME = "tickets-{}.json"
+# Spark names a file by its task and its place among that task's files.
+_DRAFT_NAME = re.compile(r"part-(\d+)-[^/]*-c(\d+)\.[^/]*$")
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -27,59 +33,96 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
     export as many files. If the export has no ``row_no`` column, rows are numbered in file order.
     """
     # Left at its default, the second option would swallow NUL characters in quoted cells.
-    doubled_quotes = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-    export = spark.read.csv(path, header=True, multiLine=True, enforceSchema=False, **doubled_quotes)
+    options = {"escape": '"', "charToEscapeQuoteEscaping": '"', "header": True, "multiLine": True}
+    groups = _by_line_end(spark, path).items()
+    scans = (spark.read.csv(paths, lineSep=line_end, enforceSchema=False, **options) for line_end, paths in groups)
+    export = reduce(DataFrame.unionByName, scans)
     if "row_no" in export.columns:
         return export.withColumn("row_no", F.col("row_no").cast("bigint"))
     return _numbered_in_file_order(export)
 
 
+def _by_line_end(spark: SparkSession, path: str) -> dict[str | None, list[str]]:
+    """The files at ``path`` whose header ends in CRLF, and the others.
+
+    Unless that line end is stated, Spark's parser turns it into a bare line feed inside quoted cells too.
+    """
+    lines = spark.read.text(path, lineSep="\n").where("_metadata.file_block_start = 0 AND value != ''")
+    ends = lines.selectExpr(
+        "_metadata.file_path", "monotonically_increasing_id() AS at", r"instr(value, '\r') = length(value) AS crlf"
+    )
+    groups = defaultdict(list)
+    for file, crlf in ends.groupBy("file_path").agg(F.min_by("crlf", "at")).collect():
+        groups["\r\n" if crlf else None].append(storage.literal(unquote(file)))
+    return groups or {None: [path]}
+
+
 def read_ticket_arrays(spark: SparkSession, path: str) -> DataFrame:
     """Read files that each hold one JSON array of tickets, with a ``row_no`` in file order."""
-    folder = latest_output(spark, path)
-    tickets = spark.read.json(folder, schema.TICKET, multiLine=True, encoding="UTF-8", mode="FAILFAST")
+    tickets = spark.read.json(path, schema.TICKET, multiLine=True, encoding="UTF-8", mode="FAILFAST")
     return _numbered_in_file_order(tickets)
 
 
-def write_ticket_arrays(tickets: DataFrame, path: str, rows_per_file: int = 50_000) -> None:
-    """Replace ``path`` with files that each hold one JSON array, in the order of a unique ``row_no``."""
-    fields = ", ".join(schema.TICKET_FIELDS)
+def write_ticket_arrays(
+    tickets: DataFrame, path: str, rows_per_file: int = 50_000, bytes_per_file: int = 32 << 20
+) -> None:
+    """Replace the output at ``path`` with files that each hold one JSON array, in the order of a unique ``row_no``.
+
+    A file exceeds ``bytes_per_file`` by one ticket at most.
+    """
+    encoded = tickets.select(
+        F.expr(f"row_no DIV {rows_per_file:d} AS run"),
+        "row_no",
+        F.to_json(F.struct(*schema.TICKET_FIELDS), _WITH_NULLS).alias("ticket"),
+    )
+    bytes_so_far = "sum(octet_length(ticket) + 1) OVER (PARTITION BY run ORDER BY row_no)"
     arrays = (
-        tickets.selectExpr(f"row_no DIV {rows_per_file:d} AS file_no", "row_no", f"struct({fields}) AS ticket")
-        .repartitionByRange("file_no")
-        .groupBy("file_no")
+        encoded.repartitionByRange("run")
+        .withColumn("file_no", F.expr(f"{bytes_so_far} DIV {bytes_per_file:d}"))
+        .groupBy("run", "file_no")
         .agg(F.expr("sort_array(collect_list(struct(row_no, ticket))).ticket AS tickets"))
-        .sortWithinPartitions("file_no")
-        .select(F.to_json("tickets", _WITH_NULLS))
+        .sortWithinPartitions("run", "file_no")
+        .selectExpr("'[' || array_join(tickets, ',') || ']'")
     )
-    Table(tickets.sparkSession, path, file_format="text", options={"maxRecordsPerFile": "1"}).replace(arrays)
+    _replace_output(tickets.sparkSession, arrays.write.format("text").option("maxRecordsPerFile", 1), path, "[]")
 
 
-def write_json_lines(rows: DataFrame, path: str) -> None:
-    """Replace ``path`` with UTF-8 JSON-lines files; a null is written as a JSON null."""
-    Table(rows.sparkSession, path, file_format="json", options=_WITH_NULLS).replace(rows)
+def write_json_lines(rows: DataFrame, path: str, with_nulls: bool = False) -> None:
+    """Replace the output at ``path`` with UTF-8 JSON-lines files. A null field is left out, unless ``with_nulls``."""
+    _replace_output(rows.sparkSession, rows.write.format("json").option("ignoreNullFields", not with_nulls), path, "")
 
 
 def read_json_lines(spark: SparkSession, path: str, row_schema: str) -> DataFrame:
     """Read every ``.json`` file of a folder, skipping blank lines. A damaged line fails the read."""
-    return spark.read.json(latest_output(spark, path), row_schema, pathGlobFilter="*.json", mode="FAILFAST")
+    return spark.read.json(path, row_schema, pathGlobFilter="*.json", mode="FAILFAST")
+
 
+def _replace_output(spark: SparkSession, writer: DataFrameWriter, path: str, no_rows: str) -> None:
+    """Write the numbered files of ``path`` anew; those beyond the new output are left holding ``no_rows``.
 
-def latest_output(spark: SparkSession, path: str) -> str:
-    """The folder of the files last written to ``path``, or ``path`` itself if others wrote there."""
-    parts = Table(spark, path).parts()
-    return parts[-1].path if parts else path
+    Spark's own overwrite would first wipe the whole folder. This way a failed job keeps the earlier output, and
+    whatever else lies in the folder is safe.
+    """
+    with storage.temporary_folder(spark, path, "_draft") as drafts:
+        writer.save(f"{drafts}/rows")
+        written = storage.find(spark, f"{drafts}/rows", "part-*")
+        written.sort(key=lambda name: [int(number) for number in _DRAFT_NAME.search(name).groups()])
+        for spare in range(len(written), len(storage.find(spark, path, _OUTPUT_NAME.format("[0-9]" * 8)))):
+            storage.write_text(spark, drafts, str(spare), no_rows)
+            written.append(f"{drafts}/{spare}")
+        for number, draft in enumerate(written):
+            storage.publish(spark, draft, f"{path}/{_OUTPUT_NAME.format(f'{number:08d}')}")
 
 
 def read_landing_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Read landing files as ``line_text`` and ``position``; folders named ``batch_no=N`` add that column."""
-    return positioned_lines(spark.read.text(paths if isinstance(paths, str) else list(paths)))
-
+    """Read landing files as ``line_text``, and a ``position`` that rises through each file and with its name.
 
-def positioned_lines(text_files: DataFrame) -> DataFrame:
-    """Give a scan of text files a ``position`` that rises through each file and from file to file."""
+    Of a folder of numbered deliveries, the finished ones are read. Folders named ``batch_no=N`` add that column.
+    """
+    if isinstance(paths, str):
+        paths = [part.path for part in Table(spark, paths).parts()] or [paths]
     position = "struct(_metadata.file_path, _metadata.file_block_start, monotonically_increasing_id())"
-    return text_files.withColumn("position", F.expr(position)).withColumnRenamed("value", "line_text")
+    return spark.read.text(list(paths)).withColumn("position", F.expr(position)).withColumnRenamed("value", "line_text")
 
 
 def _numbered_in_file_order(rows: DataFrame) -> DataFrame:

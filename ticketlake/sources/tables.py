@@ -20,11 +20,9 @@ from ticketlake import storage
 from ticketlake.partitioning import skew_join
 from ticketlake.session import small_frame
 
-# Up to this many rows, writing a table anew costs less than reading it through later changes.
-REWRITE_ROWS = 10_000_000
-
 _LABEL = r"[\w-]*"
-_MARKER = re.compile(rf"/((\d+)\.(append|replace)\.({_LABEL})\.\w+)/_ROWS-(\d+)$")
+PART_FOLDER = rf"/((\d+)\.(append|replace)\.({_LABEL})\.\w+)/"
+_MARKER = re.compile(rf"{PART_FOLDER}_ROWS-(\d+)$")
 
 
 class SchemaMismatch(ValueError):
@@ -152,65 +150,29 @@ class Table:
         return count
 
 
-class KeyedTable(Table):
-    """A table in which appended rows displace the stored rows with the same ``key``.
+class VersionedTable(Table):
+    """A table to which batches append their rows, and of which only each ``key``'s greatest ``version`` is read.
 
-    So a batch costs a write of its own rows rather than of the whole table. With a ``version`` column
-    the greatest version stays, and the order in which batches arrive does not matter. A null key
-    displaces nothing. Once more than ``max_parts`` writes have piled up, they are folded into one.
+    So the order in which batches arrive does not matter. ``table.replace(table.read())`` sheds the older versions.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        key: Sequence[str],
-        version: str | None = None,
-        max_parts: int = 32,
-        rewrite_rows: int = REWRITE_ROWS,
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, key: Sequence[str], version: str) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.version = version
-        self.max_parts = max_parts
-        self.rewrite_rows = rewrite_rows
-
-    def is_large(self) -> bool:
-        """Whether a merge should append what it changes, instead of replacing the table."""
-        return super().count() > self.rewrite_rows
 
     def count(self) -> int:
-        return self.read().count() if len(_current(self.parts())) > 1 else super().count()
-
-    def append(self, rows: DataFrame, label: str = "") -> int:
-        """Merge ``rows``, which hold one version of each of their keys, and return their number."""
-        count = super().append(rows, label)
-        if len(_current(self.parts())) > self.max_parts:
-            self.replace(self.read(), self.last_label())
-        return count
+        return self.read().count()
 
     def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """Only the keys of the later writes are settled, so the first, large one need not be shuffled."""
-        read_files = super().read_parts
-        if len(parts) <= 1:
-            return read_files(parts)
-        # Part folders sort by age, so among equal versions the later write is kept.
-        age = F.expr("split_part(_metadata.file_path, '/', -2) AS part")
-        tags = {
-            "_key": F.struct(*self.key) if len(self.key) > 1 else F.col(self.key[0]),
-            "_stamp": F.struct(self.version, age) if self.version else age,
-        }
-        base, later = (read_files(some).withColumns(tags) for some in (parts[:1], parts[1:]))
-        rivals = later
-        if self.version:
-            rivals = later.union(skew_join(base, later.select("_key").distinct(), "_key", "left_semi"))
-        newest = rivals.groupBy("_key").agg(F.max("_stamp").alias("_newest"))
-        return (
-            skew_join(base.union(later), newest, "_key", "left")
-            .where("_newest IS NULL OR _newest = _stamp")
-            .drop(*tags, "_newest")
-        )
+        rows = super().read_parts(parts)
+        if not parts:
+            return rows
+        # Part folders sort by age, so of a version that was written twice the later copy is kept.
+        stamp = F.struct(self.version, F.expr("split_part(_metadata.file_path, '/', -2) AS part"))
+        stamped = rows.withColumns({"_key": F.struct(*self.key), "_stamp": stamp})
+        newest = stamped.groupBy("_key").agg(F.max("_stamp").alias("_newest"))
+        return skew_join(stamped, newest, "_key").where("_stamp = _newest").select(rows.columns)
 
 
 def _current(parts: Sequence[Part], before: str = "") -> Sequence[Part]:

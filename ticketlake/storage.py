@@ -26,10 +26,14 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def literal(path: str) -> str:
+    """``path`` as a glob that matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths under ``folder`` that match a glob ``pattern``; none if the folder is absent."""
-    literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
-    file_system, location = _locate(spark, f"{literal_folder}/{pattern}")
+    file_system, location = _locate(spark, f"{literal(folder)}/{pattern}")
     paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(file_system.globStatus(location))
     if not paths:
         return []
@@ -55,6 +59,17 @@ def write_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
         raise OSError(f"could not create {folder}/{name}")
 
 
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give the file at ``path`` the contents of the finished file ``draft``, in one step where the store can."""
+    file_system, target = _locate(spark, path)
+    rename = _java_class(spark, "org.apache.hadoop.fs.Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    contexts = _java_class(spark, "org.apache.hadoop.fs.FileContext")
+    context = contexts.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(_locate(spark, draft)[1], target, options)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Make a folder that did not exist before, to be removed when the application ends."""
     path = f"{parent.rstrip('/')}/{prefix}-{uuid.uuid4().hex}"

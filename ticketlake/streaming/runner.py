@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,9 +57,8 @@ class StreamRun:
 
         spark = stream.sparkSession
         partitions = self.state_partitions or spark.sparkContext.defaultParallelism
-        with _settings(spark, {"spark.sql.shuffle.partitions": str(partitions), **settings}):
-            query = self._launch(stream, store, output_mode)
-        return self._wait_if_bounded(query)
+        isolated = _under_settings(stream, {"spark.sql.shuffle.partitions": str(partitions), **settings})
+        return self._wait_if_bounded(self._launch(isolated, store, output_mode))
 
     def _launch(self, stream: DataFrame, store: StoreBatch, output_mode: str) -> StreamingQuery:
         def handle(batch: DataFrame, batch_id: int) -> None:
@@ -78,17 +77,15 @@ class StreamRun:
         return query
 
 
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for a block. A stream keeps the copy that it took when it started."""
-    before = {key: spark.conf.get(key, None) for key in settings}
+def _under_settings(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``stream`` in a session of its own with further ``settings``, so that no other job can inherit them."""
+    caller, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = caller.newSession()
+    inherited = caller.conf.getAll.items() - own.conf.getAll.items()
+    for key, value in (*inherited, *settings.items()):
+        own.conf.set(key, value)
+    stream.createGlobalTempView(view)
     try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
+        return own.table(f"{caller.conf.get('spark.sql.globalTempDatabase')}.{view}").select("*")
     finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        caller.catalog.dropGlobalTempView(view)
