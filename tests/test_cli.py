@@ -52,6 +52,11 @@ def test_a_load_has_no_gate_but_a_check_fails_with_a_status(run, lake, tmp_path)
         run("index", lake.root, *options)
     assert (lake.index.chunks.count(), lake.index.keywords.postings.count()) == (1, 3)
     assert lake.index.chunks.parts()[0].path in run("superseded", lake.root).splitlines()
+    assert "1. T-1-c0" in run("ask", lake.root, "router", "--evidence")
+    run("export", tmp_path / "no lake", tmp_path / "export", "--store", f"gold={lake.gold.path}")
+    assert "Sam Ito" in "".join(path.read_text() for path in (tmp_path / "export").glob("*.json"))
+    run("erase", lake.root, "Sam Ito")
+    assert (lake.gold.count(), lake.index.chunks.count()) == (0, 0)
 
 
 def test_ready_made_queries_are_listed_and_run_by_name(spark, run, odd_dir, tmp_path):

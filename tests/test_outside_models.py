@@ -2,8 +2,8 @@
 
 import io
 import json
-import sys
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 import requests
@@ -13,10 +13,14 @@ from tests.support import tiny_network
 from tests.support.builders import fail_once, recorded, recording
 from tests.support.compare import assert_matches_sql, records, tuples
 from tests.support.exact import ranked_lists
+from ticketlake import schema
 from ticketlake.models import adapters, onnx
-from ticketlake.models.offline import EchoModel, HashedTokens
+from ticketlake.models.offline import EchoModel, HashedTokens, OverlapRater, QuotingModel
+from ticketlake.models.replies import CallsFailed, ReplyLog
 from ticketlake.operators import rerank
+from ticketlake.operators.answers import Agent
 from ticketlake.operators.embedding import embed
+from ticketlake.operators.search import SearchIndex
 from ticketlake.plans import answering, configured
 from ticketlake.queries import indexing, retrieval, retrieval_sql
 from ticketlake.session import small_frame
@@ -56,23 +60,65 @@ def test_a_run_that_dies_does_not_pay_again_for_what_it_stored(spark, tmp_path,
     asked, model = prompts(spark, *"abcdefghij"), recording(EchoModel, tmp_path / "journal")
     fail_once(monkeypatch, completions, "append", after_the_work=True)
     with pytest.raises(OSError):
-        answering.complete_prompts(asked, completions, model, commits=2)
+        answering.complete_prompts(asked, completions, model, calls_per_commit=5)
     assert 0 < completions.count() < 10
-    answering.complete_prompts(asked, completions, model, commits=2)
+    answering.complete_prompts(asked, completions, model, calls_per_commit=5)
     assert sorted(recorded(tmp_path / "journal", "given")) == list("abcdefghij")
 
 
-def test_pretrained_models_are_loaded_by_name(monkeypatch):
-    def library_model(name):
-        def run(inputs, show_progress_bar):
-            return [name, *inputs]
+def picky(load_model, unwanted):
+    """A loader whose model refuses the prompts that hold ``unwanted``."""
 
-        return SimpleNamespace(encode=run, predict=run)
+    def complete(prompt, max_tokens):
+        if unwanted in prompt:
+            raise TimeoutError("no reply")
+        return load_model()(prompt, max_tokens)
 
-    library = SimpleNamespace(SentenceTransformer=library_model, CrossEncoder=library_model)
-    monkeypatch.setitem(sys.modules, "sentence_transformers", library)
-    assert adapters.SentenceEncoder("small")()(["text"]) == ["small", "text"]
-    assert adapters.CrossEncoder("cross")()([("q", "p")]) == ["cross", ("q", "p")]
+    return lambda: complete
+
+
+def three_questions(spark):
+    rows = [(n, text, None, [1.0] * 64) for n, text in enumerate(["refund", "zebra crossing", "refund"])]
+    return small_frame(spark, rows, schema.QUESTION)
+
+
+def test_one_failed_answer_loses_no_other_and_is_the_only_one_sent_again(spark, odd, tmp_path):
+    answers, index = answering.answer_table(spark, str(tmp_path / "answers")), SearchIndex(odd("passages"), 64)
+    with pytest.raises(CallsFailed, match="1 model calls failed.*no reply"):
+        answering.answer_questions(three_questions(spark), Agent(index, picky(QuotingModel, "zebra")), answers)
+    agent = Agent(index, recording(QuotingModel, tmp_path / "journal"))
+    assert answering.answer_questions(three_questions(spark), agent, answers).where("answer != ''").count() == 3
+    assert ["zebra" in prompt for prompt in recorded(tmp_path / "journal", "given")] == [True]
+
+
+def test_only_failed_ratings_are_asked_for_again(spark, odd, tmp_path):
+    log, index = ReplyLog(spark, str(tmp_path / "ratings"), calls_per_commit=10), SearchIndex(odd("passages"), 64)
+    with pytest.raises(CallsFailed):
+        rerank.retrieve(three_questions(spark), index, rerank.RatingScorer(picky(OverlapRater, "zebra"), replies=log))
+    scorer = rerank.RatingScorer(recording(OverlapRater, tmp_path / "journal"), replies=log)
+    assert rerank.retrieve(three_questions(spark), index, scorer).count() == 15
+    assert {"zebra" in prompt for prompt in recorded(tmp_path / "journal", "given")} == {True}
+
+
+def test_an_answer_comes_with_the_scores_of_its_passages(spark, any_dir):
+    evidence = retrieval.answer_evidence(spark, any_dir)
+    assert_matches_sql(evidence.drop("answer"), retrieval_sql.SCORED_EVIDENCE, any_dir)
+    assert all(f"[{row['ticket_id']}]" in row["answer"] for row in records(evidence.where("rank = 1")))
+
+
+def test_a_hosted_model_is_called_from_spark_tasks(spark, odd):
+    def load_without_network():
+        def send(adapter, request, **options):
+            question = json.loads(request.body)["messages"][0]["content"].splitlines()[-2]
+            reply = requests.Response()
+            reply.status_code = 200
+            reply.raw = io.BytesIO(json.dumps({"choices": [{"message": {"content": question}}]}).encode())
+            return reply
+
+        return mock.patch.object(requests.adapters.HTTPAdapter, "send", send)(adapters.ChatEndpoint(URL, "tiny")())
+
+    answers = Agent(SearchIndex(odd("passages"), 64), load_without_network).answer(three_questions(spark))
+    assert all(row["answer"] == f"Question: {row['question']}" for row in records(answers))
 
 
 def test_an_onnx_model_reads_every_window_of_a_long_text_and_no_padding(tmp_path):
@@ -121,8 +167,8 @@ def test_a_hosted_model_gets_one_user_message_and_its_failures_surface(monkeypat
 def test_settings_choose_the_models():
     names = (configured.EMBEDDING_MODEL, configured.CROSS_ENCODER, configured.CHAT_URL, configured.CHAT_MODEL)
     session = SimpleNamespace(conf=dict(zip(names, ("small", "cross", URL, "tiny"), strict=True)))
-    assert configured.embedding_model(session) == adapters.SentenceEncoder("small")
-    assert configured.cross_encoder_scorer(session) == rerank.ModelScorer(adapters.CrossEncoder("cross"))
+    assert configured.embedding_model(session) == onnx.OnnxEncoder("small")
+    assert configured.cross_encoder_scorer(session) == rerank.ModelScorer(onnx.OnnxCrossEncoder("cross"))
     assert configured.language_model(session) == adapters.ChatEndpoint(URL, "tiny")
     assert configured.rating_scorer(session) == rerank.RatingScorer(adapters.ChatEndpoint(URL, "tiny"))
 

@@ -10,16 +10,18 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.models.inference import EmbeddingModel
+from ticketlake.models.replies import CallsFailed, ReplyLog
 from ticketlake.operators import quality
 from ticketlake.operators.answers import Agent
 from ticketlake.operators.runs import pair_events
-from ticketlake.plans import answering, configured, intake, lakehouse
+from ticketlake.plans import answering, catalog, configured, erasure, intake, lakehouse
 from ticketlake.plans.indexing import ModelMismatch
-from ticketlake.plans.lake import Lake
+from ticketlake.plans.lake import STORES, Lake
 from ticketlake.plans.refresh import Refresh, RefreshFailed
 from ticketlake.queries import exports, indexing, messages, request_log, retrieval, runs, zones
 from ticketlake.session import build_session, small_frame
-from ticketlake.sources.topics import open_kafka_topic, open_topic
+from ticketlake.sources.tables import Table
+from ticketlake.sources.topics import KafkaTopic, open_kafka_topic, open_topic
 from ticketlake.streaming.ingest import ingest
 from ticketlake.streaming.runner import StreamRun
 
@@ -31,13 +33,16 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
-_RERANKERS = {"cross-encoder": configured.cross_encoder_scorer, "rating": configured.rating_scorer}
 
 _ARGUMENTS = {
     "source": {"help": "file or folder to read"},
-    "destination": {"help": "folder to write; earlier output there is superseded"},
+    "destination": {"help": "folder to write; earlier output there is replaced"},
     "topic": {"help": "kafka://host:port/name, or a folder that stands for a topic"},
     "lake": {"help": "root folder of the lake"},
+    "customer": {"help": "the customer's name, exactly as tickets have it"},
+    "database": {"help": "catalog database that holds the tables bronze, silver and gold"},
+    "--provider": {"default": "delta", "help": "table format of new tables; it must support MERGE INTO"},
+    "--evidence": {"action": "store_true", "help": "also print the passages of each prompt with their scores"},
     "questions": {"nargs": "+", "metavar": "question"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of those that the queries command lists"},
     "--as-arrays": {"action": "store_true", "help": "each file holds one JSON array instead of JSON lines"},
@@ -46,12 +51,18 @@ _ARGUMENTS = {
     "--batch-limit": {"type": int, "help": "the most Kafka messages, or files of a folder, in one batch"},
     "--check-dates": {"action": "store_true", "help": "also reject a created_at that is not an RFC 3339 date-time"},
     "--dead-letter-topic": {"help": "send rejects to kafka://host:port/name instead of the lake"},
+    "--store": {
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=PATH",
+        "help": f"keep a store outside the lake's folder: {', '.join(STORES)}",
+    },
     "--namespace": {"default": "default", "help": "the deployment's name in stage events"},
     "--retries": {"type": int, "default": Refresh.retries, "help": "how often a failed task starts again"},
     "--retry-delay": {"type": float, "default": Refresh.retry_delay_seconds, "help": "seconds before it does"},
     "--update": {"action": "store_true", "help": "embed only texts that the index does not hold yet"},
-    "--postings": {"action": "store_true", "help": "also store the postings, for bulk keyword searches"},
-    "--rerank": {"choices": _RERANKERS, "default": "cross-encoder", "help": "what orders the candidates"},
+    "--postings": {"action": "store_true", "help": "also store the postings, so that a search reads few texts"},
+    "--rerank": {"choices": ("cross-encoder", "rating"), "default": "cross-encoder", "help": "what orders the candidates"},
     "--concurrency": {"type": int, "default": 1, "help": "language-model calls in flight per task"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }
@@ -61,7 +72,7 @@ _COMMANDS: dict[str, tuple[_Handler, Sequence[str]]] = {}
 
 def _command(name: str, *arguments: str) -> Callable[[_Handler], _Handler]:
     def register(handler: _Handler) -> _Handler:
-        _COMMANDS[name] = (handler, arguments)
+        _COMMANDS[name] = (handler, (*arguments, "--store", "--namespace") if "lake" in arguments else arguments)
         return handler
 
     return register
@@ -82,11 +93,10 @@ def _publish(spark: SparkSession, args: Namespace) -> None:
 @_command("ingest", "topic", "lake", "--interval", "--batch-limit", "--check-dates", "--dead-letter-topic")
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Validate new messages, landing the valid tickets and setting the rest aside as dead letters."""
-    lake = Lake(spark, args.lake)
-    dead_letters = open_kafka_topic(spark, args.dead_letter_topic) if args.dead_letter_topic else lake.dead_letters
+    lake = _lake(spark, args)
     stream = open_topic(spark, args.topic).stream(args.batch_limit)
     run = StreamRun(lake.checkpoint("ingest"), args.interval)
-    progress = ingest(stream, lake.landing, dead_letters, run, args.check_dates)
+    progress = ingest(stream, lake.landing, _dead_letters(lake, args), run, args.check_dates)
     progress.query.awaitTermination()
     log.info("landed %d tickets and rejected %d messages", progress.landed, progress.rejected)
 
@@ -94,77 +104,111 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
 @_command("replay", "lake")
 def _replay(spark: SparkSession, args: Namespace) -> None:
     """Repair the lake's dead letters and land those that now pass."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     verdicts = intake.replay_dead_letters(lake.dead_letters, lake.landing)
     verdicts.groupBy("error_before", verdicts.error.alias("error_after")).count().show(100)
 
 
 @_command("load", "source", "lake", "--interval")
 def _load(spark: SparkSession, args: Namespace) -> None:
-    """Take the new JSON-lines files of a folder through bronze, silver and gold, with no quality gate."""
-    lake = Lake(spark, args.lake)
+    """Take what is new in a landing folder through bronze, silver and gold, with no quality gate."""
+    lake = _lake(spark, args)
     run = StreamRun(lake.checkpoint("load"), args.interval)
     lakehouse.follow_landing(lake, args.source, run).awaitTermination()
 
 
+@_command("load-catalog", "source", "database", "--provider")
+def _load_catalog(spark: SparkSession, args: Namespace) -> None:
+    """Take a landing folder into catalog tables by MERGE INTO, on a cluster with Delta Lake or Iceberg."""
+    catalog.load_landing(spark, args.source, args.database, args.provider)
+
+
+@_command("export", "lake", "destination")
+def _export(spark: SparkSession, args: Namespace) -> None:
+    """Write gold as plain JSON-lines files, in place of the earlier export."""
+    lakehouse.export_gold(_lake(spark, args).gold, args.destination)
+
+
+@_command("erase", "lake", "customer")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Take a customer's tickets out of bronze, silver, gold and the index."""
+    erasure.erase_customer(_lake(spark, args), args.customer).show()
+
+
 @_command("check", "lake")
 def _check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless silver meets all of its expectations."""
-    quality.enforce(Lake(spark, args.lake).silver.read())
+    quality.enforce(_lake(spark, args).silver.read())
 
 
 @_command("quarantine", "lake")
 def _quarantine(spark: SparkSession, args: Namespace) -> None:
     """Move the silver rows that fail the gate to a quarantine table, so that the rest can flow on."""
-    lakehouse.quarantine_silver(Lake(spark, args.lake))
+    lakehouse.quarantine_silver(_lake(spark, args))
 
 
 @_command("index", "lake", "--update", "--postings")
 def _index(spark: SparkSession, args: Namespace) -> None:
     """Build the search index from gold."""
-    lake = Lake(spark, args.lake)
+    lake = _lake(spark, args)
     build = lake.index.update if args.update else lake.index.rebuild
     build(lake.gold.read(), _embedding_model(lake, keep_vectors=args.update))
     if args.postings:
         lake.index.add_postings()
 
 
-@_command("refresh", "topic", "lake", "--namespace", "--retries", "--retry-delay", "--batch-limit", "--update")
+@_command(
+    "refresh",
+    *("topic", "lake", "--retries", "--retry-delay", "--batch-limit", "--update", "--postings", "--dead-letter-topic"),
+)
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Ingest, merge the zones behind the quality gate, export gold and build the index. Run it hourly."""
-    lake, topic = Lake(spark, args.lake, args.namespace), open_topic(spark, args.topic)
-    model = _embedding_model(lake, keep_vectors=args.update)
-    for attempt in Refresh(lake, topic, model, args.retries, args.retry_delay, args.batch_limit, args.update).run():
+    lake = _lake(spark, args)
+    refresh = Refresh(
+        lake,
+        open_topic(spark, args.topic),
+        _embedding_model(lake, keep_vectors=args.update),
+        retries=args.retries,
+        retry_delay_seconds=args.retry_delay,
+        batch_limit=args.batch_limit,
+        reuse_vectors=args.update,
+        store_postings=args.postings,
+        dead_letters=_dead_letters(lake, args),
+    )
+    for attempt in refresh.run():
         log.info("%s, attempt %d: %s, from %d to %d rows", *attempt)
 
 
 @_command("runs", "lake")
 def _runs(spark: SparkSession, args: Namespace) -> None:
     """Show the latest runs of the refresh stages, with their status and duration."""
-    stage_runs = pair_events(Lake(spark, args.lake).events.read())
+    stage_runs = pair_events(_lake(spark, args).events.read())
     stage_runs.orderBy(stage_runs.started_at.desc()).show(truncate=False)
 
 
-@_command("ask", "lake", "questions", "--rerank")
+@_command("ask", "lake", "questions", "--rerank", "--evidence")
 def _ask(spark: SparkSession, args: Namespace) -> None:
     """Answer the given questions from the index, and print each answer with its sources."""
     questions = small_frame(spark, list(enumerate(args.questions)), "query_id bigint, question string")
-    for row in sorted(_agent(spark, args).answer(questions).collect()):
+    for row in sorted(_agent(spark, args).answer(questions, args.evidence).collect()):
         print(f"{row.question}\n  {row.answer}\n  from {', '.join(row.sources) or 'no ticket'}")
+        for passage in row.evidence if args.evidence else ():
+            print(f"  {passage.rank}. {passage.chunk_id} ({passage.rerank_score}): {passage.text}")
 
 
 @_command("answer", "lake", "source", "destination", "--rerank", "--concurrency")
 def _answer(spark: SparkSession, args: Namespace) -> None:
     """Answer a Parquet table of (query_id, question) rows, and store the answers with their sources."""
     answers = answering.answer_table(spark, args.destination)
-    answering.answer_questions(spark.read.parquet(args.source), _agent(spark, args, args.concurrency), answers)
+    agent = _agent(spark, args, args.concurrency, answering.unfinished_replies(answers))
+    answering.answer_questions(spark.read.parquet(args.source), agent, answers)
     log.info("stored %d answers in %s", answers.count(), answers.parts()[-1].path)
 
 
 @_command("superseded", "lake")
 def _superseded(spark: SparkSession, args: Namespace) -> None:
     """List the folders of replaced versions, for a retention job to clear."""
-    for folder in Lake(spark, args.lake).superseded():
+    for folder in _lake(spark, args).superseded():
         print(folder)
 
 
@@ -178,6 +222,14 @@ def _query(spark: SparkSession, args: Namespace) -> None:
         result.show()
 
 
+def _lake(spark: SparkSession, args: Namespace) -> Lake:
+    return Lake(spark, args.lake, args.namespace, dict(location.split("=", 1) for location in args.store))
+
+
+def _dead_letters(lake: Lake, args: Namespace) -> Table | KafkaTopic:
+    return open_kafka_topic(lake.spark, args.dead_letter_topic) if args.dead_letter_topic else lake.dead_letters
+
+
 def _embedding_model(lake: Lake, keep_vectors: bool) -> Callable[[], EmbeddingModel]:
     """The configured model, which must be the index's own if the stored vectors are to be used."""
     model = configured.embedding_model(lake.spark)
@@ -186,14 +238,15 @@ def _embedding_model(lake: Lake, keep_vectors: bool) -> Callable[[], EmbeddingMo
     return model
 
 
-def _agent(spark: SparkSession, args: Namespace, concurrency: int = 1) -> Agent:
-    lake = Lake(spark, args.lake)
+def _agent(spark: SparkSession, args: Namespace, concurrency: int = 1, replies: ReplyLog | None = None) -> Agent:
+    lake = _lake(spark, args)
     return Agent(
         lake.index.load(),
         configured.language_model(spark),
         _embedding_model(lake, keep_vectors=True),
-        _RERANKERS[args.rerank](spark),
+        configured.rating_scorer(spark, replies) if args.rerank == "rating" else configured.cross_encoder_scorer(spark),
         concurrency=concurrency,
+        replies=replies,
     )
 
 
@@ -221,7 +274,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     handler, _ = _COMMANDS[args.command]
     try:
         handler(build_session(settings=dict(setting.split("=", 1) for setting in args.conf)), args)
-    except (quality.QualityGateError, RefreshFailed, ModelMismatch, FileNotFoundError) as failure:
+    except (quality.QualityGateError, RefreshFailed, ModelMismatch, CallsFailed, FileNotFoundError) as failure:
         log.error("%s", failure)
         return 1
     return 0

@@ -1,36 +1,11 @@
-"""Loaders for pretrained and hosted models. Their libraries are imported on the executors, on first use."""
+"""A loader for hosted language models. Its library is imported on the executors, on first use."""
 
 from __future__ import annotations
 
 import os
 from dataclasses import dataclass
-from functools import partial
 
-from ticketlake.models.inference import EmbeddingModel, LanguageModel, PairModel
-
-
-@dataclass(frozen=True)
-class SentenceEncoder:
-    """Loads a ``sentence-transformers`` embedding model by name or from a shared folder."""
-
-    model: str
-
-    def __call__(self) -> EmbeddingModel:
-        import sentence_transformers
-
-        return partial(sentence_transformers.SentenceTransformer(self.model).encode, show_progress_bar=False)
-
-
-@dataclass(frozen=True)
-class CrossEncoder:
-    """Loads a ``sentence-transformers`` cross-encoder by name or from a shared folder."""
-
-    model: str
-
-    def __call__(self) -> PairModel:
-        import sentence_transformers
-
-        return partial(sentence_transformers.CrossEncoder(self.model).predict, show_progress_bar=False)
+from ticketlake.models.inference import LanguageModel
 
 
 @dataclass(frozen=True)

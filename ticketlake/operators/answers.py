@@ -10,11 +10,16 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions import prompts
 from ticketlake.models import inference
+from ticketlake.models.replies import ReplyLog, with_replies
 from ticketlake.operators import rerank
 from ticketlake.operators.embedding import embed
 from ticketlake.operators.search import SearchIndex
 from ticketlake.session import materialize
 
+_EVIDENCE = """struct(
+    rank, chunk_id, ticket_id, text, nvl2(vector_rank, vector_score, NULL) AS vector_score,
+    nvl2(bm25_rank, bm25_score, NULL) AS bm25_score, rrf_score, rerank_score)"""
+
 
 def with_context(
     questions: DataFrame, passages: DataFrame, k: int = 5, key: str = "query_id", order: str = "rank"
@@ -40,7 +45,8 @@ class Agent:
     """Answers tables of questions from an index: retrieve, rerank, prompt, complete.
 
     With ``load_embedding_model`` the questions are embedded first; it must be the index's model.
-    Otherwise they must bring their own ``embedding``.
+    Otherwise they must bring their own ``embedding``. With a log of ``replies``, answers are stored as they
+    come and none is asked for twice; without, store a result before using it twice.
     """
 
     index: SearchIndex
@@ -52,6 +58,7 @@ class Agent:
     instruction: str = prompts.ANSWER_INSTRUCTION
     max_tokens: int = inference.MAX_TOKENS
     concurrency: int = 1
+    replies: ReplyLog | None = None
 
     def retrieve(self, questions: DataFrame) -> DataFrame:
         """The ranked passages that the answers rest on, with all their scores."""
@@ -60,14 +67,22 @@ class Agent:
             questions = materialize(embed(questions, "question", self.load_embedding_model))
         return rerank.retrieve(questions, self.index, self.scorer, self.candidates, self.passages)
 
-    def answer(self, questions: DataFrame) -> DataFrame:
+    def answer(self, questions: DataFrame, with_evidence: bool = False) -> DataFrame:
         """One row per question. ``sources`` lists what was retrieved, not what the answer cites.
 
-        The model is called whenever the result is computed, so store it before using it twice.
+        ``with_evidence`` adds the array ``evidence``: the passages of the prompt in rank order, with their scores.
+        A passage has a retriever's score only if it was on that retriever's list.
         """
-        grounded = with_context(questions.select("query_id", "question"), self.retrieve(questions), self.passages)
+        passages, asked = self.retrieve(questions), questions.select("query_id", "question")
+        if with_evidence:
+            passages = materialize(passages)
+        grounded = with_context(asked, passages, self.passages)
         prompt = prompts.grounded_prompt("question", "context", self.instruction)
-        answer = inference.completion(prompt, self.load_language_model, self.max_tokens, self.concurrency)
-        return inference.across_cores(grounded).select(
-            "query_id", "question", "context", answer.alias("answer"), "sources", "passages_used"
+        replied = with_replies(
+            grounded, prompt, self.load_language_model, self.max_tokens, self.concurrency, self.replies, "query_id"
         )
+        answers = replied.selectExpr("query_id", "question", "context", "reply AS answer", "sources", "passages_used")
+        if not with_evidence:
+            return answers
+        evidence = passages.groupBy("query_id").agg(F.expr(f"sort_array(collect_list({_EVIDENCE})) AS evidence"))
+        return answers.join(evidence, "query_id", "left").withColumn("evidence", F.expr("coalesce(evidence, array())"))

@@ -16,6 +16,7 @@ from ticketlake.functions import prompts, vectors
 from ticketlake.functions.binding import bind
 from ticketlake.functions.text import token_overlap
 from ticketlake.models import inference
+from ticketlake.models.replies import ReplyLog, with_replies
 from ticketlake.operators import search
 from ticketlake.partitioning import top_k
 
@@ -43,17 +44,20 @@ class ModelScorer:
 
 @dataclass(frozen=True)
 class RatingScorer:
-    """Score by asking a language model for a rating from 0 to 10; an unreadable reply scores 0."""
+    """Score by asking a language model for a rating from 0 to 10; an unreadable reply scores 0.
+
+    With a log of ``replies``, ratings are stored as they come and none is asked for twice.
+    """
 
     load_model: Callable[[], inference.LanguageModel]
     instruction: str = prompts.RATING_INSTRUCTION
     concurrency: int = 1
+    replies: ReplyLog | None = None
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         prompt = prompts.rating_prompt("question", "text", self.instruction)
-        reply = inference.completion(prompt, self.load_model, RATING_MAX_TOKENS, self.concurrency)
-        replied = inference.across_cores(pairs).withColumn("rating_reply", reply)
-        return replied.withColumn("rerank_score", prompts.rating("rating_reply"))
+        replied = with_replies(pairs, prompt, self.load_model, RATING_MAX_TOKENS, self.concurrency, self.replies)
+        return replied.withColumn("rerank_score", prompts.rating("reply")).withColumnRenamed("reply", "rating_reply")
 
 
 def rerank(

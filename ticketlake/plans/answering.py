@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ticketlake.models import inference
+from ticketlake.models.replies import CALLS_PER_COMMIT, ReplyLog, in_commits
 from ticketlake.operators.answers import Agent
-from ticketlake.sources.tables import KeyedTable, Table
+from ticketlake.sources.tables import Table, VersionedTable
 
 _ANSWER = (
     "query_id bigint, question string, context string, answer string, "
@@ -24,36 +25,46 @@ def answer_table(spark: SparkSession, path: str) -> Table:
 
 
 def answer_questions(questions: DataFrame, agent: Agent, answers: Table) -> DataFrame:
-    """Replace ``answers`` with one row per question, and return them as stored."""
-    answers.replace(agent.answer(questions))
+    """Replace ``answers`` with one row per question, and return them as stored.
+
+    Replies are logged as they come, by default beside ``answers`` until those are next replaced. So after a failed
+    call or a crash, a rerun sends only the prompts that have no reply yet.
+    """
+    replies = agent.replies or unfinished_replies(answers)
+    answers.replace(replace(agent, replies=replies).answer(questions))
     return answers.read()
 
 
-def completion_table(spark: SparkSession, path: str) -> KeyedTable:
+def unfinished_replies(result: Table) -> ReplyLog:
+    """The log that all attempts at the next write of ``result`` share."""
+    written = max((part.number for part in result.parts()), default=0)
+    return ReplyLog(result.spark, f"{result.path}/replies/{written + 1}")
+
+
+def completion_table(spark: SparkSession, path: str) -> VersionedTable:
     """The outcome of the last run that sent each request."""
-    return KeyedTable(spark, path, _COMPLETION, ["request_id"], "run_no")
+    return VersionedTable(spark, path, _COMPLETION, ["request_id"], "run_no")
 
 
 def complete_prompts(
     prompts: DataFrame,
-    completions: KeyedTable,
+    completions: VersionedTable,
     load_model: Callable[[], inference.LanguageModel],
     max_tokens: int = inference.MAX_TOKENS,
     concurrency: int = 1,
-    commits: int = 1,
+    calls_per_commit: int = CALLS_PER_COMMIT,
 ) -> int:
     """Send the ``(request_id, prompt)`` rows that have no stored completion, and return the run's number.
 
     A failed call is stored with its error and sent again by the next run. The run stores its results in
-    ``commits`` steps, so one that dies has paid twice for a single step at most.
+    steps of ``calls_per_commit``, so one that dies has paid twice for a single step at most.
     """
     runs = [int(part.label.split("-")[1]) for part in completions.parts() if part.label]
     run_no = max(runs, default=0) + 1
     pending = prompts.join(completions.read().where("status = 'ok'"), "request_id", "left_anti")
     outcome = inference.attempted_completion("prompt", load_model, max_tokens, concurrency)
-    for step in range(commits):
-        share = pending if commits == 1 else pending.where(F.pmod(F.xxhash64("request_id"), commits) == step)
-        outcomes = inference.across_cores(share).select("request_id", outcome.alias("outcome"))
+    for step, share in enumerate(in_commits(pending.select("request_id", "prompt"), "request_id", calls_per_commit)):
+        outcomes = share.select("request_id", outcome.alias("outcome"))
         rows = outcomes.selectExpr(
             "request_id", "IF(outcome.error IS NULL, 'ok', 'failed') AS status", "outcome.*", f"{run_no} AS run_no"
         )

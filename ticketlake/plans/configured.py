@@ -1,7 +1,7 @@
 """Choosing models by Spark settings, so that a deployment can change them without changing code.
 
-A pretrained model is named by the path of an ``.onnx`` file or by its ``sentence-transformers`` name. Where
-a setting is absent, an offline stand-in is used and a warning says so.
+A pretrained model is named by the path of an ``.onnx`` file, and reads every text whole. Where a setting is
+absent, an offline stand-in is used and a warning says so.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.models import adapters, offline, onnx
 from ticketlake.models.inference import EmbeddingModel, LanguageModel
+from ticketlake.models.replies import ReplyLog
 from ticketlake.operators import rerank
 
 log = logging.getLogger(__name__)
@@ -26,20 +27,17 @@ CHAT_MODEL = "spark.ticketlake.chat.model"
 
 def embedding_model(spark: SparkSession) -> Callable[[], EmbeddingModel]:
     name = _setting(spark, EMBEDDING_MODEL, "hashed tokens")
-    if not name:
-        return offline.HashedTokens
-    return onnx.OnnxEncoder(name) if name.endswith(".onnx") else adapters.SentenceEncoder(name)
+    return onnx.OnnxEncoder(name) if name else offline.HashedTokens
 
 
 def cross_encoder_scorer(spark: SparkSession) -> rerank.PairScorer:
     name = _setting(spark, CROSS_ENCODER, "token overlap")
-    if not name:
-        return rerank.overlap_scorer
-    return rerank.ModelScorer(onnx.OnnxCrossEncoder(name) if name.endswith(".onnx") else adapters.CrossEncoder(name))
+    return rerank.ModelScorer(onnx.OnnxCrossEncoder(name)) if name else rerank.overlap_scorer
 
 
-def rating_scorer(spark: SparkSession) -> rerank.PairScorer:
-    return rerank.RatingScorer(_chat_endpoint(spark, "ratings by token overlap") or offline.OverlapRater)
+def rating_scorer(spark: SparkSession, replies: ReplyLog | None = None) -> rerank.PairScorer:
+    model = _chat_endpoint(spark, "ratings by token overlap") or offline.OverlapRater
+    return rerank.RatingScorer(model, replies=replies)
 
 
 def language_model(spark: SparkSession) -> Callable[[], LanguageModel]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ticketlake.learning import relevance
 from ticketlake.models.offline import HashedTokens, QuotingModel
+from ticketlake.models.replies import ReplyLog
 from ticketlake.operators import evaluation, neighbours, rerank, search
 from ticketlake.operators.answers import Agent
 from ticketlake.plans import answering, configured
@@ -28,7 +29,7 @@ def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hybrid_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's vector and keyword top ten, fused into one by reciprocal rank."""
-    return search.hybrid_search(*_questions_and_index(spark, data_dir)).select(
+    return search.hybrid_search(*_questions_and_index(spark, data_dir), columns=["chunk_id", "ticket_id"]).select(
         "query_id", "rank", "chunk_id", "ticket_id", "vector_rank", "bm25_rank", "rrf_score"
     )
 
@@ -76,8 +77,8 @@ def retrieve_cross_encoder(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retrieve_llm_rated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid candidates reranked by the configured hosted model's ratings, or the stand-in's if there is none."""
-    # Stored, so that reading the result again does not pay for the ratings again.
-    passages = materialize(_retrieve(spark, data_dir, configured.rating_scorer(spark)))
+    ratings = ReplyLog(spark, work_folder(spark, "ratings"))
+    passages = _retrieve(spark, data_dir, configured.rating_scorer(spark, ratings))
     return configured.with_model_name(passages, configured.CHAT_MODEL)
 
 
@@ -95,6 +96,13 @@ def answer_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _answer(spark, data_dir, Agent(passage_index(spark, data_dir), QuotingModel))
 
 
+def answer_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each answer beside every passage that it was given, with their search, fusion and rerank scores."""
+    questions, index = _questions_and_index(spark, data_dir)
+    agent = Agent(index, QuotingModel, replies=ReplyLog(spark, work_folder(spark, "replies")))
+    return agent.answer(questions, with_evidence=True).selectExpr("query_id", "inline(evidence)", "answer")
+
+
 def answer_questions_llm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answers from the configured hosted model, or from the stand-in if there is none."""
     answers = _answer(spark, data_dir, Agent(passage_index(spark, data_dir), configured.language_model(spark)))

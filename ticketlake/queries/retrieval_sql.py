@@ -73,6 +73,11 @@ ANSWER_GROUNDS = f"""{WITH_SEARCHES}
                list(ticket_id ORDER BY rank) AS sources, list(chunk_id ORDER BY rank) AS passages_used
         FROM reranked GROUP BY query_id) USING (query_id)"""
 
+SCORED_EVIDENCE = f"""{WITH_SEARCHES}
+    SELECT query_id, reranked.rank, chunk_id, ticket_id, text, vector_score, bm25_score, rrf_score, rerank_score
+    FROM reranked LEFT JOIN by_vector USING (query_id, chunk_id, ticket_id)
+    LEFT JOIN by_keyword USING (query_id, chunk_id, ticket_id)"""
+
 JUDGED_PAIR_SCORES = f"""{WITH_SEARCHES}
     SELECT query_id, chunk_id, grade, shared_terms, bm25_score, vector_score
     FROM judged JOIN scores USING (query_id, chunk_id)"""
