@@ -39,7 +39,8 @@ def test_the_curve_visits_every_cell_once_in_single_steps(spark, axes, bits):
 def test_a_filter_on_any_one_dimension_skips_most_shards(spark):
     chance = random.Random(0)
     rows = [(n, f"site-{chance.randrange(500):03d}", chance.lognormvariate(0, 2)) for n in range(10_000)]
-    sharded = sharding.assign_shards(small_frame(spark, rows, "doc_id int, site string, size double"), ["site", "size"], 64)
+    frame = small_frame(spark, rows, "doc_id int, site string, size double")
+    sharded = sharding.assign_shards(frame, ["site", "size"], 64)
     manifest = records(sharding.shard_manifest(sharded, ["site", "size"]))
     for name, value in [("site", "site-040"), ("site", "site-340"), ("size", 0.05), ("size", 3.0)]:
         assert sum(shard[name]["min"] <= value <= shard[name]["max"] for shard in manifest) <= 20

@@ -17,7 +17,6 @@ from pyspark.sql.types import DateType, StringType, TimestampNTZType
 from ticketlake.llm.arrays import count_below, long_array
 from ticketlake.llm.batches import other_columns
 from ticketlake.llm.frames import KeyRanges, scattered
-from ticketlake.session import materialize
 
 BITS = 8
 # The rest of a sort key holds the hash that splits a crowded cell.
@@ -37,10 +36,12 @@ def assign_shards(
     cut into ``2 ** bits`` cells by rank; null is the least value. Rows of one cell are ordered by a hash of
     ``identity``, so a cell with most of the rows spreads over many shards and tasks. Repeated rows get neighbouring
     slots. Input columns with the three new names are replaced.
+
+    Only the dimensions and the identity are read more than once, so they must be deterministic. The rows themselves
+    are shuffled once.
     """
     if shards < 1 or not 0 < bits * len(dimensions) <= _MAX_CURVE_BITS:
         raise ValueError(f"need at least one shard, and from 1 to {_MAX_CURVE_BITS} bits over all dimensions")
-    rows = materialize(rows)
     cells = [quantised(rows, name, bits).alias(f"axis{at}") for at, name in enumerate(dimensions)]
     whole = F.struct(*other_columns(rows, "curve_index", "shard", "slot")).alias("row")
     curve = with_hilbert_index(rows.select(whole, *cells), [f"axis{at}" for at in range(len(cells))], bits)
