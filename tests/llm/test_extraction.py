@@ -18,12 +18,13 @@ STORY = f"<h1>A title</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p>"
 MAIN = f"A title {FIRST} Yes. {SECOND}"
 LAYOUTS = {
     "elements": f"<header>{MENU}</header><main><article>{STORY}</article><aside>{ASIDE}</aside></main><footer>{ASIDE}",
-    "classes": f'<div id="cookieBar">{ASIDE}</div><div class="post-body">{STORY}</div><div class="side-bar">{ASIDE}</div>',
+    "classes": f'<div id="cookieBar">{ASIDE}</div><div class="post-body">{STORY}</div><div id="side-bar">{ASIDE}',
     "unmarked": f"<div>{MENU}</div><div>{STORY}</div><div><h3>More</h3>{MENU}</div><div>Imprint 2026</div>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<tr><td><a href=/>Contact</a> us</table>",
     "comments": f'<article>{STORY}<section id="comments"><article><p>{prose(400, 4)}</article></section></article>',
-    "wrapped": f'<body class="nav-open"><form><div class="has-sidebar"><article>{STORY}</article><nav>{MENU}</nav></div></form>',
+    "wrapped": f'<body class="nav-open"><form><div class="has-sidebar"><article>{STORY}</article><nav>{MENU}</form>',
     "advert": f'<article><header><h1>A title</h1></header><p>{FIRST}<div class="ad">{ASIDE}</div><p>Yes.<p>{SECOND}',
+    "teasers": f"<main>{STORY}</main><div><article><h2><a href=/next>Read next</a></h2></article></div>",
     "hidden": f'<article>{STORY}<p hidden>{ASIDE}</p><div style="display: none">{ASIDE}</div><button>Like</button>',
 }
 
@@ -41,7 +42,7 @@ def extracted(spark, tree, pages):
 @pytest.mark.parametrize(
     ("page", "texts"),
     [
-        ("<p>un<b>bro</b>ken<br>next&nbsp; &lt;b&gt; &amp;amp; &#x1F600;</p>tail", ["unbroken next <b> &amp; 😀", "tail"]),
+        ("<p>un<b>cu</b>t<br>on&nbsp; &lt;b&gt; &amp;amp; &#x1F600;</p>tail", ["uncut on <b> &amp; 😀", "tail"]),
         ('<script>var s = "</p><p>no";</script><style>p{}</style><!-- <p>no --><p title="a>b">yes', ["yes"]),
         ("<title>no</title></div></p>1 < 2 <![if x]><![bogus <svg/><p>on", ["1 < 2", "on"]),
         ("<div>" * 20_000 + "deep", ["deep"]),

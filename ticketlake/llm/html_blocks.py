@@ -146,13 +146,13 @@ class _Flattener(HTMLParser):
             group_words[element.container] += words * (1 - link_density) * (element.region != Region.FURNITURE)
         fullest = max([1, *group_words.values()])
         titled = {element.container for *_, element in self.runs if element.tag == "h1"}
-        surest = max((element.region for *_, element in self.runs), default=Region.UNLABELLED)
+        article = self._article_region()
         return [
             Block(
                 text,
                 words,
                 link_density,
-                int(element.region if element.region in (surest, Region.FURNITURE) else Region.BESIDE_ARTICLE),
+                int(article if element.region >= article else min(element.region, Region.BESIDE_ARTICLE)),
                 group_words[element.container] / fullest,
                 element.container in titled,
                 element.tag in _PROSE,
@@ -160,6 +160,16 @@ class _Flattener(HTMLParser):
             for text, words, link_density, element in self.runs
         ]
 
+    def _article_region(self) -> Region:
+        """The narrowest label that covers the title or a fair share of the words, and so is no mere teaser."""
+        runs = [(words, element) for _, words, _, element in self.runs if element.region != Region.FURNITURE]
+        for region in (Region.ARTICLE, Region.CONTENT):
+            inside = [(words, element) for words, element in runs if element.region >= region]
+            has_title = any(element.tag == "h1" for _, element in inside)
+            if has_title or 4 * sum(words for words, _ in inside) > sum(words for words, _ in runs):
+                return region
+        return Region.UNLABELLED
+
     def _start_block(self, tag: str) -> None:
         while self.current.tag == "p" or tag in _ENDED_BY.get(self.current.tag, ()):
             self._leave()
