@@ -2,6 +2,7 @@
 
 import random
 
+import duckdb
 from pyspark.sql import functions as F
 
 from ticketlake.llm.queries import DOCUMENTS
@@ -54,6 +55,13 @@ def components(count, linked):
     return roots
 
 
+def sql_rows(sql, data_dir):
+    """What DuckDB gives for ``sql`` over the documents in a folder."""
+    with duckdb.connect() as connection:
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        return connection.execute(sql).fetchall()
+
+
 def physical_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 

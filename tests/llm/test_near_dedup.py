@@ -5,9 +5,18 @@ import re
 import numpy as np
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, clashes_survive, components, documents, prose, with_clashes, with_edits
-from tests.support.compare import records, table, tuples
-from ticketlake.llm import frames, linking, near_dedup, queries, superminhash
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    clashes_survive,
+    components,
+    documents,
+    prose,
+    sql_rows,
+    with_clashes,
+    with_edits,
+)
+from tests.support.compare import records, tuples
+from ticketlake.llm import frames, linking, near_dedup, queries, queries_sql, superminhash
 from ticketlake.llm.batches import mix, salts
 
 CLOSE = near_dedup.Similarity(shingle_words=3, threshold=0.85)
@@ -90,8 +99,8 @@ def test_pages_of_one_template_are_ruled_out_without_meeting_each_other(spark, m
 
 
 def test_the_query_agrees_with_all_pairs_on_the_sample(spark, sample_dir):
-    texts = [row["text"] for row in sorted(table(sample_dir, "documents"), key=lambda row: row["doc_id"])]
-    assert tuples(queries.near_duplicates(spark, sample_dir)) == all_pairs(texts)
+    expected = sql_rows(queries_sql.NEAR_DUPLICATE_GROUPS, sample_dir)
+    assert tuples(queries.near_duplicates(spark, sample_dir)) == sorted(expected)
 
 
 def test_one_row_of_each_group_stays_whatever_the_ids(spark):

@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, with_clashes
-from tests.support.compare import records, table
-from ticketlake.llm import quality, queries
+from tests.llm.corpus import ODD_TEXTS, clashes_survive, documents, prose, sql_rows, with_clashes
+from tests.support.compare import assert_same_rows, records, tuples
+from ticketlake.llm import quality, queries, queries_sql
 from ticketlake.session import small_frame
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -48,10 +48,8 @@ def test_signals_of_odd_and_borderline_texts(spark):
 
 
 def test_the_query_measures_every_sample_document(spark, sample_dir):
-    texts = {row["doc_id"]: row["text"] for row in table(sample_dir, "documents")}
-    rows = records(queries.host_quality(spark, sample_dir))
-    assert len(rows) == len(texts)
-    assert all(plain_signals(texts[row["doc_id"]]).items() <= row.items() for row in rows)
+    verdicts = queries.host_quality(spark, sample_dir)
+    assert_same_rows(tuples(verdicts.select(verdicts.columns[:7])), sql_rows(queries_sql.QUALITY_SIGNALS, sample_dir))
 
 
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the_doubt(spark):
@@ -79,3 +77,9 @@ def test_filtering_keeps_other_columns_and_tells_rows_with_one_id_apart(spark):
     assert Counter((row["doc_id"], row["text"]) for row in rows) == {(1, good): 2, (None, good): 1}
     assert clashes_survive(rows)
     assert quality.drop_low_quality(documents(spark, [])).count() == 0
+
+
+def test_bytes_that_are_not_utf8_count_as_characters(spark):
+    # The damaged text is made up for the test.
+    docs = spark.range(1).selectExpr("id AS doc_id", "CAST(X'61FF2062' AS string) AS text", "'site' AS source")
+    assert tuples(quality.judge_documents(docs).select("n_words", "word_chars")) == [(2, 3)]

@@ -88,7 +88,8 @@ def test_the_bar_rises_only_in_strata_full_of_words(spark):
 def test_overlapping_spans_are_redacted_once(spark):
     digest = hashlib.sha1(b"made up").hexdigest()
     texts = [f'😀 token = "x{digest}.v2" and {digest}', digest, "nothing here", None]
-    assert [row["redacted"] for row in scan(spark, texts)] == ['😀 token = "[SECRET]" and [SECRET]', "[SECRET]", *texts[2:]]
+    expected = ['😀 token = "[SECRET]" and [SECRET]', "[SECRET]", *texts[2:]]
+    assert [row["redacted"] for row in scan(spark, texts)] == expected
 
 
 def test_a_long_text_with_very_many_secrets(spark):

@@ -72,7 +72,8 @@ def test_the_rebuilt_tokenizer_gives_the_original_ids(pair, text):
 
 def test_whole_texts_keep_parity_and_come_back_exactly(spark, published):
     chance, original = random.Random(0), SentencePieceProcessor(model_proto=published)
-    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(100_000, 0), *("".join(chance.choices(TRICKY, k=n % 12)) for n in range(600))]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, prose(100_000, 0)]
+    texts += ["".join(chance.choices(TRICKY, k=n % 12)) for n in range(600)]
     encoded = sentence_pieces.encode(with_clashes(documents(spark, texts)), published)
     rows = records(encoded)
     assert len(rows) == len(texts) and clashes_survive(rows)
@@ -86,7 +87,8 @@ def test_whole_texts_keep_parity_and_come_back_exactly(spark, published):
 
 def test_a_unigram_model_runs_on_spark(spark):
     docs = documents(spark, ["  ab cab   é[tag]a ", None, " "])
-    assert [row["parity"] for row in records(sentence_pieces.encode(docs, hand_written(Algorithm.UNIGRAM, True)))] == [True] * 3
+    encoded = sentence_pieces.encode(docs, hand_written(Algorithm.UNIGRAM, True))
+    assert [row["parity"] for row in records(encoded)] == [True] * 3
 
 
 def test_control_pieces_stray_bytes_and_nulls_decode_as_defined(spark, published):

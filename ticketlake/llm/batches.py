@@ -14,7 +14,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from ticketlake.partitioning import spread
 
@@ -33,8 +33,10 @@ def map_column(
     """The columns ``keep``, then those that a kernel computes from slices of ``value``, a string or an array.
 
     Each task calls ``load`` once for its kernel. The kernel sees null as empty and returns the columns of ``schema``.
-    A slice holds about ``SLICE_BYTES``, or one larger value whole.
+    A slice holds about ``SLICE_BYTES``, or one larger value whole. Bytes that are not UTF-8 arrive as U+FFFD.
     """
+    if isinstance(frame.select(value).schema[0].dataType, StringType):
+        value = F.make_valid_utf8(value)
     given, added = spread(frame).select(*keep, value), StructType.fromDDL(schema)
     # Columns travel under plain names of their own, as the given ones may clash or hold dots.
     inputs = given.toDF(*(f"_given{at}" for at in range(len(given.columns))))
