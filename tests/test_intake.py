@@ -104,7 +104,7 @@ def test_array_files_are_bounded_and_publish_every_ticket_unchanged(spark, odd,
 
 
 def test_array_files_are_bounded_by_bytes_too(spark, tmp_path):
-    tickets = arrivals(spark, *(ticket(n, body="x" * 1_000) for n in range(50))).withColumnRenamed("arrival_no", "row_no")
+    tickets = arrivals(spark, *(ticket(n, body="x" * 1_000) for n in range(50))).toDF("row_no", *TICKET_FIELDS)
     files.write_ticket_arrays(tickets, str(tmp_path), bytes_per_file=5_000)
     assert max(path.stat().st_size for path in tmp_path.glob("*.json")) < 6_300
     files.write_ticket_arrays(tickets.limit(2), str(tmp_path))

@@ -62,7 +62,7 @@ _ARGUMENTS = {
     "--retry-delay": {"type": float, "default": Refresh.retry_delay_seconds, "help": "seconds before it does"},
     "--update": {"action": "store_true", "help": "embed only texts that the index does not hold yet"},
     "--postings": {"action": "store_true", "help": "also store the postings, so that a search reads few texts"},
-    "--rerank": {"choices": ("cross-encoder", "rating"), "default": "cross-encoder", "help": "what orders the candidates"},
+    "--rerank": {"choices": ("cross-encoder", "rating"), "default": "cross-encoder", "help": "what orders the hits"},
     "--concurrency": {"type": int, "default": 1, "help": "language-model calls in flight per task"},
     "--output": {"help": "write all rows to this new Parquet folder instead of showing the first"},
 }

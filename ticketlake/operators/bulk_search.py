@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ticketlake.functions.text import tokens
 from ticketlake.operators import kernels, keyword
-from ticketlake.operators.search import BM25, SearchIndex, bm25_search, rank_matches
+from ticketlake.operators.search import BM25, SearchIndex, rank_matches
 from ticketlake.operators.tiles import compare_routed
 from ticketlake.partitioning import skew_join, spread
 from ticketlake.session import materialize

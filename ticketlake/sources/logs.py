@@ -36,7 +36,7 @@ class RecordLog:
         return {PurePosixPath(path).stem for path in storage.find(self.spark, self.path, "*.json")}
 
     def read(self) -> DataFrame:
-        if not self.names():
+        if not storage.exists(self.spark, self.path):
             return small_frame(self.spark, [], self.record_schema)
         return read_json_lines(self.spark, self.path, self.record_schema)
 

@@ -41,6 +41,11 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(_java_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0").split("\0"))
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it exists."""
     file_system, location = _locate(spark, path)
