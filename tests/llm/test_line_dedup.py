@@ -1,6 +1,7 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
 import re
+from itertools import combinations
 
 import pyarrow as pa
 import pytest
@@ -27,12 +28,18 @@ def table_distance(a, b):
 
 def plain_blocks(line):
     """SimHash bit by bit, for a line that is normalised already."""
-    bits, words = DEFAULT.blocks * DEFAULT.block_bits, sorted(set(line.split()))
-    patterns = [mix(seed + salts(-(-bits // 64))).tobytes() for seed in hash_strings(pa.array(words))]
-    signs = ["".join(f"{byte:08b}" for byte in pattern) for pattern in patterns]
-    weighted = [(min(len(word), 8), sign) for word, sign in zip(words, signs, strict=True)]
-    ones = [sum(weight if sign[bit] == "1" else -weight for weight, sign in weighted) > 0 for bit in range(bits)]
-    return {(at, *ones[at : at + DEFAULT.block_bits]) for at in range(0, bits, DEFAULT.block_bits)}
+    words, width, blocks = sorted(set(line.split())), DEFAULT.block_bits, set()
+    voters = [
+        (seed % DEFAULT.classes, min(len(word), 8), "".join(f"{byte:08b}" for byte in mix(seed + salts(4)).tobytes()))
+        for word, seed in zip(words, hash_strings(pa.array(words)), strict=True)
+    ]
+    for block, pair in enumerate(combinations(range(DEFAULT.classes), 2)):
+        own = [voter for voter in voters if voter[0] in pair]
+        own = own if sum(weight for _, weight, _ in own) >= 16 else voters
+        bits = range(block * width, (block + 1) * width)
+        margins = [sum(weight if signs[bit] == "1" else -weight for _, weight, signs in own) for bit in bits]
+        blocks.add((block, *(margin > 0 for margin in margins)))
+    return blocks
 
 
 def cleaned(spark, texts, ids=None, **options):
@@ -41,7 +48,8 @@ def cleaned(spark, texts, ids=None, **options):
 
 @given(st.text("abé", max_size=90), st.text("abé", max_size=90))
 def test_the_bit_parallel_distance_is_the_edit_distance(a, b):
-    assert levenshtein(a, b) == table_distance(a, b)
+    distance = table_distance(a, b)
+    assert levenshtein(a, b) == distance and within_edits(a, b, distance) and not within_edits(a, b, distance - 1)
 
 
 @pytest.mark.parametrize("edits", [1, 10, 60])
@@ -58,6 +66,12 @@ def test_the_first_occurrence_stays_whatever_its_case_punctuation_or_numbers(spa
     assert "2024" in kept_numbers[1][1]
 
 
+def test_a_line_with_one_word_replaced_is_always_found(spark):
+    lines = [prose(40, seed) for seed in range(300)]
+    texts = ["\n".join(lines), "\n".join(with_edits(line, 1, seed) for seed, line in enumerate(lines))]
+    assert cleaned(spark, texts) == [(0, texts[0]), (1, "")]
+
+
 def test_lines_with_equal_fingerprints_stay_unless_their_edit_distance_is_small(spark):
     words = prose(30, 0).split()
     texts = [" ".join(words), " ".join(words[::-1]), " ".join([words[1], words[0], *words[2:]])]

@@ -2,25 +2,42 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left
+from functools import partial
+
 # Strings longer than this are first tried in halves.
-_HALVE_ABOVE = 256
-_ANCHOR = 16
+_HALVE_ABOVE = 48
+_ANCHOR = 12
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``. Long near copies are accepted in about linear time."""
-    return _aligned_cost(a, b) <= limit or levenshtein(a, b) <= limit
+    a, b = _differing_parts(a, b)
+    if max(len(a), len(b)) <= limit or (len(a) > _HALVE_ABOVE and _aligned_cost(a, b) <= limit):
+        return True
+    return levenshtein(a, b) <= limit
 
 
 def _aligned_cost(a: str, b: str) -> int:
     """An upper bound of the distance: the cost of an alignment that passes through shared stretches."""
-    if a == b:
-        return 0
+    a, b = _differing_parts(a, b)
     if len(a) > _HALVE_ABOVE:
         for cut in (len(a) // 2, len(a) // 3, 2 * len(a) // 3):
             if (found := b.find(a[cut : cut + _ANCHOR], max(0, cut - len(a) // 8))) >= 0:
                 return _aligned_cost(a[:cut], b[:found]) + _aligned_cost(a[cut:], b[found:])
-    return levenshtein(a, b)
+    return max(len(a), len(b))
+
+
+def _differing_parts(a: str, b: str) -> tuple[str, str]:
+    """Both strings without the start and the end that they share, which does not change their distance."""
+    for _ in ("start", "end"):
+        shared = bisect_left(range(1, len(a) + 1), True, key=partial(_differ_within, a, b))
+        a, b = a[shared:][::-1], b[shared:][::-1]
+    return a, b
+
+
+def _differ_within(a: str, b: str, length: int) -> bool:
+    return a[:length] != b[:length]
 
 
 def levenshtein(a: str, b: str) -> int:

@@ -1,15 +1,21 @@
 """Removing lines that repeat across a corpus, exactly or with small edits.
 
-Normalised lines get a SimHash (Charikar, STOC 2002) that is cut into blocks. Two fingerprints that differ in fewer
-bits than there are blocks must agree on a whole block, and many that differ in more do, so lines are joined on
-their blocks (Manku, Jain and Das Sarma, WWW 2007). The edit distance then decides.
+Normalised lines get a SimHash (Charikar, STOC 2002) that is cut into blocks, and are joined on those blocks (Manku,
+Jain and Das Sarma, WWW 2007). The edit distance then decides.
+
+The pigeonhole principle works twice. Fingerprints that differ in fewer bits than there are blocks agree on a block.
+But one changed word flips a tenth of a short line's bits, so the vocabulary is also dealt into classes, and each
+block is voted on by one pair of them. Replacing a word touches two classes at most, and leaves a pair as it was.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +43,8 @@ from ticketlake.session import materialize
 
 # Words weigh their length up to this, so that the short words which all lines share count for little.
 _MAX_WORD_WEIGHT = 8
+# A block whose own words weigh less is voted on by all words, or unrelated lines would meet on a word or two.
+_QUORUM = 16
 _FEATURES_AT_ONCE = 1 << 11
 
 
@@ -45,19 +53,24 @@ class LineSimilarity:
     """When two lines are linked.
 
     Lines are compared in lower case, without punctuation or symbols, with single spaces and, under ``fold_digits``,
-    with every digit read as 0. Two are linked if they agree on one of ``blocks`` fingerprint blocks of
-    ``block_bits`` bits, and ``1 - edit distance / longer length`` is ``threshold`` or more. Unrelated lines meet
-    by chance once a corpus has about ``2 ** block_bits`` distinct ones, which costs time but links nothing.
+    with every digit read as 0. Two are linked if they agree on one of their fingerprints' blocks of
+    ``block_bits`` bits, and ``1 - edit distance / longer length`` is ``threshold`` or more. More word ``classes``
+    find lines with more changes. Unrelated lines meet by chance once a corpus has about ``2 ** block_bits`` distinct
+    ones, which costs time but links nothing.
     """
 
     threshold: float = 0.85
-    blocks: int = 8
-    block_bits: int = 32
+    classes: int = 4
+    block_bits: int = 40
     fold_digits: bool = True
 
     def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and self.blocks >= 1 and self.block_bits in range(8, 65, 8)):
-            raise ValueError(f"need a threshold in (0, 1] and blocks of one to eight whole bytes, not {self}")
+        if not (0 < self.threshold <= 1 and self.classes >= 4 and self.block_bits in range(8, 65, 8)):
+            raise ValueError(f"need a threshold in (0, 1], four classes or more and blocks of whole bytes: {self}")
+
+    @property
+    def blocks(self) -> int:
+        return math.comb(self.classes, 2)
 
 
 def dedup_lines(
@@ -125,28 +138,37 @@ def normalised_words(lines: pa.Array, fold_digits: bool = True) -> Words:
     return words.only(pc.binary_length(words.vocabulary).to_numpy() > 0)
 
 
-def simhashes(words: Words, hashes: np.ndarray, bits: int) -> np.ndarray:
-    """A row of ``bits / 8`` bytes for each line, from the ``hashes`` of the vocabulary. A word counts once a line."""
+def simhashes(words: Words, hashes: np.ndarray, similarity: LineSimilarity) -> np.ndarray:
+    """Each line's fingerprint as a row of bytes, from the ``hashes`` of the vocabulary."""
+    classes, blocks, bits = range(similarity.classes), similarity.blocks, similarity.block_bits
+    entitled = np.array([[own in pair for pair in combinations(classes, 2)] for own in classes])
+    result = np.zeros((len(words.counts), blocks * bits // 8), np.uint8)
+    for lines, weights, margins in _tallies(words, hashes, len(classes), blocks * bits):
+        voting = entitled | (weights @ entitled < _QUORUM)[:, None, :]
+        outcome = (margins.reshape(*voting.shape, bits) * voting[..., None]).sum(axis=1)
+        result[lines] = np.packbits(outcome.reshape(len(lines), -1) > 0, axis=1)
+    return result
+
+
+def _tallies(words: Words, hashes: np.ndarray, classes: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """Some lines at a time, the weight of each class in them, and its margin on each bit. A word votes once a line."""
     features = np.sort(words.owners << 32 | words.codes)
     features = features[np.diff(features, prepend=-1) != 0]
-    owners, codes = features >> 32, features & 0xFFFFFFFF
+    codes, sizes = features & 0xFFFFFFFF, np.bincount(features >> 32, minlength=len(words.counts))
     weights = np.minimum(pc.utf8_length(words.vocabulary).to_numpy(), _MAX_WORD_WEIGHT).astype(np.float32)
+    class_of, every_class = (hashes % classes).astype(np.uint8), np.arange(classes, dtype=np.uint8)[:, None]
     patterns = mix(hashes[:, None] + salts(-(-bits // 64))).astype("<u8").view(np.uint8)
 
-    result = np.zeros((len(words.counts), bits // 8), np.uint8)
-    sizes = np.bincount(owners, minlength=len(result))
-    starts = np.cumsum(sizes) - sizes
-    # Lines of like length are padded to one shape and voted on as a stack of matrix products.
-    order = np.argsort(sizes)[np.count_nonzero(sizes == 0) :]
+    # Lines of like length are padded to one shape and counted as a stack of matrix products.
+    starts, order = np.cumsum(sizes) - sizes, np.argsort(sizes)[np.count_nonzero(sizes == 0) :]
     for first, last in slices(sizes[order], _FEATURES_AT_ONCE):
         lines = order[first:last]
-        places, lengths = np.arange(sizes[lines[-1]]), sizes[lines, None]
-        padded = codes[starts[lines, None] + np.minimum(places, lengths - 1)]
-        votes = weights[padded] * (places < lengths)
-        signs = np.unpackbits(patterns.take(padded, axis=0)).reshape(*padded.shape, -1).astype(np.float32)
-        ayes = (votes[:, None, :] @ signs)[:, 0, :bits]
-        result[lines] = np.packbits(2 * ayes > votes.sum(axis=1, keepdims=True), axis=1)
-    return result
+        places, ends = np.arange(sizes[lines[-1]]), sizes[lines, None]
+        padded = codes[starts[lines, None] + np.minimum(places, ends - 1)]
+        votes = (weights[padded] * (places < ends))[:, None] * (class_of[padded][:, None] == every_class)
+        ayes = np.unpackbits(patterns.take(padded, axis=0)).reshape(*padded.shape, -1).astype(np.float32)
+        totals = votes.sum(axis=2)
+        yield lines, totals, 2 * (votes @ ayes)[..., :bits] - totals[..., None]
 
 
 def _describe_lines(similarity: LineSimilarity, texts: pa.Array) -> dict:
@@ -154,7 +176,7 @@ def _describe_lines(similarity: LineSimilarity, texts: pa.Array) -> dict:
     counts = lines.value_lengths().to_numpy()
     words = normalised_words(lines.flatten(), similarity.fold_digits)
     hashes, worded = hash_strings(words.vocabulary), words.counts > 0
-    prints = simhashes(words, hashes, similarity.blocks * similarity.block_bits)[worded]
+    prints = simhashes(words, hashes, similarity)[worded]
     fixed = pa.Array.from_buffers(pa.binary(prints.shape[1]), len(prints), [None, pa.py_buffer(prints.tobytes())])
     return {
         ORIGIN: np.repeat(np.arange(len(texts)), counts)[worded],
@@ -169,7 +191,7 @@ class _LineComparison:
 
     def __init__(self, similarity: LineSimilarity, lines: pa.Array) -> None:
         words = normalised_words(lines, similarity.fold_digits)
-        prints = simhashes(words, hash_strings(words.vocabulary), similarity.blocks * similarity.block_bits)
+        prints = simhashes(words, hash_strings(words.vocabulary), similarity)
         digits = np.uint64(256) ** np.arange(similarity.block_bits // 8, dtype=np.uint64)
         self.blocks = prints.reshape(len(lines), similarity.blocks, -1) @ digits
         lists = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes))
