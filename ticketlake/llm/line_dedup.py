@@ -11,7 +11,6 @@ block is voted on by one pair of them. Replacing a word touches two classes at m
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
@@ -30,11 +29,12 @@ from ticketlake.llm.batches import (
     hash_strings,
     map_column,
     mix,
+    offsets_of,
     other_columns,
     places_in_runs,
     python_values,
+    run_sums,
     salts,
-    slices,
 )
 from ticketlake.llm.edit_distance import within_edits
 from ticketlake.llm.frames import as_lookup, matching, text_hash, unused_name
@@ -45,7 +45,8 @@ from ticketlake.session import materialize
 _MAX_WORD_WEIGHT = 8
 # A block whose own words weigh less is voted on by all words, or unrelated lines would meet on a word or two.
 _QUORUM = 16
-_FEATURES_AT_ONCE = 1 << 11
+# A slice of very short lines would otherwise need a kilobyte of tallies for every few bytes of text.
+_LINES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -139,50 +140,55 @@ def normalised_words(lines: pa.Array, fold_digits: bool = True) -> Words:
 
 
 def simhashes(words: Words, hashes: np.ndarray, similarity: LineSimilarity) -> np.ndarray:
-    """Each line's fingerprint as a row of bytes, from the ``hashes`` of the vocabulary."""
-    classes, blocks, bits = range(similarity.classes), similarity.blocks, similarity.block_bits
-    entitled = np.array([[own in pair for pair in combinations(classes, 2)] for own in classes])
-    result = np.zeros((len(words.counts), blocks * bits // 8), np.uint8)
-    for lines, weights, margins in _tallies(words, hashes, len(classes), blocks * bits):
-        voting = entitled | (weights @ entitled < _QUORUM)[:, None, :]
-        outcome = (margins.reshape(*voting.shape, bits) * voting[..., None]).sum(axis=1)
-        result[lines] = np.packbits(outcome.reshape(len(lines), -1) > 0, axis=1)
-    return result
-
-
-def _tallies(words: Words, hashes: np.ndarray, classes: int, bits: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Some lines at a time, the weight of each class in them, and its margin on each bit. A word votes once a line."""
-    features = np.sort(words.owners << 32 | words.codes)
-    features = features[np.diff(features, prepend=-1) != 0]
-    codes, sizes = features & 0xFFFFFFFF, np.bincount(features >> 32, minlength=len(words.counts))
-    weights = np.minimum(pc.utf8_length(words.vocabulary).to_numpy(), _MAX_WORD_WEIGHT).astype(np.float32)
-    class_of, every_class = (hashes % classes).astype(np.uint8), np.arange(classes, dtype=np.uint8)[:, None]
-    patterns = mix(hashes[:, None] + salts(-(-bits // 64))).astype("<u8").view(np.uint8)
-
-    # Lines of like length are padded to one shape and counted as a stack of matrix products.
-    starts, order = np.cumsum(sizes) - sizes, np.argsort(sizes)[np.count_nonzero(sizes == 0) :]
-    for first, last in slices(sizes[order], _FEATURES_AT_ONCE):
-        lines = order[first:last]
-        places, ends = np.arange(sizes[lines[-1]]), sizes[lines, None]
-        padded = codes[starts[lines, None] + np.minimum(places, ends - 1)]
-        votes = (weights[padded] * (places < ends))[:, None] * (class_of[padded][:, None] == every_class)
-        ayes = np.unpackbits(patterns.take(padded, axis=0)).reshape(*padded.shape, -1).astype(np.float32)
-        totals = votes.sum(axis=2)
-        yield lines, totals, 2 * (votes @ ayes)[..., :bits] - totals[..., None]
+    """Each line's fingerprint as a row of bytes, from the ``hashes`` of the vocabulary. A word votes once a line."""
+    lines, classes, bits = len(words.counts), similarity.classes, similarity.block_bits
+    weights = np.minimum(pc.utf8_length(words.vocabulary).to_numpy(), _MAX_WORD_WEIGHT).astype(np.uint64)
+    patterns = mix(hashes[:, None] + salts(-(-similarity.blocks * bits // 64))).astype("<u8")
+    # A word's ballot holds its weight for every bit that it favours. Eight bytes are multiplied at once.
+    ballots = (np.unpackbits(patterns.view(np.uint8), axis=1).view(np.uint64) * weights[:, None]).view(np.uint8)
+
+    voters = np.sort((words.owners * classes + (hashes % classes).astype(np.int64)[words.codes]) << 32 | words.codes)
+    voters = voters[np.diff(voters, prepend=-1) != 0]
+    codes, sizes = voters & 0xFFFFFFFF, np.bincount(voters >> 32, minlength=lines * classes)
+    turnout = run_sums(weights[codes], offsets_of(sizes)).reshape(lines, classes)
+    ayes = _add_rows(ballots, codes, sizes).reshape(lines, classes, -1)
+
+    blocks = []
+    for at, (one, other) in enumerate(combinations(range(classes), 2)):
+        by_class, cast = ayes[..., at * bits : (at + 1) * bits], turnout[:, one] + turnout[:, other]
+        carried, thin = by_class[:, one] + by_class[:, other] > cast[:, None] // 2, cast < _QUORUM
+        carried[thin] = by_class[thin].sum(axis=1) > turnout[thin].sum(axis=1, keepdims=True) // 2
+        blocks.append(np.packbits(carried, axis=1))
+    return np.hstack(blocks)
+
+
+def _add_rows(table: np.ndarray, chosen: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The sum of the ``chosen`` rows of ``table`` for each run of them. Runs of one size are added as one array."""
+    totals = np.zeros((len(sizes), table.shape[1]), np.min_scalar_type(2 * _MAX_WORD_WEIGHT * sizes.max()))
+    starts, order = offsets_of(sizes), np.argsort(sizes)
+    for runs in np.split(order, np.flatnonzero(np.diff(sizes[order])) + 1):
+        size = sizes[runs[0]]
+        rows = table.take(chosen[np.arange(size)[:, None] + starts[runs]], axis=0)
+        totals[runs] = rows.sum(axis=0, dtype=np.min_scalar_type(_MAX_WORD_WEIGHT * size))
+    return totals
 
 
 def _describe_lines(similarity: LineSimilarity, texts: pa.Array) -> dict:
-    lines = pc.split_pattern(texts, "\n")
-    counts = lines.value_lengths().to_numpy()
-    words = normalised_words(lines.flatten(), similarity.fold_digits)
-    hashes, worded = hash_strings(words.vocabulary), words.counts > 0
-    prints = simhashes(words, hashes, similarity)[worded]
-    fixed = pa.Array.from_buffers(pa.binary(prints.shape[1]), len(prints), [None, pa.py_buffer(prints.tobytes())])
+    def describe(lines: pa.Array) -> tuple[np.ndarray, ...]:
+        words = normalised_words(lines, similarity.fold_digits)
+        hashes = hash_strings(words.vocabulary)
+        return words.counts > 0, words.digests(hashes[words.codes]), simhashes(words, hashes, similarity)
+
+    cut = pc.split_pattern(texts, "\n")
+    counts, lines = cut.value_lengths().to_numpy(), cut.flatten()
+    parts = (describe(lines[at : at + _LINES_AT_ONCE]) for at in range(0, len(lines), _LINES_AT_ONCE))
+    worded, nodes, prints = map(np.concatenate, zip(*parts, strict=True))
+    fixed = pa.Array.from_buffers(pa.binary(prints.shape[1]), len(prints), [None, pa.py_buffer(prints)])
     return {
         ORIGIN: np.repeat(np.arange(len(texts)), counts)[worded],
         "line_no": places_in_runs(counts)[worded],
-        "node": words.digests(hashes[words.codes]).view(np.int64)[worded],
-        "fingerprint": fixed.cast(pa.binary()),
+        "node": nodes.view(np.int64)[worded],
+        "fingerprint": fixed.filter(worded).cast(pa.binary()),
     }
 
 
