@@ -30,10 +30,11 @@ def commented(text):
 def best_cosine(passage, index):
     counts = Counter(word for word in passage.split() if word not in licenses.STOP_WORDS)
     weights = {term: (1 + math.log(n)) * index.idf.get(term, index.unknown_idf) for term, n in counts.items()}
-    products = defaultdict(float)
+    products = defaultdict(list)
     for term, template, _, _, weight in index.postings:
-        products[template] += weights.get(term, 0) * weight
-    return max(products.values()) / (math.hypot(*weights.values()) or 1)
+        products[template].append(weights.get(term, 0) * weight)
+    covered = (sum(parts) for parts in products.values() if 2 * parts.count(0) <= len(parts))
+    return max(covered, default=0) / (math.hypot(*weights.values()) or 1)
 
 
 def test_notices_are_recognised_wherever_they_stand(spark):
@@ -49,6 +50,8 @@ def test_notices_are_recognised_wherever_they_stand(spark):
         re.sub(r"([:.]) ", r"\1\n\n", WORDING["BSD-2-Clause"]): "BSD-2-Clause",
         "All rights reserved.": "LicenseRef-All-Rights-Reserved",
         "They studied at MIT and lost a driving license under the bridge.": None,
+        "Kommst du? Mit. Oder ohne.": None,
+        "MIT License": "MIT",
         "The general public may use this software.": None,
         **dict.fromkeys(ODD_TEXTS),
     }

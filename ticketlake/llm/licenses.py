@@ -88,8 +88,9 @@ def scan_licenses(files: DataFrame, index: TemplateIndex | None = None, threshol
 def match_templates(files: DataFrame, index: TemplateIndex, threshold: float = THRESHOLD) -> DataFrame:
     """``digest, license, score`` for each distinct text in which a passage reaches the cosine ``threshold``.
 
-    The passages are the whole text, all paragraphs, and all sentences within lines. A passage takes its closest
-    template. Among passages the longest template wins, so a grant outweighs the "All rights reserved" above it.
+    The passages are the whole text, all paragraphs, and all sentences within lines. A passage takes the closest
+    template of whose terms it has at least half, so that one rare word is no notice. Among passages the longest
+    template wins, so a grant outweighs the "All rights reserved" above it.
     """
     idf, postings = index.frames(files.sparkSession)
     passages = materialize(_promising_passages(files, index, threshold))
@@ -99,7 +100,8 @@ def match_templates(files: DataFrame, index: TemplateIndex, threshold: float = T
     weights = counts.join(F.broadcast(idf), "term", "left").select("passage", "term", weight.alias("weight"))
     norms = weights.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
     products = weights.join(F.broadcast(postings), "term").groupBy("passage", "template", "license", "terms")
-    cosines = products.agg(F.expr("sum(weight * template_weight) AS product")).join(norms, "passage")
+    summed = products.agg(F.expr("sum(weight * template_weight) AS product"), F.expr("count(*) AS shared"))
+    cosines = summed.where("2 * shared >= terms").join(norms, "passage")
     close = cosines.withColumn("score", F.expr("round(product / norm, 9)")).where(F.col("score") >= threshold)
     closest = close.groupBy("passage").agg(F.expr("max(struct(score, terms, license)) AS best"))
     found = skew_join(passages.select("digest", "passage"), closest, "passage").groupBy("digest")
