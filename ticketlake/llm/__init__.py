@@ -1 +1,9 @@
-"""Preparing a text corpus for the training of language models: cleaning, deduplication, tokens and layout."""
+"""Preparing a text corpus for the training of language models: cleaning, deduplication, tokens and layout.
+
+All operators share these rules; their own docstrings add what becomes of nulls, ties and repeated rows.
+
+* A text is processed whole, however long it is.
+* An empty table gives an empty result with the usual columns.
+* A column that an operator does not name plays no part, whatever it is called and whether or not it is null. Where
+  rows are passed on, so is that column, unless the operator returns one of the same name, which replaces it.
+"""

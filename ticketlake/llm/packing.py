@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ticketlake.llm.batches import ORIGIN, Kernel, map_column, other_columns, python_values
 from ticketlake.llm.bin_plan import Run, plan_bins
 from ticketlake.llm.frames import KeyRanges, scattered
-from ticketlake.llm.tokens import ID_TYPE, TextEncoder, pack_ids, use_task_cores
+from ticketlake.llm.tokens import ID_TYPE, TextEncoder, pack_ids, use_threads
 from ticketlake.session import materialize, small_frame
 
 CAPACITY = 4096
@@ -68,7 +68,7 @@ def assemble(packed: DataFrame) -> DataFrame:
 
 
 def _load_cutter(tokenizer: bytes, end_id: int, capacity: int) -> Kernel:
-    use_task_cores(TaskContext.get().cpus())
+    use_threads(TaskContext.get().cpus())
     encode, (end,), size = TextEncoder(tokenizer), pack_ids([[end_id]]), ID_TYPE.itemsize
 
     def cut(texts: pa.Array) -> dict:

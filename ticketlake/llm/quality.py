@@ -121,8 +121,8 @@ def host_verdicts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:
 
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), source: str = "source") -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
-    verdicts = judge_documents(docs, rules, source)
-    rejected = as_lookup(verdicts.where("NOT kept").select("doc_id", "text_hash", F.xxhash64("source").alias("origin")))
+    failed = judge_documents(docs, rules, source).where("NOT kept")
+    rejected = as_lookup(failed.selectExpr("doc_id", "text_hash", "xxhash64(source) AS origin").distinct())
     return docs.join(rejected, [*matching(docs, rejected), F.xxhash64(docs[source]) == rejected["origin"]], "left_anti")
 
 

@@ -14,6 +14,7 @@ PAGES = "page_id bigint, url string, html string"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 PIECE_MODEL = "piece_bpe_32k.model"
+ENCODING_THREADS = 2
 SHARDS = 40
 
 
@@ -70,7 +71,7 @@ def hilbert_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SentencePiece ids, checked against the original library and by decoding them."""
     docs = read_documents(spark, data_dir).select("doc_id", "text")
-    encoded = sentence_pieces.encode(docs, read_model(spark, PIECE_MODEL))
+    encoded = sentence_pieces.encode(docs, read_model(spark, PIECE_MODEL), threads=ENCODING_THREADS)
     return encoded.selectExpr("doc_id", "CAST(size(ids) AS bigint) AS n_tokens", "ids", "parity", "round_trip")
 
 

@@ -14,24 +14,24 @@ from sentencepiece import SentencePieceProcessor
 
 from ticketlake.llm.batches import Words, map_column, offsets_of, other_columns, python_values
 from ticketlake.llm.piece_model import MARKER, PieceModel
-from ticketlake.llm.tokens import WordCache, pack_ids, unpack_ids, use_task_cores
+from ticketlake.llm.tokens import WordCache, pack_ids, unpack_ids, use_threads
 
 _SPACE = ord(" ")
 # Python escapes each byte that is not UTF-8 as one of these code points.
 _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
 
 
-def encode(docs: DataFrame, model: bytes, verify: bool = True) -> DataFrame:
+def encode(docs: DataFrame, model: bytes, verify: bool = True, threads: int | None = None) -> DataFrame:
     """``docs`` with the array ``ids`` in place of ``text``; a null or empty text has none. Nothing is shuffled.
 
-    Each task encodes its batches on as many threads as ``spark.task.cpus`` grants. With ``verify``, ``parity`` says
+    Each task encodes its batches on so many ``threads``, by default ``spark.task.cpus``. With ``verify``, ``parity`` says
     whether the ``sentencepiece`` library gives the same ids for the whole text, and ``round_trip`` whether decoding
     restores it. The latter is rightly false where the model normalises the text or finds its own marker in it.
     """
     added = {"ids": "array<int>", **({"parity": "boolean", "round_trip": "boolean"} if verify else {})}
     schema = ", ".join(f"{name} {kind}" for name, kind in added.items())
     others = other_columns(docs, "text", *added)
-    return map_column(docs, F.col("text"), schema, partial(_Encoder, model, verify), *others)
+    return map_column(docs, F.col("text"), schema, partial(_Encoder, model, verify, threads), *others)
 
 
 def decode(encoded: DataFrame, model: bytes) -> DataFrame:
@@ -45,9 +45,9 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
 
 class _Encoder:
-    def __init__(self, proto: bytes, verify: bool) -> None:
-        self.cores = TaskContext.get().cpus()
-        use_task_cores(self.cores)
+    def __init__(self, proto: bytes, verify: bool, threads: int | None) -> None:
+        self.threads = threads or TaskContext.get().cpus()
+        use_threads(self.threads)
         model = PieceModel.parse(proto)
         self.tokenizer, self.decoder = model.tokenizer(), _Decoder(model)
         self.cache = WordCache(self._encode) if model.reads_words_apart else None
@@ -59,7 +59,7 @@ class _Encoder:
         ids, offsets = unpack_ids(packed)
         result = {"ids": pa.ListArray.from_arrays(offsets, ids.astype(np.int32))}
         if self.original:
-            expected = pack_ids(self.original.encode(plain, num_threads=self.cores))
+            expected = pack_ids(self.original.encode(plain, num_threads=self.threads))
             result["parity"] = [ours == theirs for ours, theirs in zip(python_values(packed), expected, strict=True)]
             result["round_trip"] = [back == text for back, text in zip(self.decoder(result["ids"]), plain, strict=True)]
         return result

@@ -111,10 +111,10 @@ class TextEncoder:
         return pack_ids(self._ids(words))
 
 
-def use_task_cores(cores: int) -> None:
-    """Let ``tokenizers`` run as many threads as Spark grants the task (``spark.task.cpus``), and no more."""
-    os.environ["TOKENIZERS_PARALLELISM"] = str(cores > 1).lower()
-    os.environ["RAYON_NUM_THREADS"] = str(cores)
+def use_threads(count: int) -> None:
+    """Keep ``tokenizers`` from starting a thread for every core of the machine in each task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = str(count > 1).lower()
+    os.environ["RAYON_NUM_THREADS"] = str(count)
 
 
 def _flat(sequences: Iterable[Sequence[int]]) -> np.ndarray:
