@@ -20,8 +20,13 @@ MAX_CHARS = 300
 OVERLAP = 1
 
 
+def _run_of(array: str, first: str, last: str) -> str:
+    """SQL for some members of an array. Inside a lambda, ``slice`` would walk the array from its start."""
+    return f"transform(sequence({first}, {last}), place -> {array}[place])"
+
+
 def _sum_of_lengths(first: str, last: str) -> str:
-    return f"aggregate(slice(lengths, {first} + 1, {last} - {first} + 1), 0L, (total, n) -> total + n)"
+    return f"aggregate({_run_of('lengths', first, last)}, 0L, (total, n) -> total + n)"
 
 
 # Each chunk's first and last sentence, from the columns lengths, max_chars and overlap. A boundary depends
@@ -68,7 +73,7 @@ def chunk_documents(
     """
     chunks = f"""
         transform({_SPANS}, span -> named_struct(
-            'text', array_join(slice(sentences, span.first + 1, span.last - span.first + 1), ' '),
+            'text', array_join({_run_of("sentences", "span.first", "span.last")}, ' '),
             'first_sentence', span.first,
             'last_sentence', span.last))
     """
