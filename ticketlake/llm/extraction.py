@@ -46,6 +46,7 @@ def train_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, depth:
 
     A block is main text if ``main_text`` contains its words. Rows with a null in either column are ignored. The
     first splits are by region, so what holds for unmarked pages is not applied inside a marked article or menu.
+    Blocks weigh their words, since losing a paragraph is worse than keeping a caption.
     """
     pages = labelled.select("html", "main_text").dropna().orderBy(F.xxhash64("html")).limit(max_pages)
     wanted = F.concat(F.lit(" "), F.regexp_replace("main_text", r"(?U)\s+", " "), F.lit(" ")).alias("wanted")
@@ -54,7 +55,8 @@ def train_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, depth:
     def example(block: Column, at: Column) -> Column:
         features = F.array(*(_feature(blocks, at, number) for number in range(len(FEATURES))))
         is_main = F.col("wanted").contains(F.concat(F.lit(" "), block.text, F.lit(" ")))
-        return F.struct(features.alias("features"), is_main.cast("double").alias("label"), block.region.alias("region"))
+        about = (block[name].alias(name) for name in ("region", "words"))
+        return F.struct(features.alias("features"), is_main.cast("double").alias("label"), *about)
 
     examples = materialize(_with_blocks(pages, "blocks", wanted).select(F.inline(F.transform(blocks, example))))
     main_shares = dict(examples.groupBy("region").avg("label").collect())
@@ -67,7 +69,7 @@ def train_tree(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES, depth:
             return bool(share)
         rows = examples.where(f"region = {region:d}").withColumn("features", array_to_vector("features"))
         learner = DecisionTreeClassifier(maxDepth=depth, minInstancesPerNode=min_leaf, maxBins=64, seed=0)
-        model = learner.fit(rows)
+        model = learner.setWeightCol("words").fit(rows)
         return _copy(model._java_obj.rootNode())
 
     *branches, tree = run_together(labelled.sparkSession, *(partial(branch, region) for region in Region))
