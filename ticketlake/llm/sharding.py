@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, TimestampNTZType
 
+from ticketlake.functions.binding import bind
 from ticketlake.llm.arrays import count_below, long_array
 from ticketlake.llm.batches import other_columns
 from ticketlake.llm.frames import KeyRanges, scattered
@@ -82,7 +83,12 @@ def quantised(rows: DataFrame, name: str, bits: int) -> Column:
     *before, total = accumulate((count for _, count in histogram), initial=0)
     first_steps = {(share << bits) // total: at for (at, _), share in reversed([*zip(histogram, before, strict=True)])}
     cuts = long_array([at - 1 for at in sorted(first_steps.values())[1:]])
-    return F.get(long_array(sorted(first_steps)), count_below(cuts, step))
+    return F.get(long_array(sorted(first_steps)), _place_among(cuts, step))
+
+
+def _place_among(ascending: Column, value: Column) -> Column:
+    """A binary search that computes its array and its value once, not at each of its steps."""
+    return bind(ascending, lambda members: bind(value, lambda sought: count_below(members, sought)))
 
 
 def _string_step(rows: DataFrame, value: Column) -> Column:
@@ -90,7 +96,7 @@ def _string_step(rows: DataFrame, value: Column) -> Column:
     counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
     common = counts.orderBy(F.desc("count"), F.xxhash64("value")).limit(_STRING_STEPS).collect()
     names = ", ".join(f"X'{name.encode().hex()}'" for name, _ in sorted(common))
-    return count_below(F.expr(f"CAST(array({names}) AS array<string>)"), value)
+    return _place_among(F.expr(f"CAST(array({names}) AS array<string>)"), value)
 
 
 def _number_step(rows: DataFrame, number: Column) -> Column:
