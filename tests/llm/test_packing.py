@@ -89,9 +89,10 @@ def test_cached_encoding_gives_the_tokenizers_own_ids(encoders, texts):
 
 
 def test_the_word_cache_stays_bounded():
-    cache = tokens.WordCache(lambda words: [word.encode() for word in words], capacity=50)
+    cache = tokens.WordCache(capacity=50)
     for text in (prose(40, seed % 7) for seed in range(20)):
-        assert cache(Words.of(pa.array([text]))).to_pylist() == [text.replace(" ", "").encode()]
+        encoded = cache(Words.of(pa.array([text])), lambda words: [word.encode() for word in words])
+        assert encoded.to_pylist() == [text.replace(" ", "").encode()]
         assert len(cache.known) <= 50
 
 

@@ -48,14 +48,15 @@ def map_column(
             kernel = kernel or load()
             *carried, values = batch.columns
             is_list = pa.types.is_list(values.type)
-            values = values.fill_null([] if is_list else "")
             sizes = values.value_lengths() if is_list else pc.binary_length(values)
-            for start, stop in slices(sizes.to_numpy() + _ROW_BYTES, SLICE_BYTES):
-                made = kernel(values[start:stop])
+            for start, stop in slices(sizes.fill_null(0).to_numpy() + _ROW_BYTES, SLICE_BYTES):
+                made = kernel(values[start:stop].fill_null([] if is_list else ""))
                 origin = start + np.asarray(made.get(ORIGIN, np.arange(stop - start)), np.int64)
                 columns = [column.take(origin) for column in carried]
                 columns += [pa.array(made[field.name], field.type) for field in fields]
                 yield pa.record_batch(columns, result.names)
+        # The worker outlives the task, and would otherwise keep its largest allocations.
+        pa.default_memory_pool().release_unused()
 
     return inputs.mapInArrow(run, result).toDF(*given.columns[:-1], *added.names)
 

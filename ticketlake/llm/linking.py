@@ -154,17 +154,16 @@ def _link_tiles(compare: Compare, batches: Iterable[pa.RecordBatch]) -> Iterator
 
 def _whole_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Regroup rows that are sorted by tile into slices of bounded size that cut no tile."""
-    unfinished = None
+    unfinished = []
     for batch in batches:
-        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        rows = pa.Table.from_batches([*unfinished, batch])
         offsets = _tile_offsets(rows)[:-1]
         for first, last in slices(run_sums(rows["weight"].to_numpy(), offsets), SLICE_BYTES):
-            yield rows[offsets[first] : offsets[last]]
-        unfinished = rows[offsets[-1] :]
-    if unfinished:
-        yield unfinished
+            yield pa.concat_batches(rows[offsets[first] : offsets[last]].to_batches())
+        unfinished = [pa.concat_batches(rows[offsets[-1] :].to_batches())]
+    yield from unfinished
 
 
-def _tile_offsets(rows: pa.RecordBatch) -> np.ndarray:
+def _tile_offsets(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
     tiles = rows["tile"].to_numpy()
     return np.concatenate([[0], np.flatnonzero(tiles[1:] != tiles[:-1]) + 1, [len(tiles)]])

@@ -24,9 +24,10 @@ _ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}
 def encode(docs: DataFrame, model: bytes, verify: bool = True, threads: int | None = None) -> DataFrame:
     """``docs`` with the array ``ids`` in place of ``text``; a null or empty text has none. Nothing is shuffled.
 
-    Each task encodes its batches on so many ``threads``, by default ``spark.task.cpus``. With ``verify``, ``parity`` says
-    whether the ``sentencepiece`` library gives the same ids for the whole text, and ``round_trip`` whether decoding
-    restores it. The latter is rightly false where the model normalises the text or finds its own marker in it.
+    Each task encodes its batches on so many ``threads``, by default ``spark.task.cpus``. With ``verify``,
+    ``parity`` says whether the ``sentencepiece`` library gives the same ids for the whole text, and ``round_trip``
+    whether decoding restores it. The latter is rightly false where the model normalises the text or finds its own
+    marker in it.
     """
     added = {"ids": "array<int>", **({"parity": "boolean", "round_trip": "boolean"} if verify else {})}
     schema = ", ".join(f"{name} {kind}" for name, kind in added.items())
@@ -50,12 +51,12 @@ class _Encoder:
         use_threads(self.threads)
         model = PieceModel.parse(proto)
         self.tokenizer, self.decoder = model.tokenizer(), _Decoder(model)
-        self.cache = WordCache(self._encode) if model.reads_words_apart else None
+        self.cache = WordCache() if model.reads_words_apart else None
         self.original = SentencePieceProcessor(model_proto=proto) if verify else None
 
     def __call__(self, texts: pa.Array) -> dict:
         plain = python_values(texts).tolist()
-        packed = self.cache(_words(texts)) if self.cache else pa.array(self._encode(plain), pa.large_binary())
+        packed = self.cache(_words(texts), self._encode) if self.cache else pa.array(self._encode(plain))
         ids, offsets = unpack_ids(packed)
         result = {"ids": pa.ListArray.from_arrays(offsets, ids.astype(np.int32))}
         if self.original:

@@ -48,14 +48,17 @@ def unpack_ids(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 class WordCache:
-    """Encodes texts word by word, asking ``encode`` only for the words that it has not seen lately."""
+    """Encodes texts word by word, asking ``encode`` only for the words that it has not seen lately.
 
-    def __init__(self, encode: Callable[[list[str]], list[bytes]], capacity: int = CACHED_WORDS) -> None:
-        self.encode, self.capacity = encode, capacity
+    It keeps no hold on ``encode``: a cycle with its owner would keep both in a worker's memory after their task.
+    """
+
+    def __init__(self, capacity: int = CACHED_WORDS) -> None:
+        self.capacity = capacity
         self.known: dict[str, bytes] = {}
         self.size = 0
 
-    def __call__(self, words: Words) -> pa.Array:
+    def __call__(self, words: Words, encode: Callable[[list[str]], list[bytes]]) -> pa.Array:
         """The stored ids of each text."""
         vocabulary = python_values(words.vocabulary)
         encoded = np.fromiter(map(self.known.get, vocabulary), object, len(vocabulary))
@@ -63,7 +66,7 @@ class WordCache:
         for start in range(0, len(unseen), _WORDS_AT_ONCE):
             places = unseen[start : start + _WORDS_AT_ONCE]
             new = vocabulary[places].tolist()
-            ids = self.encode(new)
+            ids = encode(new)
             encoded[places] = np.fromiter(ids, object, len(ids))
             self._remember(new, ids)
         ids = pa.array(encoded, pa.large_binary()).take(words.codes)
@@ -89,12 +92,12 @@ class TextEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         whole, self.divider, *parts = self._ids([_PROBE, _DIVIDER, *_PROBE.split()])
-        self.cache = WordCache(self._encode_words) if whole == list(chain(*parts)) else None
+        self.cache = WordCache() if whole == list(chain(*parts)) else None
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         """The stored ids of each text."""
         if self.cache:
-            return self.cache(Words.of(texts))
+            return self.cache(Words.of(texts), self._encode_words)
         return pa.array([pack_ids(self._ids([text]))[0] for text in python_values(texts)], pa.large_binary())
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
