@@ -31,29 +31,31 @@ def _sum_of_lengths(first: str, last: str) -> str:
 
 # Each chunk's first and last sentence, from the columns lengths, max_chars and overlap. A boundary depends
 # on the one before it, so this is a fold; it carries only the positions of the sentences that opened chunks.
-# Appending copies an array, so they are gathered in short blocks and flattened once.
-_BLOCK_IS_FULL = "size(state.openers) = 128"
-_SPANS = f"""
+# Each step costs as much as its state holds, so the sentences are folded in blocks, and their openers joined once.
+_BLOCK = 512
+_FOLD_BLOCK = f"""
     aggregate(
-        lengths,
-        named_struct('at', 0, 'chars', 0L, 'openers', CAST(array() AS array<int>),
-                     'blocks', CAST(array() AS array<array<int>>)),
-        (state, length) -> IF(
-            state.at = 0 OR state.chars + length > max_chars,
-            named_struct(
-                'at', state.at + 1,
-                'chars', {_sum_of_lengths("greatest(state.at - overlap, 0)", "state.at")},
-                'openers', IF({_BLOCK_IS_FULL}, array(state.at), state.openers || array(state.at)),
-                'blocks', IF({_BLOCK_IS_FULL}, state.blocks || array(state.openers), state.blocks)),
+        sequence(start, least(start + {_BLOCK}, size(lengths)) - 1),
+        named_struct('chars', before.chars, 'openers', CAST(array() AS array<int>)),
+        (state, at) -> IF(
+            at = 0 OR state.chars + lengths[at] > max_chars,
             named_struct(
-                'at', state.at + 1, 'chars', state.chars + length, 'openers', state.openers, 'blocks', state.blocks)),
-        state -> transform(
-            array(flatten(state.blocks) || state.openers),
+                'chars', {_sum_of_lengths("greatest(at - overlap, 0)", "at")}, 'openers', state.openers || array(at)),
+            named_struct('chars', state.chars + lengths[at], 'openers', state.openers)),
+        state -> named_struct('chars', state.chars, 'blocks', before.blocks || array(state.openers)))
+"""
+_SPANS = f"""
+    aggregate(
+        filter(sequence(0, array_size(lengths), {_BLOCK}), start -> start < size(lengths)),
+        named_struct('chars', 0L, 'blocks', CAST(array() AS array<array<int>>)),
+        (before, start) -> {_FOLD_BLOCK},
+        whole -> transform(
+            array(flatten(whole.blocks)),
             openers -> transform(
                 openers,
                 (opener, i) -> named_struct(
                     'first', greatest(opener - overlap, 0),
-                    'last', coalesce(get(openers, i + 1), state.at) - 1)))[0])
+                    'last', coalesce(get(openers, i + 1), size(lengths)) - 1)))[0])
 """
 
 
