@@ -19,9 +19,10 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ticketlake.functions.binding import bind
 from ticketlake.llm import linking
 from ticketlake.llm.batches import (
     ORIGIN,
@@ -118,11 +119,15 @@ def _line_texts(docs: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataF
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame, output: str) -> DataFrame:
-    numbers, lines = unused_name(docs, "numbers"), unused_name(docs, "lines")
-    joined = docs.join(removed, matching(docs, removed), "left")
-    marked = joined.select(docs["*"], removed["numbers"].alias(numbers)).withColumn(lines, F.split("text", "\n"))
-    left = f"transform(array_except(sequence(0, size({lines}) - 1), {numbers}), at -> {lines}[at])"
-    cleaned = marked.withColumn("text", F.expr(f"IF({numbers} IS NULL, text, array_join({left}, '\\n'))"))
+    numbers, text = unused_name(docs, "numbers"), F.col("text")
+
+    def rest(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
+
+    marked = docs.join(removed, matching(docs, removed), "left").select(docs["*"], removed["numbers"].alias(numbers))
+    # Were the lines a column, a later filter on the text would inline it and split the text again for every line.
+    cleaned = marked.withColumn("text", F.when(F.isnull(numbers), text).otherwise(bind(F.split(text, "\n"), rest)))
     return cleaned.select(*other_columns(docs, output), F.coalesce(numbers, F.array()).alias(output))
 
 
