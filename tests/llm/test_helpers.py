@@ -7,7 +7,6 @@ from itertools import accumulate
 
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import physical_plan
 from tests.support.compare import records
 from ticketlake.llm import arrays, frames
 from ticketlake.session import small_frame
@@ -39,9 +38,3 @@ def test_ranges_split_a_rank_that_holds_most_rows(spark):
     placed = sorted(rows.select(ranges.position(key, "id"), "rank").collect())
     assert [place for place, _ in placed] == list(range(20_000))
     assert [rank for _, rank in placed] == sorted(rank for _, rank in placed)
-
-
-def test_a_lookup_is_broadcast_only_if_it_is_measured_to_fit(spark):
-    wide, narrow = spark.range(1 << 30), spark.range(10)
-    assert "BroadcastHashJoin" in physical_plan(wide.join(frames.as_lookup(narrow), "id"))
-    assert "ShuffledHashJoin" in physical_plan(wide.join(frames.as_lookup(narrow, frames.BROADCAST_BYTES), "id"))

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, clashes_survive, components, documents, prose, with_clashes, with_edits
 from tests.support.compare import records, table, tuples
-from ticketlake.llm import frames, line_dedup, queries
+from ticketlake.llm import line_dedup, lookups, queries
 from ticketlake.llm.batches import hash_strings, mix, salts
 from ticketlake.llm.edit_distance import levenshtein, within_edits
 
@@ -78,9 +78,9 @@ def test_lines_with_equal_fingerprints_stay_unless_their_edit_distance_is_small(
     assert cleaned(spark, texts) == [(0, texts[0]), (1, texts[1]), (2, "")]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
 def test_groups_are_those_of_all_pairs_also_across_blocks(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     lines = [with_edits(prose(60, n % 3), n % 4, n) for n in range(240)] + [prose(8, -n) for n in range(3, 33)]
     blocks = [plain_blocks(line) for line in lines]
 

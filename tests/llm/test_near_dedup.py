@@ -16,7 +16,7 @@ from tests.llm.corpus import (
     with_edits,
 )
 from tests.support.compare import records, tuples
-from ticketlake.llm import frames, linking, near_dedup, queries, queries_sql, superminhash
+from ticketlake.llm import linking, lookups, near_dedup, queries, queries_sql, superminhash
 from ticketlake.llm.batches import mix, salts
 
 CLOSE = near_dedup.Similarity(shingle_words=3, threshold=0.85)
@@ -81,9 +81,9 @@ def test_chains_ties_and_odd_texts_group_as_all_pairs_would(spark):
     assert groups(spark, texts) == all_pairs(texts)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, 0])
+@pytest.mark.parametrize("broadcast_bytes", [lookups.BROADCAST_BYTES, 0])
 def test_a_large_family_with_strays_loses_no_link_across_blocks(spark, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     base = prose(150, 0)
     cousins = [with_edits(base, 1 + n % 7, n) for n in range(200)]
     texts = [*cousins[::-1], *(with_edits(text, 2, -n) for n, text in enumerate(cousins)), *[base] * 200]

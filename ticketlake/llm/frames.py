@@ -1,4 +1,4 @@
-"""Plan shapes that the corpus operators share: naming a document, joining decisions back to it, global order."""
+"""Plan shapes that the corpus operators share: naming a document or a working column, and global order."""
 
 from __future__ import annotations
 
@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketlake.llm.arrays import count_below, long_array
-from ticketlake.session import materialize_and_measure
 
-BROADCAST_BYTES = 32 << 20
 _RANGES_PER_PARTITION = 4
 
 
@@ -29,21 +27,6 @@ def unused_name(frame: DataFrame, stem: str) -> str:
     return stem
 
 
-def as_lookup(frame: DataFrame, row_bytes: Column | int = 64) -> DataFrame:
-    """Store narrow rows with unique keys for a join to a much wider table.
-
-    They are broadcast if, at ``row_bytes`` each, they are measured to fit in ``BROADCAST_BYTES``. Beyond that both
-    sides are shuffled, and the wide one is still not sorted.
-    """
-    stored, measured = materialize_and_measure(frame, size=F.sum(F.lit(row_bytes)))
-    return stored.hint("broadcast" if (measured["size"] or 0) <= BROADCAST_BYTES else "shuffle_hash")
-
-
-def matching(rows: DataFrame, lookup: DataFrame, keys: Sequence[str] = ("doc_id",)) -> list[Column]:
-    """The join condition between documents and a ``lookup`` that names them by ``keys`` and ``text_hash``."""
-    return [F.xxhash64(rows["text"]) == lookup["text_hash"], *(rows[key].eqNullSafe(lookup[key]) for key in keys)]
-
-
 @dataclass(frozen=True)
 class KeyRanges:
     """Ascending ranges of a bigint key that hold about equally many rows: their ``least`` keys and ``sizes``.

@@ -38,7 +38,8 @@ from ticketlake.llm.batches import (
     salts,
 )
 from ticketlake.llm.edit_distance import within_edits
-from ticketlake.llm.frames import as_lookup, matching, text_hash, unused_name
+from ticketlake.llm.frames import text_hash, unused_name
+from ticketlake.llm.lookups import Lookup, document_keys
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
 
@@ -101,21 +102,22 @@ def dedup_lines(
     texts_of = partial(_line_texts, docs.select("doc_id", "text"), distinct)
     labels = linking.linked_groups(buckets, texts_of, partial(_LineComparison, similarity), block_bytes)
 
-    grouped = distinct.join(as_lookup(labels), "node", "left").where("copies > 1 OR label IS NOT NULL")
+    grouped = Lookup.of(labels).join_to(distinct, "node", "left").where("copies > 1 OR label IS NOT NULL")
     place = "struct(doc_id, text_hash, line_no)"
     grouped = materialize(grouped.selectExpr("node", "coalesce(label, node) AS label", f"{place} AS place"))
     keepers = skew_join(grouped, grouped.groupBy("label").agg(F.min("place").alias("keeper")), "label")
-    surplus = lines.join(as_lookup(keepers.select("node", "keeper"), row_bytes=96), "node").where(f"{place} != keeper")
+    repeated = Lookup.of(keepers.select("node", "keeper"), row_bytes=96).join_to(lines, "node")
+    surplus = repeated.where(f"{place} != keeper")
     removed = surplus.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
-    return _without_lines(docs, as_lookup(removed, 80 + 4 * F.size("numbers")), output)
+    return _without_lines(docs, removed, output)
 
 
 def _line_texts(docs: DataFrame, distinct: DataFrame, nodes: DataFrame) -> DataFrame:
-    places = distinct.join(as_lookup(nodes, row_bytes=32), "node")
+    places = Lookup.of(nodes, row_bytes=32).join_to(distinct, "node")
     wanted = places.groupBy("doc_id", "text_hash").agg(F.expr("collect_list(struct(node, line_no)) AS wanted"))
-    wanted = as_lookup(wanted, 80 + 32 * F.size("wanted"))
+    holders = Lookup.of(wanted, 80 + 32 * F.size("wanted")).join_to(docs, document_keys())
     picked = "transform(array(split(text, '\\n')), cut -> transform(wanted, w -> struct(w.node, cut[w.line_no])))[0]"
-    return docs.join(wanted, matching(docs, wanted)).selectExpr(f"inline({picked}) AS (node, text)").distinct()
+    return holders.selectExpr(f"inline({picked}) AS (node, text)").distinct()
 
 
 def _without_lines(docs: DataFrame, removed: DataFrame, output: str) -> DataFrame:
@@ -125,7 +127,8 @@ def _without_lines(docs: DataFrame, removed: DataFrame, output: str) -> DataFram
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
         return F.array_join(F.transform(kept, lambda at: lines[at]), "\n")
 
-    marked = docs.join(removed, matching(docs, removed), "left").select(docs["*"], removed["numbers"].alias(numbers))
+    lookup = Lookup.of(removed.withColumnRenamed("numbers", numbers), 80 + 4 * F.size(numbers))
+    marked = lookup.join_to(docs, document_keys(), "left")
     # Were the lines a column, a later filter on the text would inline it and split the text again for every line.
     cleaned = marked.withColumn("text", F.when(F.isnull(numbers), text).otherwise(bind(F.split(text, "\n"), rest)))
     return cleaned.select(*other_columns(docs, output), F.coalesce(numbers, F.array()).alias(output))

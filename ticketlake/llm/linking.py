@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.batches import SLICE_BYTES, run_sums, slices
-from ticketlake.llm.frames import as_lookup
+from ticketlake.llm.lookups import Lookup
 from ticketlake.operators.components import component_labels
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize, materialize_and_measure
@@ -98,8 +98,8 @@ def _blocks(weight: Column, block_bytes: int) -> Column:
 
 def _neighbourhoods(buckets: DataFrame) -> DataFrame:
     hubs = buckets.groupBy("bucket").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    shared = as_lookup(hubs.where("size > 1").drop("size"), row_bytes=48)
-    return buckets.join(shared, "bucket").select("hub", "node").distinct()
+    shared = Lookup.of(hubs.where("size > 1").drop("size"), row_bytes=48)
+    return shared.join_to(buckets, "bucket").select("hub", "node").distinct()
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from ticketlake.llm import linking
 from ticketlake.llm.batches import ORIGIN, Words, hash_strings, map_column, mix, offsets_of, run_sums, salts
-from ticketlake.llm.frames import as_lookup, matching, text_hash
+from ticketlake.llm.frames import text_hash
+from ticketlake.llm.lookups import Lookup, document_keys
 from ticketlake.llm.superminhash import signatures
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
@@ -76,11 +77,11 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """
     _, grouped = _group(docs, similarity, linking.BLOCK_BYTES)
     keeps = F.expr("doc_id <=> keeper.doc_id AND text_hash = keeper.text_hash AS keeps")
-    surplus = as_lookup(grouped.groupBy("doc_id", "text_hash", keeps).count().where("NOT keeps OR count > 1"))
-    survivors, repeated = docs.join(surplus, matching(docs, surplus), "left_anti"), surplus.where("keeps")
-    if repeated.isEmpty():
+    surplus = Lookup.of(grouped.groupBy("doc_id", "text_hash", keeps).count().where("NOT keeps OR count > 1"))
+    survivors, repeated = surplus.join_to(docs, document_keys(), "left_anti"), surplus.where("keeps")
+    if repeated.stored.isEmpty():
         return survivors
-    repeats = docs.join(repeated, matching(docs, repeated), "left_semi")
+    repeats = repeated.join_to(docs, document_keys(), "left_semi")
     return survivors.union(repeats.dropDuplicates(["doc_id", "text"]))
 
 
@@ -93,9 +94,8 @@ def _group(docs: DataFrame, similarity: Similarity, block_bytes: int) -> tuple[D
     sets = materialize(worded.groupBy("node").agg(F.expr("min(struct(doc_id, text_hash, bands)) AS example")))
 
     def texts_of(nodes: DataFrame) -> DataFrame:
-        wanted = as_lookup(sets.join(nodes, "node").select("node", "example.doc_id", "example.text_hash"))
-        texts = docs.select("doc_id", "text")
-        return texts.join(wanted, matching(texts, wanted)).select("node", "text").distinct()
+        wanted = Lookup.of(sets.join(nodes, "node").select("node", "example.doc_id", "example.text_hash"))
+        return wanted.join_to(docs.select("doc_id", "text"), document_keys()).select("node", "text").distinct()
 
     buckets = sets.selectExpr("explode(example.bands) AS bucket", "node")
     compare, out_of_reach = partial(_SetComparison, similarity), partial(_too_individual, similarity)

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketlake.llm.batches import Words, map_column, mix, salts
-from ticketlake.llm.frames import as_lookup, matching, text_hash
+from ticketlake.llm.frames import text_hash
+from ticketlake.llm.lookups import Lookup, document_keys
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
 
@@ -122,8 +123,8 @@ def host_verdicts(checked: DataFrame, rules: Rules = Rules()) -> DataFrame:
 def drop_low_quality(docs: DataFrame, rules: Rules = Rules(), source: str = "source") -> DataFrame:
     """The rows that :func:`judge_documents` keeps, with all their columns."""
     failed = judge_documents(docs, rules, source).where("NOT kept")
-    rejected = as_lookup(failed.selectExpr("doc_id", "text_hash", "xxhash64(source) AS origin").distinct())
-    return docs.join(rejected, [*matching(docs, rejected), F.xxhash64(docs[source]) == rejected["origin"]], "left_anti")
+    rejected = Lookup.of(failed.selectExpr("doc_id", "text_hash", "xxhash64(source) AS origin").distinct())
+    return rejected.join_to(docs, document_keys() | {"origin": F.xxhash64(source)}, "left_anti")
 
 
 def _signals(texts: pa.Array) -> dict[str, np.ndarray]:
