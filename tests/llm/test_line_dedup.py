@@ -1,8 +1,11 @@
 """Fuzzy line removal against a comparison of all pairs of lines."""
 
+import random
 import re
+from functools import cache
 from itertools import combinations
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -42,6 +45,32 @@ def plain_blocks(line):
     return blocks
 
 
+def with_typos(line, edits, chance):
+    """``line`` after so many made-up insertions, deletions and substitutions."""
+    for _ in range(edits):
+        at, (added, dropped) = chance.randrange(len(line)), chance.choice([(1, 0), (0, 1), (1, 1)])
+        line = line[:at] + chance.choice("abcdef") * added + line[at + dropped :]
+    return " ".join(line.split())
+
+
+@cache
+def trigrams(line):
+    return {line[at : at + 3] for at in range(len(line) - 2)}
+
+
+def similar(a, b):
+    """By edit distance alone. An edit spoils three trigrams at most, which settles unrelated lines quickly."""
+    limit = 15 * max(len(a), len(b)) // 100
+    return len(trigrams(a) - trigrams(b)) <= 3 * limit and levenshtein(a, b) <= limit
+
+
+def assert_only_dissimilar_copies_stay(spark, lines, copies):
+    rest = [copy for line, copy in zip(lines, copies, strict=True) if not similar(line, copy)]
+    assert len(rest) < len(copies) / 2
+    found = cleaned(spark, ["\n".join(lines), "\n".join(copies)])
+    assert [text.splitlines() for _, text in found] == [lines, rest]
+
+
 def cleaned(spark, texts, ids=None, **options):
     return tuples(line_dedup.dedup_lines(documents(spark, texts, ids), **options).select("doc_id", "text"))
 
@@ -72,6 +101,27 @@ def test_a_line_with_one_word_replaced_is_always_found(spark):
     assert cleaned(spark, texts) == [(0, texts[0]), (1, "")]
 
 
+def test_fingerprints_are_those_of_a_vote_bit_by_bit():
+    lines = [prose(count, count) for count in range(1, 60)]
+    words = line_dedup.normalised_words(pa.array(lines))
+    for line, row in zip(lines, line_dedup.simhashes(words, hash_strings(words.vocabulary), DEFAULT), strict=True):
+        blocks = np.unpackbits(row).reshape(DEFAULT.blocks, -1).tolist()
+        assert {(at, *bits) for at, bits in enumerate(blocks)} == plain_blocks(line)
+
+
+def test_replaced_words_are_found_up_to_the_threshold_at_every_length(spark):
+    cases = [(words, percent) for words in (8, 15, 25, 50, 130, 400) for percent in (3, 6, 10, 13, 16)] * 10
+    lines = [prose(words, seed) for seed, (words, _) in enumerate(cases)]
+    copies = [with_edits(lines[n], max(words * percent // 100, 1), n) for n, (words, percent) in enumerate(cases)]
+    assert_only_dissimilar_copies_stay(spark, lines, copies)
+
+
+def test_short_lines_are_found_wherever_their_edits_fall(spark):
+    chance, lines = random.Random(0), [prose(12, seed)[: 7 + seed % 28].strip() for seed in range(1400)]
+    copies = [with_typos(line, len(line) * 16 // 100, chance) for line in lines]
+    assert_only_dissimilar_copies_stay(spark, lines, copies)
+
+
 def test_lines_with_equal_fingerprints_stay_unless_their_edit_distance_is_small(spark):
     words = prose(30, 0).split()
     texts = [" ".join(words), " ".join(words[::-1]), " ".join([words[1], words[0], *words[2:]])]
@@ -82,13 +132,7 @@ def test_lines_with_equal_fingerprints_stay_unless_their_edit_distance_is_small(
 def test_groups_are_those_of_all_pairs_also_across_blocks(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookups, "BROADCAST_BYTES", broadcast_bytes)
     lines = [with_edits(prose(60, n % 3), n % 4, n) for n in range(240)] + [prose(8, -n) for n in range(3, 33)]
-    blocks = [plain_blocks(line) for line in lines]
-
-    def linked(a, b):
-        longer = max(len(lines[a]), len(lines[b]))
-        return blocks[a] & blocks[b] and 100 * levenshtein(lines[a], lines[b]) <= 15 * longer
-
-    roots, starts = components(len(lines), linked), range(0, len(lines), 9)
+    roots, starts = components(len(lines), lambda a, b: similar(lines[a], lines[b])), range(0, len(lines), 9)
     assert len(set(roots)) < len(set(lines)) - 60
     expected = ["\n".join(lines[n] for n in range(start, start + 9) if roots[n] == n) for start in starts]
     texts = ["\n".join(lines[start : start + 9]) for start in starts]

@@ -8,6 +8,7 @@ from functools import partial
 # Strings longer than this are first tried in halves.
 _HALVE_ABOVE = 48
 _ANCHOR = 12
+_SHORTEST_PIECE = 3
 
 
 def within_edits(a: str, b: str, limit: int) -> bool:
@@ -15,7 +16,23 @@ def within_edits(a: str, b: str, limit: int) -> bool:
     a, b = _differing_parts(a, b)
     if max(len(a), len(b)) <= limit or (len(a) > _HALVE_ABOVE and _aligned_cost(a, b) <= limit):
         return True
-    return levenshtein(a, b) <= limit
+    return not _lacks_more_pieces(a, b, limit) and levenshtein(a, b) <= limit
+
+
+def _lacks_more_pieces(a: str, b: str, limit: int) -> bool:
+    """Whether ``b`` lacks over ``limit`` disjoint pieces of ``a`` where edits could move them. Each needs an edit."""
+    size, surplus = len(a), len(b) - len(a)
+    back, ahead, start = (limit - surplus) // 2, (limit + surplus) // 2, 0
+    if abs(surplus) > limit:
+        return True
+    for _ in range(limit + 1):
+        stop, found = start + _SHORTEST_PIECE, start - back if start > back else 0
+        while stop <= size and (found := b.find(a[start:stop], found, stop + ahead)) >= 0:
+            stop += 1
+        if stop > size:
+            return False
+        start = stop
+    return True
 
 
 def _aligned_cost(a: str, b: str) -> int:

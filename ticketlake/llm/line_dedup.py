@@ -6,6 +6,8 @@ Jain and Das Sarma, WWW 2007). The edit distance then decides.
 The pigeonhole principle works twice. Fingerprints that differ in fewer bits than there are blocks agree on a block.
 But one changed word flips a tenth of a short line's bits, so the vocabulary is also dealt into classes, and each
 block is voted on by one pair of them. Replacing a word touches two classes at most, and leaves a pair as it was.
+
+A line may differ in many more places and still be similar, so lines are also joined on the keys of :mod:`line_keys`.
 """
 
 from __future__ import annotations
@@ -39,6 +41,7 @@ from ticketlake.llm.batches import (
 )
 from ticketlake.llm.edit_distance import within_edits
 from ticketlake.llm.frames import text_hash, unused_name
+from ticketlake.llm.line_keys import LINES_AT_ONCE, Characters, edit_keys
 from ticketlake.llm.lookups import Lookup, document_keys
 from ticketlake.partitioning import skew_join
 from ticketlake.session import materialize
@@ -47,8 +50,8 @@ from ticketlake.session import materialize
 _MAX_WORD_WEIGHT = 8
 # A block whose own words weigh less is voted on by all words, or unrelated lines would meet on a word or two.
 _QUORUM = 16
-# A slice of very short lines would otherwise need a kilobyte of tallies for every few bytes of text.
-_LINES_AT_ONCE = 1 << 14
+# Candidates are screened by their runs of so many characters, hashed to so many bits.
+_GRAM, _GRAM_BITS = 4, 18
 
 
 @dataclass(frozen=True)
@@ -56,10 +59,9 @@ class LineSimilarity:
     """When two lines are linked.
 
     Lines are compared in lower case, without punctuation or symbols, with single spaces and, under ``fold_digits``,
-    with every digit read as 0. Two are linked if they agree on one of their fingerprints' blocks of
-    ``block_bits`` bits, and ``1 - edit distance / longer length`` is ``threshold`` or more. More word ``classes``
-    find lines with more changes. Unrelated lines meet by chance once a corpus has about ``2 ** block_bits`` distinct
-    ones, which costs time but links nothing.
+    with every digit read as 0. Two are linked if ``1 - edit distance / longer length`` is ``threshold`` or more,
+    and they share a key of :mod:`line_keys` or one of their fingerprints' blocks of ``block_bits`` bits. More word
+    ``classes`` give more blocks. Unrelated lines that meet by chance cost time but link nothing.
     """
 
     threshold: float = 0.85
@@ -75,6 +77,10 @@ class LineSimilarity:
     def blocks(self) -> int:
         return math.comb(self.classes, 2)
 
+    @property
+    def ratio(self) -> Fraction:
+        return Fraction(self.threshold).limit_denominator()
+
 
 def dedup_lines(
     docs: DataFrame,
@@ -90,23 +96,23 @@ def dedup_lines(
     equal in id and text are one document, and each gets its result.
     """
     describe = partial(_describe_lines, similarity)
-    schema = "line_no int, node bigint, fingerprint binary"
+    schema = "line_no int, node bigint, buckets array<bigint>"
     lines = materialize(map_column(docs, F.col("text"), schema, lambda: describe, "doc_id", text_hash()))
-    first = F.expr("min(struct(doc_id, text_hash, line_no, fingerprint)) AS first")
+    first = F.expr("min(struct(doc_id, text_hash, line_no)) AS first")
     copies = lines.groupBy("node").agg(first, F.count("*").alias("copies"))
     distinct = materialize(copies.select("node", "copies", "first.*"))
 
-    count, width = similarity.blocks, similarity.block_bits // 8
-    blocks = ", ".join(f"xxhash64({at}, substr(fingerprint, {at * width + 1}, {width}))" for at in range(count))
-    buckets = distinct.selectExpr(f"explode(array({blocks})) AS bucket", "node")
+    place = "struct(doc_id, text_hash, line_no)"
+    firsts = Lookup.of(distinct.where("copies > 1").selectExpr("node", f"{place} AS first"), row_bytes=96)
+    originals = firsts.join_to(lines, "node", "left").where(f"first IS NULL OR first = {place}")
+    buckets = originals.selectExpr("explode(array_distinct(buckets)) AS bucket", "node")
     texts_of = partial(_line_texts, docs.select("doc_id", "text"), distinct)
     labels = linking.linked_groups(buckets, texts_of, partial(_LineComparison, similarity), block_bytes)
 
     grouped = Lookup.of(labels).join_to(distinct, "node", "left").where("copies > 1 OR label IS NOT NULL")
-    place = "struct(doc_id, text_hash, line_no)"
     grouped = materialize(grouped.selectExpr("node", "coalesce(label, node) AS label", f"{place} AS place"))
     keepers = skew_join(grouped, grouped.groupBy("label").agg(F.min("place").alias("keeper")), "label")
-    repeated = Lookup.of(keepers.select("node", "keeper"), row_bytes=96).join_to(lines, "node")
+    repeated = Lookup.of(keepers.select("node", "keeper"), row_bytes=96).join_to(lines.drop("buckets"), "node")
     surplus = repeated.where(f"{place} != keeper")
     removed = surplus.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_set("line_no")).alias("numbers"))
     return _without_lines(docs, removed, output)
@@ -181,42 +187,68 @@ def _add_rows(table: np.ndarray, chosen: np.ndarray, sizes: np.ndarray) -> np.nd
     return totals
 
 
+def _joined(words: Words) -> pa.Array:
+    lists = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes))
+    return pc.binary_join(lists, pa.scalar(" ", words.vocabulary.type))
+
+
+def _buckets(words: Words, hashes: np.ndarray, similarity: LineSimilarity) -> pa.ListArray:
+    """For each line, the hashes of its fingerprint's blocks and its other keys."""
+    count = len(words.counts)
+    digits = np.uint64(256) ** np.arange(similarity.block_bits // 8, dtype=np.uint64)
+    blocks = simhashes(words, hashes, similarity).reshape(count, similarity.blocks, -1) @ digits
+    whole = np.repeat(np.arange(count), similarity.blocks), mix(blocks + salts(similarity.blocks)).ravel()
+    batches = whole, *edit_keys(Characters.of(_joined(words)), similarity.ratio)
+    owners, keys = map(np.concatenate, zip(*batches, strict=True))
+    by_line = keys[np.argsort(owners, kind="stable")]
+    return pa.ListArray.from_arrays(offsets_of(np.bincount(owners)), by_line.view(np.int64))
+
+
 def _describe_lines(similarity: LineSimilarity, texts: pa.Array) -> dict:
-    def describe(lines: pa.Array) -> tuple[np.ndarray, ...]:
+    def describe(lines: pa.Array) -> tuple:
         words = normalised_words(lines, similarity.fold_digits)
         hashes = hash_strings(words.vocabulary)
-        return words.counts > 0, words.digests(hashes[words.codes]), simhashes(words, hashes, similarity)
+        return words.counts > 0, words.digests(hashes[words.codes]), _buckets(words, hashes, similarity)
 
     cut = pc.split_pattern(texts, "\n")
     counts, lines = cut.value_lengths().to_numpy(), cut.flatten()
-    parts = (describe(lines[at : at + _LINES_AT_ONCE]) for at in range(0, len(lines), _LINES_AT_ONCE))
-    worded, nodes, prints = map(np.concatenate, zip(*parts, strict=True))
-    fixed = pa.Array.from_buffers(pa.binary(prints.shape[1]), len(prints), [None, pa.py_buffer(prints)])
+    parts = (describe(lines[at : at + LINES_AT_ONCE]) for at in range(0, len(lines), LINES_AT_ONCE))
+    worded, nodes, buckets = zip(*parts, strict=True)
+    worded = np.concatenate(worded)
     return {
         ORIGIN: np.repeat(np.arange(len(texts)), counts)[worded],
         "line_no": places_in_runs(counts)[worded],
-        "node": nodes.view(np.int64)[worded],
-        "fingerprint": fixed.filter(worded).cast(pa.binary()),
+        "node": np.concatenate(nodes).view(np.int64)[worded],
+        "buckets": pa.concat_arrays(buckets).filter(worded),
     }
 
 
 class _LineComparison:
-    """Shortlists lines by their blocks and lengths, and confirms them by edit distance."""
+    """Shortlists lines by two lower bounds of their edit distance, and confirms them by the distance itself."""
 
     def __init__(self, similarity: LineSimilarity, lines: pa.Array) -> None:
-        words = normalised_words(lines, similarity.fold_digits)
-        prints = simhashes(words, hash_strings(words.vocabulary), similarity)
-        digits = np.uint64(256) ** np.arange(similarity.block_bits // 8, dtype=np.uint64)
-        self.blocks = prints.reshape(len(lines), similarity.blocks, -1) @ digits
-        lists = pa.ListArray.from_arrays(words.offsets, words.vocabulary.take(words.codes))
-        texts = pc.binary_join(lists, pa.scalar(" ", lines.type))
-        self.texts, self.lengths = python_values(texts), pc.utf8_length(texts).to_numpy().astype(np.int64)
-        slack = 1 - Fraction(similarity.threshold).limit_denominator()
+        texts = _joined(normalised_words(lines, similarity.fold_digits))
+        characters, slack = Characters.of(texts), 1 - similarity.ratio
+        self.texts, self.starts, self.lengths = python_values(texts), characters.starts, characters.lengths
         self.edits = self.lengths * slack.numerator // slack.denominator
+        grams = np.zeros(max(len(characters.points) - _GRAM + 1, 0), np.uint32)
+        for shift, salt in enumerate(salts(_GRAM).astype(np.uint32)):
+            grams += characters.points[shift : shift + len(grams)] * salt
+        self.grams, self.gram_counts = grams >> (32 - _GRAM_BITS), np.maximum(self.lengths - _GRAM + 1, 0)
+        self.holder = np.full(1 << _GRAM_BITS, -1, np.int32)
 
     def shortlist(self, one: int, others: np.ndarray) -> np.ndarray:
-        others = others[(self.blocks[others] == self.blocks[one]).any(axis=1)]
-        return others[abs(self.lengths[others] - self.lengths[one]) <= np.maximum(self.edits[others], self.edits[one])]
+        edits = np.maximum(self.edits[others], self.edits[one])
+        near = abs(self.lengths[others] - self.lengths[one]) <= edits
+        others, edits = others[near], edits[near]
+        if not len(others):
+            return others
+        self.holder[self.grams[self.starts[one] : self.starts[one] + self.gram_counts[one]]] = one
+        counts = self.gram_counts[others]
+        offsets = offsets_of(counts)
+        theirs = self.grams[np.repeat(self.starts[others] - offsets[:-1], counts) + np.arange(offsets[-1])]
+        # An edit brings in no more new runs than a run has characters.
+        return others[run_sums(self.holder[theirs] != one, offsets) <= _GRAM * edits]
 
     def confirms(self, one: int, other: int) -> bool:
         return within_edits(self.texts[one], self.texts[other], int(max(self.edits[one], self.edits[other])))
