@@ -27,14 +27,61 @@ def commented(text):
     return textwrap.indent(textwrap.fill(text, 70), "# ")
 
 
-def best_cosine(passage, index):
-    counts = Counter(word for word in passage.split() if word not in licenses.STOP_WORDS)
-    weights = {term: (1 + math.log(n)) * index.idf.get(term, index.unknown_idf) for term, n in counts.items()}
-    products = defaultdict(list)
-    for term, template, _, _, weight in index.postings:
-        products[template].append(weights.get(term, 0) * weight)
-    covered = (sum(parts) for parts in products.values() if 2 * parts.count(0) <= len(parts))
-    return max(covered, default=0) / (math.hypot(*weights.values()) or 1)
+def closest(words, templates, index):
+    weights = {term: (1 + math.log(n)) * index.idf.get(term, index.unknown_idf) for term, n in Counter(words).items()}
+    norm, scores = math.hypot(*weights.values()), [(0,)]
+    for (number, name), vector in templates:
+        if 2 * len(shared := weights.keys() & vector.keys()) >= len(vector):
+            cosine = sum(weights[term] * vector[term] for term in shared) / norm
+            scores.append((round(cosine, 9), len(vector), name, number))
+    return max(scores)
+
+
+def best_cosines(passages, index):
+    """For each passage, its own score and that of the match which wins among it and all its windows."""
+    vectors, starts, rivals = defaultdict(dict), defaultdict(set), index.rivals()
+    for term, number, name, _, weight in index.postings:
+        vectors[number, name][term] = weight
+        starts[term].add(index.lengths[number])
+    sized = {n: [item for item in vectors.items() if index.lengths[item[0][0]] == n] for n in set(index.lengths)}
+
+    def window_match(words, length):
+        match = closest(words, sized[length], index)
+        return match if match[0] >= licenses.THRESHOLD and match == closest(words, vectors.items(), index) else (0,)
+
+    for passage in passages:
+        words = [word for word in passage.split() if word not in licenses.STOP_WORDS]
+        whole = closest(words, vectors.items(), index)
+        cut = [window_match(words[at : at + n], n) for at, word in enumerate(words) for n in starts[word]]
+        close = {match for match in (whole, *cut) if match[0] >= licenses.THRESHOLD}
+        unbeaten = [
+            (terms, score)
+            for score, terms, _, number in close
+            if not any(higher > score and other in rivals[number] for higher, _, _, other in close)
+        ]
+        yield whole[0], max(unbeaten, default=(0, 0))[1]
+
+
+def test_notices_are_recognised_among_other_words(spark):
+    header = "This source code is licensed under the MIT license found in the\nLICENSE file in the root directory."
+    foundation = (
+        "Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the "
+        "NOTICE file distributed with this work for additional information regarding copyright ownership. The ASF "
+        'licenses this file to you under the Apache License, Version 2.0 (the "License"); you may not use this file '
+        "except in compliance with the License. You may obtain a copy of the License at"
+    )
+    # The owners and the words around the notices are made up for the test.
+    cases = {
+        header: "MIT",
+        f"Copyright 2024 Acme Corp\nAll rights reserved.\n\n{header}": "MIT",
+        "Copyright 2024 Acme Corp, all rights reserved": "LicenseRef-All-Rights-Reserved",
+        commented(foundation): "Apache-2.0",
+        commented(WORDING["BSD-3-Clause"].replace("the copyright holder", "Acme Corp")): "BSD-3-Clause",
+        **{f"{prose(9, n)} {wording.rstrip('.')} {prose(9, -n)}": name for n, (name, wording) in enumerate(TEMPLATES)},
+        **{wording: name for name, wording in TEMPLATES},
+    }
+    rows = scan(spark, [(None, text) for text in cases])
+    assert dict(zip(cases, (row["license"] for row in rows), strict=True)) == cases
 
 
 def test_notices_are_recognised_wherever_they_stand(spark):
@@ -66,8 +113,8 @@ def test_pruning_passages_loses_no_match(spark):
         words = re.findall(r"[a-z]+[0-9]*|[0-9]+(?:\.[0-9]+)?", chance.choice(TEMPLATES)[1].lower())
         kept = [word for word in words * chance.randint(1, 3) if chance.random() < 0.9]
         passages.append(" ".join([*kept, prose(chance.randint(0, len(words) // 2), seed)]))
-    expected = [best_cosine(passage, index) for passage in passages]
-    assert 50 < sum(score >= licenses.THRESHOLD for score in expected) < 250
+    whole, expected = zip(*best_cosines(passages, index), strict=True)
+    assert 50 < sum(score >= licenses.THRESHOLD for score in whole) < 250
     scores = [row["license_score"] or 0 for row in scan(spark, [(None, passage) for passage in passages])]
     assert scores == pytest.approx([score * (score >= licenses.THRESHOLD) for score in expected])
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from collections import Counter
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketlake.functions.binding import bind
+from ticketlake.llm.arrays import long_array
 from ticketlake.llm.batches import other_columns
 from ticketlake.llm.license_templates import TEMPLATES
 from ticketlake.partitioning import skew_join, spread
@@ -26,6 +28,9 @@ _PARAGRAPH_BREAK = r"\n[ \t\r#*/;%!<>=-]*+\n"
 _SENTENCE_BREAK = r"\n|[.!?][ \t]"
 # The greatest value of (1 + ln n)^2 / n: how much one more occurrence can add to a term's squared weight.
 _MAX_GAIN = 4 / math.e
+_RIVAL_COSINE = 0.5
+# The width of a passage that is no window.
+_UNCUT = 0
 
 
 class TemplateIndex:
@@ -41,12 +46,30 @@ class TemplateIndex:
         licenses = len({name for name, _ in templates})
         self.idf = {term: math.log(1 + licenses / count) for term, count in sorted(users.items())}
         self.unknown_idf = math.log(1 + licenses)
+        self.wordings = [wording for _, wording in templates]
+        self.lengths = [counts.total() for _, counts in counted]
         self.postings = []
         for number, (name, counts) in enumerate(counted):
             weights = {term: (1 + math.log(count)) * self.idf[term] for term, count in counts.items()}
             norm = math.hypot(*weights.values())
             self.postings += [(term, number, name, len(weights), weight / norm) for term, weight in weights.items()]
 
+    def rivals(self) -> list[list[int]]:
+        """For each template, those of other licences that are worded alike, so one notice can resemble both."""
+        names, vectors = {}, [{} for _ in self.lengths]
+        for term, number, name, _, weight in self.postings:
+            names[number], vectors[number][term] = name, weight
+
+        def alike(one: int, other: int) -> bool:
+            cosine = sum(weight * vectors[other].get(term, 0) for term, weight in vectors[one].items())
+            # A wording that another quotes in full is found in every copy of it, and so says nothing against it.
+            return cosine >= _RIVAL_COSINE and self.wordings[other] not in self.wordings[one]
+
+        return [
+            [other for other in names if names[other] != names.get(one) and alike(one, other)]
+            for one in range(len(vectors))
+        ]
+
     def frames(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         posting = "term string, template int, license string, terms int, template_weight double"
         idf = small_frame(spark, list(self.idf.items()), "term string, idf double")
@@ -88,25 +111,39 @@ def scan_licenses(files: DataFrame, index: TemplateIndex | None = None, threshol
 def match_templates(files: DataFrame, index: TemplateIndex, threshold: float = THRESHOLD) -> DataFrame:
     """``digest, license, score`` for each distinct text in which a passage reaches the cosine ``threshold``.
 
-    The passages are the whole text, all paragraphs, and all sentences within lines. A passage takes the closest
-    template of whose terms it has at least half, so that one rare word is no notice. Among passages the longest
-    template wins, so a grant outweighs the "All rights reserved" above it.
+    The passages are the whole text, all paragraphs, all sentences within lines, and windows: from every term of a
+    template, as many terms as that template has. A passage takes the closest template of whose terms it has at least
+    half, so that one rare word is no notice; a window counts only if that template has its length. Among passages
+    the longest template wins, unless one of its rivals scores higher. So a grant outweighs the "All rights reserved"
+    above it.
     """
     idf, postings = index.frames(files.sparkSession)
     passages = materialize(_promising_passages(files, index, threshold))
-    terms = passages.select("passage", "terms").distinct().select("passage", F.explode("terms").alias("term"))
-    counts = terms.groupBy("passage", "term").count()
+    terms = passages.drop("digest").distinct().select("passage", "width", F.explode("terms").alias("term"))
+    counts = terms.groupBy("passage", "width", "term").count()
     weight = (1 + F.log("count")) * F.coalesce("idf", F.lit(index.unknown_idf))
-    weights = counts.join(F.broadcast(idf), "term", "left").select("passage", "term", weight.alias("weight"))
+    weights = counts.join(F.broadcast(idf), "term", "left").withColumn("weight", weight)
     norms = weights.groupBy("passage").agg(F.expr("sqrt(sum(weight * weight)) AS norm"))
-    products = weights.join(F.broadcast(postings), "term").groupBy("passage", "template", "license", "terms")
+    pairs = weights.join(F.broadcast(postings), "term")
+    products = pairs.groupBy("passage", "width", "template", "license", "terms")
     summed = products.agg(F.expr("sum(weight * template_weight) AS product"), F.expr("count(*) AS shared"))
     cosines = summed.where("2 * shared >= terms").join(norms, "passage")
     close = cosines.withColumn("score", F.expr("round(product / norm, 9)")).where(F.col("score") >= threshold)
-    closest = close.groupBy("passage").agg(F.expr("max(struct(score, terms, license)) AS best"))
-    found = skew_join(passages.select("digest", "passage"), closest, "passage").groupBy("digest")
-    longest = found.agg(F.expr("max(struct(best.terms, best.score, best.license)) AS best"))
-    return longest.select("digest", "best.license", "best.score")
+    closest = close.groupBy("passage", "width").agg(F.expr("max(struct(score, terms, license, template)) AS best"))
+    fitting = closest.where(F.col("width").isin(_UNCUT, long_array(index.lengths)[F.col("best.template")]))
+    found = skew_join(passages.select("digest", "passage"), fitting, "passage").groupBy("digest", "best.template")
+    matches = found.agg(F.max("best").alias("best")).groupBy("digest").agg(F.collect_list("best").alias("matches"))
+    rivals = F.from_json(F.lit(json.dumps(index.rivals())), "array<array<int>>")
+
+    def unbeaten(own: Column) -> Column:
+        def beats(other: Column) -> Column:
+            return F.array_contains(rivals[own.template], other.template) & (other.score > own.score)
+
+        return ~F.exists("matches", beats)
+
+    ranked = F.transform(F.filter("matches", unbeaten), lambda own: F.struct(own.terms, own.score, own.license))
+    longest = F.array_max(ranked).cast("struct<terms: int, score: double, license: string>").alias("best")
+    return matches.select("digest", longest).select("digest", "best.license", "best.score")
 
 
 def _digest() -> Column:
@@ -114,7 +151,7 @@ def _digest() -> Column:
 
 
 def _promising_passages(files: DataFrame, index: TemplateIndex, threshold: float) -> DataFrame:
-    """``digest, passage, terms``, but for passages whose unknown terms keep any cosine below the threshold."""
+    """``digest, passage, width, terms``, but for passages whose unknown terms keep any cosine below the threshold."""
 
     def terms_of(passage: Column) -> Column:
         return F.filter(F.regexp_extract_all(passage, F.lit(_TERM), 0), lambda term: ~term.isin(STOP_WORDS))
@@ -126,13 +163,45 @@ def _promising_passages(files: DataFrame, index: TemplateIndex, threshold: float
 
         return bind(F.filter(terms, lambda term: ~term.isin(*index.idf)), bounded)
 
+    def passage(width: Column, terms: Column) -> Column:
+        return F.when(promising(terms), F.struct(width.alias("width"), terms.alias("terms")))
+
+    def windows(terms: Column) -> Column:
+        def starting(known: Column, start: Column, rank: Column) -> Column:
+            def dense(shape: Column) -> Column:
+                return F.get(known, rank + shape.needed - 1) < start + shape.width
+
+            def cut(shape: Column) -> Column:
+                window = F.transform(F.sequence(start, start + shape.width - 1), lambda at: F.get(terms, at))
+                return bind(F.array_compact(window), lambda inside: passage(shape.width, inside))
+
+            return F.transform(F.filter(shapes[terms[start]], dense), cut)
+
+        places = F.array_compact(F.transform(terms, lambda term, at: F.when(term.isin(*index.idf), at)))
+        return bind(places, lambda known: F.flatten(F.transform(known, lambda at, rank: starting(known, at, rank))))
+
     def passages(text: Column) -> Column:
-        parts = F.concat(F.array(text), F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK))
-        return F.array_distinct(parts)
+        def with_whole(terms: Column) -> Column:
+            uncut = F.concat(F.array(terms), F.transform(F.array_remove(parts, text), terms_of))
+            return F.concat(F.transform(uncut, lambda part: passage(F.lit(_UNCUT), part)), windows(terms))
+
+        parts = F.array_distinct(F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, _SENTENCE_BREAK)))
+        return F.array_compact(bind(terms_of(text), with_whole))
 
-    chosen = F.explode(F.filter(F.transform(bind(F.lower("text"), passages), terms_of), promising)).alias("terms")
+    shapes = _window_shapes(index)
     texts = spread(files.select("text")).select(_digest().alias("digest"), "text")
-    return texts.select("digest", chosen).withColumn("passage", F.xxhash64("terms"))
+    chosen = texts.select("digest", F.inline(bind(F.lower("text"), passages)))
+    return chosen.withColumn("passage", F.xxhash64("width", "terms"))
+
+
+def _window_shapes(index: TemplateIndex) -> Column:
+    """For each term, the ``width`` of every window that it starts, and the known terms ``needed`` for a match."""
+    needs: dict[str, dict[int, int]] = {term: {} for term in index.idf}
+    for term, template, _, terms, _ in index.postings:
+        width = index.lengths[template]
+        needs[term][width] = min(needs[term].get(width, width), math.ceil(terms / 2))
+    shapes = {term: [{"width": width, "needed": n} for width, n in own.items()] for term, own in needs.items()}
+    return F.from_json(F.lit(json.dumps(shapes)), "map<string, array<struct<width: int, needed: int>>>")
 
 
 def _inherited(own: DataFrame) -> DataFrame:
