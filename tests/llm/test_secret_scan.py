@@ -114,3 +114,21 @@ def test_the_query_lists_the_secrets_of_the_sample_without_python(spark, sample_
         assert row["base_sha256"] == hashlib.sha256(listed.encode()).hexdigest()
         assert all(row[f"n_{kind}"] == listed.count(kind) for kind, *_ in PLAIN)
     assert len(rows) == len(expected) and sum(row["n_random"] for row in rows) <= 1 and not runs_python(result)
+
+
+def test_keys_are_found_in_runs_that_fit_no_encoding(spark):
+    keys, address = random_tokens("base62", 40, 50), "😀 see https://host.com/v1/api-keys/{} now"
+    cases = [
+        *((address, key) for key in keys),
+        *(("https://host.com/my_hooks/{}/last-run", f"{key[:20]}-{key[20:30]}_{key[30:]}") for key in keys),
+        *(("backup_{}-old", f"{key[:10]}/{key[10:30]}+{key[30:]}") for key in keys),
+    ]
+    ordinary = "/usr/share/my-project/AbstractSingletonProxyFactoryBean/state-of-the-art-results"
+    *rows, last = scan(spark, [*(text for around, key in cases for text in (key, around.format(key))), ordinary])
+    assert last["secrets"] == []
+    assert sum(row["redacted"] == "[SECRET]" for row in rows[::2]) > 0.9 * len(cases)
+    for (around, key), alone, within in zip(cases, rows[::2], rows[1::2], strict=True):
+        start = around.index("{}")
+        covered = any(span["start"] <= start and start + len(key) <= span["end"] for span in within["secrets"])
+        assert covered == bool(alone["secrets"])
+        assert around != address or within["redacted"] == address.format(alone["redacted"])

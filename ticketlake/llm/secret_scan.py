@@ -39,6 +39,13 @@ PATTERNS = (
 )
 # Sixteen characters hold 64 bits even in hex; shorter tokens are too weak for keys and too short to test.
 CANDIDATES = Pattern("random", "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}")
+# No encoding has both kinds of signs. A run that has is split at either kind and at both, so a key keeps its own.
+_PARTS = tuple(
+    Pattern(CANDIDATES.kind, f"(?<![A-Za-z0-9{signs}]){has_sign}[A-Za-z0-9{signs}]{{16,}}")
+    for signs, has_sign in (("", ""), ("+/", "(?=[A-Za-z0-9]*+[+/])"), ("_-", "(?=[A-Za-z0-9]*+[_-])"))
+)
+# Plain folder names before a last part, which is tested without them.
+_PATH = "^/?(?:(?:[a-z]{3,}|v[0-9]+)/)++[A-Za-z0-9]{16,}$"
 FALSE_DISCOVERY_RATE = 0.02
 PLACEHOLDER = "[SECRET]"
 # P-values are counted in so many steps to a power of ten, which bounds each stratum's histogram.
@@ -54,7 +61,7 @@ def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, output: st
     """
     text, bars = F.coalesce(F.col("text"), F.lit("")), dismissal_bars(docs, rate)
     found = [F.filter(_matches(text, pattern), _long_enough(pattern)) for pattern in PATTERNS]
-    found.append(F.filter(_matches(text, CANDIDATES), lambda span: _looks_random(span.value, bars)))
+    found.append(F.filter(_token_spans(text), lambda span: _looks_random(span.value, bars)))
     return spread(docs).withColumn(output, _merged(found))
 
 
@@ -83,7 +90,8 @@ def dismissal_bars(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[
     few hundred strata: the encodings times the half powers of two.
     """
     token, encoding = F.col("token"), F.col("encoding")
-    tokens = spread(docs.select("text")).select(F.explode(_extract(F.col("text"), CANDIDATES)).alias("token"))
+    runs = spread(docs.select("text")).select(F.explode(_extract(F.col("text"), CANDIDATES)).alias("run"))
+    tokens = runs.select(F.explode(_tokens_in(F.col("run"), F.lit(0))["value"]).alias("token"))
     encoded = tokens.withColumn("encoding", encoding_of(token)).dropna().distinct()
     level = F.floor(-F.log10(p_value(token, encoding)) * _LEVELS_PER_DECADE)
     histogram = encoded.groupBy(_stratum(token, encoding).alias("stratum"), level.alias("level")).count()
@@ -95,6 +103,21 @@ def dismissal_bars(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE) -> dict[
     return dict(steps.groupBy("stratum").max("bar").collect())
 
 
+def _token_spans(text: Column) -> Column:
+    return F.flatten(F.transform(_matches(text, CANDIDATES), lambda run: _tokens_in(run.value, run.start)))
+
+
+def _tokens_in(run: Column, start: Column) -> Column:
+    """``(start, end, value)`` of the run itself, or of its long parts if it mixes the signs of two encodings."""
+
+    def span(at: Column, value: Column) -> Column:
+        return F.struct(at.alias("start"), (at + F.length(value)).alias("end"), value.alias("value"))
+
+    parts = F.filter(F.concat(*(_matches(run, part) for part in _PARTS)), lambda part: ~part.value.rlike(_PATH))
+    placed = F.transform(parts, lambda part: span(start + part.start, part.value))
+    return F.when(run.rlike("[+/]") & run.rlike("[_-]"), placed).otherwise(F.array(span(start, run)))
+
+
 def _stratum(token: Column, encoding: Column) -> Column:
     return F.concat_ws("/", encoding, F.floor(2 * F.log2(F.length(token) + 0.5)))
 
@@ -142,7 +165,11 @@ def _merged(found: list[Column]) -> Column:
         return spans.cast("array<struct<start: int, rank: int, end: int>>")
 
     def uncovered(spans: Column, reach: Column) -> Column:
-        return F.filter(spans, lambda s, at: (s.rank < len(PATTERNS)) | (at == 0) | (F.get(reach, at - 1) < s.end))
+        def stays(span: Column, at: Column) -> Column:
+            longest = ~F.get(spans, at + 1).start.eqNullSafe(span.start)
+            return (span.rank < len(PATTERNS)) | (longest & ((at == 0) | (F.get(reach, at - 1) < span.end)))
+
+        return F.filter(spans, stays)
 
     ordered = F.sort_array(F.concat(*map(tagged, range(len(found)))))
     kept = bind(ordered, lambda spans: bind(running(spans["end"], F.greatest), lambda reach: uncovered(spans, reach)))
