@@ -34,9 +34,9 @@ ORDINARY = [
 ]
 
 
-def plain_spans(text):
+def plain_spans(text, whole_matches=False):
     found = [
-        (match.start(group), rank, match.end(group), kind)
+        (match.start(0 if whole_matches else group), rank, match.end(group), kind)
         for rank, (kind, regex, group, least) in enumerate(PLAIN)
         for match in re.finditer(regex, text or "")
         if len(match[group]) >= least
@@ -106,7 +106,7 @@ def test_other_columns_repeated_rows_and_empty_tables(spark):
 
 def test_the_query_lists_the_secrets_of_the_sample_without_python(spark, sample_dir):
     result = queries.secret_spans(spark, sample_dir)
-    expected = {row["doc_id"]: plain_spans(row["text"]) for row in table(sample_dir, "documents")}
+    expected = {row["doc_id"]: plain_spans(row["text"], whole_matches=True) for row in table(sample_dir, "documents")}
     rows = records(result)
     for row in rows:
         spans = expected[row["doc_id"]]
@@ -116,6 +116,15 @@ def test_the_query_lists_the_secrets_of_the_sample_without_python(spark, sample_
     assert len(rows) == len(expected) and sum(row["n_random"] for row in rows) <= 1 and not runs_python(result)
 
 
+def test_the_query_reports_an_assignment_from_its_name_but_judges_its_value(spark, tmp_path):
+    texts = [f'😀 Token = "{"0f" * 16}"', f"api_key:AKIA{'Q' * 12}", "password = seven77"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = sorted(records(queries.secret_spans(spark, str(tmp_path))), key=lambda row: row["doc_id"])
+    expected = ["assign:2:43,hex:11:43", "assign:0:24,access:8:24", ""]
+    assert [row["spans"] for row in rows] == expected
+    assert [row["base_sha256"] for row in rows] == [hashlib.sha256(spans.encode()).hexdigest() for spans in expected]
+
+
 def test_keys_are_found_in_runs_that_fit_no_encoding(spark):
     keys, address = random_tokens("base62", 40, 50), "😀 see https://host.com/v1/api-keys/{} now"
     cases = [

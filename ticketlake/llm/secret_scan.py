@@ -53,14 +53,17 @@ _LEVELS_PER_DECADE = 16
 _SPAN = "struct<kind: string, start: int, end: int>"
 
 
-def find_secrets(docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, output: str = "secrets") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rate: float = FALSE_DISCOVERY_RATE, output: str = "secrets", whole_matches: bool = False
+) -> DataFrame:
     """``docs`` with the array ``output`` of ``(kind, start, end)`` in ``text``, by start and then pattern.
 
     Positions count code points from 0, and the end is exclusive. Spans of different patterns may overlap; a
     ``random`` one is left out where a pattern covers it. A null text has no spans. Ids play no part.
+    An assignment's span is its value, or under ``whole_matches`` starts with the name that it is assigned to.
     """
     text, bars = F.coalesce(F.col("text"), F.lit("")), dismissal_bars(docs, rate)
-    found = [F.filter(_matches(text, pattern), _long_enough(pattern)) for pattern in PATTERNS]
+    found = [F.filter(_matches(text, pattern, whole_matches), _long_enough(pattern)) for pattern in PATTERNS]
     found.append(F.filter(_token_spans(text), lambda span: _looks_random(span.value, bars)))
     return spread(docs).withColumn(output, _merged(found))
 
@@ -134,24 +137,26 @@ def _looks_random(token: Column, bars: Mapping[str, float]) -> Column:
 
 
 def _long_enough(pattern: Pattern):
-    return lambda span: span.end - span.start >= pattern.min_length
+    return lambda span: F.length(span.value) >= pattern.min_length
 
 
 def _extract(text: Column, pattern: Pattern, group: int = 0) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern.regex), group)
 
 
-def _matches(text: Column, pattern: Pattern) -> Column:
+def _matches(text: Column, pattern: Pattern, whole_matches: bool = False) -> Column:
     """``(start, end, value)`` of each match. Its end is the summed length of the gaps and matches so far."""
 
-    def span(end: Column, value: Column) -> Column:
-        return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+    def span(end: Column, match: Column) -> Column:
+        start = end - F.length(match.whole if whole_matches else match.value)
+        return F.struct(start.alias("start"), end.alias("end"), match.value.alias("value"))
 
     def locate(whole: Column) -> Column:
         gaps = F.slice(F.split(text, pattern.regex), 1, F.size(whole))
         ends = running(F.zip_with(gaps, whole, lambda gap, match: F.length(gap) + F.length(match)), operator.add)
         values = _extract(text, pattern, pattern.group) if pattern.group else whole
-        return F.when(F.size(whole) > 0, F.zip_with(ends, values, span)).otherwise(F.array())
+        matches = F.zip_with(whole, values, lambda match, value: F.struct(match.alias("whole"), value.alias("value")))
+        return F.when(F.size(whole) > 0, F.zip_with(ends, matches, span)).otherwise(F.array())
 
     return bind(_extract(text, pattern), locate)
 
