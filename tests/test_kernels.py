@@ -61,3 +61,11 @@ def test_bm25_sums_over_common_and_rare_terms_alike(weights, texts):
         return sum(weight * saturation(text.count(term), len(text), 7.5) for term, weight in (asked or {}).items())
 
     assert np.allclose(scores, [[by_formula(asked, text) for text in texts] for asked in weights])
+
+
+def test_the_last_word_counts_whatever_follows_the_text_in_memory():
+    # The byte after the text is made up for the test, and is not UTF-8.
+    lowered = pa.StringArray.from_buffers(1, pa.py_buffer(np.array([0, 6], np.int32)), pa.py_buffer(b"w1 w1\n\xff"))
+    queries = pa.table({"term_weights": [[{"term": "w1", "weight": 1.0}]]})
+    (scores,) = kernels.bm25_scorer(queries, 7.5)(pa.record_batch({"lowered": lowered}), [slice(0, 1)])
+    assert np.allclose(scores, saturation(2, 2, 7.5))

@@ -229,7 +229,8 @@ def _shared_codes(asked: pa.ChunkedArray, held: pa.Array) -> tuple[np.ndarray, n
 def _postings(items: pa.RecordBatch, vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
     """By term: the position of an item, that of a ``vocabulary`` term in it, its frequency, and the item's length."""
     texts = items["lowered"]
-    split = pc.utf8_split_whitespace(texts)
+    # Arrow looks one byte past white space that ends its buffer, and may then leave it on the last word.
+    split = pc.utf8_split_whitespace(pc.utf8_rtrim_whitespace(texts))
     words, holder = pc.list_flatten(split), np.array(pc.list_parent_indices(split))
     lengths = np.bincount(holder[np.array(pc.not_equal(words, ""))], minlength=len(texts))
     codes = np.array(pc.fill_null(pc.index_in(words, vocabulary), -1), dtype=np.int64)
