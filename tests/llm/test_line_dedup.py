@@ -11,11 +11,21 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tests.llm.corpus import ODD_TEXTS, clashes_survive, components, documents, prose, with_clashes, with_edits
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    clashes_survive,
+    components,
+    documents,
+    physical_plan,
+    prose,
+    with_clashes,
+    with_edits,
+)
 from tests.support.compare import records, table, tuples
-from ticketlake.llm import line_dedup, lookups, queries
+from ticketlake.llm import line_buckets, line_dedup, linking, lookups, queries
 from ticketlake.llm.batches import hash_strings, mix, salts
 from ticketlake.llm.edit_distance import levenshtein, within_edits
+from ticketlake.session import setting
 
 DEFAULT = line_dedup.LineSimilarity()
 
@@ -139,6 +149,41 @@ def test_groups_are_those_of_all_pairs_also_across_blocks(spark, monkeypatch, br
     assert cleaned(spark, texts, block_bytes=25_000) == list(enumerate(expected))
 
 
+def test_a_pair_of_long_lines_is_compared_once_however_many_neighbourhoods_it_shares(spark, monkeypatch):
+    line, compared, decide = prose(3000, 0), spark.sparkContext.accumulator(0), line_dedup.pairs_within_edits
+    copy, starts = with_edits(line, 30, 0), range(0, len(line), 1000)
+    quoting = [prose(4000, at + 1)[: len(line) - 1000] for at in starts]
+    quoting = [own[:at] + line[at : at + 1000] + own[at:] for at, own in zip(starts, quoting, strict=True)]
+
+    def counting(lines, ones, others, limits):
+        within = decide(lines, ones, others, limits)
+        compared.add(int(within.sum()))
+        return within
+
+    monkeypatch.setattr(line_dedup, "pairs_within_edits", counting)
+    assert cleaned(spark, [line, copy, *quoting]) == list(enumerate([line, "", *quoting])) and compared.value == 1
+
+
+def test_texts_reach_their_blocks_in_one_shuffle(spark, monkeypatch):
+    plans, label = [], linking.component_labels
+    monkeypatch.setattr(linking, "component_labels", lambda links: plans.append(physical_plan(links)) or label(links))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert cleaned(spark, [prose(40, 0), with_edits(prose(40, 0), 2, 0)]) == [(0, prose(40, 0)), (1, "")]
+    assert [plan.count("Exchange hashpartitioning") for plan in plans] == [1]
+
+
+def test_near_copies_are_found_where_their_keys_overflow_a_task(spark, monkeypatch):
+    monkeypatch.setattr(line_buckets, "HELD_ENTRIES", 150)
+    lines = [with_edits(prose(60 + 100 * (n % 3), n % 3), 2, n) for n in range(150)]
+    assert cleaned(spark, lines, block_bytes=25_000) == list(enumerate(lines[:3] + [""] * 147))
+
+
+def test_lines_are_reduced_to_lower_case_words_with_single_spaces():
+    lines = ["", " - ", "\tA\u00a0 - b, ", "It's 12,5 \u20ac!", "\u0130\u00c9e\u0301\x00 \u6f22\u3000\u0663", "..."]
+    expected = ["", "", "a b", "its 000", "i\u00e9e\u0301 \u6f22 \u0663", ""]
+    assert line_dedup.normalised(pa.array(lines)).texts() == expected
+
+
 def test_very_long_lines_and_very_many_lines(spark):
     long_line, many = prose(60_000, 0), "\n".join(["again and again"] * 50_000)
     assert cleaned(spark, [long_line, with_edits(long_line, 20, 1), many]) == [
