@@ -38,3 +38,15 @@ def test_blocks_of_near_copies_take_one_batch_with_one_pair_for_each_copy(monkey
     comparison = line_dedup._LineComparison(line_dedup.LineSimilarity(), lines)
     roots = linking._connect_in_bulk(comparison, np.arange(0, 601, 100), labels, everyone, everyone)
     assert (roots == labels // 100 * 100).all() and [size for size in sizes if size] == [594]
+
+
+def test_many_wide_bands_are_decided_exactly_at_their_limit():
+    chance, texts = random.Random(1), []
+    for _ in range(300):
+        line = "".join(chance.choice("abc") * chance.choice([1, 1, 1, 2, 150]) for _ in range(30))
+        cut, edits = chance.randrange(len(line)), chance.randrange(400)
+        texts += [line, "q" + line[edits:cut] + "".join(chance.choices("aq", k=edits)) + line[cut:] + "q"]
+    ones = np.arange(0, len(texts), 2)
+    distances = np.array([edit_distance.levenshtein(texts[one], texts[one + 1]) for one in ones])
+    within = partial(edit_distance.pairs_within_edits, Characters.of(pa.array(texts)), ones, ones + 1)
+    assert within(distances).all() and not within(distances - 1).any()
